@@ -1,0 +1,76 @@
+"""Shortest paths in very many directed graphs, nearly all of them tiny."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from meshgauge.functions.values import record
+from meshgauge.operators.joins import lookup
+from meshgauge.session import materialize
+
+# Graphs with up to this many edges are searched inside one row.
+IN_ROW_EDGES = 128
+
+
+def shortest_paths(edges: DataFrame, in_row_edges: int = IN_ROW_EDGES) -> DataFrame:
+    """The least number of ``hops`` from each ``source`` to each ``target`` that it reaches.
+
+    A node on a cycle reaches itself. Small graphs are packed into a row each and searched
+    there, in one pass however deep they are. Larger ones stay spread over the cluster and
+    take one join for each doubling of the path length. Both ways are exact.
+
+    Args:
+        edges: Distinct non-null rows of ``graph``, ``source`` and ``target``.
+        in_row_edges: Where the one way hands over to the other.
+    """
+    edges = materialize(edges)
+    large = edges.groupBy("graph").count().where(F.col("count") > in_row_edges).select("graph")
+    if large.isEmpty():
+        return _search_in_rows(edges)
+    small_paths = _search_in_rows(lookup(edges, large, ["graph"], "left_anti"))
+    return small_paths.unionByName(_search_by_doubling(lookup(edges, large, ["graph"], "left_semi")))
+
+
+def _search_in_rows(edges: DataFrame) -> DataFrame:
+    """Breadth-first search from every source; level *n* holds the nodes *n* hops away."""
+
+    def targets_of(nodes: Column) -> Column:
+        return F.filter("edges", lambda edge: F.array_contains(nodes, edge["source"]))["target"]
+
+    def go_deeper(levels: Column, _: Column) -> Column:
+        frontier = F.element_at(levels, -1)
+        unseen = F.array_except(targets_of(frontier), F.flatten(levels))
+        return F.when(F.array_size(frontier) > 0, F.array_append(levels, unseen)).otherwise(levels)
+
+    def search_from(source: Column) -> Column:
+        first_level = F.array(targets_of(F.array(source))).cast("array<array<string>>")
+        # No shortest path has more hops than the graph has edges.
+        return record(source=source, levels=F.aggregate("edges", first_level, go_deeper))
+
+    packed = edges.groupBy("graph").agg(F.collect_list(F.struct("source", "target")).alias("edges"))
+    return (
+        packed.select("graph", F.inline(F.transform(F.array_distinct("edges.source"), search_from)))
+        .select("graph", "source", F.posexplode("levels").alias("level", "nodes"))
+        .select("graph", "source", F.explode("nodes").alias("target"), F.expr("level + 1 AS hops"))
+    )
+
+
+def _search_by_doubling(edges: DataFrame) -> DataFrame:
+    """Given all shortest paths of up to *n* hops, find those of up to *2n*, until none is left.
+
+    Each longer path starts with a shortest path of exactly *n* hops, so only those are
+    extended, and a path of a tree is built just once.
+    """
+    paths, reach = materialize(edges.withColumn("hops", F.lit(1))), 1
+    while not (longest := paths.where(F.col("hops") == reach)).isEmpty():
+        heads = longest.selectExpr("graph", "source", "target AS via")
+        tails = paths.selectExpr("graph", "source AS via", "target", f"hops + {reach} AS hops")
+        extended = heads.join(tails, ["graph", "via"]).drop("via")
+        paths = materialize(
+            paths.unionByName(extended)
+            .groupBy("graph", "source", "target")
+            .agg(F.min("hops").alias("hops"))
+        )
+        reach *= 2
+    return paths
