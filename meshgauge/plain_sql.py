@@ -4,7 +4,8 @@ Beside a query's code lies a ``.sql`` file of the same name, in DuckDB's dialect
 named after the snapshot's tables. The statements use flat tables, joins and windows with no
 thought for scale, so they share no logic with the Spark code; the tests compare the two.
 
-A statement can select from other statements, which it names in a line ``-- uses: a, b``.
+A statement can select from others, which it names in a line ``-- uses: a, b``. It can also
+embed one as ``${name}``, to run it on a table that it has redefined.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from graphlib import TopologicalSorter
 from pathlib import Path
 
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
+_EMBEDDED = re.compile(r"\$\{(\w+)\}")
 
 
 @cache
@@ -25,13 +27,15 @@ def stated_results() -> dict[str, str]:
 
 
 def sql_for(name: str) -> str:
-    """A statement, with all those that it uses as common table expressions."""
-    statements, uses, waiting = stated_results(), {}, [name]
+    """A statement, made complete with all those that it uses or embeds."""
+    texts, uses, waiting = {}, {}, [name]
     while waiting:
         current = waiting.pop()
-        listed = _USES.search(statements[current])
-        uses[current] = listed[1].split(", ") if listed else []
-        waiting += uses[current]
+        text = stated_results()[current]
+        texts[current] = _EMBEDDED.sub(lambda match: f"({sql_for(match[1])})", text)
+        uses[current] = [used for line in _USES.findall(text) for used in line.split(", ")]
+        waiting += [used for used in uses[current] if used not in texts]
     order = TopologicalSorter(uses).static_order()
-    tables = ",\n".join(f"{table} AS (\n{statements[table]})" for table in order)
+    # Materializing gives every reader of a table the same row numbers.
+    tables = ",\n".join(f"{table} AS MATERIALIZED (\n{texts[table]})" for table in order)
     return f"WITH {tables}\nSELECT * FROM {name}"
