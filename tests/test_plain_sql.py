@@ -14,7 +14,10 @@ STATED = sorted(QUERIES.keys() & stated_results().keys())
 @pytest.mark.parametrize("name", STATED)
 def test_query_agrees_with_its_sql(spark, request, name, snapshot):
     folder = request.getfixturevalue(snapshot)
-    assert_same_rows(QUERIES[name](spark, folder).toArrow(), sql_result(folder, sql_for(name)))
+    result = QUERIES[name](spark, folder).toArrow()
+    assert_same_rows(result, sql_result(folder, sql_for(name)))
+    if snapshot == "messy_snapshot":
+        assert result.num_rows > 0, "the made-up rows should give every query something to find"
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - STATED))
