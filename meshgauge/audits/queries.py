@@ -17,12 +17,13 @@ def parse_landing_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store good and bad lines apart in a scratch warehouse; the bad ones, with reasons."""
-    return landed_lines.quarantine_lines(landing_lines(spark, data_dir), Warehouse.scratch(spark))
+    lines = landing_lines(spark, data_dir, spread=True)
+    return landed_lines.quarantine_lines(lines, Warehouse.scratch(spark))
 
 
 def landing_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON keys that arrive, their kinds, and whether the schema declares them."""
-    return landed_lines.landing_schema_drift(landing_lines(spark, data_dir))
+    return landed_lines.landing_schema_drift(landing_lines(spark, data_dir, spread=True))
 
 
 def slot_discovery(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from meshgauge.dashboard.dimensions import ALL, DIMENSIONS, configuration, facets, selectable
 from meshgauge.functions.values import named, record, sums
-from meshgauge.operators.joins import lookup
+from meshgauge.operators.joins import lookup, sized_for_join
 from meshgauge.session import materialize, parallelism
 
 _COUNTS = ("runs", "changed_runs", "islanded_nodes", "dfsbadrecomm", "bhmismatch")
@@ -63,7 +63,9 @@ def cascading_filter_options(summary: DataFrame, views: DataFrame) -> DataFrame:
     A configuration that passes all picks offers its values to every filter. One that fails a
     single pick offers values to that pick's filter only.
     """
-    configurations = selectable(summary).groupBy(*configuration()).agg(F.count("*").alias("runs"))
+    configurations = materialize(
+        selectable(summary).groupBy(*configuration()).agg(F.count("*").alias("runs"))
+    )
     failed_filter = F.get("failed_picks", 0)["dimension"]
     return (
         _match(configurations, views, tolerance=1)
@@ -96,9 +98,10 @@ def _match(configurations: DataFrame, views: DataFrame, tolerance: int) -> DataF
         .withColumn("facets", facets())
         .withColumn("anchor", F.explode(F.concat("facets", anywhere)))
     )
+    most_picks = views.count() * (tolerance + 1) * len(DIMENSIONS)
     first_passing_anchor = F.get(F.array_except("anchors", "failed_picks"), 0)
     return (
-        offered.join(anchored, "anchor")
+        offered.join(sized_for_join(anchored, most_picks), "anchor")
         .select("*", *named(failed_picks=F.explode(F.array(F.array_except("picks", "facets")))))
         .where(F.array_size("failed_picks") <= tolerance)
         .where(F.col("anchor") == first_passing_anchor)

@@ -33,23 +33,13 @@ def selection_tuples(summary: DataFrame) -> DataFrame:
     return summary.groupBy(*columns).agg(F.count("*").alias("runs"))
 
 
-def selection_cube(summary: DataFrame) -> DataFrame:
-    """Every combination of the 13 filters, each a value or ``All``, that some run satisfies."""
-    configurations = selectable(summary).select(*configuration())
-    return multi_valued_cube(configurations, CUBE_STAGES, ALL).select(*DIMENSIONS)
-
-
-def missing_selections(candidates: DataFrame, stored: DataFrame) -> DataFrame:
-    """The candidate combinations that are not stored, with null equal to null.
+def selection_cube(summary: DataFrame, exclude: DataFrame | None = None) -> DataFrame:
+    """Every combination of the 13 filters, each a value or ``All``, that some run satisfies.
 
-    This is an aggregation and not an anti-join. Stored combinations compress to about a byte
-    each, so Spark would take millions of them for a table small enough to broadcast.
+    Combinations in ``exclude``, such as those stored already, are left out.
     """
-    both = candidates.withColumn("stored", F.lit(False)).unionByName(
-        stored.withColumn("stored", F.lit(True))
-    )
-    merged = both.groupBy(*DIMENSIONS).agg(F.max("stored").alias("stored"))
-    return merged.where(~F.col("stored")).drop("stored")
+    configurations = selectable(summary).select(*configuration())
+    return multi_valued_cube(configurations, CUBE_STAGES, ALL, exclude=exclude).select(*DIMENSIONS)
 
 
 def filter_options(summary: DataFrame, dimensions: Sequence[str] = DIMENSIONS) -> DataFrame:

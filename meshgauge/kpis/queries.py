@@ -10,7 +10,7 @@ from meshgauge.sources.snapshot import staged_runs
 
 def core_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One KPI row per run, from comparing its two topologies radio by radio."""
-    return summary.core_summary(staged_runs(spark, data_dir))
+    return summary.core_summary(staged_runs(spark, data_dir, spread=True))
 
 
 def run_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,4 +40,4 @@ def radio_kpi_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def node_link_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each run's proposal gives each access point a parent or islands it."""
-    return topology.node_link_status(staged_runs(spark, data_dir))
+    return topology.node_link_status(staged_runs(spark, data_dir, spread=True))

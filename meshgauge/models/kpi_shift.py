@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from meshgauge.dashboard.dimensions import configuration, facets
 from meshgauge.functions import times
 from meshgauge.functions.values import named, sums
-from meshgauge.session import materialize
+from meshgauge.session import materialize, parallelism
 from meshgauge.sources.tables import empty_frame
 
 _REPORT_SCHEMA = (
@@ -68,7 +68,8 @@ def explain_kpi_shift(
     if (jump := _find_jump(daily, day)) is None:
         return no_slices
 
-    cells = _contributions(daily, jump)
+    tasks = parallelism(summary.sparkSession)
+    cells = materialize(_contributions(daily, jump).repartition(tasks))
     shift = jump.kpi_after - jump.kpi_before
     reports, covered, explained = [no_slices], F.lit(False), 0.0
     for place in range(1, max_slices + 1):

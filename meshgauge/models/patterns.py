@@ -53,7 +53,7 @@ def fault_patterns(
 
     items = F.array(*(F.concat(F.lit(f"{name}="), name) for name in DIMENSIONS))
     frequent = materialize(
-        multi_valued_cube(configurations, CUBE_STAGES, None, _COUNTS, frequent_only).select(
+        multi_valued_cube(configurations, CUBE_STAGES, None, _COUNTS, prune=frequent_only).select(
             F.sort_array(F.array_compact(items)).alias("pattern"), *_COUNTS
         )
     )

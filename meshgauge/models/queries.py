@@ -15,7 +15,7 @@ def rollout_failure_model(
     spark: SparkSession, data_dir: str, split_day: date = DEFAULT_SPLIT_DAY
 ) -> DataFrame:
     """Learn from the rollouts before a day; the failure probability of each later one."""
-    staged, outcomes = staged_runs(spark, data_dir), change_outcomes(spark, data_dir)
+    staged, outcomes = staged_runs(spark, data_dir, spread=True), change_outcomes(spark, data_dir)
     return predictions.rollout_failure_model(staged, outcomes, split_day)
 
 
@@ -43,4 +43,4 @@ def explain_kpi_shift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unusual_proposals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hundred most surprising proposals, with the reasons."""
-    return anomalies.unusual_proposals(staged_runs(spark, data_dir))
+    return anomalies.unusual_proposals(staged_runs(spark, data_dir, spread=True))

@@ -1,0 +1,65 @@
+"""Small integers in place of text, for steps that hash and copy each value many times."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
+
+# The most distinct values, over all columns, that are brought to the driver and coded.
+MOST_CODED_VALUES = 2_000
+
+
+def is_list(rows: DataFrame, name: str) -> bool:
+    return isinstance(rows.schema[name].dataType, ArrayType)
+
+
+@dataclass(frozen=True)
+class Codebook:
+    """For each column the list of its values; a value's code is its place in that list.
+
+    Null stays null, and a value that is not listed gets 0. A codebook without lists, as for
+    columns with too many values, leaves all rows as they are.
+    """
+
+    lists: dict[str, Column]
+
+    @classmethod
+    def of(cls, rows: DataFrame, columns: Sequence[str], first: str | None) -> Codebook:
+        """The codebook of some text or list-of-text columns. Each list starts with ``first``."""
+        as_lists = (name if is_list(rows, name) else F.array(name) for name in columns)
+        found = (
+            rows.select(F.posexplode(F.array(*as_lists)))
+            .select("pos", F.explode("col"))
+            .dropna()
+            .distinct()
+            .take(MOST_CODED_VALUES + 1)
+        )
+        if len(found) > MOST_CODED_VALUES:
+            return cls({})
+        values = {name: [first] for name in columns}
+        for position, value in found:
+            values[columns[position]].append(value)
+        return cls({name: F.lit(listed).cast("array<string>") for name, listed in values.items()})
+
+    def encode(self, rows: DataFrame) -> DataFrame:
+        def coded(name: str) -> Column:
+            def code(value: Column) -> Column:
+                return F.array_position(self.lists[name], value).cast("int")
+
+            return F.transform(name, code) if is_list(rows, name) else code(F.col(name))
+
+        return rows.withColumns({name: coded(name) for name in self.lists})
+
+    def decode(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumns(
+            {name: F.element_at(values, F.col(name)) for name, values in self.lists.items()}
+        )
+
+    def code_of(self, name: str, value: str | None) -> Column:
+        """A constant as it stands in an encoded column."""
+        text = F.lit(value).cast("string")
+        return F.array_position(self.lists[name], text).cast("int") if self.lists else text

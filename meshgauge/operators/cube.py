@@ -6,10 +6,10 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from meshgauge.functions.values import sums
-from meshgauge.session import parallelism
+from meshgauge.operators.codebook import Codebook, is_list
+from meshgauge.session import materialize, parallelism
 
 
 def multi_valued_cube(
@@ -17,7 +17,9 @@ def multi_valued_cube(
     stages: Sequence[Sequence[str]],
     wildcard: str | None,
     measures: Sequence[str] = (),
+    *,
     prune: Callable[[DataFrame, list[str]], DataFrame] | None = None,
+    exclude: DataFrame | None = None,
 ) -> DataFrame:
     """Every distinct combination in which each dimension is a row's value or the wildcard.
 
@@ -25,6 +27,7 @@ def multi_valued_cube(
     other rows give too. So dimensions are expanded a few at a time, and duplicates merge in
     between. The only shuffle of expanded rows comes after the first stage, while they are
     still few; it is keyed by that stage's values, so all later merging is local to a task.
+    Values travel as integer codes, which halves the time, unless there are too many to code.
 
     Args:
         rows: Text or list-of-text dimensions, and the measures.
@@ -32,23 +35,26 @@ def multi_valued_cube(
             first group should have enough combinations to spread the work.
         wildcard: The value that stands for "any"; it may also occur in the data.
         measures: Columns to sum. A row counts once for each of its combinations.
-        prune: Called after each stage with the dimensions expanded so far, to drop rows
-            that cannot lead to a wanted combination.
+        prune: Called after each stage with the coded rows and the dimensions expanded so far,
+            to drop rows that cannot lead to a wanted combination.
+        exclude: Combinations to leave out, with null equal to null.
     """
     dimensions = [name for stage in stages for name in stage]
-    anything = F.lit(wildcard).cast("string")
+
+    def merged(cells: DataFrame) -> DataFrame:
+        return cells.groupBy(*dimensions).agg(*sums(*measures)) if measures else cells.distinct()
+
+    rows = materialize(merged(rows.select(*dimensions, *measures)))
+    codebook = Codebook.of(rows, dimensions, first=wildcard)
 
     def choices(name: str) -> Column:
-        if isinstance(rows.schema[name].dataType, ArrayType):
+        anything = codebook.code_of(name, wildcard)
+        if is_list(rows, name):
             return F.array_union(name, F.array(anything))
         is_wildcard = F.col(name).eqNullSafe(anything)
         return F.when(is_wildcard, F.array(anything)).otherwise(F.array(name, anything))
 
-    def merged(cells: DataFrame) -> DataFrame:
-        return cells.groupBy(*dimensions).agg(*sums(*measures)) if measures else cells.distinct()
-
-    cells = merged(rows.select(*dimensions, *measures))
-    expanded: list[str] = []
+    cells, expanded = codebook.encode(rows), []
     for stage in stages:
         for name in stage:
             cells = cells.withColumn(name, F.explode(choices(name)))
@@ -58,4 +64,21 @@ def multi_valued_cube(
         cells = merged(cells)
         if prune:
             cells = prune(cells, expanded)
-    return cells
+    if exclude is not None:
+        cells = _without(cells, codebook.encode(exclude), dimensions, measures)
+    return codebook.decode(cells)
+
+
+def _without(
+    cells: DataFrame, unwanted: DataFrame, dimensions: Sequence[str], measures: Sequence[str]
+) -> DataFrame:
+    """The cells that are not unwanted, by aggregation and not by anti-join.
+
+    A stored cube compresses to about a byte per row, so Spark would take millions of rows
+    for a table small enough to broadcast.
+    """
+    both = cells.withColumn("unwanted", F.lit(False)).unionByName(
+        unwanted.withColumn("unwanted", F.lit(True)), allowMissingColumns=True
+    )
+    marked = both.groupBy(*dimensions).agg(*sums(*measures), F.max("unwanted").alias("unwanted"))
+    return marked.where(~F.col("unwanted")).drop("unwanted")

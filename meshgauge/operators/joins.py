@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The most rows of short keys that are broadcast: some tens of megabytes.
-BROADCAST_ROWS = 500_000
+# The most short keys that are broadcast: some tens of megabytes.
+MOST_BROADCAST_KEYS = 500_000
 
 
 def join_nulls_equal(
@@ -32,6 +32,6 @@ def lookup(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str =
     return join_nulls_equal(rows, per_key.dropna(subset=list(keys)), keys, how)
 
 
-def sized_for_join(keys: DataFrame, row_count: int) -> DataFrame:
-    """A table of short keys, broadcast if its counted rows are few and shuffled if not."""
-    return F.broadcast(keys) if row_count <= BROADCAST_ROWS else keys.hint("merge")
+def sized_for_join(keys: DataFrame, key_count: int) -> DataFrame:
+    """A table of short keys, broadcast if it was counted to hold few and shuffled if not."""
+    return F.broadcast(keys) if key_count <= MOST_BROADCAST_KEYS else keys.hint("merge")

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from meshgauge.dashboard.dimensions import DIMENSIONS
-from meshgauge.dashboard.selections import filter_options, missing_selections, selection_cube
+from meshgauge.dashboard.selections import filter_options, selection_cube
 from meshgauge.session import materialize
 from meshgauge.sources.tables import Table
 
@@ -18,10 +18,8 @@ def merge_selections(selections: Table, new_summary_rows: DataFrame) -> None:
     Nothing is updated or deleted, and null equals null, so a repeated or restarted merge
     adds no duplicates.
     """
-    combinations = selection_cube(new_summary_rows)
-    if selections.exists():
-        combinations = missing_selections(combinations, selections.read())
-    selections.append(combinations, regroup=False)
+    stored = selections.read() if selections.exists() else None
+    selections.append(selection_cube(new_summary_rows, exclude=stored), regroup=False)
 
 
 def publish_filter_options(

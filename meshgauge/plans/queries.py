@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from meshgauge.dashboard.selections import tally_selections
 from meshgauge.functions import times
 from meshgauge.functions.values import length_or_zero, named
-from meshgauge.kpis.summary import core_summary
+from meshgauge.kpis.queries import core_summary
 from meshgauge.operators.joins import join_nulls_equal
 from meshgauge.plans import filters, ingest, progress, reconcile, refresh, summarize
 from meshgauge.plans.rehearsal import restore_landing, restore_warehouse
@@ -132,7 +132,7 @@ def maintain_selections(
     Returns, per dimension and value, the stored rows and those that the second merge added.
     """
     selections = Warehouse.scratch(spark).selections
-    summary = materialize(core_summary(staged_runs(spark, data_dir)))
+    summary = materialize(core_summary(spark, data_dir))
     is_earlier = F.col("source_hour") < split_day.isoformat()
 
     filters.merge_selections(selections, summary.where(is_earlier))
@@ -150,7 +150,7 @@ def maintain_selections(
 def build_filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the values that each dashboard filter offers; the stored filter table."""
     options = Warehouse.scratch(spark).filter_options
-    filters.publish_filter_options(options, core_summary(staged_runs(spark, data_dir)))
+    filters.publish_filter_options(options, core_summary(spark, data_dir))
     return options.read()
 
 

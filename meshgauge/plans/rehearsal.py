@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from meshgauge.kpis.summary import core_summary
+from meshgauge.kpis.queries import core_summary
 from meshgauge.session import scratch_folder
 from meshgauge.sources import landing, snapshot
 from meshgauge.sources.warehouse import Warehouse
@@ -35,5 +35,5 @@ def restore_warehouse(
     if progress:
         warehouse.finished_hours.append(snapshot.finished_hours(spark, data_dir), regroup=False)
     if summary:
-        warehouse.summary.append(core_summary(snapshot.staged_runs(spark, data_dir)))
+        warehouse.summary.append(core_summary(spark, data_dir))
     return warehouse

@@ -15,18 +15,26 @@ DEFAULT_CALENDAR = Calendar(as_of=date(2025, 3, 6))
 DEFAULT_SPLIT_DAY = date(2025, 3, 3)
 
 
-def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    return spark.read.parquet(f"{folder}/{table}.parquet")
+def _read(spark: SparkSession, folder: str, table: str, spread: bool = False) -> DataFrame:
+    rows = spark.read.parquet(f"{folder}/{table}.parquet")
+    cores = spark.sparkContext.defaultParallelism
+    if spread and 2 * rows.rdd.getNumPartitions() <= cores:
+        return rows.repartition(cores)
+    return rows
 
 
-def staged_runs(spark: SparkSession, folder: str) -> DataFrame:
-    """The staging table: one parsed optimizer record per row, with its slot and file name."""
-    return _read(spark, folder, "staged_runs")
+def staged_runs(spark: SparkSession, folder: str, *, spread: bool = False) -> DataFrame:
+    """The staging table: one parsed optimizer record per row, with its slot and file name.
 
+    Queries that work hard on each row ask for ``spread``. It deals the rows out to all cores
+    if the export has too few splits to occupy them, and does nothing to a large export.
+    """
+    return _read(spark, folder, "staged_runs", spread)
 
-def landing_lines(spark: SparkSession, folder: str) -> DataFrame:
+
+def landing_lines(spark: SparkSession, folder: str, *, spread: bool = False) -> DataFrame:
     """The landing folder as rows of ``path``, ``line_no``, ``landed_at`` and ``payload``."""
-    return _read(spark, folder, "landing_lines")
+    return _read(spark, folder, "landing_lines", spread)
 
 
 def change_outcomes(spark: SparkSession, folder: str) -> DataFrame:

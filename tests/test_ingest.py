@@ -120,9 +120,9 @@ def test_a_path_cannot_leave_the_landing_folder(spark, tmp_path):
     assert not (tmp_path / "outside.json").exists()
 
 
-@pytest.mark.parametrize("broadcast_rows", [0, joins.BROADCAST_ROWS], ids=["shuffled", "broadcast"])
-def test_widening_keeps_older_files(monkeypatch, tmp_path, warehouse, staged, broadcast_rows):
-    monkeypatch.setattr(joins, "BROADCAST_ROWS", broadcast_rows)
+@pytest.mark.parametrize("limit", [0, joins.MOST_BROADCAST_KEYS], ids=["shuffled", "broadcast"])
+def test_widening_keeps_older_files(monkeypatch, tmp_path, warehouse, staged, limit):
+    monkeypatch.setattr(joins, "MOST_BROADCAST_KEYS", limit)
     staging, layout = warehouse.staging, RecordLayout(clusters=12, extra_keys=("planGain",))
     staging.append(staged(run("old")))
     old_files = data_files(staging)

@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from meshgauge.operators import codebook
 from meshgauge.operators.components import connected_components
 from meshgauge.operators.cube import multi_valued_cube
 from meshgauge.operators.joins import join_nulls_equal, lookup
@@ -24,7 +25,9 @@ def test_null_keys_match_in_one_join_and_not_in_the_other(spark):
 
 
 @pytest.mark.parametrize("wildcard", ["All", None])
-def test_cube_counts_each_row_once_per_combination(spark, wildcard):
+@pytest.mark.parametrize("coded_values", [2, 100], ids=["as text", "coded"])
+def test_cube_counts_each_row_once_per_combination(spark, monkeypatch, wildcard, coded_values):
+    monkeypatch.setattr(codebook, "MOST_CODED_VALUES", coded_values)
     rng, pool = random.Random(1), ["x", "y", "All", None]
     rows = [(rng.choices(pool, k=rng.randrange(4)), *rng.choices(pool, k=2), 1) for _ in range(60)]
     expected = Counter(
@@ -33,8 +36,13 @@ def test_cube_counts_each_row_once_per_combination(spark, wildcard):
         for combination in itertools.product({*many, wildcard}, {b, wildcard}, {c, wildcard})
     )
     table = spark.createDataFrame(rows, "a array<string>, b string, c string, n long")
-    cube = multi_valued_cube(table, [["b"], ["a", "c"]], wildcard, ["n"])
-    assert Counter(rows_of(cube, "a", "b", "c", "n")) == Counter((*k, n) for k, n in expected.items())
+    unwanted = [("x", None, "All"), ("unseen", "x", "y")]
+    exclude = spark.createDataFrame(unwanted, "a string, b string, c string")
+    del expected["x", None, "All"]
+
+    cube = multi_valued_cube(table, [["b"], ["a", "c"]], wildcard, ["n"], exclude=exclude)
+    found = rows_of(cube, "a", "b", "c", "n")
+    assert Counter(found) == Counter((*combination, n) for combination, n in expected.items())
 
 
 def test_stretches_are_stitched_across_slices(spark):
