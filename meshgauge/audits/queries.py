@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meshgauge.audits import landed_lines, staged_rows
+from meshgauge.audits import band_spellings, landed_lines, staged_rows
 from meshgauge.settings import Calendar
 from meshgauge.sources.snapshot import DEFAULT_CALENDAR, change_outcomes, landing_lines, staged_runs
 from meshgauge.sources.warehouse import Warehouse
@@ -53,3 +53,8 @@ def outcome_match_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which outcomes conflict, and which would miss their run in the same-day merge."""
     staged, outcomes = staged_runs(spark, data_dir), change_outcomes(spark, data_dir)
     return staged_rows.outcome_match_audit(outcomes, staged)
+
+
+def band_spelling_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each day's KPIs would move if both spellings of 2.4 GHz counted as one band."""
+    return band_spellings.band_spelling_impact(staged_runs(spark, data_dir, spread=True))

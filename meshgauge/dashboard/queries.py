@@ -20,6 +20,11 @@ def selection_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     return selections.selection_cube(core_summary(spark, data_dir))
 
 
+def selection_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The headline counts of every combination of the 13 filters."""
+    return selections.selection_kpis(core_summary(spark, data_dir))
+
+
 def hourly_kpi_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fleet-wide KPIs and rollout results by creation hour, with outcomes of any date."""
     verdicts = daily_verdicts(change_outcomes(spark, data_dir))

@@ -16,7 +16,8 @@ from meshgauge.dashboard.dimensions import (
     facets,
     selectable,
 )
-from meshgauge.functions.values import record
+from meshgauge.functions.values import flag, named, record
+from meshgauge.kpis.summary import is_faulty
 from meshgauge.operators.cube import multi_valued_cube
 
 # Dimensions with many values come first: rolling them up merges the most rows.
@@ -42,6 +43,20 @@ def selection_cube(summary: DataFrame, exclude: DataFrame | None = None) -> Data
     return multi_valued_cube(configurations, CUBE_STAGES, ALL, exclude=exclude).select(*DIMENSIONS)
 
 
+def selection_kpis(summary: DataFrame) -> DataFrame:
+    """:func:`selection_cube` with the runs, changed runs and faulty runs of each combination.
+
+    With this table, the dashboard answers any setting of its filters by looking up one row.
+    """
+    counts = {
+        "runs": F.lit(1),
+        "changed_runs": F.col("channelchangeall"),
+        "faulty_runs": flag(is_faulty()),
+    }
+    runs = selectable(summary).select(*configuration(), *named(**counts))
+    return multi_valued_cube(runs, CUBE_STAGES, ALL, list(counts)).select(*DIMENSIONS, *counts)
+
+
 def filter_options(summary: DataFrame, dimensions: Sequence[str] = DIMENSIONS) -> DataFrame:
     """One row per ``dimension`` and ``value`` that its filter offers, ``All`` included.
 

@@ -6,44 +6,25 @@ link is an edge from a node to its parent, if the proposal has that parent.
 
 from __future__ import annotations
 
-from typing import NamedTuple
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meshgauge.functions import radios
 from meshgauge.functions.radios import PROPOSED
-from meshgauge.functions.values import collect_sorted, holds, named
-from meshgauge.kpis.topology import node_rows
-from meshgauge.operators.joins import lookup
-from meshgauge.operators.paths import shortest_paths
-from meshgauge.session import materialize
-
+from meshgauge.functions.values import collect_sorted, named, record
+from meshgauge.operators.paths import nearest_marked, shortest_paths
 
-class Backhaul(NamedTuple):
-    """All runs' graphs, told apart by ``graph``, the run id."""
 
-    vertices: DataFrame  # graph, node, is_gateway
-    edges: DataFrame  # graph, source (the child), target (its parent)
+def _backhaul_graphs(staged: DataFrame) -> DataFrame:
+    """Each record's piece of its run's graph, with the gateways marked."""
 
+    def vertex(node: Column) -> Column:
+        parents = F.filter(node["wifiConfig"], radios.is_link)["parentId"]
+        return record(node=node["id"], marked=node["isGateway"], targets=parents)
 
-def backhaul_graphs(staged: DataFrame) -> Backhaul:
-    """The graphs of all runs that have an id."""
-    entries = (
-        node_rows(staged, PROPOSED, "isGateway", "wifiConfig", graph=F.col("id"))
-        .select(
-            "graph",
-            F.col("node.id").alias("node"),
-            holds(F.col("node.isGateway")).alias("is_gateway"),
-            F.col("node.wifiConfig.parentId").alias("parents"),
-        )
-        .dropna(subset=["graph", "node"])
-    )
-    entries = materialize(entries)
-    vertices = entries.groupBy("graph", "node").agg(F.max("is_gateway").alias("is_gateway"))
-    links = entries.selectExpr("graph", "node AS source", "explode(parents) AS target")
-    parents = vertices.selectExpr("graph", "node AS target")
-    edges = lookup(links.where("target <> ''").distinct(), parents, ["graph", "target"])
-    return Backhaul(vertices, edges)
+    entries = radios.nodes(PROPOSED, "isGateway", "wifiConfig")
+    vertices = F.transform(F.filter(entries, lambda node: node["id"].isNotNull()), vertex)
+    return staged.dropna(subset="id").select(*named(graph=F.col("id"), vertices=vertices))
 
 
 def gateway_reachability(staged: DataFrame) -> DataFrame:
@@ -51,25 +32,14 @@ def gateway_reachability(staged: DataFrame) -> DataFrame:
 
     Unlike the islanding KPI, this also finds nodes behind an islanded node or in a loop.
     """
-    vertices, edges = backhaul_graphs(staged)
-    gateways = vertices.where("is_gateway").selectExpr("graph", "node AS target")
-    nearest = (
-        shortest_paths(edges)
-        .transform(lookup, gateways, ["graph", "target"])
-        .groupBy("graph", F.col("source").alias("node"))
-        .agg(F.min(F.struct("hops", "target")).alias("nearest"))
-    )
-    return vertices.join(nearest, ["graph", "node"], "left").selectExpr(
-        "graph AS optimizationid",
-        "node AS nodemac",
-        "IF(is_gateway, 0, nearest.hops) AS hops",
-        "IF(is_gateway, node, nearest.target) AS gateway",
+    return nearest_marked(_backhaul_graphs(staged)).selectExpr(
+        "graph AS optimizationid", "source AS nodemac", "hops", "target AS gateway"
     )
 
 
 def relay_load(staged: DataFrame) -> DataFrame:
     """How many access points hang on each node of a proposal, directly or not, and how deep."""
-    paths = shortest_paths(backhaul_graphs(staged).edges).where("source <> target")
+    paths = shortest_paths(_backhaul_graphs(staged)).where("source <> target")
     return paths.groupBy(*named(optimizationid=F.col("graph"), nodemac=F.col("target"))).agg(
         *named(
             children=F.count_if(F.col("hops") == 1).cast("int"),
@@ -82,25 +52,26 @@ def relay_load(staged: DataFrame) -> DataFrame:
 def backhaul_loops(staged: DataFrame) -> DataFrame:
     """The sets of nodes whose proposed links run in a circle, and whether a link leads out.
 
-    A loop is a strongly connected component with a cycle: nodes that reach one another.
+    A node shares a loop with the nodes that it both reaches and is reached from. The loop has
+    an exit if the node also reaches one from which there is no way back.
     """
-    paths = materialize(shortest_paths(backhaul_graphs(staged).edges).drop("hops"))
-    on_cycle = paths.where("source = target").select("graph", "source")
-    from_cycles = paths.join(on_cycle, ["graph", "source"], "left_semi")
-    ways_back = from_cycles.selectExpr(
-        "graph", "target AS source", "source AS target", "true AS returns"
+    both_ends = shortest_paths(_backhaul_graphs(staged)).selectExpr(
+        "graph", "stack(2, source, target, true, target, source, false) AS (node, other, outward)"
+    )
+    relations = both_ends.groupBy("graph", "node", "other").agg(
+        *named(mutual=F.count("*") == 2, one_way_out=F.min("outward"))
     )
     members = (
-        from_cycles.join(ways_back, ["graph", "source", "target"], "left")
-        .groupBy("graph", "source")
+        relations.groupBy("graph", "node")
         .agg(
-            F.min(F.when(F.col("returns"), F.col("target"))).alias("first_node"),
-            F.max(F.col("returns").isNull()).alias("has_exit"),
+            F.min(F.when(F.col("mutual"), F.col("other"))).alias("first_node"),
+            F.max("one_way_out").alias("has_exit"),
         )
+        .dropna(subset="first_node")
     )
     return members.groupBy(F.col("graph").alias("optimizationid"), "first_node").agg(
         *named(
-            members=collect_sorted("source"),
+            members=collect_sorted("node"),
             loop_size=F.count("*").cast("int"),
             has_exit=F.max("has_exit"),
         )

@@ -41,39 +41,36 @@ def upsert_home_state(warehouse: Warehouse, staged: DataFrame) -> None:
     The stored row of a home competes with its new records on equal terms. So an older record
     never overwrites a newer one, and any split, order or repeat of loads ends the same.
     """
-    candidates = materialize(
-        dated_home_rows(staged).select(
-            "locationid",
-            *named(created_at=F.col("at"), optimizationid=F.col("id"), slot=times.slot()),
-            "status",
-            *named(
-                nodemac=F.col("topology.id"),
-                device_firmwareversion=F.col("topology.firmwareVersion"),
-                first_created_at=F.col("at"),
-            ),
-            home_bucket(),
-        )
+    records = dated_home_rows(staged).groupBy(
+        "locationid", *named(created_at=F.col("at"), optimizationid=F.col("id"), slot=times.slot())
+    )
+    versions = records.agg(
+        *_united("topology.id", "topology.firmwareVersion"), F.min("at").alias("first_created_at")
+    )
+    load, homes = materialize(versions.select("*", home_bucket())), _homes(warehouse)
+    homes.overwrite(_newest(homes.read_touched(load).unionByName(load)))
+
+
+def _united(node_ids: str, firmware_versions: str) -> list[Column]:
+    """Aggregates: the content of equally new records of a home."""
+    return named(
+        status=F.max("status"),
+        nodemac=collect_union(node_ids),
+        device_firmwareversion=collect_union(firmware_versions),
     )
-    homes = _homes(warehouse)
-    homes.overwrite(_newest(homes.read_touched(candidates).unionByName(candidates)))
 
 
-def _newest(candidates: DataFrame) -> DataFrame:
-    """Each home's newest candidates, united into one row."""
-    newest = candidates.groupBy("locationid").agg(
-        F.max(F.struct(*_VERSION)).alias("version"),
-        F.min("first_created_at").alias("first_created_at"),
+def _newest(versions: DataFrame) -> DataFrame:
+    """Each home's newest version, which may be both stored and loaded, as one row."""
+    newest = versions.groupBy("locationid").agg(
+        *named(version=F.max(F.struct(*_VERSION)), earliest=F.min("first_created_at"))
     )
-    newest = newest.select("locationid", "version.*", "first_created_at")
+    key = ["locationid", *_VERSION]
     return (
-        lookup(candidates.drop("first_created_at"), newest, ["locationid", *_VERSION])
-        .groupBy("locationid", *_VERSION, "bucket")
+        lookup(versions, newest.select("locationid", "version.*", "earliest"), key)
+        .groupBy(*key, "bucket")
         .agg(
-            *named(
-                status=F.max("status"),
-                nodemac=collect_union("nodemac"),
-                device_firmwareversion=collect_union("device_firmwareversion"),
-                first_created_at=F.min("first_created_at"),
-            )
+            *_united("nodemac", "device_firmwareversion"),
+            F.min("earliest").alias("first_created_at"),
         )
     )

@@ -23,8 +23,8 @@ def optimization_bursts(staged: DataFrame, gap_minutes: int = 30, min_runs: int
 
     A session goes on as long as no more than ``gap_minutes`` pass between two records.
     """
-    failed = holds(F.col("status") != profile.SUCCEEDED)
-    events = dated_home_rows(staged).select("locationid", "id", "at", "triggers", failed.alias("failed"))
+    failed = holds(F.col("status") != profile.SUCCEEDED).alias("failed")
+    events = dated_home_rows(staged).select("locationid", "id", "at", "triggers", failed).distinct()
     runs = (
         with_sessions(events, ["locationid"], gap_minutes)
         .groupBy("locationid", "session", "id")

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meshgauge.kpis import runs, summary, topology
-from meshgauge.sources.snapshot import staged_runs
+from meshgauge.kpis import outcomes, runs, summary, topology
+from meshgauge.settings import Calendar
+from meshgauge.sources.snapshot import DEFAULT_CALENDAR, change_outcomes, staged_runs
 
 
 def core_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,11 +29,26 @@ def device_roles(spark: SparkSession, data_dir: str) -> DataFrame:
     return topology.device_roles(staged_runs(spark, data_dir))
 
 
+def explode_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both topologies as one flat table of access points."""
+    return topology.explode_nodes(staged_runs(spark, data_dir))
+
+
 def topology_radios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both topologies as one flat table of radios."""
     return topology.topology_radios(staged_runs(spark, data_dir))
 
 
+def node_pairing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each access point's bands and parents, now and as proposed."""
+    return topology.node_pairing(staged_runs(spark, data_dir))
+
+
+def radio_pairing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each radio's channel, width, parent and services, now and as proposed."""
+    return topology.radio_pairing(staged_runs(spark, data_dir))
+
+
 def radio_kpi_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The KPI findings for each single radio pair."""
     return topology.radio_kpi_flags(staged_runs(spark, data_dir))
@@ -41,3 +57,10 @@ def radio_kpi_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 def node_link_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each run's proposal gives each access point a parent or islands it."""
     return topology.node_link_status(staged_runs(spark, data_dir, spread=True))
+
+
+def outcome_normalize(
+    spark: SparkSession, data_dir: str, calendar: Calendar = DEFAULT_CALENDAR
+) -> DataFrame:
+    """The verdicts, one per run and day, that the next merge would apply to the summary."""
+    return outcomes.daily_verdicts(change_outcomes(spark, data_dir), calendar.first_outcome_day)

@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meshgauge.functions import radios, times
-from meshgauge.functions.radios import CURRENT, SIDES, RadioPair
-from meshgauge.functions.values import bind, flag, holds, named, record
+from meshgauge.functions.radios import CURRENT, PROPOSED, SIDES, RadioPair
+from meshgauge.functions.values import as_set, bind, flag, flat_map, holds, named, or_empty, record
 from meshgauge.kpis.runs import RUN_KEY, run_key
 from meshgauge.operators.nested import unnest
 from meshgauge.settings import DEFAULT_RULES, KpiRules
@@ -99,13 +99,74 @@ def device_roles(staged: DataFrame, rules: KpiRules = DEFAULT_RULES) -> DataFram
     return nodes.select(*RUN_KEY, *named(**_equipment(F.col("node"), rules)))
 
 
+def _origin(side_label: str) -> dict[str, Column]:
+    return {"optimizationid": F.col("id"), "slot": times.slot(), "side": F.lit(side_label)}
+
+
+def explode_nodes(staged: DataFrame) -> DataFrame:
+    """Every node of both topologies as it reports itself, with its number of ``radios``."""
+
+    def flattened(label: str) -> DataFrame:
+        fields = ("firmwareVersion", "wifiConfig", *ROLE_FIELDS)
+        return node_rows(staged, SIDES[label], *fields, **_origin(label)).selectExpr(
+            *_origin(label),
+            "node_pos",
+            "node.id AS nodemac",
+            "node.model",
+            "node.firmwareVersion AS firmware",
+            "node.isGateway AS claims_gateway",
+            "array_size(node.wifiConfig) AS radios",
+        )
+
+    return flattened("current").unionByName(flattened("proposed"))
+
+
+def node_pairing(staged: DataFrame) -> DataFrame:
+    """Each current node beside each proposed one of its id: their bands and their parents."""
+
+    def bands_and_parents(label: str, node: Column) -> dict[str, Column]:
+        own = or_empty(node["wifiConfig"])
+        return {
+            f"{label}_bands": as_set(own["freqBand"]),
+            f"{label}_parents": as_set(F.filter(own, radios.is_link)["parentId"]),
+        }
+
+    def pairs_of(node: Column, proposed_nodes: Column) -> Column:
+        equipment = {"nodemac": node["id"], "model": node["model"], "firmware": node["firmwareVersion"]}
+        current = equipment | bands_and_parents("current", node)
+        return F.transform(
+            radios.with_id(proposed_nodes, node["id"]),
+            lambda proposed: record(**current, **bands_and_parents("proposed", proposed)),
+        )
+
+    current_nodes = radios.nodes(CURRENT, "model", "firmwareVersion", "wifiConfig")
+    pairs = bind(
+        radios.nodes(PROPOSED, "wifiConfig"),
+        lambda proposed_nodes: flat_map(current_nodes, lambda node: pairs_of(node, proposed_nodes)),
+    )
+    return unnest(staged, pairs, **run_key())
+
+
+def radio_pairing(staged: DataFrame) -> DataFrame:
+    """Each radio pair with its current and its proposed settings side by side."""
+
+    def describe(pair: RadioPair) -> dict[str, Column]:
+        settings = {
+            f"{label}_{field.lower()}": radio[field]
+            for field in ("channel", "channelWidth", "parentId", "vaps")
+            for label, radio in (("current", pair.current), ("proposed", pair.proposed))
+        }
+        return {"nodemac": pair.node["id"], "freqband": radios.band(pair.current), **settings}
+
+    return pair_rows(staged, describe, **run_key())
+
+
 def topology_radios(staged: DataFrame) -> DataFrame:
     """Every radio of both topologies, paired or not, with its place in the record."""
 
     def flattened(label: str) -> DataFrame:
-        origin = {"optimizationid": F.col("id"), "slot": times.slot(), "side": F.lit(label)}
-        return radio_rows(staged, SIDES[label], "model", **origin).select(
-            *origin,
+        return radio_rows(staged, SIDES[label], "model", **_origin(label)).select(
+            *_origin(label),
             "node_pos",
             "radio_pos",
             F.col("node.id").alias("nodemac"),

@@ -1,42 +1,85 @@
-"""Shortest paths in very many directed graphs, nearly all of them tiny."""
+"""Shortest paths in very many directed graphs, nearly all of them tiny.
+
+Graphs come in *pieces*: rows of ``graph`` and ``vertices``, a list of structs of a non-null
+text ``node``, a boolean ``marked`` and the node's ``targets``. The pieces of a graph are
+united. A vertex is marked if any of its entries is, and targets that are no vertices are
+ignored.
+
+Small graphs are packed into a row each and searched there, with one shuffle however deep they
+are; grouping their paths by graph afterwards needs no further one. Larger graphs stay spread
+over the cluster and take a join for each doubling of the path length. Both ways are exact.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meshgauge.functions.values import record
+from meshgauge.functions.values import flat_map, holds, record
 from meshgauge.operators.joins import lookup
 from meshgauge.session import materialize
 
-# Graphs with up to this many edges are searched inside one row.
-IN_ROW_EDGES = 128
+# Graphs whose pieces list up to this many vertices are searched inside one row.
+IN_ROW_VERTICES = 150
 
+_Search = Callable[[DataFrame], DataFrame]
 
-def shortest_paths(edges: DataFrame, in_row_edges: int = IN_ROW_EDGES) -> DataFrame:
-    """The least number of ``hops`` from each ``source`` to each ``target`` that it reaches.
 
-    A node on a cycle reaches itself. Small graphs are packed into a row each and searched
-    there, in one pass however deep they are. Larger ones stay spread over the cluster and
-    take one join for each doubling of the path length. Both ways are exact.
+def shortest_paths(pieces: DataFrame, in_row_vertices: int = IN_ROW_VERTICES) -> DataFrame:
+    """The fewest ``hops``, at least one, from each ``source`` to each ``target`` that it reaches.
 
-    Args:
-        edges: Distinct non-null rows of ``graph``, ``source`` and ``target``.
-        in_row_edges: Where the one way hands over to the other.
+    A vertex on a cycle reaches itself. The result has as many rows as the depths of a forest's
+    vertices add up to, so it grows with the square of the length of a chain or a cycle.
     """
-    edges = materialize(edges)
-    large = edges.groupBy("graph").count().where(F.col("count") > in_row_edges).select("graph")
+
+    def in_rows(small: DataFrame) -> DataFrame:
+        return (
+            _breadth_first_levels(small)
+            .select("graph", "source", F.posexplode("levels"))
+            .selectExpr("graph", "source", "explode(col) AS target", "pos + 1 AS hops")
+        )
+
+    return _by_size(pieces, in_row_vertices, in_rows, _paths_by_doubling)
+
+
+def nearest_marked(pieces: DataFrame, in_row_vertices: int = IN_ROW_VERTICES) -> DataFrame:
+    """For every vertex, as ``source``, the nearest marked ``target`` and the ``hops`` to it.
+
+    Ties go to the smallest target. A marked vertex is its own, at 0 hops; both columns are
+    null for a vertex that reaches none.
+    """
+
+    def in_rows(small: DataFrame) -> DataFrame:
+        levels = F.array_prepend("levels", F.array("source"))
+        best = F.transform(
+            levels,
+            lambda level, hops: record(target=F.array_min(F.array_intersect(level, "marked")), hops=hops),
+        )
+        nearest = F.get(F.filter(best, lambda found: found["target"].isNotNull()), 0)
+        searched = _breadth_first_levels(small).withColumn("nearest", nearest)
+        return searched.select("graph", "source", "nearest.*")
+
+    return _by_size(pieces, in_row_vertices, in_rows, _nearest_by_doubling)
+
+
+def _by_size(pieces: DataFrame, limit: int, if_small: _Search, if_large: _Search) -> DataFrame:
+    pieces = materialize(pieces)
+    sizes = pieces.groupBy("graph").agg(F.sum(F.array_size("vertices")).alias("size"))
+    large = sizes.where(F.col("size") > limit).select("graph")
     if large.isEmpty():
-        return _search_in_rows(edges)
-    small_paths = _search_in_rows(lookup(edges, large, ["graph"], "left_anti"))
-    return small_paths.unionByName(_search_by_doubling(lookup(edges, large, ["graph"], "left_semi")))
+        return if_small(pieces)
+    small_results = if_small(lookup(pieces, large, ["graph"], "left_anti"))
+    return small_results.unionByName(if_large(lookup(pieces, large, ["graph"], "left_semi")))
 
 
-def _search_in_rows(edges: DataFrame) -> DataFrame:
-    """Breadth-first search from every source; level *n* holds the nodes *n* hops away."""
+def _breadth_first_levels(pieces: DataFrame) -> DataFrame:
+    """Per vertex, as ``source``: its graph's ``marked`` nodes and the ``levels`` 1, 2, ... hops away."""
 
-    def targets_of(nodes: Column) -> Column:
-        return F.filter("edges", lambda edge: F.array_contains(nodes, edge["source"]))["target"]
+    def targets_of(sources: Column) -> Column:
+        entries = F.filter("vertices", lambda vertex: F.array_contains(sources, vertex["node"]))
+        return F.array_intersect(flat_map(entries, lambda vertex: vertex["targets"]), "nodes")
 
     def go_deeper(levels: Column, _: Column) -> Column:
         frontier = F.element_at(levels, -1)
@@ -45,28 +88,41 @@ def _search_in_rows(edges: DataFrame) -> DataFrame:
 
     def search_from(source: Column) -> Column:
         first_level = F.array(targets_of(F.array(source))).cast("array<array<string>>")
-        # No shortest path has more hops than the graph has edges.
-        return record(source=source, levels=F.aggregate("edges", first_level, go_deeper))
+        # No shortest path has more hops than the graph has nodes.
+        return record(source=source, levels=F.aggregate("nodes", first_level, go_deeper))
 
-    packed = edges.groupBy("graph").agg(F.collect_list(F.struct("source", "target")).alias("edges"))
     return (
-        packed.select("graph", F.inline(F.transform(F.array_distinct("edges.source"), search_from)))
-        .select("graph", "source", F.posexplode("levels").alias("level", "nodes"))
-        .select("graph", "source", F.explode("nodes").alias("target"), F.expr("level + 1 AS hops"))
+        pieces.groupBy("graph")
+        .agg(F.flatten(F.collect_list("vertices")).alias("vertices"))
+        .withColumn("nodes", F.array_distinct("vertices.node"))
+        .withColumn("marked", F.filter("vertices", lambda vertex: vertex["marked"])["node"])
+        .select("graph", "marked", F.inline(F.transform("nodes", search_from)))
     )
 
 
-def _search_by_doubling(edges: DataFrame) -> DataFrame:
+def _vertices_and_edges(pieces: DataFrame) -> tuple[DataFrame, DataFrame]:
+    entries = materialize(pieces.select("graph", F.inline("vertices")).distinct())
+    vertices = entries.groupBy("graph", "node").agg(holds(F.max("marked")).alias("marked"))
+    links = entries.selectExpr("graph", "node AS source", "explode(targets) AS target").distinct()
+    edges = lookup(links, vertices.selectExpr("graph", "node AS target"), ["graph", "target"])
+    return vertices, materialize(edges)
+
+
+def _followed_by(heads: DataFrame, tails: DataFrame) -> DataFrame:
+    """The tails, each moved back to start at the source of every head that ends at its own."""
+    ends = heads.selectExpr("graph", "source", "target AS via")
+    return lookup(ends, tails.withColumnRenamed("source", "via"), ["graph", "via"]).drop("via")
+
+
+def _paths_by_doubling(pieces: DataFrame) -> DataFrame:
     """Given all shortest paths of up to *n* hops, find those of up to *2n*, until none is left.
 
     Each longer path starts with a shortest path of exactly *n* hops, so only those are
     extended, and a path of a tree is built just once.
     """
-    paths, reach = materialize(edges.withColumn("hops", F.lit(1))), 1
+    paths, reach = _vertices_and_edges(pieces)[1].withColumn("hops", F.lit(1)), 1
     while not (longest := paths.where(F.col("hops") == reach)).isEmpty():
-        heads = longest.selectExpr("graph", "source", "target AS via")
-        tails = paths.selectExpr("graph", "source AS via", "target", f"hops + {reach} AS hops")
-        extended = heads.join(tails, ["graph", "via"]).drop("via")
+        extended = _followed_by(longest, paths).withColumn("hops", F.col("hops") + reach)
         paths = materialize(
             paths.unionByName(extended)
             .groupBy("graph", "source", "target")
@@ -74,3 +130,28 @@ def _search_by_doubling(edges: DataFrame) -> DataFrame:
         )
         reach *= 2
     return paths
+
+
+def _nearest_by_doubling(pieces: DataFrame) -> DataFrame:
+    """Given the vertices under *n* hops from a mark, find those under *2n*, until none is new.
+
+    Only leaps of exactly *n* hops are kept, of which a vertex of a tree has one, so even a long
+    chain stays linear in size.
+    """
+    vertices, leaps = _vertices_and_edges(pieces)
+    found = vertices.where("marked").selectExpr("graph", "node AS source", "node AS target", "0 AS hops")
+    reach = 1
+    while True:
+        new = materialize(
+            _followed_by(leaps, found)
+            .groupBy("graph", "source")
+            .agg(F.min(record(hops=F.col("hops") + reach, target=F.col("target"))).alias("best"))
+            .select("graph", "source", "best.*")
+        )
+        if new.isEmpty():
+            break
+        found = found.unionByName(new)
+        unsettled = leaps.join(new, ["graph", "source"], "left_anti")
+        leaps = materialize(_followed_by(unsettled, leaps).distinct())
+        reach *= 2
+    return vertices.selectExpr("graph", "node AS source").join(found, ["graph", "source"], "left")

@@ -1,31 +1,4 @@
--- The hours are summarized once with each spelling of 2.4 GHz standing for both, told apart by a
--- prefix on the year. The undotted spelling supplies dormant24g, the dotted one everything else.
--- uses: core_summary
-WITH respelled AS (
-    SELECT * REPLACE (
-        spelling || '/' || year AS year,
-        list_transform(topology, lambda n: struct_update(n, wifiConfig := list_transform(
-            n.wifiConfig,
-            lambda r: struct_update(r, freqBand := if(r.freqBand IN ('24G', '2.4G'), spelling, r.freqBand))
-        ))) AS topology,
-        list_transform(optimizedtopology, lambda n: struct_update(n, wifiConfig := list_transform(
-            n.wifiConfig,
-            lambda r: struct_update(r, freqBand := if(r.freqBand IN ('24G', '2.4G'), spelling, r.freqBand))
-        ))) AS optimizedtopology
-    )
-    FROM (SELECT *, unnest(['2.4G', '24G']) AS spelling FROM staged_runs)
-    WHERE year || month || day BETWEEN '20250301' AND '20250302'
-),
-twice AS (WITH staged_runs AS (FROM respelled) FROM ${core_summary})
-SELECT * REPLACE (
-    max(dormant24g) OVER (
-        PARTITION BY split_part(source_hour, '/', 2), optimizationid, node_count, timewindow, status,
-            optimizationtype, partnerid, dfsstate, regulatory_domain, triggers, solver_version,
-            app_version, solver_runtime, optimizer_e2e_runtime
-    ) AS dormant24g,
-    split_part(source_hour, '/', 2) AS source_hour
-)
-FROM twice
-QUALIFY twice.source_hour LIKE '2.4G/%'
+-- uses: core_summary, respelled_summary
+SELECT * FROM respelled_summary WHERE source_hour BETWEEN '2025-03-01 00' AND '2025-03-02 23'
 UNION ALL
 SELECT * FROM core_summary WHERE source_hour NOT BETWEEN '2025-03-01 00' AND '2025-03-02 23'

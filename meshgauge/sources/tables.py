@@ -17,12 +17,17 @@ from pyspark.sql.types import StructType
 
 from meshgauge.functions.values import all_of, sql_text
 from meshgauge.operators.joins import join_nulls_equal
-from meshgauge.session import materialize, sql_setting
+from meshgauge.session import materialize, sql_settings
 
 # The values of a table's partition columns, as text.
 Partition = tuple[str, ...]
 
-_SMALLEST_TASK = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+_PARTITIONED_WRITE = {
+    # For tables created elsewhere without this option, an overwrite would empty the whole table.
+    "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Opening a file costs more than a few rows do, so many small partitions need many tasks.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k",
+}
 
 
 def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
@@ -169,8 +174,7 @@ class Table:
         if regroup:
             # Unlike repartition, rebalance splits a partition that is too large for one task.
             rows = rows.hint("rebalance", *self.partition_by)
-        # Opening a file costs more than a few rows do, so many small partitions need many tasks.
-        with sql_setting(rows.sparkSession, _SMALLEST_TASK, "4k" if self.partition_by else "1m"):
+        with sql_settings(rows.sparkSession, _PARTITIONED_WRITE if self.partition_by else {}):
             rows.write.insertInto(self.name, overwrite=overwrite)
         # The rows of a micro-batch belong to a clone of the session, with caches of its own.
         self.spark.catalog.refreshTable(self.name)

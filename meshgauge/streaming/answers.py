@@ -37,7 +37,7 @@ def stream_run_outcome_join(
 
     def update(events: DataFrame, _: int) -> None:
         # A replayed batch appends its events again, which is harmless: repeats count once.
-        history.append(events)
+        history.append(events.distinct())
         days = {int(day) for (day,) in history.partitions_of(events)}
         # An outcome may answer a proposal of the day before, and a proposal be answered the next.
         proposal_days = days | {day - 1 for day in days}

@@ -151,3 +151,13 @@ def test_expiry_drops_old_slots_with_their_files_and_leaves_the_rest(warehouse,
     assert data_files(staging) == kept_files
     assert only_row(staging.read().groupBy().count()) == {"count": 2}
     assert ingest.expire_staging(staging, TODAY) == set()
+
+
+def test_a_table_created_elsewhere_keeps_its_other_slots(spark, tmp_path, warehouse, staged):
+    staging = warehouse.staging
+    staged(run("old")).write.partitionBy(*staging.partition_by).saveAsTable(staging.name)
+    land_run(tmp_path, "2025-03-05 10:15")
+
+    ingest.load_new_slots(str(tmp_path), staging, TODAY)
+    assert rows_of(staging.read(), "id") == [("2025-03-05 10:15",), ("old",)]
+    assert spark.conf.get("spark.sql.sources.partitionOverwriteMode") == "STATIC"

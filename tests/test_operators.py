@@ -11,7 +11,7 @@ from meshgauge.operators import codebook
 from meshgauge.operators.components import connected_components
 from meshgauge.operators.cube import multi_valued_cube
 from meshgauge.operators.joins import join_nulls_equal, lookup
-from meshgauge.operators.paths import shortest_paths
+from meshgauge.operators.paths import nearest_marked, shortest_paths
 from meshgauge.operators.sequences import stretches, with_running_total, with_sessions
 from tests.support.records import instant
 from tests.support.results import rows_of
@@ -90,15 +90,38 @@ def breadth_first(edges):
             hops += 1
 
 
-@pytest.mark.parametrize("in_row_edges", [0, 8, 1000], ids=["joins", "both", "in rows"])
-def test_shortest_paths_are_the_same_either_way(spark, in_row_edges):
+@pytest.fixture(scope="module")
+def graphs(spark):
+    """Edges, marked vertices, and the same graphs in pieces of one entry each."""
     rng = random.Random(3)
     edges = {(f"g{g}", *rng.choices("abcdefg", k=2)) for g in range(30) for _ in range(g // 2 + 1)}
     edges |= {("chain", str(n + 1), str(n)) for n in range(37)}
     edges |= {("ring", str(n), str((n + 1) % 17)) for n in range(17)}
-    table = spark.createDataFrame(sorted(edges), "graph string, source string, target string")
-    found = rows_of(shortest_paths(table, in_row_edges), "graph", "source", "target", "hops")
-    assert found == sorted(breadth_first(edges))
+    marks = {(graph, end): end in ("a", "b", "0") for graph, *ends in edges for end in ends}
+    pieces = [(graph, [(source, None, [target, "absent", None])]) for graph, source, target in edges]
+    pieces += [(graph, [(end, marked, None)]) for (graph, end), marked in marks.items()]
+    vertex = "struct<node: string, marked: boolean, targets: array<string>>"
+    return edges, marks, spark.createDataFrame(pieces, f"graph string, vertices array<{vertex}>")
+
+
+EITHER_WAY = pytest.mark.parametrize("limit", [0, 14, 1000], ids=["joins", "both", "in rows"])
+
+
+@EITHER_WAY
+def test_shortest_paths(graphs, limit):
+    edges, _, pieces = graphs
+    assert rows_of(shortest_paths(pieces, limit)) == sorted(breadth_first(edges))
+
+
+@EITHER_WAY
+def test_nearest_marked_vertices(graphs, limit):
+    edges, marks, pieces = graphs
+    routes = {vertex: [(0, vertex[1])] if marked else [] for vertex, marked in marks.items()}
+    for graph, source, target, hops in breadth_first(edges):
+        if marks[graph, target]:
+            routes[graph, source].append((hops, target))
+    expected = [(*vertex, *min(routes[vertex], default=(None, None))) for vertex in sorted(routes)]
+    assert rows_of(nearest_marked(pieces, limit), "graph", "source", "hops", "target") == expected
 
 
 def test_components_of_chains_stars_and_random_edges(spark):

@@ -1,6 +1,5 @@
 """Properties of the physical plans that decide whether the jobs scale."""
 
-import contextlib
 import re
 
 import pytest
@@ -10,7 +9,7 @@ from meshgauge.kpis.summary import core_summary
 from meshgauge.operators.joins import lookup
 from meshgauge.plans.progress import in_hours
 from meshgauge.registry import snapshot_queries
-from meshgauge.session import sql_setting
+from meshgauge.session import sql_settings
 from meshgauge.sources.snapshot import staged_runs
 from tests.support.records import full_hour
 from tests.support.results import data_files, executed_plan
@@ -27,9 +26,7 @@ def tiny_tasks(spark):
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
         "spark.sql.shuffle.partitions": "64",
     }
-    with contextlib.ExitStack() as stack:
-        for key, value in settings.items():
-            stack.enter_context(sql_setting(spark, key, value))
+    with sql_settings(spark, settings):
         yield
 
 
@@ -68,7 +65,7 @@ def test_views_are_matched_without_a_cross_join(spark, small_snapshot, tiny_task
 
 
 def test_the_summary_does_not_read_fields_that_it_has_no_use_for(spark, small_snapshot):
-    with sql_setting(spark, "spark.sql.maxMetadataStringLength", "100000"):
+    with sql_settings(spark, {"spark.sql.maxMetadataStringLength": "100000"}):
         plan = executed_plan(core_summary(staged_runs(spark, small_snapshot)))
     schemas = " ".join(re.findall("ReadSchema: .*", plan))
     assert "channelWidth" in schemas
@@ -96,3 +93,8 @@ def test_a_hot_table_partition_is_written_by_several_tasks(warehouse, tiny_tasks
     table = warehouse.table("hot", "is_hot")
     table.append(hot_rows.withColumn("is_hot", F.col("key") == 0))
     assert sum("is_hot=true" in str(path) for path in data_files(table)) > 4
+
+
+@pytest.mark.parametrize("name", ["gateway_reachability", "relay_load", "backhaul_loops"])
+def test_graphs_of_ordinary_size_take_one_shuffle(spark, small_snapshot, name):
+    assert executed_plan(QUERIES[name](spark, small_snapshot)).count("Exchange") == 1

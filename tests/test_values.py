@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from meshgauge.functions import json_text, times
 from meshgauge.functions.values import number
-from meshgauge.session import sql_setting
+from meshgauge.session import sql_settings
 
 
 def evaluate(spark, texts, expression, column="text"):
@@ -22,7 +22,7 @@ def evaluate(spark, texts, expression, column="text"):
 def test_only_finite_decimals_are_numbers(spark, ansi):
     numbers = {"1": 1.0, " -2.5\t": -2.5, "+.5": 0.5, "3.": 3.0, "1E-2": 0.01}
     others = ["", " ", "n/a", "inf", "NaN", "1d", "0x1p3", "1e999", "1 2", "1,5", "١", None]
-    with sql_setting(spark, "spark.sql.ansi.enabled", ansi):
+    with sql_settings(spark, {"spark.sql.ansi.enabled": ansi}):
         parsed = evaluate(spark, [*numbers, *others], number("text"))
     assert parsed == [*numbers.values(), *[None] * len(others)]
 
@@ -43,7 +43,7 @@ def test_creation_time_needs_a_real_instant_and_ignores_the_session_zone(spark):
         "2025-03-09T12:00:00Z\n",
         "",
     ]
-    with sql_setting(spark, "spark.sql.session.timeZone", "America/New_York"):
+    with sql_settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
         parsed = evaluate(spark, [*instants, *others], times.creation_time(), "createdat")
     assert parsed == [*instants.values(), *[None] * len(others)]
 
