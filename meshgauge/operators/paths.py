@@ -138,9 +138,10 @@ def _nearest_by_doubling(pieces: DataFrame) -> DataFrame:
     Only leaps of exactly *n* hops are kept, of which a vertex of a tree has one, so even a long
     chain stays linear in size.
     """
-    vertices, leaps = _vertices_and_edges(pieces)
-    found = vertices.where("marked").selectExpr("graph", "node AS source", "node AS target", "0 AS hops")
-    reach = 1
+    vertices, edges = _vertices_and_edges(pieces)
+    marked = vertices.where("marked")
+    found = marked.selectExpr("graph", "node AS source", "node AS target", "0 AS hops")
+    leaps, reach = edges.join(found, ["graph", "source"], "left_anti"), 1
     while True:
         new = materialize(
             _followed_by(leaps, found)
