@@ -49,7 +49,7 @@ def parse_landing_records(lines: DataFrame) -> DataFrame:
     )
 
 
-def judge_lines(lines: DataFrame) -> DataFrame:
+def check_lines(lines: DataFrame) -> DataFrame:
     """Each non-blank line with the first ``reason`` to set it aside, or null if it is good.
 
     Reasons:
@@ -85,10 +85,10 @@ def judge_lines(lines: DataFrame) -> DataFrame:
 
 def quarantine_lines(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Replace the tables ``quarantined_lines`` and ``accepted_lines``; return the former."""
-    judged, is_good = materialize(judge_lines(lines)), F.col("reason").isNull()
-    quarantine = warehouse.table("quarantined_lines")
-    quarantine.overwrite(judged.where(~is_good))
-    warehouse.table("accepted_lines").overwrite(judged.where(is_good).drop("reason"), regroup=False)
+    checked, is_good = materialize(check_lines(lines)), F.col("reason").isNull()
+    quarantine, accepted = warehouse.table("quarantined_lines"), warehouse.table("accepted_lines")
+    quarantine.overwrite(checked.where(~is_good))
+    accepted.overwrite(checked.where(is_good).drop("reason"), regroup=False)
     return quarantine.read()
 
 
@@ -114,10 +114,9 @@ def landing_schema_drift(lines: DataFrame) -> DataFrame:
         bind(json_text.members("payload"), both_levels),
         slot=times.slot(),
     )
-    key = F.col("key_name")
-    declared = F.when(F.col("level") == "top", key.isin(DECLARED_LAYOUT.json_schema.names)).otherwise(
-        key.isin(DECLARED_LAYOUT.info_schema.names)
-    )
+    key, layout = F.col("key_name"), DECLARED_LAYOUT
+    at_top, in_info = key.isin(layout.json_schema.names), key.isin(layout.info_schema.names)
+    declared = F.when(F.col("level") == "top", at_top).otherwise(in_info)
     # Counting per slot first keeps the bulk of the work in a hash aggregation.
     per_slot = seen.groupBy("level", "key_name", "kind", "slot").count()
     return per_slot.groupBy("level", "key_name", "kind", declared.alias("declared")).agg(
@@ -139,7 +138,8 @@ def slot_discovery(lines: DataFrame, staged: DataFrame, calendar: Calendar) -> D
         *named(landed=F.lit(1), lines=flag(~json_text.is_blank("payload")), staged_rows=F.lit(0)),
     )
     loaded = staged.select(*FILE_COLUMNS, F.lit(0), F.lit(0), F.lit(1))
-    per_file = landed.union(loaded).groupBy(*FILE_COLUMNS).agg(*sums("landed", "lines", "staged_rows"))
+    counts = sums("landed", "lines", "staged_rows")
+    per_file = landed.union(loaded).groupBy(*FILE_COLUMNS).agg(*counts)
     per_slot = per_file.groupBy(times.slot().alias("slot")).agg(
         F.expr("count_if(landed > 0) AS files"),
         *sums("lines"),

@@ -41,9 +41,8 @@ def partner_kpi_rollup(staged: DataFrame) -> DataFrame:
         .groupBy("kind", "key", *cell)
         .agg(*named(seen=F.count("*"), changed=F.max("changed")))
     )
-    blanked = {
-        name: F.expr(f"IF(rolled_up & {bit} = 0, {name}, NULL)") for name, bit in zip(cell, (4, 2, 1))
-    }
+    bits = dict(zip(cell, (4, 2, 1), strict=True))
+    blanked = {name: F.expr(f"IF(rolled_up & {bits[name]} = 0, {name}, NULL)") for name in cell}
     per_subtotal = (
         per_cell.repartition("kind", "key")
         .withColumn("rolled_up", F.explode(F.lit(list(range(8)))))

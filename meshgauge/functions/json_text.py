@@ -19,7 +19,13 @@ _OPTIONS = {
     "columnNameOfCorruptRecord": "damaged",
 }
 _STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
-_KIND_BY_FIRST_CHARACTER = {"s": "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean"}
+_KIND_BY_FIRST_CHARACTER = {
+    "s": "string",
+    "{": "object",
+    "[": "array",
+    "t": "boolean",
+    "f": "boolean",
+}
 
 # The ``value`` that :func:`members` gives for "".
 EMPTY_STRING = "s"
@@ -27,7 +33,10 @@ EMPTY_STRING = "s"
 
 def _parse_in_envelope(line: Column | str, schema: StructType) -> Column:
     envelope = (
-        StructType().add("line", ArrayType(schema)).add("closed", "boolean").add("damaged", "string")
+        StructType()
+        .add("line", ArrayType(schema))
+        .add("closed", "boolean")
+        .add("damaged", "string")
     )
     text = F.concat(F.lit('{"line":['), line, F.lit('],"closed":true}'))
     return F.from_json(text, envelope, _OPTIONS)

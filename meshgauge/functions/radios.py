@@ -49,10 +49,8 @@ def shared_ids(current_nodes: Column, proposed_nodes: Column) -> Column:
 
 def with_topologies(use: Callable[[Column, Column], Column]) -> Column:
     """``use(current nodes, proposed nodes)``, each with ``id`` and ``wifiConfig``."""
-    return bind(
-        nodes(CURRENT, "wifiConfig"),
-        lambda current: bind(nodes(PROPOSED, "wifiConfig"), lambda proposed: use(current, proposed)),
-    )
+    current, proposed = nodes(CURRENT, "wifiConfig"), nodes(PROPOSED, "wifiConfig")
+    return bind(current, lambda before: bind(proposed, lambda after: use(before, after)))
 
 
 class RadioPair(NamedTuple):

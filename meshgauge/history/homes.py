@@ -64,7 +64,8 @@ def proposal_adoption(staged: DataFrame, outcomes: DataFrame) -> DataFrame:
         }
 
     rows, home = dated_home_rows(staged), F.col("locationid")
-    run, tuning = ["locationid", "optimizationid"], ["nodemac", "freqband", "channel"]
+    run, next_run = ["locationid", "optimizationid"], ["locationid", "next_optimizationid"]
+    tuning = ["nodemac", "freqband", "channel"]
 
     # With the run id as the value, each run is a stretch of its own that knows its successor.
     starts = rows.groupBy(home, F.col("id").alias("value")).agg(F.min("at").alias("at"))
@@ -72,19 +73,20 @@ def proposal_adoption(staged: DataFrame, outcomes: DataFrame) -> DataFrame:
         "locationid", "value AS optimizationid", "next_value AS next_optimizationid"
     )
     moves = pair_rows(rows, describe, locationid=home, optimizationid=F.col("id")).dropna()
-    in_place = radio_rows(rows, CURRENT, locationid=home, next_optimizationid=F.col("id")).selectExpr(
-        "locationid",
-        "next_optimizationid",
+    current = radio_rows(rows, CURRENT, locationid=home, next_optimizationid=F.col("id"))
+    in_place = current.selectExpr(
+        *next_run,
         "node.id AS nodemac",
         "radio.freqBand AS freqband",
         "radio.channel",
         "true AS in_place",
     )
     adopted = F.when(F.col("next_optimizationid").isNotNull(), F.count("in_place"))
+    # Spark's size estimates ignore unnesting, so without the hints it might broadcast every radio.
     return (
         moves.distinct()
-        .join(successors, run)
-        .join(in_place.distinct(), ["locationid", "next_optimizationid", *tuning], "left")
+        .join(successors.hint("merge"), run)
+        .join(in_place.distinct().hint("merge"), [*next_run, *tuning], "left")
         .groupBy(*run, "next_optimizationid")
         .agg(*named(moves=F.count("*"), adopted=adopted))
         .join(run_verdicts(outcomes), "optimizationid", "left")

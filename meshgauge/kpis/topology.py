@@ -132,8 +132,12 @@ def node_pairing(staged: DataFrame) -> DataFrame:
         }
 
     def pairs_of(node: Column, proposed_nodes: Column) -> Column:
-        equipment = {"nodemac": node["id"], "model": node["model"], "firmware": node["firmwareVersion"]}
-        current = equipment | bands_and_parents("current", node)
+        current = {
+            "nodemac": node["id"],
+            "model": node["model"],
+            "firmware": node["firmwareVersion"],
+            **bands_and_parents("current", node),
+        }
         return F.transform(
             radios.with_id(proposed_nodes, node["id"]),
             lambda proposed: record(**current, **bands_and_parents("proposed", proposed)),

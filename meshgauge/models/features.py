@@ -61,14 +61,17 @@ def proposal_effects() -> Column:
         )
         return record(**dict(zip(EFFECTS, map(holds, effects), strict=True)))
 
-    pairs = bind(
+    def count(pairs: Column) -> Column:
+        return record(**{name: occurrences(pairs[name], F.lit(True)) for name in EFFECTS})
+
+    described = bind(
         radios.unchecked_radar_channels(),
         lambda unchecked: radios.map_radio_pairs(lambda pair: describe(pair, unchecked)),
     )
-    return bind(pairs, lambda all_: record(**{e: occurrences(all_[e], F.lit(True)) for e in EFFECTS}))
+    return bind(described, count)
 
 
 def with_feature_vector(rows: DataFrame, names: Iterable[str]) -> DataFrame:
     """Add the vector ``features``, made of the named columns."""
-    hasher = FeatureHasher(inputCols=list(names), outputCol="features", numFeatures=_HASHED_FEATURES)
-    return hasher.transform(rows)
+    hasher = FeatureHasher(numFeatures=_HASHED_FEATURES, outputCol="features")
+    return hasher.setInputCols(list(names)).transform(rows)

@@ -2,155 +2,170 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date, timedelta
-from functools import reduce
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from meshgauge.dashboard.dimensions import configuration, facets
+from meshgauge.dashboard.dimensions import DIMENSIONS, configuration, facets
 from meshgauge.functions import times
-from meshgauge.functions.values import named, sums
+from meshgauge.functions.values import named, record, sums
 from meshgauge.session import materialize, parallelism
-from meshgauge.sources.tables import empty_frame
+
+DASHBOARD_KPIS = ("channelchangeall", "dormantall", "islanded_nodes", "dfsbadrecomm", "bhmismatch")
 
 _REPORT_SCHEMA = (
-    "kpi string, source_day date, kpi_before double, kpi_after double, place int, "
-    "slice array<string>, runs_before bigint, runs_after bigint, slice_before double, "
-    "slice_after double, contribution double, explained_share double"
+    "kpi string, source_day date, kpi_before double, kpi_after double, z_score double, "
+    "place int, slice array<string>, runs_before bigint, runs_after bigint, "
+    "slice_before double, slice_after double, contribution double, explained_share double"
 )
-_TALLIES = ("runs_before", "runs_after", "total_before", "total_after")
 
-# All slices that a configuration lies in: its items, and each two of them.
-_SLICES = """
-    concat(
-        transform(items, item -> array(item)),
-        flatten(transform(items, (item, i) -> transform(slice(items, 1, i), other -> array(other, item))))
-    )
-"""
+# Added to a slice's share of the runs when it is scored, so that a handful of odd runs does not
+# beat a slice that explains far more.
+_SIZE_PRIOR = 0.02
 
 
 def explain_kpi_shift(
     summary: DataFrame,
-    kpi: str = "bhmismatch",
+    kpis: Sequence[str] = DASHBOARD_KPIS,
     day: date | None = None,
     max_slices: int = 5,
     enough: float = 0.9,
 ) -> DataFrame:
-    """A few slices of the dashboard's dimensions that account for a change in a KPI's daily mean.
+    """A few slices of the dashboard's dimensions that account for a jump in a KPI's daily mean.
 
-    The change splits exactly into contributions of single configurations, which covers both a
+    The jump splits exactly into contributions of single configurations, which covers both a
     slice that got worse and a bad slice that grew. Slices of one or two ``dimension=value``
     items are then picked greedily, by their contribution over the square root of their size,
-    which favours concentrated shifts without chasing noise. Slices may overlap: a run counts
-    towards the ``contribution`` of the first one that covers it, so contributions add up.
+    which favours concentrated shifts. Slices may overlap: a run counts towards the
+    ``contribution`` of the first one that covers it, so contributions add up.
 
     Args:
         summary: The core summary.
-        kpi: A numeric summary column; its mean per run is what is explained.
-        day: The source day to compare with the day before. By default, the one whose jump is
-            largest in standard errors.
+        kpis: Numeric summary columns. The one with the clearest jump is explained.
+        day: The source day to compare with the day before; by default that of the clearest jump.
         max_slices: The most slices to report.
-        enough: Stop once this share of the change is explained. ``explained_share`` is
+        enough: Stop once this share of the jump is explained. ``explained_share`` is
             cumulative and can pass 1 when the other runs moved the opposite way.
 
     Returns:
-        One row per slice in the order of ``place``, with the KPI's mean on both days, overall
-        and in the slice. No rows if there is no change to explain.
+        One row per slice in the order of ``place``, with the KPI's mean per run on both days,
+        overall and in the slice. ``z_score`` is the jump in standard errors; within about 3 it
+        may well be chance, and so may its slices. No rows if nothing changed.
     """
-    value = F.col(kpi).cast("double")
-    daily = materialize(
-        summary.where(value.isNotNull())
-        .groupBy(times.day_of("source_hour").alias("day"), *configuration())
-        .agg(*named(runs=F.count("*"), total=F.sum(value), squares=F.sum(value * value)))
-    )
-    no_slices = empty_frame(summary.sparkSession, _REPORT_SCHEMA)
-    if (jump := _find_jump(daily, day)) is None:
-        return no_slices
+    daily = materialize(_daily_moments(summary, kpis))
+    jump = _clearest_jump(daily, day)
+    report = [] if jump is None else _pick_slices(daily, jump, max_slices, enough)
+    return summary.sparkSession.createDataFrame(report, _REPORT_SCHEMA)
 
-    tasks = parallelism(summary.sparkSession)
-    cells = materialize(_contributions(daily, jump).repartition(tasks))
-    shift = jump.kpi_after - jump.kpi_before
-    reports, covered, explained = [no_slices], F.lit(False), 0.0
-    for place in range(1, max_slices + 1):
-        best = _best_slice(cells.withColumn("covered", covered), shift)
-        if best is None:
-            break
-        covered |= F.array_size(F.array_except(F.lit(best.slice), "items")) == 0
-        explained += best.contribution / shift
-        report = {"kpi": kpi, "place": place, "explained_share": explained}
-        report |= jump.asDict() | best.asDict()
-        values = (F.lit(report[f.name]).cast(f.dataType).alias(f.name) for f in no_slices.schema)
-        reports.append(summary.sparkSession.range(0, 1, numPartitions=1).select(*values))
-        if explained >= enough:
-            break
-    return reduce(DataFrame.union, reports)
 
+def _daily_moments(summary: DataFrame, kpis: Sequence[str]) -> DataFrame:
+    """Per day, configuration and ``kpi``: the ``runs``, their ``total`` and their ``squares``."""
+
+    def moments(kpi: str) -> Column:
+        value = F.col(kpi).cast("double")
+        return record(
+            kpi=F.lit(kpi), runs=F.count(value), total=F.sum(value), squares=F.sum(value * value)
+        )
+
+    return (
+        summary.groupBy(times.day_of("source_hour").alias("day"), *configuration())
+        .agg(F.array(*map(moments, kpis)).alias("moments"))
+        .select("day", *DIMENSIONS, F.inline("moments"))
+        .where(F.col("runs") > 0)
+    )
 
-def _find_jump(daily: DataFrame, day: date | None) -> Row | None:
-    """The day to explain, with the runs and the KPI's mean on it and on the day before."""
-    days = daily.groupBy("day").agg(*sums("runs", "total", "squares"))
-    days = days.selectExpr(
-        "day", "runs", "total / runs AS mean", "squares - total * total / runs AS scatter"
+
+def _clearest_jump(daily: DataFrame, day: date | None) -> Row | None:
+    """The KPI and day to explain, with the runs and the mean on it and on the day before."""
+    days = (
+        daily.groupBy("kpi", "day")
+        .agg(*sums("runs", "total", "squares"))
+        .selectExpr(
+            "kpi",
+            "day",
+            "struct(runs, total / runs AS mean, abs(squares - total * total / runs) AS scatter)",
+        )
     )
-    before = days.selectExpr("date_add(day, 1) AS day", "struct(runs, mean, scatter) AS before")
-    jumps = days.join(before, "day").where("mean <> before.mean")
+    before = days.toDF("kpi", "day", "before").withColumn("day", F.date_add("day", 1))
+    jumps = days.toDF("kpi", "day", "after").join(before, ["kpi", "day"])
     if day is not None:
         jumps = jumps.where(F.col("day") == times.date_literal(day))
-    # The squared standard error of the jump, relative to the squared jump.
-    noise = "(scatter + before.scatter) / runs / before.runs / pow(mean - before.mean, 2)"
+    standard_error = "sqrt((before.scatter + after.scatter) / before.runs / after.runs)"
     return (
-        jumps.orderBy(F.expr(noise), F.desc("day"))
+        jumps.where("after.mean <> before.mean")
         .selectExpr(
+            "kpi",
             "day AS source_day",
             "before.mean AS kpi_before",
-            "mean AS kpi_after",
+            "after.mean AS kpi_after",
+            f"try_divide(after.mean - before.mean, {standard_error}) AS z_score",
             "before.runs AS all_before",
-            "runs AS all_after",
+            "after.runs AS all_after",
         )
+        # Without any scatter the score is null, and the jump as clear as can be.
+        .orderBy(F.abs("z_score").desc_nulls_first(), F.desc("source_day"), "kpi")
         .first()
     )
 
 
+def _pick_slices(daily: DataFrame, jump: Row, max_slices: int, enough: float) -> list[dict]:
+    cells = materialize(_contributions(daily, jump).repartition(parallelism(daily.sparkSession)))
+    shift = jump.kpi_after - jump.kpi_before
+    report, covered, explained = [], F.lit(False), 0.0
+    while len(report) < max_slices and explained < enough:
+        best = _best_slice(cells.withColumn("covered", covered), shift)
+        if best is None:
+            break
+        covered |= F.array_size(F.array_except(F.lit(best.slice), "items")) == 0
+        explained += best.contribution / shift
+        progress = {"place": len(report) + 1, "explained_share": explained}
+        report.append(jump.asDict() | best.asDict() | progress)
+    return report
+
+
 def _contributions(daily: DataFrame, jump: Row) -> DataFrame:
     """Each configuration of the two days, with its ``share`` of the runs and its ``effect``."""
-    day_before = times.date_literal(jump.source_day - timedelta(days=1))
+
+    def item(facet: Column) -> Column:
+        return F.concat_ws("=", facet["dimension"], F.coalesce(facet["value"], F.lit("(null)")))
+
+    is_before = F.col("day") == times.date_literal(jump.source_day - timedelta(days=1))
     is_after = F.col("day") == times.date_literal(jump.source_day)
+    runs, total = F.col("runs"), F.col("total")
     weight = F.when(is_after, 1 / jump.all_after).otherwise(-1 / jump.all_before)
-    items = F.transform(
-        facets(),
-        lambda facet: F.concat_ws("=", facet["dimension"], F.coalesce(facet["value"], F.lit("(null)"))),
-    )
-    return daily.where(is_after | (F.col("day") == day_before)).select(
+    return daily.where((F.col("kpi") == jump.kpi) & (is_before | is_after)).select(
         *named(
-            items=F.sort_array(F.array_distinct(items)),
-            share=F.col("runs") * F.abs(weight),
-            effect=(F.col("total") - F.col("runs") * jump.kpi_before) * weight,
-            runs_before=F.when(~is_after, F.col("runs")).otherwise(0),
-            runs_after=F.when(is_after, F.col("runs")).otherwise(0),
-            total_before=F.when(~is_after, F.col("total")),
-            total_after=F.when(is_after, F.col("total")),
+            items=F.sort_array(F.array_distinct(F.transform(facets(), item))),
+            share=runs * F.abs(weight) / 2,
+            effect=(total - runs * jump.kpi_before) * weight,
+            runs_before=F.when(is_before, runs).otherwise(0),
+            runs_after=F.when(is_after, runs).otherwise(0),
+            total_before=F.when(is_before, total),
+            total_after=F.when(is_after, total),
         )
     )
 
 
 def _best_slice(cells: DataFrame, shift: float) -> Row | None:
     """The slice whose uncovered runs moved most clearly in the direction of the shift."""
+
+    def slices_ending_in(item: Column, index: Column) -> Column:
+        with_another = F.transform(F.slice("items", 1, index), lambda other: F.array(other, item))
+        return F.array_append(with_another, F.array(item))
+
     slices = (
-        cells.withColumn("slice", F.explode(F.expr(_SLICES)))
+        cells.withColumn("slice", F.explode(F.flatten(F.transform("items", slices_ending_in))))
         .groupBy("slice")
         .agg(
-            *sums(*_TALLIES),
+            *sums("runs_before", "runs_after"),
+            F.expr("try_divide(sum(total_before), sum(runs_before)) AS slice_before"),
+            F.expr("try_divide(sum(total_after), sum(runs_after)) AS slice_after"),
             F.expr("sum(effect) FILTER (WHERE NOT covered) AS contribution"),
             F.expr("sum(share) FILTER (WHERE NOT covered) AS share"),
         )
     )
-    # Rounding lets equivalent slices tie whatever the order of summation; the shorter wins.
-    score = F.round(F.col("contribution") / shift / F.sqrt("share"), 9)
-    return (
-        slices.where(score > 0)
-        .orderBy(score.desc(), F.array_size("slice"), "slice")
-        .withColumn("slice_before", F.try_divide("total_before", "runs_before"))
-        .withColumn("slice_after", F.try_divide("total_after", "runs_after"))
-        .first()
-    )
+    # Nine digits let equivalent slices tie whatever the order of summation; the shorter wins.
+    score = F.round(F.col("contribution") / shift / F.sqrt(F.col("share") + _SIZE_PRIOR), 9)
+    return slices.where(score > 0).orderBy(score.desc(), F.array_size("slice"), "slice").first()

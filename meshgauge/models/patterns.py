@@ -49,7 +49,7 @@ def fault_patterns(
 
     def frequent_only(cells: DataFrame, chosen: list[str]) -> DataFrame:
         so_far = F.sum("faulty_runs").over(Window.partitionBy(*chosen))
-        return cells.withColumn("support", so_far).where(F.col("support") >= support).drop("support")
+        return cells.withColumn("frequent", so_far >= support).where("frequent").drop("frequent")
 
     items = F.array(*(F.concat(F.lit(f"{name}="), name) for name in DIMENSIONS))
     frequent = materialize(
@@ -61,6 +61,7 @@ def fault_patterns(
     lifted_enough = _product("faulty_runs", F.lit(all_runs * min_lift.denominator)) >= _product(
         "runs", F.lit(all_faulty * min_lift.numerator)
     )
+    lift = F.try_divide(F.col("faulty_runs") / F.col("runs") * all_runs, F.lit(all_faulty))
     one_item_less = F.transform("pattern", lambda item: F.array_remove("pattern", item))
     beats_parent = _product("faulty_runs", "parent_runs") > _product("parent_faulty_runs", "runs")
     return (
@@ -70,11 +71,7 @@ def fault_patterns(
         .groupBy("pattern", *_COUNTS)
         .agg(F.every(beats_parent).alias("every_item_matters"))
         .where("every_item_matters")
-        .select(
-            "pattern",
-            *_COUNTS,
-            F.try_divide(F.col("faulty_runs") / F.col("runs") * all_runs, F.lit(all_faulty)).alias("lift"),
-        )
+        .select("pattern", *_COUNTS, lift.alias("lift"))
     )
 
 

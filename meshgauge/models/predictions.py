@@ -39,7 +39,8 @@ def rollout_failure_model(staged: DataFrame, outcomes: DataFrame, split_day: dat
         .join(run_verdicts(outcomes), "optimizationid")
         .withColumns({"failed": (~F.col("applied")).cast("int"), **effects})
     )
-    training, newer = _split(with_feature_vector(materialize(runs), [*request, *effects]), split_day)
+    runs = with_feature_vector(materialize(runs), [*request, *effects])
+    training, newer = _split(runs, split_day)
 
     examples, failures = training.agg(F.count("*"), F.count_if(F.col("failed") == 1)).first()
     if 0 < failures < examples:

@@ -40,7 +40,9 @@ def home_segments(staged: DataFrame, segments: int = 6, seed: int = 7) -> DataFr
     scales = homes.agg(
         *(record(mean=F.avg(x), spread=F.stddev_pop(x), varies=F.min(x) < F.max(x)) for x in axes)
     ).first()
-    coordinates = [(x - scale.mean) / scale.spread for x, scale in zip(axes, scales) if scale.varies]
+    coordinates = [
+        (axis - scale.mean) / scale.spread for axis, scale in zip(axes, scales) if scale.varies
+    ]
     if not coordinates:
         return homes.withColumn("segment", F.lit(0))
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-# The most distinct values, over all columns, that are brought to the driver and coded.
+# The most distinct values, over all columns, that are collected and coded.
 MOST_CODED_VALUES = 2_000
 
 

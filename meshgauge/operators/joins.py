@@ -21,7 +21,9 @@ def join_nulls_equal(
     return joined.drop(*renamed.values())
 
 
-def lookup(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup(
+    rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
     """Join rows, among which one key may be very common, to an aggregate by that key.
 
     Spark splits a skewed join partition only if both inputs come straight out of a shuffle

@@ -51,12 +51,11 @@ def nearest_marked(pieces: DataFrame, in_row_vertices: int = IN_ROW_VERTICES) ->
     null for a vertex that reaches none.
     """
 
+    def smallest_mark(level: Column, hops: Column) -> Column:
+        return record(target=F.array_min(F.array_intersect(level, "marked")), hops=hops)
+
     def in_rows(small: DataFrame) -> DataFrame:
-        levels = F.array_prepend("levels", F.array("source"))
-        best = F.transform(
-            levels,
-            lambda level, hops: record(target=F.array_min(F.array_intersect(level, "marked")), hops=hops),
-        )
+        best = F.transform(F.array_prepend("levels", F.array("source")), smallest_mark)
         nearest = F.get(F.filter(best, lambda found: found["target"].isNotNull()), 0)
         searched = _breadth_first_levels(small).withColumn("nearest", nearest)
         return searched.select("graph", "source", "nearest.*")
@@ -75,7 +74,7 @@ def _by_size(pieces: DataFrame, limit: int, if_small: _Search, if_large: _Search
 
 
 def _breadth_first_levels(pieces: DataFrame) -> DataFrame:
-    """Per vertex, as ``source``: its graph's ``marked`` nodes and the ``levels`` 1, 2, ... hops away."""
+    """Per ``source`` vertex: the ``levels`` 1, 2, ... hops away, and all ``marked`` nodes."""
 
     def targets_of(sources: Column) -> Column:
         entries = F.filter("vertices", lambda vertex: F.array_contains(sources, vertex["node"]))

@@ -23,7 +23,9 @@ def reconcile_outcomes(summary: Table, outcomes: DataFrame, calendar: Calendar)
     return merge_verdicts(summary, daily_verdicts(outcomes, calendar.first_outcome_day))
 
 
-def merge_verdicts(summary: Table, verdicts: DataFrame, *, keep_successes: bool = False) -> list[str]:
+def merge_verdicts(
+    summary: Table, verdicts: DataFrame, *, keep_successes: bool = False
+) -> list[str]:
     """Apply verdicts to the stored summary and return the source hours that changed.
 
     A first pass over four narrow columns finds the hours in which a flag changes, shuffling
@@ -38,10 +40,11 @@ def merge_verdicts(summary: Table, verdicts: DataFrame, *, keep_successes: bool
     candidates = (
         summary.read()
         .where(labelled_day("timewindow").between(first_day, last_day))
-        .select("source_hour", "optimizationid", "timewindow", *OUTCOME_FLAGS, flags.alias("before"))
+        .select("source_hour", "optimizationid", "timewindow", *OUTCOME_FLAGS)
+        .withColumn("before", flags)
     )
-    judged = apply_verdicts(candidates, verdicts, keep_successes=keep_successes)
-    hours = hour_list(judged.where(flags != F.col("before")))
+    updated = apply_verdicts(candidates, verdicts, keep_successes=keep_successes)
+    hours = hour_list(updated.where(flags != F.col("before")))
     if hours:
         rows = stored_hours(summary, hours)
         summary.overwrite(apply_verdicts(rows, verdicts, keep_successes=keep_successes))

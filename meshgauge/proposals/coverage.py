@@ -54,7 +54,8 @@ def unpaired_equipment(staged: DataFrame) -> DataFrame:
             names = F.array_compact(F.array_except(here, there))
             return F.transform(names, lambda name: record(name=name, side=F.lit(side)))
 
-        return F.concat(only_in("current", current, proposed), only_in("proposed", proposed, current))
+        lost, gained = only_in("current", current, proposed), only_in("proposed", proposed, current)
+        return F.concat(lost, gained)
 
     def findings(current: Column, proposed: Column) -> Column:
         def lone_radios(node: Column) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from meshgauge.functions import profile, radios
 from meshgauge.functions.radios import CURRENT, RadioPair
-from meshgauge.functions.values import as_set, bind, named, record
+from meshgauge.functions.values import as_set, bind, record
 from meshgauge.kpis.runs import run_key
 from meshgauge.operators.nested import unnest
 

@@ -10,7 +10,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 
-def build_session(app_name: str = "meshgauge", conf: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(app_name: str, conf: Mapping[str, str] | None = None) -> SparkSession:
     """A session for the jobs. Master, memory and catalog come from ``spark-submit`` or ``conf``."""
     defaults = {
         "spark.sql.session.timeZone": "UTC",

@@ -90,7 +90,8 @@ def approx_selection_growth(summary: DataFrame) -> DataFrame:
             picked = F.xxhash64("picks", F.isnull("pick"), "pick")
             cells = cells.withColumn("pick", F.explode(F.array_append(values, ALL)))
             cells = cells.withColumn("picks", picked).drop("pick", name)
-    sketches = cells.groupBy("source_day").agg(F.hll_sketch_agg("picks", LOG_REGISTERS).alias("seen"))
+    seen = F.hll_sketch_agg("picks", LOG_REGISTERS).alias("seen")
+    sketches = cells.groupBy("source_day").agg(seen)
 
     # One row per day is left, so the running union needs no partitioning.
     so_far = F.hll_union_agg("seen").over(Window.orderBy("source_day"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from meshgauge.functions import clusters, times
 from meshgauge.functions.values import length_or_zero
 from meshgauge.kpis.runs import cluster_rows
+from meshgauge.session import parallelism
 
 # The smallest share of all items that Spark's frequent-items summary can look for.
 _SMALLEST_SUPPORT = 1e-4
@@ -30,7 +31,9 @@ def approx_busiest_nodes(staged: DataFrame, min_share: float = 0.01) -> DataFram
     # The summary keeps what is strictly above its support, so ask for half of what is needed.
     support = min(threshold / max(sighting_count or 0, 1), 1.0) / 2
     if support >= _SMALLEST_SUPPORT:
-        summary = sightings.freqItems(["nodemac"], support)
+        # One summary per core, not per input split, keeps their final merge short.
+        per_core = sightings.coalesce(parallelism(staged.sparkSession))
+        summary = per_core.freqItems(["nodemac"], support)
         candidates = summary.select(F.explode("nodemac_freqItems").alias("nodemac"))
         # There are no more than 1 / support candidates.
         sightings = sightings.join(F.broadcast(candidates), "nodemac", "left_semi")

@@ -8,10 +8,15 @@ the first stray folder.
 
 from __future__ import annotations
 
+import itertools
+import os
+import posixpath
 import re
+import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from datetime import date
 
+from pyarrow import fs
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -123,17 +128,10 @@ def write_files(lines: DataFrame, root: str) -> None:
     Arrow's file systems. A file gets its name only when it is complete, which makes a
     retried task harmless and keeps a running stream from seeing half a file.
     """
-    target = re.sub(r"^s3[an]://", "s3://", root)
+    uri = re.sub(r"^s3[an]://", "s3://", root) if ":" in root else os.path.abspath(root)
 
+    # A nested function travels with the task, so executors need not have this package.
     def write_partition(rows: Iterator) -> None:
-        import itertools
-        import os
-        import posixpath
-        import uuid
-
-        from pyarrow import fs
-
-        uri = target if ":" in target else os.path.abspath(target)
         storage, base = fs.FileSystem.from_uri(uri)
         for path, file_rows in itertools.groupby(rows, key=lambda row: row[0]):
             if path.startswith("/") or ".." in path.split("/"):

@@ -50,8 +50,8 @@ def stream_run_outcome_join(
         )
         answers.upsert(materialize(updated), ["optimizationid", "created_at"])
 
-    day_number = times.period_number("at", _MINUTES_PER_DAY)
-    return for_each_batch(rollout_events(staged, outcomes).withColumn("day_number", day_number), update)
+    day_number = times.period_number("at", _MINUTES_PER_DAY).alias("day_number")
+    return for_each_batch(rollout_events(staged, outcomes).select("*", day_number), update)
 
 
 def proposal_answers(warehouse: Warehouse) -> DataFrame:

@@ -48,8 +48,8 @@ def stream_sliding_change_rate(staged: DataFrame, warehouse: Warehouse) -> DataS
         .withColumn("day_number", times.period_number("window_start", 24 * 60))
         .drop("window")
     )
-    table = _change_rate_table(warehouse)
-    return for_each_batch(windows, lambda rows, _: table.upsert(rows, ["window_start", "partnerid"]))
+    table, key = _change_rate_table(warehouse), ["window_start", "partnerid"]
+    return for_each_batch(windows, lambda updated, _: table.upsert(updated, key))
 
 
 def change_rates(warehouse: Warehouse) -> DataFrame:

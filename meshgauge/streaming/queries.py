@@ -34,7 +34,8 @@ def _records(spark: SparkSession, data_dir: str, *columns: str) -> Feed:
 
 
 def _outcomes(spark: SparkSession, data_dir: str) -> Feed:
-    return Feed(change_outcomes(spark, data_dir), times.period_number("reported_at", _PARCEL_MINUTES))
+    parcel = times.period_number("reported_at", _PARCEL_MINUTES)
+    return Feed(change_outcomes(spark, data_dir), parcel)
 
 
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,14 +60,16 @@ def stream_hour_release(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_core_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the summary of complete hours current; the stored summary."""
     warehouse = Warehouse.scratch(spark)
-    replay(partial(warehouse_jobs.stream_core_summary, warehouse=warehouse), _records(spark, data_dir))
+    job = partial(warehouse_jobs.stream_core_summary, warehouse=warehouse)
+    replay(job, _records(spark, data_dir))
     return warehouse.summary.read()
 
 
 def stream_outcome_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply outcomes to the stored summary as they arrive; its rows' rollout flags."""
     summary = restore_warehouse(spark, data_dir, summary=True).summary
-    replay(partial(warehouse_jobs.stream_outcome_upsert, summary=summary), _outcomes(spark, data_dir))
+    job = partial(warehouse_jobs.stream_outcome_upsert, summary=summary)
+    replay(job, _outcomes(spark, data_dir))
     return summary.read().select("source_hour", "optimizationid", "timewindow", *OUTCOME_FLAGS)
 
 

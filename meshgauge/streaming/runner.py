@@ -27,7 +27,8 @@ def for_each_batch(stream: DataFrame, update: Callable[[DataFrame, int], None])
 
 def catch_up(job: DataStreamWriter, checkpoint: str) -> None:
     """Resume a job from its checkpoint, process all that has arrived, and stop."""
-    job.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
+    query = job.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    query.awaitTermination()
 
 
 @dataclass(frozen=True)
@@ -42,7 +43,9 @@ class Feed:
         return self.rows.where(F.pmod(F.coalesce(self.parcel, F.lit(0)), deliveries) == number)
 
 
-def replay(job: Callable[..., DataStreamWriter], *feeds: Feed, deliveries: int = DELIVERIES) -> None:
+def replay(
+    job: Callable[..., DataStreamWriter], *feeds: Feed, deliveries: int = DELIVERIES
+) -> None:
     """Run a job over whole tables as if they arrived in several deliveries.
 
     The job gets one stream per feed. It is stopped after each delivery and resumed from its
@@ -52,7 +55,8 @@ def replay(job: Callable[..., DataStreamWriter], *feeds: Feed, deliveries: int =
     folder = scratch_folder(spark)
     inboxes = {f"{folder}/inbox_{index}": feed for index, feed in enumerate(feeds)}
     for number in range(deliveries):
+        streams = []
         for inbox, feed in inboxes.items():
             feed.delivery(number, deliveries).write.mode("append").parquet(inbox)
-        streams = (spark.readStream.schema(f.rows.schema).parquet(box) for box, f in inboxes.items())
+            streams.append(spark.readStream.schema(feed.rows.schema).parquet(inbox))
         catch_up(job(*streams), f"{folder}/checkpoint")

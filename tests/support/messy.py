@@ -173,7 +173,8 @@ def write_messy_snapshot(folder: Path, seed: int) -> str:
     runs += [maker.redelivery(row) for row in maker.choices(runs, k=50)]
 
     new_hour = [f"2025-03-05 11:{minute}" for minute in QUARTERS]
-    slots = (*new_hour, "2025-03-05 10:45", "2025-03-04 12:00", "2025-02-20 08:15", "2025-03-09 00:00")
+    loaded, gap = "2025-03-05 10:45", "2025-03-04 12:00"
+    slots = (*new_hour, loaded, gap, "2025-02-20 08:15", "2025-03-09 00:00")
     lines = []
     for slot in slots:
         for name in ("a.json", "late 1+1%.json", "_tmp", ".hidden", "nested/a.json"):

@@ -54,8 +54,9 @@ def test_days_to_load(newest, first_day):
 
 
 def test_the_cursor_moves_on_after_the_last_slot_of_a_day(staged):
-    rows = staged(run(slot="2025-02-28 23:45"), run(slot="2025-02-28 23:45"), run(slot="2025-02-01 00:00"))
-    assert rows_of(ingest_cursor(rows, TODAY.as_of)) == [("2025-02-28 23:45", 2, date(2025, 3, 1), 5)]
+    last = "2025-02-28 23:45"
+    rows = staged(run(slot=last), run(slot=last), run(slot="2025-02-01 00:00"))
+    assert rows_of(ingest_cursor(rows, TODAY.as_of)) == [(last, 2, date(2025, 3, 1), 5)]
 
 
 def test_a_load_takes_new_slots_only_and_a_second_one_nothing(tmp_path, warehouse, staged):

@@ -15,22 +15,12 @@ from meshgauge.sources.snapshot import DEFAULT_SPLIT_DAY, change_outcomes, stage
 from tests.support.records import frame, home_profile, node, outcome, radio, run
 from tests.support.results import assert_same_rows, rows_of, sql_result
 
-RECORDS = sql_for("staged_records")
-LABELLED_RUNS = f"""
-    SELECT id, min(source_day) >= '2025-03-03' AS is_new, min(failed) AS failed
-    FROM ({RECORDS}) JOIN (
-        SELECT optimizationid, (topology_change_status IS DISTINCT FROM 'succeeded')::INT AS failed
-        FROM change_outcomes WHERE source_type = 'MESH'
-    ) USING (optimizationid)
-    GROUP BY id HAVING max(len(optimizedtopology)) > 0"""
-TIMED_RUNS = f"""
-    SELECT id, min(source_day) >= '2025-03-03' AS is_new, max(optimizer_e2e_runtime) AS runtime
-    FROM ({RECORDS}) WHERE id IS NOT NULL AND optimizer_e2e_runtime > 0 GROUP BY id"""
+LABELLED_RUNS, TIMED_RUNS = sql_for("labelled_runs"), sql_for("timed_runs")
 
 
 def new_runs(snapshot, statement, column):
     runs = sql_result(snapshot, statement).to_pylist()
-    return sorted((row["id"], row[column]) for row in runs if row["is_new"])
+    return sorted((row["optimizationid"], row[column]) for row in runs if row["is_new"])
 
 
 def area_under_roc(scored):
@@ -38,7 +28,9 @@ def area_under_roc(scored):
     return (ranks[failed].mean() - (failed.sum() + 1) / 2) / (~failed).sum()
 
 
-@pytest.mark.parametrize(("snapshot", "least"), [("medium_snapshot", 0.60), ("large_snapshot", 0.68)])
+@pytest.mark.parametrize(
+    ("snapshot", "least"), [("medium_snapshot", 0.60), ("large_snapshot", 0.68)]
+)
 def test_failure_model_ranks_held_out_rollouts(spark, request, snapshot, least):
     scored = queries.rollout_failure_model(spark, request.getfixturevalue(snapshot)).toPandas()
     assert area_under_roc(scored) >= least
@@ -95,7 +87,8 @@ def test_segments_are_tight_and_settled(spark, request, snapshot):
     assert_same_rows(segmented.drop_columns("segment"), profiles)
 
     homes = segmented.to_pandas()
-    axes = [np.log(homes.row_count), np.log1p(homes.avg_nodes), homes.failure_share, homes.change_share]
+    shares = homes.failure_share, homes.change_share
+    axes = [np.log(homes.row_count), np.log1p(homes.avg_nodes), *shares]
     points = np.column_stack([(axis - axis.mean()) / axis.std(ddof=0) for axis in axes])
     assert set(homes.segment) == set(range(6))
     means = np.array([points[homes.segment == segment].mean(axis=0) for segment in range(6)])
@@ -107,7 +100,8 @@ def test_segments_are_tight_and_settled(spark, request, snapshot):
 
 @pytest.mark.parametrize(("failing", "kinds"), [("", 1), ("ab", 2)])
 def test_equal_homes_share_a_segment(staged, failing, kinds):
-    rows = (run(locationid=home, status=None if home in failing else "succeeded") for home in "abcde")
+    statuses = dict.fromkeys("abcde", "succeeded") | dict.fromkeys(failing)
+    rows = (run(locationid=home, status=status) for home, status in statuses.items())
     segmented = segments.home_segments(staged(*rows))
     assert len(set(rows_of(segmented, "failure_share", "segment"))) == kinds
     assert len(set(rows_of(segmented, "segment"))) == kinds
@@ -141,7 +135,8 @@ def test_a_shift_is_traced_to_the_overlapping_slices_that_caused_it(planted_summ
         ["optimizationtype=fast", "partnerid=p1"],
         ["trigger_type=radar"],
     ]
-    assert set(report.source_day) == {date(2025, 3, 5)}
+    assert set(zip(report.kpi, report.source_day)) == {("bhmismatch", date(2025, 3, 5))}
+    assert report.z_score[0] > 3
     assert list(report.runs_after) == [30, 18]
     assert list(report.slice_after) == [1, 1]
     assert report.contribution.sum() == pytest.approx(report.kpi_after[0] - report.kpi_before[0])
@@ -162,11 +157,12 @@ def test_fault_patterns_hold_no_irrelevant_item(planted_summary):
 def test_planted_defects_outrank_a_large_ordinary_home(staged):
     def proposal(run_id, region, channel, parent="g", extenders=1):
         def home(link_to):
-            links = (node(f"x{n}", radio(channel=channel, parent=link_to)) for n in range(extenders))
+            link = radio(channel=channel, parent=link_to)
+            links = (node(f"x{n}", link) for n in range(extenders))
             return [node("g", radio(channel=channel), gateway=True), *links]
 
-        profile = home_profile(region=region)
-        return run(run_id, topology=home("g"), optimizedtopology=home(parent), locationprofile=profile)
+        topologies = {"topology": home("g"), "optimizedtopology": home(parent)}
+        return run(run_id, locationprofile=home_profile(region=region), **topologies)
 
     usual = [("US", "149"), ("US", "36"), ("EU", "36"), ("EU", "44")]
     rows = [proposal(f"usual{n}", *usual[n % 4]) for n in range(200)]
@@ -175,8 +171,8 @@ def test_planted_defects_outrank_a_large_ordinary_home(staged):
         proposal("wrong_region", "EU", "149"),
         proposal("own_parent", "US", "36", parent="x0"),
     ]
-    ranked = rows_of(anomalies.unusual_proposals(staged(*rows)), "place", "optimizationid", "reasons")
-    assert ranked == [
+    ranked = anomalies.unusual_proposals(staged(*rows))
+    assert rows_of(ranked, "place", "optimizationid", "reasons") == [
         (1, "own_parent", ["uplink [extender 5G]: to itself (1 of 203)"]),
         (2, "wrong_region", ["channel [EU 5G]: 149 (1 of 101)"]),
     ]

@@ -47,7 +47,8 @@ def test_cube_counts_each_row_once_per_combination(spark, monkeypatch, wildcard,
 
 def test_stretches_are_stitched_across_slices(spark):
     rng, rows, expected = random.Random(2), [], []
-    for key, (count, switch_rate) in enumerate([(1, 0), (40, 0), (30, 0.5), (400, 0.03), (400, 0.6)]):
+    histories = [(1, 0), (40, 0), (30, 0.5), (400, 0.03), (400, 0.6)]
+    for key, (count, switch_rate) in enumerate(histories):
         value, history = "a", []
         for minute in sorted(rng.sample(range(900), count)):
             value = rng.choice("abc") if rng.random() < switch_rate else value
@@ -98,7 +99,7 @@ def graphs(spark):
     edges |= {("chain", str(n + 1), str(n)) for n in range(37)}
     edges |= {("ring", str(n), str((n + 1) % 17)) for n in range(17)}
     marks = {(graph, end): end in ("a", "b", "0") for graph, *ends in edges for end in ends}
-    pieces = [(graph, [(source, None, [target, "absent", None])]) for graph, source, target in edges]
+    pieces = [(graph, [(start, None, [end, "absent", None])]) for graph, start, end in edges]
     pieces += [(graph, [(end, marked, None)]) for (graph, end), marked in marks.items()]
     vertex = "struct<node: string, marked: boolean, targets: array<string>>"
     return edges, marks, spark.createDataFrame(pieces, f"graph string, vertices array<{vertex}>")

@@ -63,7 +63,8 @@ def test_a_stop_after_any_write_ends_in_the_same_tables(spark, refreshed, wareho
 
 def test_hours_one_at_a_time_end_in_the_same_tables(spark, refreshed, warehouse):
     runs, reports, today = refresh_inputs(spark)
-    refresh.refresh_kpi_tables(warehouse, runs.where("hour = '10' OR minute = '00'"), reports, today)
+    only_ten_complete = runs.where("hour = '10' OR minute = '00'")
+    refresh.refresh_kpi_tables(warehouse, only_ten_complete, reports, today)
     refresh.refresh_kpi_tables(warehouse, runs, reports, today)
     assert stored_state(warehouse) == stored_state(refreshed)
 
@@ -81,7 +82,8 @@ def test_a_straggler_neither_finishes_nor_erases_another_hour(warehouse, staged)
 
 
 def test_restating_empties_an_hour_without_rows_and_leaves_the_others(warehouse, staged):
-    warehouse.summary.append(core_summary(staged(*full_hour(NINE), *full_hour(TEN), *full_hour(ELEVEN))))
+    runs = staged(*full_hour(NINE), *full_hour(TEN), *full_hour(ELEVEN))
+    warehouse.summary.append(core_summary(runs))
     untouched = {path for path in data_files(warehouse.summary) if NINE in str(path)}
 
     refresh.restate_hours(warehouse, staged(run("only")), summarize.hours_between(TEN, ELEVEN))

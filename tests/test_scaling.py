@@ -33,8 +33,8 @@ def tiny_tasks(spark):
 @pytest.fixture
 def hot_rows(spark):
     """Rows of which a third share the key 0."""
-    key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
-    return spark.range(0, 90_000, numPartitions=16).select(key.alias("key"), F.xxhash64("id").alias("n"))
+    key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("key")
+    return spark.range(0, 90_000, numPartitions=16).select(key, F.xxhash64("id").alias("n"))
 
 
 @pytest.mark.parametrize(
@@ -50,7 +50,8 @@ def hot_rows(spark):
     ],
 )
 def test_row_by_row_queries_need_no_shuffle_and_no_python(spark, small_snapshot, name):
-    assert not re.search("Exchange|Python|Arrow", executed_plan(QUERIES[name](spark, small_snapshot)))
+    plan = executed_plan(QUERIES[name](spark, small_snapshot))
+    assert not re.search("Exchange|Python|Arrow", plan)
 
 
 @pytest.mark.parametrize("name", ["release_comparison", "channel_flapping", "islanded_streaks"])
@@ -61,7 +62,8 @@ def test_topologies_are_read_once(spark, small_snapshot, tiny_tasks, name):
 
 @pytest.mark.parametrize("name", ["kpis_for_saved_views", "cascading_filter_options"])
 def test_views_are_matched_without_a_cross_join(spark, small_snapshot, tiny_tasks, name):
-    assert not re.search("Cartesian|NestedLoop", executed_plan(QUERIES[name](spark, small_snapshot)))
+    plan = executed_plan(QUERIES[name](spark, small_snapshot))
+    assert not re.search("Cartesian|NestedLoop", plan)
 
 
 def test_the_summary_does_not_read_fields_that_it_has_no_use_for(spark, small_snapshot):

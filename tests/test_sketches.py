@@ -9,17 +9,15 @@ from meshgauge.sketches import distinct_counts, frequencies, queries
 from tests.support.records import node, radio, run
 from tests.support.results import rows_of, sql_connection
 
-CURRENT_NODES = "SELECT *, unnest(topology) AS node FROM ({})".format(sql_for("staged_records"))
-
 
 @pytest.fixture(params=["messy_snapshot", "large_snapshot"])
 def snapshot(request):
     return request.getfixturevalue(request.param)
 
 
-def exact(snapshot, statement, key_length):
+def exact(snapshot, name, key_length):
     with sql_connection(snapshot) as connection:
-        return by_key(connection.sql(statement).fetchall(), key_length)
+        return by_key(connection.sql(sql_for(name)).fetchall(), key_length)
 
 
 def by_key(rows, key_length):
@@ -35,17 +33,13 @@ def assert_count_then_estimates(result, expected, key_length):
 
 
 def test_fleet_size(spark, snapshot):
-    statement = f"""
-        SELECT partnerid, node.model, node.firmwareVersion,
-            count(*), count(DISTINCT node.id), count(DISTINCT locationid)
-        FROM ({CURRENT_NODES}) WHERE node.id IS NOT NULL GROUP BY ALL"""
     result = queries.approx_fleet_size(spark, snapshot)
-    assert_count_then_estimates(result, exact(snapshot, statement, 3), 3)
+    assert_count_then_estimates(result, exact(snapshot, "exact_fleet_size", 3), 3)
 
 
 def test_rolling_changed_homes(spark, snapshot):
     result = queries.approx_rolling_changed_homes(spark, snapshot)
-    assert_count_then_estimates(result, exact(snapshot, sql_for("exact_changed_homes"), 2), 2)
+    assert_count_then_estimates(result, exact(snapshot, "exact_changed_homes", 2), 2)
 
 
 def test_weekly_figures_need_only_the_stored_sketches(warehouse, staged):
@@ -54,34 +48,20 @@ def test_weekly_figures_need_only_the_stored_sketches(warehouse, staged):
         rows = (run(slot=f"2025-03-{day} 10:00", locationid=home, **moved) for home in homes)
         distinct_counts.store_changed_home_sketches(warehouse, staged(*rows))
     sketches = distinct_counts.changed_home_sketches(warehouse).read()
-    weeks = rows_of(distinct_counts.rolling_changed_homes(sketches), "source_day", "approx_homes_week")
-    assert [homes for _, homes in weeks] == [2, 3, 2]
-
+    weeks = distinct_counts.rolling_changed_homes(sketches)
+    assert [homes for _, homes in rows_of(weeks, "source_day", "approx_homes_week")] == [2, 3, 2]
 
-def test_selection_growth(spark, messy_snapshot):
-    def count(statement, condition):
-        chosen = f"FROM staged_runs WHERE concat_ws('-', year, month, day) {condition}"
-        counted = f"WITH staged_runs AS (FROM chosen) SELECT count(*) FROM ({sql_for(statement)})"
-        return exact(messy_snapshot, f"WITH chosen AS ({chosen}) FROM ({counted})", 0)[()][0]
 
-    days = f"SELECT DISTINCT source_hour[1:10]::DATE FROM ({sql_for('core_summary')})"
-    expected = {
-        (day,): (
-            count("core_summary", f"= '{day}'"),
-            count("selection_cube", f"= '{day}'"),
-            count("selection_cube", f"<= '{day}'"),
-        )
-        for (day,) in exact(messy_snapshot, days, 1)
-    }
-    assert_count_then_estimates(queries.approx_selection_growth(spark, messy_snapshot), expected, 1)
+@pytest.mark.parametrize("tables", ["messy_snapshot", "small_snapshot"])
+def test_selection_growth(spark, request, tables):
+    folder = request.getfixturevalue(tables)
+    result = queries.approx_selection_growth(spark, folder)
+    assert_count_then_estimates(result, exact(folder, "exact_selection_growth", 1), 1)
 
 
 def test_busiest_nodes(spark, snapshot):
-    statement = f"""
-        SELECT node.id, count(DISTINCT row_no) AS n, (SELECT count(*) FROM staged_runs) AS total
-        FROM ({CURRENT_NODES}) WHERE node.id IS NOT NULL GROUP BY node.id HAVING 100 * n >= total"""
     found = by_key(rows_of(queries.approx_busiest_nodes(spark, snapshot)), 1)
-    assert found and found == exact(snapshot, statement, 1)
+    assert found and found == exact(snapshot, "exact_busiest_nodes", 1)
 
 
 def test_busiest_nodes_with_a_share_too_small_for_the_summary(staged):
@@ -90,10 +70,7 @@ def test_busiest_nodes_with_a_share_too_small_for_the_summary(staged):
 
 
 def test_runtime_quantiles(spark, snapshot):
-    statement = f"""
-        SELECT source_hour[1:10]::DATE, solver_version, list_sort(list(last_runtime))
-        FROM ({sql_for("cluster_unpivot")}) WHERE last_runtime IS NOT NULL GROUP BY ALL"""
-    groups = exact(snapshot, statement, 2)
+    groups = exact(snapshot, "sorted_cluster_runtimes", 2)
     found = by_key(rows_of(queries.approx_runtime_quantiles(spark, snapshot)), 2)
     assert found.keys() == groups.keys()
     for key, (count, *quantiles) in found.items():

@@ -39,7 +39,8 @@ def scattered_records(spark, messy_snapshot):
 
 @pytest.fixture
 def scattered_outcomes(spark, messy_snapshot):
-    return Feed(change_outcomes(spark, messy_snapshot), F.xxhash64("topology_change_status", "reported_at"))
+    parcel = F.xxhash64("topology_change_status", "reported_at")
+    return Feed(change_outcomes(spark, messy_snapshot), parcel)
 
 
 @pytest.mark.parametrize(
@@ -64,7 +65,7 @@ def test_scattered_outcomes_never_undo_a_success(spark, messy_snapshot, scattere
 
 
 @pytest.mark.parametrize("outcomes_first", [0, 1])
-def test_answers_cross_midnight_whichever_side_is_first(warehouse, staged, outcomes, outcomes_first):
+def test_answers_cross_midnight_in_either_order(warehouse, staged, outcomes, outcomes_first):
     late_evening, six_hours = 13 * 60, 6 * 60
     proposals = staged(*(run(name, "2025-03-05 23:00") for name in ("edges", "outside", "silent")))
     reports = outcomes(
@@ -87,7 +88,8 @@ def test_answers_cross_midnight_whichever_side_is_first(warehouse, staged, outco
 
 
 def test_an_hour_is_announced_by_the_batch_that_completes_it(warehouse, staged):
-    rows = staged(*full_hour("2025-03-05 09"), *full_hour("2025-03-05 10"), run(slot="2025-03-05 08:00"))
+    incomplete = run(slot="2025-03-05 08:00")
+    rows = staged(incomplete, *full_hour("2025-03-05 09"), *full_hour("2025-03-05 10"))
     held_back = ((F.col("hour") == "09") & (F.col("minute") == "30")).cast("int")
     job = partial(warehouse_jobs.stream_hour_release, warehouse=warehouse)
     replay(job, Feed(rows, held_back), deliveries=2)
@@ -97,7 +99,8 @@ def test_an_hour_is_announced_by_the_batch_that_completes_it(warehouse, staged):
 
 def test_each_file_is_staged_once_even_with_a_lost_checkpoint(tmp_path, warehouse):
     def ingest(checkpoint):
-        catch_up(warehouse_jobs.stream_ingest(str(root), warehouse.staging), str(tmp_path / checkpoint))
+        job = warehouse_jobs.stream_ingest(str(root), warehouse.staging)
+        catch_up(job, str(tmp_path / checkpoint))
 
     root, late = tmp_path / "landing", slot_path("2025-03-05 10:00", "late.json")
     land(root, slot_path("2025-03-05 10:00"), as_json(run("first")))

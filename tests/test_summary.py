@@ -96,7 +96,8 @@ def changed(row, *path, to):
 
 
 def with_proposed_radio(node_index, radio_index, field, to):
-    return changed(worked_run(), "optimizedtopology", node_index, "wifiConfig", radio_index, field, to=to)
+    path = ("optimizedtopology", node_index, "wifiConfig", radio_index, field)
+    return changed(worked_run(), *path, to=to)
 
 
 VARIATIONS = {
@@ -122,7 +123,10 @@ VARIATIONS = {
         changed(worked_run(), "info", "cluster_0", "solver_runtime", to=[]),
         {"solver_runtime": 2.25},
     ),
-    "a late record keeps its creation hour": (worked_run(hour="11"), {"source_hour": "2025-03-05 11"}),
+    "a late record keeps its creation hour": (
+        worked_run(hour="11"),
+        {"source_hour": "2025-03-05 11"},
+    ),
 }
 
 

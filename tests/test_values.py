@@ -48,7 +48,7 @@ def test_creation_time_needs_a_real_instant_and_ignores_the_session_zone(spark):
     assert parsed == [*instants.values(), *[None] * len(others)]
 
 
-def test_periods_round_down_before_the_epoch_too(spark):
+def test_periods_are_floored_before_the_epoch_too(spark):
     period = times.period_number(F.col("text").cast("timestamp"), 15)
     assert evaluate(spark, ["1969-12-31T23:59:59Z", "1970-01-01T00:15:00Z"], period) == [-1, 1]
 
@@ -59,8 +59,9 @@ def test_a_line_is_an_object_only_if_it_is_exactly_one(spark):
     lenient = ["{'a':1}", "{a:1}", '{"a":NaN}', '{"a":01}', '{"a":"\t"}', '{"a":{"b":tru}}']
     other_values = ['[{"a":1}]', "[]", "null", "1", '"{}"', ""]
     objects = ["{}", ' {"a": [1, {"b": "}"}]}\t', '{"a":1,"a":2}']
-    verdicts = evaluate(spark, broken + lenient + other_values + objects, json_text.is_object("text"))
-    assert verdicts == [False] * len(broken + lenient + other_values) + [True] * len(objects)
+    others = broken + lenient + other_values
+    verdicts = evaluate(spark, others + objects, json_text.is_object("text"))
+    assert verdicts == [False] * len(others) + [True] * len(objects)
 
 
 def kinds_of(spark, lines):
