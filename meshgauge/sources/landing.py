@@ -15,6 +15,7 @@ import re
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from datetime import date
+from urllib.parse import quote, urlparse
 
 from pyarrow import fs
 from pyspark.errors import AnalysisException
@@ -96,6 +97,8 @@ def stream_lines(spark: SparkSession, root: str, max_files_per_batch: int = 10_0
 
 
 def _pattern(root: str, folders: Iterable[str]) -> str:
+    if "/year=" in f"/{root}":
+        raise ValueError(f"the landing folder must lie above the year folders: {root!r}")
     literal_root = re.sub(r"([\\*?\[\]{}])", r"\\\1", root.rstrip("/"))
     return f"{literal_root}/{{{','.join(folders)}}}"
 
@@ -128,7 +131,10 @@ def write_files(lines: DataFrame, root: str) -> None:
     Arrow's file systems. A file gets its name only when it is complete, which makes a
     retried task harmless and keeps a running stream from seeing half a file.
     """
-    uri = re.sub(r"^s3[an]://", "s3://", root) if ":" in root else os.path.abspath(root)
+    if urlparse(root).scheme:
+        uri = quote(re.sub(r"^s3[an]:", "s3:", root), safe=":/@")
+    else:
+        uri = os.path.abspath(root)
 
     # A nested function travels with the task, so executors need not have this package.
     def write_partition(rows: Iterator) -> None:

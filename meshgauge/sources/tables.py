@@ -7,6 +7,7 @@ nothing here deletes by path. Each table takes one writer at a time.
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
@@ -22,20 +23,6 @@ from meshgauge.session import materialize, sql_settings
 # The values of a table's partition columns, as text.
 Partition = tuple[str, ...]
 
-_PARTITIONED_WRITE = {
-    # For tables created elsewhere without this option, an overwrite would empty the whole table.
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
-    # Opening a file costs more than a few rows do, so many small partitions need many tasks.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k",
-}
-
-
-def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
-    """A frame without rows that the optimizer can see to be empty."""
-    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in fields)
-    return spark.range(1).select(*nulls).limit(0)
-
 
 @dataclass(frozen=True)
 class Table:
@@ -65,7 +52,7 @@ class Table:
 
     def read_or_empty(self, schema: StructType | str) -> DataFrame:
         """The table, or no rows of the given schema if it does not exist yet."""
-        return self.read() if self.exists() else empty_frame(self.spark, schema)
+        return self.read() if self.exists() else self.spark.createDataFrame([], schema).limit(0)
 
     def row_count(self) -> int:
         return self.read().count() if self.exists() else 0
@@ -141,7 +128,8 @@ class Table:
         if added := [field for field in rows.schema if field.name not in known]:
             self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({StructType(added).toDDL()})")
         new_partitions = self.partitions_of(rows) - self.partitions()
-        rows.write.mode("append").partitionBy(*self.partition_by).parquet(self.location())
+        with sql_settings(rows.sparkSession, self._write_settings()):
+            rows.write.mode("append").partitionBy(*self.partition_by).parquet(self.location())
         if new_partitions:
             specs = " ".join(map(self._spec, sorted(new_partitions)))
             self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {specs}")
@@ -162,6 +150,17 @@ class Table:
         pairs = zip(self.partition_by, partition, strict=True)
         return f"PARTITION ({', '.join(f'{name} = {sql_text(value)}' for name, value in pairs)})"
 
+    def _write_settings(self) -> dict[str, str]:
+        # Writes share one pending folder by default, so the next one would publish the files
+        # that a killed one left there, and its rows would be doubled.
+        settings = {"mapreduce.job.application.attempt.id": str(secrets.randbits(31))}
+        if self.partition_by:
+            # A table created elsewhere may lack this option; an overwrite would then empty it.
+            settings["spark.sql.sources.partitionOverwriteMode"] = "dynamic"
+            # A file costs more than a few rows do, so many small partitions need many tasks.
+            settings["spark.sql.adaptive.coalescePartitions.minPartitionSize"] = "4k"
+        return settings
+
     def _insert(self, rows: DataFrame, *, overwrite: bool, regroup: bool) -> None:
         self.create(rows.schema)
         schema = self.read().schema
@@ -174,7 +173,7 @@ class Table:
         if regroup:
             # Unlike repartition, rebalance splits a partition that is too large for one task.
             rows = rows.hint("rebalance", *self.partition_by)
-        with sql_settings(rows.sparkSession, _PARTITIONED_WRITE if self.partition_by else {}):
+        with sql_settings(rows.sparkSession, self._write_settings()):
             rows.write.insertInto(self.name, overwrite=overwrite)
         # The rows of a micro-batch belong to a clone of the session, with caches of its own.
         self.spark.catalog.refreshTable(self.name)

@@ -184,3 +184,12 @@ def test_the_command_line_runs_the_whole_job(tmp_path, warehouse, outcomes):
     applied = rows_of(warehouse.summary.read(), "optimizationid", "topology_change_succeeded")
     assert [flag for _, flag in applied] == [0, 0, 1, 0]
     assert ("gateway_model", "GW-0") in rows_of(warehouse.filter_options.read())
+
+
+def test_an_append_does_not_publish_what_a_killed_one_left_behind(spark, warehouse):
+    table = warehouse.table("numbers")
+    table.create(spark.range(0).schema)
+    # Where Hadoop's committer keeps the output of finished tasks until their job commits.
+    spark.range(3).write.parquet(f"{table.location()}/_temporary/0/task_1_0000_m_000000")
+    table.append(spark.range(3))
+    assert rows_of(table.read()) == [(0,), (1,), (2,)]
