@@ -8,7 +8,9 @@ from collections.abc import Callable, Sequence
 from datetime import date, datetime, timezone
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
+from meshgauge.functions import times
 from meshgauge.plans import ingest, refresh, summarize
 from meshgauge.registry import snapshot_queries
 from meshgauge.session import build_session
@@ -17,6 +19,8 @@ from meshgauge.sources.warehouse import Warehouse
 from meshgauge.streaming import warehouse_jobs
 from meshgauge.streaming.runner import catch_up
 
+log = logging.getLogger(__name__)
+
 Job = Callable[[SparkSession, argparse.Namespace], None]
 
 
@@ -37,9 +41,8 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def update(spark: SparkSession, args: argparse.Namespace) -> None:
     """Summarize the pending hours, extend the selections and merge recent outcomes."""
-    warehouse = _warehouse(spark, args)
-    staged, outcomes = warehouse.staging.read(), spark.table(args.outcomes)
-    refresh.refresh_kpi_tables(warehouse, staged, outcomes, _calendar(args), _rules(args))
+    warehouse, outcomes = _warehouse(spark, args), spark.table(args.outcomes)
+    refresh.refresh_kpi_tables(warehouse, outcomes, _calendar(args), _rules(args))
 
 
 def expire(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -54,15 +57,19 @@ def scheduled(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def backfill(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Stage the files that landed late and recompute their hours."""
+    """Stage the files that landed late within retention, and recompute their hours."""
     warehouse, outcomes = _warehouse(spark, args), spark.table(args.outcomes)
-    refresh.rebuild_late_hours(warehouse, args.landing, outcomes, _rules(args))
+    days = _calendar(args).retained_days
+    refresh.rebuild_late_hours(warehouse, args.landing, outcomes, _rules(args), days)
 
 
 def restate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Recompute a range of hours from staging."""
     warehouse, outcomes = _warehouse(spark, args), spark.table(args.outcomes)
     hours = summarize.hours_between(args.first_hour, args.last_hour)
+    oldest = warehouse.staging.partition_rows().agg(F.min(times.source_hour())).first()[0]
+    if oldest is None or hours[0] < oldest:
+        raise SystemExit(f"staging does not reach back to {hours[0]}; its summary would be lost")
     refresh.restate_hours(warehouse, warehouse.staging.read(), hours, _rules(args), outcomes)
 
 
@@ -84,6 +91,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
+    if spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
+        log.warning("no metastore is configured, so the next run will not know these tables")
     return Warehouse.open(spark, args.database, args.location)
 
 
@@ -121,7 +130,7 @@ def _parser() -> argparse.ArgumentParser:
     command(load, target, source, calendar)
     command(update, target, calendar, kpis)
     command(expire, target, calendar)
-    command(backfill, target, source, kpis)
+    command(backfill, target, source, calendar, kpis)
     hours = command(restate, target, kpis)
     hours.add_argument("--first-hour", required=True, help="as 'yyyy-MM-dd HH'")
     hours.add_argument("--last-hour", required=True, help="included")

@@ -21,6 +21,11 @@ def number(text: Column | str) -> Column:
     return F.when(F.abs(value) < float("inf"), value)
 
 
+def uri_decode(text: Column) -> Column:
+    """Undo the percent-encoding of a path, in which "+" stands for itself."""
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+
+
 def holds(condition: Column) -> Column:
     """The condition, with unknown read as false."""
     return F.coalesce(condition, F.lit(False))
@@ -36,6 +41,11 @@ def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.and_, conditions)
 
 
+def any_of(conditions: Iterable[Column]) -> Column:
+    """The disjunction of the conditions; false if there are none."""
+    return reduce(operator.or_, conditions, F.lit(False))
+
+
 def length_or_zero(values: Column | str) -> Column:
     """The length of a list, with a null list counting as empty."""
     return F.coalesce(F.array_size(values), F.lit(0))

@@ -9,8 +9,7 @@ from meshgauge.functions import profile, radios
 from meshgauge.functions.radios import RadioPair
 from meshgauge.functions.values import as_set, flat_map, named, record
 from meshgauge.kpis.topology import ROLE_FIELDS
-from meshgauge.operators.joins import lookup
-from meshgauge.operators.nested import unnest
+from meshgauge.operators.joins import sized_for_join
 from meshgauge.session import materialize
 
 _TRAIT = ("aspect", "context", "value")
@@ -20,20 +19,22 @@ def unusual_proposals(staged: DataFrame, places: int = 100) -> DataFrame:
     """The runs whose proposals are the most surprising, each with the reasons.
 
     A proposal is described by traits such as "in region EU, band 5G goes to channel 149". The
-    model is how often each trait occurs among the runs that share its context, so it needs no
-    labels and no idea of what a defect looks like. A trait's surprise is the bits by which it
-    is rarer than is usual in its context. A run's ``score`` adds up the greatest surprise of
-    each aspect, so a large home does not stand out merely for having many radios.
+    model is how often each trait occurs in its context, so it needs no labels and no idea of
+    what a defect looks like. A trait's surprise is the bits by which it is rarer than is usual
+    in that context. A run's ``score`` adds up the greatest surprise of each aspect, so a large
+    home does not stand out merely for having many radios.
 
     Returns:
         The top ``places`` runs: ``place``, ``optimizationid``, ``score`` and ``reasons``, the
         surprising traits with their frequencies, most surprising first.
     """
     proposals = staged.where(F.col("id").isNotNull() & radios.has_proposal())
-    traits = materialize(unnest(proposals, _traits(), optimizationid=F.col("id")).distinct())
+    described = proposals.select(*named(optimizationid=F.col("id"), traits=_traits())).distinct()
+    traits = materialize(described).select("optimizationid", F.inline("traits"))
+    surprising = materialize(_surprising_traits(traits))
 
     per_aspect = (
-        lookup(traits, _surprising_traits(traits), _TRAIT)
+        traits.join(sized_for_join(surprising, surprising.count()), list(_TRAIT))
         .groupBy("optimizationid", "aspect")
         .agg(F.max(F.struct("surprise", "reason")).alias("worst"))
     )
@@ -70,7 +71,7 @@ def _trait(aspect: str, context: list[Column], *values: Column) -> Column:
 
 
 def _traits() -> Column:
-    """The row's traits: what happens to each paired radio, and to the home as a whole."""
+    """The row's distinct traits: what happens to each paired radio, and to the whole home."""
 
     def of_pair(pair: RadioPair) -> Column:
         sides, band = (pair.current, pair.proposed), radios.band(pair.current)
@@ -103,4 +104,4 @@ def _traits() -> Column:
         )
 
     per_radio = flat_map(radios.map_radio_pairs(of_pair, *ROLE_FIELDS), lambda traits: traits)
-    return F.concat(per_radio, radios.with_topologies(of_home))
+    return F.array_distinct(F.concat(per_radio, radios.with_topologies(of_home)))

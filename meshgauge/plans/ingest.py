@@ -32,12 +32,12 @@ def days_to_load(loaded_slots: Collection[Partition], calendar: Calendar) -> lis
     Going on to today means that a day whose last slot never arrives holds nothing up. Days
     that retention would drop at once are left out.
     """
-    first = calendar.first_kept_day
-    if loaded_slots:
-        newest = max(loaded_slots)
-        cursor = _day_of(newest) + timedelta(days=1 if newest[3:] == ("23", "45") else 0)
-        first = max(first, cursor - timedelta(days=calendar.backfill_days))
-    return [first + timedelta(days=n) for n in range((calendar.as_of - first).days + 1)]
+    if not loaded_slots:
+        return calendar.retained_days
+    newest = max(loaded_slots)
+    cursor = _day_of(newest) + timedelta(days=1 if newest[3:] == ("23", "45") else 0)
+    first = cursor - timedelta(days=calendar.backfill_days)
+    return [day for day in calendar.retained_days if day >= first]
 
 
 def load_new_slots(landing_root: str, staging: Table, calendar: Calendar) -> set[Partition]:

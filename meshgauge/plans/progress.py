@@ -43,8 +43,10 @@ def hour_completeness(staged: DataFrame) -> DataFrame:
     """Per ``source_hour``: its rows, its ``missing_minutes`` and whether it is ``complete``."""
     missing = F.array_except(F.lit(list(QUARTERS)), F.collect_set("minute"))
     return (
-        staged.groupBy(times.source_hour().alias("source_hour"))
-        .agg(*named(row_count=F.count("*"), missing_minutes=missing))
+        staged.groupBy(*SLOT_COLUMNS)
+        .count()
+        .groupBy(times.source_hour().alias("source_hour"))
+        .agg(*named(row_count=F.sum("count"), missing_minutes=missing))
         .withColumn("complete", F.array_size("missing_minutes") == 0)
     )
 

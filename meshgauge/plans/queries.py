@@ -89,7 +89,7 @@ def widen_staging_schema(
 def summarize_pending_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarize the complete hours that are not finished; the stored summary."""
     warehouse = restore_warehouse(spark, data_dir, progress=True)
-    summarize.summarize_pending_hours(warehouse, staged_runs(spark, data_dir))
+    summarize.summarize_pending_hours(warehouse, staged=staged_runs(spark, data_dir))
     return warehouse.summary.read()
 
 
@@ -160,7 +160,7 @@ def refresh_kpi_tables(
     """Summarize, extend the selections and merge the outcomes; the stored summary."""
     warehouse = restore_warehouse(spark, data_dir, progress=True)
     staged, outcomes = staged_runs(spark, data_dir), change_outcomes(spark, data_dir)
-    refresh.refresh_kpi_tables(warehouse, staged, outcomes, calendar)
+    refresh.refresh_kpi_tables(warehouse, outcomes, calendar, staged=staged)
     return warehouse.summary.read()
 
 
@@ -176,10 +176,10 @@ def refresh_after_stop(
     """
     warehouse = restore_warehouse(spark, data_dir, progress=True)
     staged, outcomes = staged_runs(spark, data_dir), change_outcomes(spark, data_dir)
-    for step in refresh.refresh_steps(warehouse, staged, outcomes, calendar):
+    for step in refresh.refresh_steps(warehouse, outcomes, calendar, staged=staged):
         if step == stop_after:
             break
-    refresh.refresh_kpi_tables(warehouse, staged, outcomes, calendar)
+    refresh.refresh_kpi_tables(warehouse, outcomes, calendar, staged=staged)
 
     entries = warehouse.finished_hours.read().groupBy("source_hour").count()
     return (

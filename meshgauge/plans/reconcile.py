@@ -7,7 +7,8 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meshgauge.kpis.outcomes import apply_verdicts, daily_verdicts, labelled_day
+from meshgauge.functions.values import any_of
+from meshgauge.kpis.outcomes import apply_verdicts, daily_verdicts
 from meshgauge.kpis.summary import OUTCOME_FLAGS
 from meshgauge.plans.progress import hour_list
 from meshgauge.plans.summarize import stored_hours
@@ -17,6 +18,9 @@ from meshgauge.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
+# The most days that are spelled out in a scan filter.
+_MOST_FILTERED_DAYS = 32
+
 
 def reconcile_outcomes(summary: Table, outcomes: DataFrame, calendar: Calendar) -> list[str]:
     """Set the rollout flags from the outcomes within the lookback; return the changed hours."""
@@ -28,18 +32,15 @@ def merge_verdicts(
 ) -> list[str]:
     """Apply verdicts to the stored summary and return the source hours that changed.
 
-    A first pass over four narrow columns finds the hours in which a flag changes, shuffling
-    only rows of the verdicts' days. Just those hours are rewritten, so repeating a merge
-    writes nothing.
+    A first pass over four narrow columns finds the hours in which a flag changes. Just those
+    hours are rewritten, so repeating a merge writes nothing.
     """
     if not summary.exists():
         return []
     verdicts = materialize(verdicts)
-    first_day, last_day = verdicts.agg(F.min("attempt_day"), F.max("attempt_day")).first()
     flags = F.struct(*OUTCOME_FLAGS)
     candidates = (
-        summary.read()
-        .where(labelled_day("timewindow").between(first_day, last_day))
+        _created_on_attempt_days(summary.read(), verdicts)
         .select("source_hour", "optimizationid", "timewindow", *OUTCOME_FLAGS)
         .withColumn("before", flags)
     )
@@ -50,3 +51,15 @@ def merge_verdicts(
         summary.overwrite(apply_verdicts(rows, verdicts, keep_successes=keep_successes))
     log.info("updated rollout flags in %d hours of %s", len(hours), summary.name)
     return hours
+
+
+def _created_on_attempt_days(summary: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """At least the summary rows that a verdict can match.
+
+    Such a row may lie in any source hour, as clocks can be wrong. But Parquet evaluates this
+    filter on its dictionaries, and so skips the rest of the history without reading it.
+    """
+    days = verdicts.select("attempt_day").distinct().take(_MOST_FILTERED_DAYS + 1)
+    if len(days) > _MOST_FILTERED_DAYS:
+        return summary
+    return summary.where(any_of(F.col("timewindow").contains(day) for (day,) in days))

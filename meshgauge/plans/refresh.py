@@ -24,18 +24,18 @@ log = logging.getLogger(__name__)
 
 def refresh_steps(
     warehouse: Warehouse,
-    staged: DataFrame,
     outcomes: DataFrame,
     calendar: Calendar,
     rules: KpiRules = DEFAULT_RULES,
+    *,
+    staged: DataFrame | None = None,
 ) -> Iterator[str]:
     """Run the KPI refresh one write at a time, yielding the name of each finished step.
 
     The order makes a stop anywhere harmless. Hours are logged as finished only after their
     rows and their selections are stored, and doing any step twice changes nothing.
     """
-    hours = summarize.pending_hours(warehouse, staged)
-    summarize.replace_hours(warehouse.summary, staged, hours, rules)
+    hours = summarize.store_pending_hours(warehouse, rules, staged=staged)
     yield "summary"
     if hours:
         merge_selections(warehouse.selections, summarize.stored_hours(warehouse.summary, hours))
@@ -48,16 +48,18 @@ def refresh_steps(
 
 def refresh_kpi_tables(
     warehouse: Warehouse,
-    staged: DataFrame,
     outcomes: DataFrame,
     calendar: Calendar,
     rules: KpiRules = DEFAULT_RULES,
+    *,
+    staged: DataFrame | None = None,
 ) -> None:
     """Summarize the pending hours, extend the selections and merge the recent outcomes.
 
-    Tables that do not exist yet count as empty.
+    Target tables that do not exist yet count as empty. ``staged`` stands in for the warehouse's
+    own staging table.
     """
-    for step in refresh_steps(warehouse, staged, outcomes, calendar, rules):
+    for step in refresh_steps(warehouse, outcomes, calendar, rules, staged=staged):
         log.info("refresh of %s: %s done", warehouse.database, step)
 
 
@@ -74,7 +76,7 @@ def scheduled_refresh(
     broken. The last two tasks are independent of each other, and both are tried.
     """
     ingest.load_new_slots(landing_root, warehouse.staging, calendar)
-    refresh_kpi_tables(warehouse, warehouse.staging.read(), outcomes, calendar, rules)
+    refresh_kpi_tables(warehouse, outcomes, calendar, rules)
     try:
         ingest.expire_staging(warehouse.staging, calendar)
     finally:
@@ -100,18 +102,26 @@ def restate_hours(
 
 
 def rebuild_late_hours(
-    warehouse: Warehouse, landing_root: str, outcomes: DataFrame, rules: KpiRules = DEFAULT_RULES
+    warehouse: Warehouse,
+    landing_root: str,
+    outcomes: DataFrame,
+    rules: KpiRules = DEFAULT_RULES,
+    days: Sequence[date] | None = None,
 ) -> list[str]:
     """Stage the files that landed behind the newest staged slot and restate their hours.
 
     The files are staged last. Until then they still count as late, so a run that follows a
     stop finds the same hours again without any journal. Returns the restated hours.
+
+    Files of any age count unless ``days`` names the days to look in. Name the retained days if
+    the landing folder outlives staging, or the files of expired slots will be staged again.
     """
     staging = warehouse.staging
     if not (loaded := staging.partitions()):
         return []
     behind_newest = F.concat(*SLOT_COLUMNS) <= "".join(max(loaded))
-    files = landing.list_files(warehouse.spark, landing_root).where(behind_newest)
+    folders = landing.EVERY_YEAR if days is None else map(landing.day_folder, days)
+    files = landing.list_files(warehouse.spark, landing_root, folders).where(behind_newest)
     late_rows = materialize(ingest.read_unstaged(landing_root, files, staging))
     hours = hour_list(late_rows.select(times.source_hour().alias("source_hour")))
     if hours:

@@ -22,9 +22,9 @@ _LOG_SCHEMA = "source_hour string, finished_at timestamp"
 _HOUR_FORMAT = "%Y-%m-%d %H"
 
 
-def pending_hours(warehouse: Warehouse, staged: DataFrame) -> list[str]:
-    """The source hours that have rows in all four slots and are not logged as finished."""
-    backlog = hour_backlog(staged, warehouse.finished_hours.read_or_empty(_LOG_SCHEMA))
+def pending_hours(warehouse: Warehouse, slots: DataFrame) -> list[str]:
+    """The source hours that occur with all four slots and are not logged as finished."""
+    backlog = hour_backlog(slots, warehouse.finished_hours.read_or_empty(_LOG_SCHEMA))
     return hour_list(backlog.where("pending"))
 
 
@@ -63,12 +63,28 @@ def record_finished(warehouse: Warehouse, hours: Sequence[str]) -> None:
         warehouse.finished_hours.append(entries, regroup=False)
 
 
-def summarize_pending_hours(
-    warehouse: Warehouse, staged: DataFrame, rules: KpiRules = DEFAULT_RULES
+def store_pending_hours(
+    warehouse: Warehouse, rules: KpiRules = DEFAULT_RULES, *, staged: DataFrame | None = None
 ) -> list[str]:
-    """Store the summary of every pending hour, log those hours as finished and return them."""
-    hours = pending_hours(warehouse, staged)
+    """Store the summary of every pending hour and return those hours, which stay pending.
+
+    The rows come from the warehouse's staging table, whose slots the catalog knows without a
+    scan, unless other ``staged`` rows are given.
+    """
+    if staged is None:
+        staged, slots = warehouse.staging.read(), warehouse.staging.partition_rows()
+    else:
+        slots = staged
+    hours = pending_hours(warehouse, slots)
     replace_hours(warehouse.summary, staged, hours, rules)
+    return hours
+
+
+def summarize_pending_hours(
+    warehouse: Warehouse, rules: KpiRules = DEFAULT_RULES, *, staged: DataFrame | None = None
+) -> list[str]:
+    """:func:`store_pending_hours`, after which the hours are logged as finished."""
+    hours = store_pending_hours(warehouse, rules, staged=staged)
     record_finished(warehouse, hours)
     return hours
 

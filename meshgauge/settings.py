@@ -61,6 +61,10 @@ class Calendar:
     def first_kept_day(self) -> date:
         return self.as_of - timedelta(days=self.retention_days)
 
+    @property
+    def retained_days(self) -> list[date]:
+        return [self.first_kept_day + timedelta(days=n) for n in range(self.retention_days + 1)]
+
     @property
     def first_outcome_day(self) -> date:
         return self.as_of - timedelta(days=self.lookback_days)

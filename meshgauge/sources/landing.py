@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from meshgauge.functions import json_text
 from meshgauge.functions.times import QUARTERS, SLOT_COLUMNS
+from meshgauge.functions.values import uri_decode
 from meshgauge.session import parallelism
 from meshgauge.sources.schemas import FILE_COLUMNS, STAGED_LAYOUT, RecordLayout
 
@@ -118,9 +119,7 @@ def _scan(
 
 
 def _located(files: DataFrame, payload: Column) -> DataFrame:
-    # File paths are URI-encoded, where "+" stands for itself and not for a space.
-    encoded = F.regexp_extract("_metadata.file_path", "/(year=.*)", 1)
-    path = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+    path = uri_decode(F.regexp_extract("_metadata.file_path", "/(year=.*)", 1))
     return in_slot_files(files.select(payload.alias("payload"), path.alias("path"))).drop("path")
 
 

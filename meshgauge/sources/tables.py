@@ -10,13 +10,12 @@ from __future__ import annotations
 import secrets
 from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from meshgauge.functions.values import all_of, sql_text
+from meshgauge.functions.values import all_of, sql_text, uri_decode
 from meshgauge.operators.joins import join_nulls_equal
 from meshgauge.session import materialize, sql_settings
 
@@ -59,12 +58,14 @@ class Table:
 
     def partitions(self) -> set[Partition]:
         """The partitions that the catalog lists. A write adds them only after it commits."""
-        if not self.exists():
-            return set()
-        listed = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
-        return {
-            tuple(unquote(part.partition("=")[2]) for part in row[0].split("/")) for row in listed
-        }
+        return set(map(tuple, self.partition_rows().collect())) if self.exists() else set()
+
+    def partition_rows(self) -> DataFrame:
+        """One row of text columns per partition, from the catalog alone; no file is touched."""
+        values = F.str_to_map("partition", F.lit("/"), F.lit("="))
+        return self.spark.sql(f"SHOW PARTITIONS {self.name}").select(
+            *(uri_decode(values[name]).alias(name) for name in self.partition_by)
+        )
 
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
         """The partitions into which the rows would go."""

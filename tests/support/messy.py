@@ -171,6 +171,8 @@ def write_messy_snapshot(folder: Path, seed: int) -> str:
     maker = _Maker(seed)
     runs = [maker.run(maker.slot()) for _ in range(260)]
     runs += [maker.redelivery(row) for row in maker.choices(runs, k=50)]
+    # Faults only stand out against runs that have none.
+    runs += [records.run(f"sound/{n}", maker.slot(), locationid=f"s{n % 9}") for n in range(120)]
 
     new_hour = [f"2025-03-05 11:{minute}" for minute in QUARTERS]
     loaded, gap = "2025-03-05 10:45", "2025-03-04 12:00"

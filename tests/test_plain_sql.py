@@ -1,5 +1,7 @@
 """Every query that SQL can state returns exactly what its SQL does."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from meshgauge.plain_sql import sql_for, stated_results
@@ -10,14 +12,20 @@ QUERIES = snapshot_queries()
 STATED = sorted(QUERIES.keys() & stated_results().keys())
 
 
-@pytest.mark.parametrize("snapshot", ["messy_snapshot", "small_snapshot", "empty_snapshot"])
 @pytest.mark.parametrize("name", STATED)
-def test_query_agrees_with_its_sql(spark, request, name, snapshot):
-    folder = request.getfixturevalue(snapshot)
-    result = QUERIES[name](spark, folder).toArrow()
-    assert_same_rows(result, sql_result(folder, sql_for(name)))
-    if snapshot == "messy_snapshot":
-        assert result.num_rows > 0, "the made-up rows should give every query something to find"
+def test_query_agrees_with_its_sql(spark, name, messy_snapshot, small_snapshot, empty_snapshot):
+    def result_on(folder):
+        return QUERIES[name](spark.newSession(), folder).toArrow()
+
+    # On so few rows Spark mostly waits, so the three snapshots run side by side.
+    with ThreadPoolExecutor() as pool:
+        messy, small, empty = pool.map(result_on, [messy_snapshot, small_snapshot, empty_snapshot])
+
+    statement = sql_for(name)
+    assert messy.num_rows > 0, "the made-up rows should give every query something to find"
+    assert_same_rows(messy, sql_result(messy_snapshot, statement))
+    assert_same_rows(small, sql_result(small_snapshot, statement))
+    assert_same_rows(empty, sql_result(empty_snapshot, statement))
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - STATED))

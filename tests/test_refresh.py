@@ -1,6 +1,6 @@
 """The jobs on stored tables: reruns, stops, late files and what stays untouched."""
 
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 
@@ -24,12 +24,11 @@ from tests.support.results import data_files, rows_of
 
 TODAY = Calendar(date(2025, 3, 6))
 NINE, TEN, ELEVEN = "2025-03-05 09", "2025-03-05 10", "2025-03-05 11"
+RUNS = full_hour(NINE) + full_hour(TEN, locationprofile=home_profile(partner=None))
 
 
-def refresh_inputs(spark):
-    runs = full_hour(NINE) + full_hour(TEN, locationprofile=home_profile(partner=None))
-    reports = [outcome(f"{NINE}:00"), outcome(f"{TEN}:15", "timeout")]
-    return frame(spark, "staged_runs", runs), frame(spark, "change_outcomes", reports), TODAY
+def stage(warehouse, runs):
+    warehouse.staging.append(frame(warehouse.spark, "staged_runs", runs))
 
 
 def stored_state(warehouse):
@@ -41,40 +40,48 @@ def stored_state(warehouse):
 
 
 @pytest.fixture(scope="module")
-def refreshed(spark):
+def reported(spark):
+    return frame(spark, "change_outcomes", [outcome(f"{NINE}:00"), outcome(f"{TEN}:15", "timeout")])
+
+
+@pytest.fixture(scope="module")
+def refreshed(spark, reported):
     warehouse = Warehouse.scratch(spark)
-    refresh.refresh_kpi_tables(warehouse, *refresh_inputs(spark))
+    stage(warehouse, RUNS)
+    refresh.refresh_kpi_tables(warehouse, reported, TODAY)
     return warehouse
 
 
-def test_a_second_refresh_writes_nothing(spark, refreshed):
+def test_a_second_refresh_writes_nothing(refreshed, reported):
     tables = (refreshed.summary, refreshed.selections, refreshed.finished_hours)
     files = list(map(data_files, tables))
-    refresh.refresh_kpi_tables(refreshed, *refresh_inputs(spark))
-    assert list(map(data_files, tables)) == files
+    refresh.refresh_kpi_tables(refreshed, reported, TODAY)
+    assert all(files) and list(map(data_files, tables)) == files
 
 
 @pytest.mark.parametrize("last_step", ["summary", "selections", "progress"])
-def test_a_stop_after_any_write_ends_in_the_same_tables(spark, refreshed, warehouse, last_step):
-    assert last_step in refresh.refresh_steps(warehouse, *refresh_inputs(spark))
-    refresh.refresh_kpi_tables(Warehouse(spark, warehouse.database), *refresh_inputs(spark))
-    assert stored_state(warehouse) == stored_state(refreshed)
-
-
-def test_hours_one_at_a_time_end_in_the_same_tables(spark, refreshed, warehouse):
-    runs, reports, today = refresh_inputs(spark)
-    only_ten_complete = runs.where("hour = '10' OR minute = '00'")
-    refresh.refresh_kpi_tables(warehouse, only_ten_complete, reports, today)
-    refresh.refresh_kpi_tables(warehouse, runs, reports, today)
+def test_a_stop_after_any_write_ends_in_the_same_tables(refreshed, reported, warehouse, last_step):
+    stage(warehouse, RUNS)
+    # Searching the generator runs it up to the wanted step and no further.
+    assert last_step in refresh.refresh_steps(warehouse, reported, TODAY)
+    restarted = Warehouse(warehouse.spark.newSession(), warehouse.database)
+    refresh.refresh_kpi_tables(restarted, reported, TODAY)
+    assert stored_state(restarted) == stored_state(refreshed)
+
+
+def test_hours_one_at_a_time_end_in_the_same_tables(refreshed, reported, warehouse):
+    for arrivals in (RUNS[1:], RUNS[:1]):
+        stage(warehouse, arrivals)
+        refresh.refresh_kpi_tables(warehouse, reported, TODAY)
     assert stored_state(warehouse) == stored_state(refreshed)
 
 
 def test_a_straggler_neither_finishes_nor_erases_another_hour(warehouse, staged):
     stragglers = full_hour(TEN, createdat="2025-03-05T09:59:00Z")
-    assert summarize.summarize_pending_hours(warehouse, staged(*stragglers)) == [TEN]
+    assert summarize.summarize_pending_hours(warehouse, staged=staged(*stragglers)) == [TEN]
     without_rows = full_hour(ELEVEN, optimizedtopology=None)
     everything = staged(*stragglers, *full_hour(NINE), *without_rows)
-    assert summarize.summarize_pending_hours(warehouse, everything) == [NINE, ELEVEN]
+    assert summarize.summarize_pending_hours(warehouse, staged=everything) == [NINE, ELEVEN]
 
     stored = warehouse.summary.read().groupBy("timewindow", "source_hour").count()
     assert rows_of(stored) == [(NINE, NINE, 4), (NINE, TEN, 4)]
@@ -119,6 +126,14 @@ def test_outcomes_match_on_the_day_and_a_success_wins(warehouse, staged, outcome
     assert reconcile.reconcile_outcomes(warehouse.summary, reports, TODAY) == []
 
 
+def test_outcomes_of_more_days_than_a_filter_lists_still_match(warehouse, staged, outcomes):
+    warehouse.summary.append(core_summary(staged(run(slot="2025-01-20 10:00"))))
+    reports = outcomes(*(outcome(day=TODAY.as_of - timedelta(days=n)) for n in range(60)))
+    long_lookback = Calendar(TODAY.as_of, lookback_days=60)
+    changed = reconcile.reconcile_outcomes(warehouse.summary, reports, long_lookback)
+    assert changed == ["2025-01-20 10"]
+
+
 def test_a_half_written_merge_of_selections_is_completed(warehouse, refreshed):
     complete = refreshed.selections.read()
     warehouse.selections.append(complete.where("status <> 'All' OR bhtype <> 'All'"))
@@ -186,6 +201,21 @@ def test_the_command_line_runs_the_whole_job(tmp_path, warehouse, outcomes):
     assert ("gateway_model", "GW-0") in rows_of(warehouse.filter_options.read())
 
 
+def test_the_command_line_leaves_expired_hours_alone(tmp_path, warehouse, outcomes):
+    stage(warehouse, RUNS)
+    land(tmp_path, slot_path("2025-01-01 00:00"), as_json(run("expired")))
+    reports = warehouse.table("outcomes")
+    reports.append(outcomes())
+    tables = ["--database", warehouse.database, "--outcomes", reports.name]
+
+    cli.main(["backfill", *tables, "--landing", str(tmp_path), "--as-of", "2025-03-06"])
+    assert warehouse.staging.row_count() == len(RUNS)
+    with pytest.raises(SystemExit, match="does not reach back"):
+        cli.main(["restate", *tables, "--first-hour", "2025-01-01 00", "--last-hour", TEN])
+    cli.main(["restate", *tables, "--first-hour", NINE, "--last-hour", NINE])
+    assert warehouse.summary.partitions() == {(NINE,)}
+
+
 def test_an_append_does_not_publish_what_a_killed_one_left_behind(spark, warehouse):
     table = warehouse.table("numbers")
     table.create(spark.range(0).schema)
