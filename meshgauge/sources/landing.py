@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from meshgauge.functions import json_text
 from meshgauge.functions.times import QUARTERS, SLOT_COLUMNS
 from meshgauge.functions.values import uri_decode
-from meshgauge.session import parallelism
+from meshgauge.session import parallelism, sql_settings
 from meshgauge.sources.schemas import FILE_COLUMNS, STAGED_LAYOUT, RecordLayout
 
 _SLOT_FILE = (
@@ -109,9 +109,11 @@ def _scan(
 ) -> DataFrame:
     """Scan the folders. Their absence means no files; any other listing error is raised."""
     if folders := list(folders):
+        reader = spark.read.format(source).option("recursiveFileLookup", "true")
         try:
-            reader = spark.read.format(source).option("recursiveFileLookup", "true")
-            return _located(reader.load(_pattern(root, folders)), payload)
+            # Otherwise Spark tries the pattern as the folder of a streaming sink, and warns.
+            with sql_settings(spark, {"spark.sql.streaming.fileStreamSink.ignoreMetadata": "true"}):
+                return _located(reader.load(_pattern(root, folders)), payload)
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
