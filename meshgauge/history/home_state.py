@@ -47,8 +47,8 @@ def upsert_home_state(warehouse: Warehouse, staged: DataFrame) -> None:
     versions = records.agg(
         *_united("topology.id", "topology.firmwareVersion"), F.min("at").alias("first_created_at")
     )
-    load, homes = materialize(versions.select("*", home_bucket())), _homes(warehouse)
-    homes.overwrite(_newest(homes.read_touched(load).unionByName(load)))
+    load = materialize(versions.select("*", home_bucket()))
+    _homes(warehouse).merge(load, lambda stored: _newest(stored.unionByName(load)))
 
 
 def _united(node_ids: str, firmware_versions: str) -> list[Column]:

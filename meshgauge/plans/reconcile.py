@@ -37,6 +37,7 @@ def merge_verdicts(
     """
     if not summary.exists():
         return []
+    summary.finish_rewrite()
     verdicts = materialize(verdicts)
     flags = F.struct(*OUTCOME_FLAGS)
     candidates = (
@@ -48,7 +49,7 @@ def merge_verdicts(
     hours = hour_list(updated.where(flags != F.col("before")))
     if hours:
         rows = stored_hours(summary, hours)
-        summary.overwrite(apply_verdicts(rows, verdicts, keep_successes=keep_successes))
+        summary.rewrite(apply_verdicts(rows, verdicts, keep_successes=keep_successes))
     log.info("updated rollout flags in %d hours of %s", len(hours), summary.name)
     return hours
 

@@ -8,7 +8,7 @@ nothing here deletes by path. Each table takes one writer at a time.
 from __future__ import annotations
 
 import secrets
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -82,24 +82,33 @@ class Table:
         exact = F.concat_ws("/", *columns).isin(*map("/".join, partitions))
         return self.read().where(all_of([*each, exact]))
 
-    def read_touched(self, rows: DataFrame) -> DataFrame:
-        """What is stored in the partitions into which the rows would go."""
-        return self.read_partitions(self.partitions_of(rows)) if self.exists() else rows.limit(0)
-
     def append(self, rows: DataFrame, *, regroup: bool = True) -> None:
         """Add rows. Without ``regroup`` they are written as they lie, with no shuffle."""
         self._insert(rows, overwrite=False, regroup=regroup)
 
     def overwrite(self, rows: DataFrame, *, regroup: bool = True) -> None:
-        """Replace the partitions that the rows fall into, or all of an unpartitioned table.
+        """Replace the partitions that the rows fall into, or all of an unpartitioned table."""
+        self._insert(rows, overwrite=True, regroup=regroup)
+
+    def rewrite(self, rows: DataFrame) -> None:
+        """:meth:`overwrite` with rows that are derived from the partitions that they replace.
 
-        Partitions are swapped only once all new files are written, so the rows may be
-        derived from the partitions that they replace.
+        Spark swaps a partition in two steps, and a stop between them would lose the only source
+        of its rows. So they are saved in a side table first, for :meth:`finish_rewrite`.
         """
-        self._insert(rows, overwrite=True, regroup=regroup)
+        self._saved_rewrite.overwrite(rows.withColumn("saved", F.lit(True)), regroup=False)
+        self.finish_rewrite()
+
+    def finish_rewrite(self) -> None:
+        """Apply the saved rewrite, if there is one. Call it before deriving new rows."""
+        saved = self._saved_rewrite
+        if partitions := saved.partitions():
+            self.overwrite(saved.read().drop("saved"))
+            saved.drop_partitions(partitions)
 
     def replace_partitions(self, partitions: Iterable[Partition], rows: DataFrame) -> None:
         """:meth:`overwrite`, which also empties those of the partitions that get no rows."""
+        self.finish_rewrite()
         stored = self.partitions().intersection(partitions)
         if stored:
             rows = materialize(rows)
@@ -107,10 +116,21 @@ class Table:
         self.overwrite(rows)
         self.drop_partitions(stored)
 
+    def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
+        """Rewrite the partitions that the rows fall into as ``combine(their stored rows)``."""
+        if not self.exists():
+            self.overwrite(combine(rows.limit(0)))
+            return
+        self.finish_rewrite()
+        self.rewrite(combine(self.read_partitions(self.partitions_of(rows))))
+
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Insert the rows in place of stored ones with the same keys, which fix the partition."""
-        kept = join_nulls_equal(self.read_touched(rows), rows, keys, "left_anti")
-        self.overwrite(kept.unionByName(rows))
+
+        def combine(stored: DataFrame) -> DataFrame:
+            return join_nulls_equal(stored, rows, keys, "left_anti").unionByName(rows)
+
+        self.merge(rows, combine)
 
     def drop_partitions(self, partitions: Collection[Partition]) -> None:
         """Drop partitions from the catalog, which discards the files of a managed table."""
@@ -147,6 +167,11 @@ class Table:
         details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name}").collect()
         return [row.data_type for row in details if row.col_name == "Location"][-1]
 
+    @property
+    def _saved_rewrite(self) -> Table:
+        # Its one partition is listed only once all its files are in place.
+        return Table(self.spark, f"{self.name}_rewrite", ("saved",))
+
     def _spec(self, partition: Partition) -> str:
         pairs = zip(self.partition_by, partition, strict=True)
         return f"PARTITION ({', '.join(f'{name} = {sql_text(value)}' for name, value in pairs)})"

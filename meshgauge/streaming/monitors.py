@@ -77,19 +77,23 @@ def stream_home_failure_state(staged: DataFrame, warehouse: Warehouse) -> DataSt
     table = _home_failure_table(warehouse)
 
     def fold(events: DataFrame, _: int) -> None:
-        known = table.read_touched(events).unionByName(events)
-        latest = known.groupBy("locationid", "failed_run", "bucket").agg(F.max("at").alias("at"))
-        successes = known.where("failed_run IS NULL").groupBy("locationid")
-        last_success = successes.agg(F.max("at").alias("last_success_at"))
-        cleared = F.col("failed_run").isNotNull() & holds(F.col("at") <= F.col("last_success_at"))
-        state = lookup(latest, last_success, ["locationid"], "left").where(~cleared)
-        table.overwrite(state.drop("last_success_at"))
+        table.merge(events, lambda stored: _still_relevant(stored.unionByName(events)))
 
     failed_run = F.when(F.col("status") != profile.SUCCEEDED, F.col("id")).alias("failed_run")
     rows = dated_home_rows(staged).dropna(subset="status")
     return for_each_batch(rows.select("locationid", failed_run, "at", home_bucket()), fold)
 
 
+def _still_relevant(events: DataFrame) -> DataFrame:
+    """Each home's last success, and the last failure of each run that failed after it."""
+    latest = events.groupBy("locationid", "failed_run", "bucket").agg(F.max("at").alias("at"))
+    successes = events.where("failed_run IS NULL").groupBy("locationid")
+    last_success = successes.agg(F.max("at").alias("last_success_at"))
+    cleared = F.col("failed_run").isNotNull() & holds(F.col("at") <= F.col("last_success_at"))
+    compared = lookup(latest, last_success, ["locationid"], "left")
+    return compared.where(~cleared).drop("last_success_at")
+
+
 def home_failures(warehouse: Warehouse, alert_at: int = 3) -> DataFrame:
     """One row per home from the stored state, with an ``alert`` at so many open failures."""
     open_failures = F.count("failed_run")

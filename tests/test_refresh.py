@@ -9,6 +9,7 @@ from meshgauge.kpis.summary import OUTCOME_FLAGS, core_summary
 from meshgauge.plans import filters, ingest, reconcile, refresh, summarize
 from meshgauge.session import materialize
 from meshgauge.settings import Calendar
+from meshgauge.sources.tables import Table
 from meshgauge.sources.warehouse import Warehouse
 from tests.support.records import (
     as_json,
@@ -134,6 +135,27 @@ def test_outcomes_of_more_days_than_a_filter_lists_still_match(warehouse, staged
     assert changed == ["2025-01-20 10"]
 
 
+def test_a_merge_that_stops_in_the_middle_of_a_swap_loses_no_hour(monkeypatch, warehouse, reported):
+    def stop_after_removing_an_hour(table, rows, **options):
+        if table != summary:
+            return overwrite(table, rows, **options)
+        summary.drop_partitions([(TEN,)])
+        raise ConnectionError("stopped")
+
+    summary, overwrite = warehouse.summary, Table.overwrite
+    summary.append(core_summary(frame(warehouse.spark, "staged_runs", RUNS)))
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(Table, "overwrite", stop_after_removing_an_hour)
+        reconcile.reconcile_outcomes(summary, reported, TODAY)
+
+    reconcile.reconcile_outcomes(summary, reported, TODAY)
+    assert rows_of(summary.read().groupBy(*OUTCOME_FLAGS).count()) == [
+        (0, 0, 6),
+        (0, 1, 1),
+        (1, 0, 1),
+    ]
+
+
 def test_a_half_written_merge_of_selections_is_completed(warehouse, refreshed):
     complete = refreshed.selections.read()
     warehouse.selections.append(complete.where("status <> 'All' OR bhtype <> 'All'"))
@@ -160,7 +182,7 @@ def test_a_backfill_that_stops_is_made_up_for(monkeypatch, tmp_path, warehouse,
     reports = outcomes(outcome("first", day=date(2025, 3, 1)))
 
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr(type(warehouse.staging), "append", stop)
+        patch.setattr(Table, "append", stop)
         refresh.rebuild_late_hours(warehouse, str(tmp_path), reports)
     assert refresh.rebuild_late_hours(warehouse, str(tmp_path), reports) == ["2025-03-01 10"]
     assert refresh.rebuild_late_hours(warehouse, str(tmp_path), reports) == []
