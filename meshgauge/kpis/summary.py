@@ -61,11 +61,12 @@ def core_summary(staged: DataFrame, rules: KpiRules = DEFAULT_RULES) -> DataFram
     )
     records = join_nulls_equal(records, repeated_runs, RUN_KEY, "left")
 
-    radios = F.arrays_zip("pairs.nodemac", "pairs.freqband")
-    radios_are_unique = F.array_size(F.array_distinct(radios)) == F.array_size("pairs")
-    stands_alone = (F.col("copies") == 1) & F.col("deliveries").isNull() & radios_are_unique
+    # The two sides are equal only for a run's sole record, and only if no radio repeats in it.
+    distinct_radios = F.array_distinct(F.arrays_zip("pairs.nodemac", "pairs.freqband"))
+    delivered_pairs = F.coalesce("deliveries", "copies") * F.array_size("pairs")
+    stands_alone = delivered_pairs == F.array_size(distinct_radios)
 
-    alone = _with_kpis(records.where(stands_alone & (F.array_size("pairs") > 0)), rules)
+    alone = _with_kpis(records.where(stands_alone), rules)
     merged = _merge_repeats(records.where(~stands_alone), rules)
     return (
         alone.selectExpr(*merged.columns)
@@ -82,7 +83,7 @@ def is_faulty() -> Column:
 
 
 def _distinct_records(staged: DataFrame, rules: KpiRules) -> DataFrame:
-    """The run attributes and assessed ``pairs`` of the staged rows, with their ``copies``.
+    """The run attributes and assessed ``pairs`` of the rows that have any, with their ``copies``.
 
     Copies collapse before the shuffle, however many there are. The record passes through it
     as one value and is unpacked by a generator, which Spark pushes no filter through. Both
@@ -94,6 +95,7 @@ def _distinct_records(staged: DataFrame, rules: KpiRules) -> DataFrame:
         .groupBy("record")
         .agg(F.count("*").alias("copies"))
         .select(F.inline(F.array("record")), "copies")
+        .where(F.array_size("pairs") > 0)
     )
 
 

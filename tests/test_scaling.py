@@ -60,6 +60,12 @@ def test_topologies_are_read_once(spark, small_snapshot, tiny_tasks, name):
     assert len(re.findall(r"FileScan parquet \[[^\]]*topology", plan)) == 1
 
 
+def test_both_paths_of_the_summary_share_their_shuffles(spark, small_snapshot, tiny_tasks):
+    plan = executed_plan(core_summary(staged_runs(spark, small_snapshot)))
+    assert plan.count("- Exchange hashpartitioning(record") == 1
+    assert plan.count("- Exchange hashpartitioning(coalesce(optimizationid") == 1
+
+
 @pytest.mark.parametrize("name", ["kpis_for_saved_views", "cascading_filter_options"])
 def test_views_are_matched_without_a_cross_join(spark, small_snapshot, tiny_tasks, name):
     plan = executed_plan(QUERIES[name](spark, small_snapshot))
