@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-# The most distinct values, over all columns, that are collected and coded.
-MOST_CODED_VALUES = 2_000
+# The most distinct values, over all columns, that are collected and coded. Codes are found by a
+# linear search, so longer lists would cost more than they save.
+MOST_CODED_VALUES = 400
 
 
 def is_list(rows: DataFrame, name: str) -> bool:

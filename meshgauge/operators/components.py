@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meshgauge.operators.joins import lookup
-from meshgauge.session import materialize
+from meshgauge.session import save_iteration
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -23,13 +23,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     ends = edges.columns
     # Throughout, an edge points from its larger end to its smaller one.
-    stars = materialize(
+    stars = save_iteration(
         edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("component"))
         .where("node <> component")
         .distinct()
     )
     while not _are_stars(stars):
-        stars = materialize(_small_star(_large_star(stars)))
+        stars = save_iteration(_small_star(_large_star(stars)))
     return stars
 
 

@@ -48,6 +48,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def save_iteration(rows: DataFrame) -> DataFrame:
+    """:func:`materialize` for the state of a loop, as a table written to the shared folder.
+
+    A checkpoint keeps Spark's size estimate, which every self-join squares. After a dozen
+    iterations the estimate has millions of digits, and planning takes longer than the work.
+    """
+    spark = rows.sparkSession
+    folder = scratch_folder(spark)
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 def parallelism(spark: SparkSession) -> int:
     """A partition count that keeps every core busy.
 

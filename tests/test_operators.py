@@ -135,3 +135,9 @@ def test_components_of_chains_stars_and_random_edges(spark):
         groups.update(dict.fromkeys(united := groups[a] | groups[b], united))
     expected = sorted((end, min(group)) for end, group in groups.items() if end > min(group))
     assert rows_of(connected_components(spark.createDataFrame(edges, "a int, b int"))) == expected
+
+
+def test_a_chain_of_thousands_becomes_one_component(spark):
+    scrambled = spark.range(20_000).selectExpr("xxhash64(id) AS a", "xxhash64(id + 1) AS b")
+    sizes = connected_components(scrambled).groupBy("component").count()
+    assert rows_of(sizes, "count") == [(20_000,)]
