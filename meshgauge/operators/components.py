@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meshgauge.operators.joins import lookup
-from meshgauge.session import save_iteration
+from meshgauge.session import ScratchTables
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -22,15 +22,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges: Two non-null columns of one type; direction and repeats don't matter.
     """
     ends = edges.columns
-    # Throughout, an edge points from its larger end to its smaller one.
-    stars = save_iteration(
-        edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("component"))
-        .where("node <> component")
-        .distinct()
-    )
-    while not _are_stars(stars):
-        stars = save_iteration(_small_star(_large_star(stars)))
-    return stars
+    with ScratchTables(edges.sparkSession) as scratch:
+        # Throughout, an edge points from its larger end to its smaller one.
+        stars = scratch.save(
+            edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("component"))
+            .where("node <> component")
+            .distinct()
+        )
+        while not _are_stars(stars):
+            stars = scratch.save(_small_star(_large_star(stars)), replacing=stars)
+        return scratch.keep(stars)
 
 
 def _smallest_neighbours(edges: DataFrame) -> DataFrame:

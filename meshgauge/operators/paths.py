@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from meshgauge.functions.values import flat_map, holds, record
 from meshgauge.operators.joins import lookup
-from meshgauge.session import materialize, save_iteration
+from meshgauge.session import materialize, save_table
 
 # Graphs whose pieces list up to this many vertices are searched inside one row.
 IN_ROW_VERTICES = 150
@@ -122,7 +122,7 @@ def _paths_by_doubling(pieces: DataFrame) -> DataFrame:
     paths, reach = _vertices_and_edges(pieces)[1].withColumn("hops", F.lit(1)), 1
     while not (longest := paths.where(F.col("hops") == reach)).isEmpty():
         extended = _followed_by(longest, paths).withColumn("hops", F.col("hops") + reach)
-        paths = save_iteration(
+        paths = save_table(
             paths.unionByName(extended)
             .groupBy("graph", "source", "target")
             .agg(F.min("hops").alias("hops"))
@@ -142,7 +142,7 @@ def _nearest_by_doubling(pieces: DataFrame) -> DataFrame:
     found = marked.selectExpr("graph", "node AS source", "node AS target", "0 AS hops")
     leaps, reach = edges.join(found, ["graph", "source"], "left_anti"), 1
     while True:
-        new = save_iteration(
+        new = save_table(
             _followed_by(leaps, found)
             .groupBy("graph", "source")
             .agg(F.min(record(hops=F.col("hops") + reach, target=F.col("target"))).alias("best"))
@@ -152,6 +152,6 @@ def _nearest_by_doubling(pieces: DataFrame) -> DataFrame:
             break
         found = found.unionByName(new)
         unsettled = leaps.join(new, ["graph", "source"], "left_anti")
-        leaps = save_iteration(_followed_by(unsettled, leaps).distinct())
+        leaps = save_table(_followed_by(unsettled, leaps).distinct())
         reach *= 2
     return vertices.selectExpr("graph", "node AS source").join(found, ["graph", "source"], "left")

@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -48,18 +49,67 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def save_iteration(rows: DataFrame) -> DataFrame:
-    """:func:`materialize` for the state of a loop, as a table written to the shared folder.
+def save_table(rows: DataFrame) -> DataFrame:
+    """:func:`materialize` as a Parquet table, which is removed when the application ends.
 
-    A checkpoint keeps Spark's size estimate, which every self-join squares. After a dozen
-    iterations the estimate has millions of digits, and planning takes longer than the work.
+    Unlike a checkpoint, a table is compressed, can be read column by column and tells Spark its
+    true size. A checkpoint keeps the size estimate, which every self-join of a loop squares.
     """
+    with ScratchTables(rows.sparkSession) as scratch:
+        return scratch.keep(scratch.save(rows))
+
+
+class ScratchTables:
+    """The intermediate tables of one computation, removed when its ``with`` block ends."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._folders: dict[DataFrame, str] = {}
+
+    def __enter__(self) -> ScratchTables:
+        return self
+
+    def __exit__(self, *failure: object) -> None:
+        self.drop(*self._folders)
+
+    def save(self, rows: DataFrame, *, replacing: DataFrame | None = None) -> DataFrame:
+        """Write the rows to the shared folder, then drop the table that they supersede."""
+        folder = scratch_folder(self._spark)
+        table = _write_table(rows, folder)
+        self._folders[table] = folder
+        if replacing is not None:
+            self.drop(replacing)
+        return table
+
+    def keep(self, table: DataFrame) -> DataFrame:
+        """Let a saved table outlive the block, until the application ends."""
+        file_system, path = hadoop_path(self._spark, self._folders.pop(table))
+        file_system.deleteOnExit(path)
+        return table
+
+    def drop(self, *tables: DataFrame) -> None:
+        """Remove tables that :meth:`save` returned and that nothing will read again."""
+        for table in tables:
+            file_system, path = hadoop_path(self._spark, self._folders.pop(table))
+            file_system.delete(path, True)
+
+
+def _write_table(rows: DataFrame, folder: str) -> DataFrame:
     spark = rows.sparkSession
-    folder = scratch_folder(spark)
-    rows.write.parquet(folder)
+    # Once the table is written, the shuffle files behind it only take up the executors' disks.
+    with sql_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def hadoop_path(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system for a location, and the location's fully qualified path in it."""
+    context = spark.sparkContext
+    path = context._jvm.org.apache.hadoop.fs.Path(location)
+    file_system = path.getFileSystem(context._jsc.hadoopConfiguration())
+    return file_system, file_system.makeQualified(path)
+
+
 def parallelism(spark: SparkSession) -> int:
     """A partition count that keeps every core busy.
 
