@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 # The most short keys that are broadcast: some tens of megabytes.
 MOST_BROADCAST_KEYS = 500_000
+_BITMAP_WORDS = 1 << 19
 
 
 def join_nulls_equal(
@@ -37,3 +38,17 @@ def lookup(
 def sized_for_join(keys: DataFrame, key_count: int) -> DataFrame:
     """A table of short keys, broadcast if it was counted to hold few and shuffled if not."""
     return F.broadcast(keys) if key_count <= MOST_BROADCAST_KEYS else keys.hint("merge")
+
+
+def prefiltered(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose key is wanted and few others, so that a join need not shuffle the rest.
+
+    The wanted keys set bits in a bitmap of fixed size, which is what gets broadcast. It holds
+    back most rows up to some ten million keys, and beyond that merely lets more through.
+    """
+    hashed = F.xxhash64(key)
+    word = F.pmod(F.shiftright(hashed, 6), F.lit(_BITMAP_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(hashed, F.lit(64)).cast("int"))
+    bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
