@@ -12,8 +12,6 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tests.support.records import SCHEMAS
-
 # Longer results are compared inside DuckDB, unless they hold doubles.
 _MOST_ROWS_IN_PYTHON = 50_000
 
@@ -32,10 +30,9 @@ def sql_connection(snapshot: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB connection with a view for each table of a snapshot."""
     connection = duckdb.connect()
     connection.execute("SET TimeZone = 'UTC'")
-    for table in SCHEMAS:
-        path = Path(snapshot, f"{table}.parquet")
+    for path in Path(snapshot).glob("*.parquet"):
         files = path / "*.parquet" if path.is_dir() else path
-        connection.read_parquet(str(files)).create_view(table)
+        connection.read_parquet(str(files)).create_view(path.stem)
     return connection
 
 
