@@ -68,7 +68,7 @@ def pack(
         window: The length of a sequence.
         padding: The id that fills up a sequence.
         min_fragment: A smaller gap is padded rather than filled by cutting a document.
-        max_open_windows: Bounds a task's memory. At this many, all are closed as at the end.
+        max_open_windows: Bounds a task's memory. Beyond it, windows are closed as at the end.
 
     Returns:
         One row per sequence: a unique ``sequence_id``; its ``tokens``, padded; ``n_tokens``
@@ -130,44 +130,54 @@ def _pieces(batches: Iterable[pa.RecordBatch], window: int, separator: int) -> I
 def _filled_windows(
     pieces: Iterable[_Piece], window: int, min_fragment: int, max_open: int
 ) -> Iterator[_Window]:
-    counts, n_open = np.zeros(window + 1, np.int32), 0
-    at_level: list[list[_Window]] = [[] for _ in range(window)]
+    shelf = _OpenWindows(window)
     for piece in pieces:
-        if len(piece.ids) == window:
-            yield [piece]
-            continue
-        level, contents = best_level(counts, len(piece.ids)), []
-        if level:
-            contents = at_level[level].pop()
-            counts[level] -= 1
-            n_open -= 1
-        contents.append(piece)
-        level += len(piece.ids)
-        if level == window:
+        yield from shelf.put([*shelf.take_best(len(piece.ids)), piece])
+        if shelf.size > max_open:
+            *closed, emptiest = shelf.close_all(min_fragment)
+            shelf = _OpenWindows(window)
+            yield from [*closed, *shelf.put(emptiest)]
+    yield from shelf.close_all(min_fragment)
+
+
+class _OpenWindows:
+    """The partly filled windows by fill level, and their number at each level."""
+
+    def __init__(self, window: int) -> None:
+        self.size, self._window = 0, window
+        self._counts = np.zeros(window + 1, np.int32)
+        self._at_level: list[list[_Window]] = [[] for _ in range(window)]
+
+    def take_best(self, length: int) -> _Window:
+        """Take out the window in which a piece belongs, which may be a new one."""
+        if not (level := best_level(self._counts, length)):
+            return []
+        self._counts[level] -= 1
+        self.size -= 1
+        return self._at_level[level].pop()
+
+    def put(self, contents: _Window) -> list[_Window]:
+        """Keep a window open, or hand it back if it is full."""
+        if (level := _level(contents)) == self._window:
+            return [contents]
+        self._at_level[level].append(contents)
+        self._counts[level] += 1
+        self.size += 1
+        return []
+
+    def close_all(self, min_fragment: int) -> Iterator[_Window]:
+        """Fill the gaps of the fullest windows with what the emptiest ones hold."""
+        waiting = deque(contents for windows in self._at_level for contents in windows)
+        while waiting:
+            contents = waiting.pop()
+            while waiting and (gap := self._window - _level(contents)) >= max(min_fragment, 1):
+                piece = waiting[0].pop()
+                contents.append(piece.part(0, gap))
+                if len(piece.ids) > gap:
+                    waiting[0].append(piece.part(gap))
+                if not waiting[0]:
+                    waiting.popleft()
             yield contents
-            continue
-        at_level[level].append(contents)
-        counts[level] += 1
-        n_open += 1
-        if n_open == max_open:
-            yield from _close(at_level, window, min_fragment)
-            counts[:], n_open, at_level = 0, 0, [[] for _ in range(window)]
-    yield from _close(at_level, window, min_fragment)
-
-
-def _close(at_level: list[list[_Window]], window: int, min_fragment: int) -> Iterator[_Window]:
-    """Fill the gaps of the fullest windows with what the emptiest ones hold."""
-    waiting = deque(contents for windows in at_level for contents in windows)
-    while waiting:
-        contents = waiting.pop()
-        while waiting and (gap := window - _level(contents)) >= max(min_fragment, 1):
-            piece = waiting[0].pop()
-            contents.append(piece.part(0, gap))
-            if len(piece.ids) > gap:
-                waiting[0].append(piece.part(gap))
-            if not waiting[0]:
-                waiting.popleft()
-        yield contents
 
 
 def _level(contents: _Window) -> int:
