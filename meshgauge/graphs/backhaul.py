@@ -6,13 +6,16 @@ link is an edge from a node to its parent, if the proposal has that parent.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meshgauge.functions import radios
 from meshgauge.functions.radios import PROPOSED
-from meshgauge.functions.values import collect_sorted, named, record
-from meshgauge.operators.paths import nearest_marked, shortest_paths
+from meshgauge.functions.values import as_set, named, record
+from meshgauge.graphs import routes
+from meshgauge.operators.networks import map_networks
 
 
 def _backhaul_graphs(staged: DataFrame) -> DataFrame:
@@ -20,7 +23,7 @@ def _backhaul_graphs(staged: DataFrame) -> DataFrame:
 
     def vertex(node: Column) -> Column:
         parents = F.filter(node["wifiConfig"], radios.is_link)["parentId"]
-        return record(node=node["id"], marked=node["isGateway"], targets=parents)
+        return record(node=node["id"], marked=node["isGateway"], targets=as_set(parents))
 
     entries = radios.nodes(PROPOSED, "isGateway", "wifiConfig")
     vertices = F.transform(F.filter(entries, lambda node: node["id"].isNotNull()), vertex)
@@ -32,47 +35,20 @@ def gateway_reachability(staged: DataFrame) -> DataFrame:
 
     Unlike the islanding KPI, this also finds nodes behind an islanded node or in a loop.
     """
-    return nearest_marked(_backhaul_graphs(staged)).selectExpr(
-        "graph AS optimizationid", "source AS nodemac", "hops", "target AS gateway"
-    )
+    return _per_run(staged, routes.nearest_gateways, "nodemac string, hops int, gateway string")
 
 
 def relay_load(staged: DataFrame) -> DataFrame:
     """How many access points hang on each node of a proposal, directly or not, and how deep."""
-    paths = shortest_paths(_backhaul_graphs(staged)).where("source <> target")
-    return paths.groupBy(*named(optimizationid=F.col("graph"), nodemac=F.col("target"))).agg(
-        *named(
-            children=F.count_if(F.col("hops") == 1).cast("int"),
-            dependents=F.count("*").cast("int"),
-            depth=F.max("hops"),
-        )
-    )
+    return _per_run(staged, routes.loads, "nodemac string, children int, dependents int, depth int")
 
 
 def backhaul_loops(staged: DataFrame) -> DataFrame:
-    """The sets of nodes whose proposed links run in a circle, and whether a link leads out.
+    """The largest sets of nodes that all reach each other, and whether a link leads out."""
+    columns = "first_node string, members array<string>, loop_size int, has_exit boolean"
+    return _per_run(staged, routes.loops, columns)
 
-    A node shares a loop with the nodes that it both reaches and is reached from. The loop has
-    an exit if the node also reaches one from which there is no way back.
-    """
-    both_ends = shortest_paths(_backhaul_graphs(staged)).selectExpr(
-        "graph", "stack(2, source, target, true, target, source, false) AS (node, other, outward)"
-    )
-    relations = both_ends.groupBy("graph", "node", "other").agg(
-        *named(mutual=F.count("*") == 2, one_way_out=F.min("outward"))
-    )
-    members = (
-        relations.groupBy("graph", "node")
-        .agg(
-            F.min(F.when(F.col("mutual"), F.col("other"))).alias("first_node"),
-            F.max("one_way_out").alias("has_exit"),
-        )
-        .dropna(subset="first_node")
-    )
-    return members.groupBy(F.col("graph").alias("optimizationid"), "first_node").agg(
-        *named(
-            members=collect_sorted("node"),
-            loop_size=F.count("*").cast("int"),
-            has_exit=F.max("has_exit"),
-        )
-    )
+
+def _per_run(staged: DataFrame, analyse: Callable, columns: str) -> DataFrame:
+    found = map_networks(_backhaul_graphs(staged), analyse, columns)
+    return found.withColumnRenamed("graph", "optimizationid")

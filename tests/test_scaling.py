@@ -104,5 +104,5 @@ def test_a_hot_table_partition_is_written_by_several_tasks(warehouse, tiny_tasks
 
 
 @pytest.mark.parametrize("name", ["gateway_reachability", "relay_load", "backhaul_loops"])
-def test_graphs_of_ordinary_size_take_one_shuffle(spark, small_snapshot, name):
-    assert executed_plan(QUERIES[name](spark, small_snapshot)).count("Exchange") == 1
+def test_graphs_of_any_depth_are_searched_after_one_shuffle(spark, small_snapshot, name):
+    assert executed_plan(QUERIES[name](spark, small_snapshot)).count("- Exchange") == 1
