@@ -3,10 +3,15 @@
 On its own, Spark's parser accepts single quotes, ignores whatever follows the first value
 and turns a top-level array into several rows. So each line is parsed inside an envelope,
 which only comes out whole if the line is exactly one value.
+
+The parser also respells the numbers that it reads as text, which would turn release 2.10 into
+2.1. So such numbers pass through it disguised as strings.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
@@ -19,6 +24,19 @@ _OPTIONS = {
     "columnNameOfCorruptRecord": "damaged",
 }
 _STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
+# Text that no line can know, and so cannot imitate.
+_SEAL = f"seal{uuid.uuid4().hex}"
+
+# Integers and short decimals without a trailing zero are written back as they were read.
+_STABLE_NUMBER = r"(?:0|-?[1-9]\d*+|-?(?!0\.000)\d{1,7}+\.(?:0|\d{0,6}[1-9]))(?![\d.eE])"
+# All up to the next other number that stands as a value, and that number.
+_UP_TO_UNSTABLE_NUMBER = (
+    rf'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+"|{_STABLE_NUMBER})*+)'
+    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?=\s*[,\]}])"
+)
+# In a JSON text the disguise is a string of its own, or lies quoted in that of a nested value.
+_DISGUISE = rf'\\"{_SEAL}([^\\]++)\\"|{_SEAL}'
+
 _KIND_BY_FIRST_CHARACTER = {
     "s": "string",
     "{": "object",
@@ -32,20 +50,17 @@ EMPTY_STRING = "s"
 
 
 def _parse_in_envelope(line: Column | str, schema: StructType) -> Column:
-    envelope = (
-        StructType()
-        .add("line", ArrayType(schema))
-        .add("closed", "boolean")
-        .add("damaged", "string")
-    )
-    text = F.concat(F.lit('{"line":['), line, F.lit('],"closed":true}'))
+    """Parse the line as the first element of a list whose second one bears the seal."""
+    element = StructType([*schema]).add(_SEAL, "boolean")
+    envelope = StructType().add(_SEAL, ArrayType(element)).add("damaged", "string")
+    text = F.concat(F.lit(f'{{"{_SEAL}":['), line, F.lit(f',{{"{_SEAL}":true}}]}}'))
     return F.from_json(text, envelope, _OPTIONS)
 
 
 def _holds_one_object(envelope: Column) -> Column:
-    whole = envelope["closed"] & envelope["damaged"].isNull()
-    values = envelope["line"]
-    return holds(whole & (F.array_size(values) == 1) & F.get(values, 0).isNotNull())
+    values = envelope[_SEAL]
+    sealed = F.get(values, 1)[_SEAL] & envelope["damaged"].isNull()
+    return holds(sealed & F.get(values, 0).isNotNull())
 
 
 def is_blank(line: Column | str) -> Column:
@@ -61,15 +76,24 @@ def is_object(line: Column | str) -> Column:
 def parse_object(line: Column | str, schema: StructType) -> Column:
     """The line as a struct: null if it is no JSON object, with mistyped fields as null.
 
-    A clean line is read once. Only a damaged one is read again, to tell a mistyped field
-    from broken syntax.
+    A number keeps its text. A clean line is read once. A damaged one is read again, to tell a
+    mistyped field from broken syntax, and so is one with numbers to take out of their disguise.
     """
-    return bind(
-        _parse_in_envelope(line, schema),
-        lambda envelope: F.when(
-            _holds_one_object(envelope) | is_object(line), F.get(envelope["line"], 0)
-        ),
-    )
+
+    def content(envelope: Column) -> Column:
+        is_whole = _holds_one_object(envelope) | is_object(line)
+        return F.when(is_whole, F.get(envelope[_SEAL], 0).dropFields(_SEAL))
+
+    def revealed(parsed: Column) -> Column:
+        return F.from_json(F.regexp_replace(F.to_json(parsed), _DISGUISE, "$1"), schema)
+
+    def parse(disguised: Column) -> Column:
+        return bind(
+            bind(_parse_in_envelope(disguised, schema), content),
+            lambda parsed: F.when(disguised.contains(_SEAL), revealed(parsed)).otherwise(parsed),
+        )
+
+    return bind(F.regexp_replace(line, _UP_TO_UNSTABLE_NUMBER, f'$1"{_SEAL}$2"'), parse)
 
 
 def members(line: Column | str) -> Column:
