@@ -8,39 +8,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meshgauge.functions import clusters, times
-from meshgauge.functions.values import length_or_zero
 from meshgauge.kpis.runs import cluster_rows
-from meshgauge.session import parallelism
 
-# The smallest share of all items that Spark's frequent-items summary can look for.
-_SMALLEST_SUPPORT = 1e-4
 
-
-def approx_busiest_nodes(staged: DataFrame, min_share: float = 0.01) -> DataFrame:
+def approx_busiest_nodes(
+    staged: DataFrame, min_share: float = 0.01, counters: int = 16_384
+) -> DataFrame:
     """The access points that take part in at least ``min_share`` of all staged rows.
 
-    A Misra-Gries summary of a few hundred counters names the candidates and cannot miss one.
-    Only they are counted, so the ids of the whole fleet are never shuffled. If the share is
-    too small for such a summary, every node is counted instead.
+    The ids are hashed to a fixed number of counters, as in one row of a count-min sketch. A
+    counter never underestimates, so only the nodes behind a full one need counting, and the ids
+    of the whole fleet are never shuffled. The reported counts are exact.
     """
-    totals = staged.agg(F.count("*"), F.sum(length_or_zero("topology.id")))
-    total_rows, sighting_count = totals.first()
-    sightings = staged.select(F.explode(F.array_distinct("topology.id")).alias("nodemac")).dropna()
-
-    threshold = math.ceil(round(min_share * total_rows, 6))
-    # The summary keeps what is strictly above its support, so ask for half of what is needed.
-    support = min(threshold / max(sighting_count or 0, 1), 1.0) / 2
-    if support >= _SMALLEST_SUPPORT:
-        # One summary per core, not per input split, keeps their final merge short.
-        per_core = sightings.coalesce(parallelism(staged.sparkSession))
-        summary = per_core.freqItems(["nodemac"], support)
-        candidates = summary.select(F.explode("nodemac_freqItems").alias("nodemac"))
-        # There are no more than 1 / support candidates.
-        sightings = sightings.join(F.broadcast(candidates), "nodemac", "left_semi")
+    total_rows = staged.count()
+    is_frequent = F.col("count") >= math.ceil(round(min_share * total_rows, 6))
+    sightings = (
+        staged.select(F.explode(F.array_distinct("topology.id")).alias("nodemac"))
+        .dropna()
+        .withColumn("counter", F.pmod(F.xxhash64("nodemac"), F.lit(counters)))
+    )
+    full_counters = sightings.groupBy("counter").count().where(is_frequent)
     return (
-        sightings.groupBy("nodemac")
-        .agg(F.count("*").alias("approx_rows"))
-        .where(F.col("approx_rows") >= threshold)
+        sightings.join(F.broadcast(full_counters), "counter", "left_semi")
+        .groupBy("nodemac")
+        .count()
+        .where(is_frequent)
+        .withColumnRenamed("count", "approx_rows")
         .withColumn("total_rows", F.lit(total_rows).cast("long"))
     )
 

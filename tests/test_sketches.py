@@ -64,11 +64,16 @@ def test_busiest_nodes(spark, snapshot):
     assert found and found == exact(snapshot, "exact_busiest_nodes", 1)
 
 
-def test_busiest_nodes_with_a_share_too_small_for_the_summary(staged):
+def test_busiest_nodes_with_a_share_that_every_node_reaches(staged):
     crowd = run(topology=[node(str(n)) for n in range(6000)], optimizedtopology=None)
     assert frequencies.approx_busiest_nodes(staged(crowd, run())).count() == 6001
 
 
+def test_nodes_that_share_a_counter_are_told_apart(staged):
+    rows = staged(*(run(topology=[node("busy"), node(str(n))]) for n in range(10)))
+    assert rows_of(frequencies.approx_busiest_nodes(rows, 0.5, counters=1)) == [("busy", 10, 10)]
+
+
 def test_runtime_quantiles(spark, snapshot):
     groups = exact(snapshot, "sorted_cluster_runtimes", 2)
     found = by_key(rows_of(queries.approx_runtime_quantiles(spark, snapshot)), 2)
