@@ -17,13 +17,12 @@ def parse_landing_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store good and bad lines apart in a scratch warehouse; the bad ones, with reasons."""
-    lines = landing_lines(spark, data_dir, spread=True)
-    return landed_lines.quarantine_lines(lines, Warehouse.scratch(spark))
+    return landed_lines.quarantine_lines(landing_lines(spark, data_dir), Warehouse.scratch(spark))
 
 
 def landing_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON keys that arrive, their kinds, and whether the schema declares them."""
-    return landed_lines.landing_schema_drift(landing_lines(spark, data_dir, spread=True))
+    return landed_lines.landing_schema_drift(landing_lines(spark, data_dir))
 
 
 def slot_discovery(
@@ -57,4 +56,4 @@ def outcome_match_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def band_spelling_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each day's KPIs would move if both spellings of 2.4 GHz counted as one band."""
-    return band_spellings.band_spelling_impact(staged_runs(spark, data_dir, spread=True))
+    return band_spellings.band_spelling_impact(staged_runs(spark, data_dir))

@@ -10,13 +10,14 @@ from meshgauge.functions.radios import RadioPair
 from meshgauge.functions.values import as_set, flat_map, named, record
 from meshgauge.kpis.topology import ROLE_FIELDS
 from meshgauge.operators.joins import sized_for_join
+from meshgauge.operators.sequences import with_places
 from meshgauge.session import materialize
 
 _TRAIT = ("aspect", "context", "value")
 
 
-def unusual_proposals(staged: DataFrame, places: int = 100) -> DataFrame:
-    """The runs whose proposals are the most surprising, each with the reasons.
+def unusual_proposals(staged: DataFrame) -> DataFrame:
+    """All runs whose proposals are surprising, ranked, each with the reasons.
 
     A proposal is described by traits such as "in region EU, band 5G goes to channel 149". The
     model is how often each trait occurs in its context, so it needs no labels and no idea of
@@ -25,8 +26,8 @@ def unusual_proposals(staged: DataFrame, places: int = 100) -> DataFrame:
     home does not stand out merely for having many radios.
 
     Returns:
-        The top ``places`` runs: ``place``, ``optimizationid``, ``score`` and ``reasons``, the
-        surprising traits with their frequencies, most surprising first.
+        Every run with a surprising trait: ``place``, ``optimizationid``, ``score`` and
+        ``reasons``, those traits with their frequencies, most surprising first.
     """
     proposals = staged.where(F.col("id").isNotNull() & radios.has_proposal())
     described = proposals.select(*named(optimizationid=F.col("id"), traits=_traits())).distinct()
@@ -42,9 +43,7 @@ def unusual_proposals(staged: DataFrame, places: int = 100) -> DataFrame:
         F.round(F.sum("worst.surprise"), 6).alias("score"),
         F.sort_array(F.collect_list("worst"), asc=False)["reason"].alias("reasons"),
     )
-    order = (F.desc("score"), "optimizationid")
-    top = scored.orderBy(*order).limit(places)
-    return top.select(F.row_number().over(Window.orderBy(*order)).alias("place"), "*")
+    return with_places(scored, F.struct(-F.col("score"), "optimizationid"))
 
 
 def _surprising_traits(traits: DataFrame) -> DataFrame:
@@ -94,13 +93,13 @@ def _traits() -> Column:
         )
 
     def of_home(current: Column, proposed: Column) -> Column:
-        def count(nodes: Column) -> Column:
-            return F.least(F.array_size(nodes), F.lit(3))
+        def only_in(one: Column, other: Column) -> Column:
+            return F.array_size(F.array_except(one["id"], other["id"]))
 
         size = F.when(F.array_size(current) > 3, "large home").otherwise("small home")
         return F.array(
-            _trait("nodes dropped", [size], count(F.array_except(current["id"], proposed["id"]))),
-            _trait("nodes added", [size], count(F.array_except(proposed["id"], current["id"]))),
+            _trait("nodes dropped", [size], only_in(current, proposed)),
+            _trait("nodes added", [size], only_in(proposed, current)),
         )
 
     per_radio = flat_map(radios.map_radio_pairs(of_pair, *ROLE_FIELDS), lambda traits: traits)

@@ -6,11 +6,12 @@ columns, so that a new firmware or partner needs no change of code and no extra
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection
 
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.feature import FeatureHasher, HashingTF, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from meshgauge.functions import profile, radios
 from meshgauge.functions.radios import CURRENT, RadioPair
@@ -21,10 +22,12 @@ from meshgauge.functions.values import (
     holds,
     length_or_zero,
     occurrences,
+    or_empty,
     record,
 )
 
 _HASHED_FEATURES = 512
+_HASHED_LIST_VALUES = 128
 
 # What a proposal can do to a radio; :func:`proposal_effects` counts each.
 EFFECTS = ("moved", "resized", "reparented", "unchecked", "mismatched", "put_to_sleep")
@@ -42,7 +45,7 @@ def request_features() -> dict[str, Column]:
         "optimizationtype": F.col("optimizationtype"),
         "partnerid": profile.partner(),
         "dfsstate": profile.dfs_mode(),
-        "first_trigger": F.get("triggers", 0),
+        "triggers": as_set(or_empty("triggers")),
         "firmware": F.array_join(as_set(f"{CURRENT}.firmwareVersion"), "+"),
     }
 
@@ -71,7 +74,13 @@ def proposal_effects() -> Column:
     return bind(described, count)
 
 
-def with_feature_vector(rows: DataFrame, names: Iterable[str]) -> DataFrame:
-    """Add the vector ``features``, made of the named columns."""
-    hasher = FeatureHasher(numFeatures=_HASHED_FEATURES, outputCol="features")
-    return hasher.setInputCols(list(names)).transform(rows)
+def with_feature_vector(rows: DataFrame, names: Collection[str]) -> DataFrame:
+    """Add the vector ``features``, made of the named columns; every value of a list counts."""
+    lists = [name for name in names if isinstance(rows.schema[name].dataType, ArrayType)]
+    singles = [name for name in names if name not in lists]
+    hashers = [FeatureHasher(numFeatures=_HASHED_FEATURES, inputCols=singles)]
+    hashers += [HashingTF(numFeatures=_HASHED_LIST_VALUES, inputCol=name) for name in lists]
+    parts = [f"hashed_{number}" for number in range(len(hashers))]
+    for hasher, part in zip(hashers, parts):
+        rows = hasher.setOutputCol(part).transform(rows)
+    return VectorAssembler(inputCols=parts, outputCol="features").transform(rows).drop(*parts)

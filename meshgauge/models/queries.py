@@ -15,7 +15,7 @@ def rollout_failure_model(
     spark: SparkSession, data_dir: str, split_day: date = DEFAULT_SPLIT_DAY
 ) -> DataFrame:
     """Learn from the rollouts before a day; the failure probability of each later one."""
-    staged, outcomes = staged_runs(spark, data_dir, spread=True), change_outcomes(spark, data_dir)
+    staged, outcomes = staged_runs(spark, data_dir), change_outcomes(spark, data_dir)
     return predictions.rollout_failure_model(staged, outcomes, split_day)
 
 
@@ -37,10 +37,10 @@ def fault_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def explain_kpi_shift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The slices behind the clearest day-to-day jump in backhaul mismatches per run."""
+    """The slices behind the clearest day-to-day jump in any of five dashboard KPIs."""
     return kpi_shift.explain_kpi_shift(core_summary(spark, data_dir))
 
 
 def unusual_proposals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hundred most surprising proposals, with the reasons."""
-    return anomalies.unusual_proposals(staged_runs(spark, data_dir, spread=True))
+    """All surprising proposals, ranked, with the reasons."""
+    return anomalies.unusual_proposals(staged_runs(spark, data_dir))

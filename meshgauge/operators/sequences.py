@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from meshgauge.functions.times import MICROS_PER_MINUTE, period_number
 from meshgauge.functions.values import flag, holds, named
 from meshgauge.operators.joins import join_nulls_equal
+from meshgauge.session import materialize
 
 SLICE_MINUTES = 60
 
@@ -127,3 +128,11 @@ def with_sessions(events: DataFrame, keys: Sequence[str], gap_minutes: int) -> D
     opens_session = flag(~holds(pause <= gap_minutes * MICROS_PER_MINUTE))
     sessions = slices.select(*keys, "slice", F.sum(opens_session).over(in_key).alias("session"))
     return join_nulls_equal(sliced, sessions, [*keys, "slice"]).drop("slice")
+
+
+def with_places(rows: DataFrame, order: Column) -> DataFrame:
+    """Put first each row's ``place``, from 1, in a strict order; ranges are numbered apart."""
+    ranges = rows.withColumn("order", order).repartitionByRange("order")
+    ranges = materialize(ranges.withColumns({"range": F.spark_partition_id(), "all": F.lit(0)}))
+    numbered = with_running_total(ranges, ["all"], "order", F.col("range"), F.lit(1))
+    return numbered.select(F.col("running_total").alias("place"), *rows.columns)

@@ -178,6 +178,30 @@ def test_planted_defects_outrank_a_large_ordinary_home(staged):
     ]
 
 
+def test_every_deviating_run_is_ranked_and_a_greater_loss_higher(staged):
+    def losing(run_id, count):
+        kept = [node(f"k{n}") for n in range(4)]
+        lost = [node(f"l{n}") for n in range(count)]
+        return run(run_id, topology=kept + lost, optimizedtopology=kept)
+
+    rows = [losing(f"usual{n}", 0) for n in range(1500)] + [losing("thirty", 30)]
+    rows += [losing(f"three{n:03}", 3) for n in range(150)]
+    ranked = rows_of(anomalies.unusual_proposals(staged(*rows)), "place", "optimizationid")
+    assert ranked == list(enumerate(["thirty", *(f"three{n:03}" for n in range(150))], 1))
+
+
+def test_a_second_trigger_changes_the_prediction(staged):
+    def timed(run_id, day, *more):
+        info = {"optimizer_e2e_runtime": "100" if more else "10"}
+        return run(run_id, f"2025-03-0{day} 10:00", triggers=["scheduled", *more], info=info)
+
+    rows = [timed(f"old{n}", 1, *["radar"] * (n % 2)) for n in range(20)]
+    rows += [timed("plain", 5), timed("with_radar", 5, "radar")]
+    predicted = predictions.runtime_model(staged(*rows), DEFAULT_SPLIT_DAY)
+    seconds = [value for _, value in rows_of(predicted, "optimizationid", "predicted_runtime")]
+    assert seconds == pytest.approx([10, 100], rel=0.05)
+
+
 @pytest.mark.parametrize("query", [queries.explain_kpi_shift, queries.unusual_proposals])
 def test_open_ended_reports_cope_with_odd_rows(spark, messy_snapshot, query):
     places = [place for (place,) in rows_of(query(spark, messy_snapshot), "place")]
