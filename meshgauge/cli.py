@@ -10,11 +10,15 @@ from datetime import date, datetime, timezone
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from meshgauge.audits.summary_drift import summary_drift
+from meshgauge.dashboard.dimensions import DIMENSIONS
 from meshgauge.functions import times
 from meshgauge.plans import ingest, refresh, summarize
+from meshgauge.plans.purge import purge_partner
 from meshgauge.registry import snapshot_queries
 from meshgauge.session import build_session
 from meshgauge.settings import DEFAULT_RULES, Calendar, KpiRules
+from meshgauge.sources.schemas import RecordLayout
 from meshgauge.sources.warehouse import Warehouse
 from meshgauge.streaming import warehouse_jobs
 from meshgauge.streaming.runner import catch_up
@@ -47,13 +51,16 @@ def update(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def expire(spark: SparkSession, args: argparse.Namespace) -> None:
     """Drop the staged slots that have outlived retention."""
-    ingest.expire_staging(_warehouse(spark, args).staging, _calendar(args))
+    warehouse = _warehouse(spark, args)
+    for table in (warehouse.staging, warehouse_jobs.streamed_runs(warehouse)):
+        ingest.expire_staging(table, _calendar(args))
 
 
 def scheduled(spark: SparkSession, args: argparse.Namespace) -> None:
     """The whole periodic job: load, update, expire and publish the filter lists."""
     warehouse, outcomes = _warehouse(spark, args), spark.table(args.outcomes)
-    refresh.scheduled_refresh(warehouse, args.landing, outcomes, _calendar(args), _rules(args))
+    settings = _calendar(args), _rules(args), args.filters
+    refresh.scheduled_refresh(warehouse, args.landing, outcomes, *settings)
 
 
 def backfill(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -73,6 +80,25 @@ def restate(spark: SparkSession, args: argparse.Namespace) -> None:
     refresh.restate_hours(warehouse, warehouse.staging.read(), hours, _rules(args), outcomes)
 
 
+def widen(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Have staging keep more solver clusters or JSON keys from the next load on."""
+    layout = RecordLayout(args.clusters, tuple(args.keys))
+    _warehouse(spark, args).staging.widen(layout.staging_schema)
+
+
+def purge(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Remove a departed partner's rows, and the filters that only they supported."""
+    purge_partner(_warehouse(spark, args), args.partner, args.filters)
+
+
+def drift(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Print the hours whose stored summary differs from what staging gives now."""
+    warehouse = _warehouse(spark, args)
+    hours = summary_drift(warehouse.summary.read(), warehouse.staging.read(), _rules(args))
+    for hour in hours.where("state = 'stale'").orderBy("source_hour").collect():
+        print(f"{hour.source_hour}: {hour.missing_rows} missing, {hour.surplus_rows} surplus")
+
+
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a report, or rehearse a job, on a snapshot folder."""
     result = snapshot_queries()[args.name](spark, args.snapshot)
@@ -92,8 +118,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
     if spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
-        log.warning("no metastore is configured, so the next run will not know these tables")
-    return Warehouse.open(spark, args.database, args.location)
+        log.warning("no metastore is configured, so the next run will refuse these tables")
+    return Warehouse.open(spark, args.database, args.location, args.staging)
 
 
 def _calendar(args: argparse.Namespace) -> Calendar:
@@ -101,22 +127,28 @@ def _calendar(args: argparse.Namespace) -> Calendar:
 
 
 def _rules(args: argparse.Namespace) -> KpiRules:
-    return KpiRules(args.pod_pattern, args.merge_24g_spellings)
+    return KpiRules(
+        args.pod_pattern, args.merge_24g_spellings, count_width_changes=args.count_width_changes
+    )
 
 
 def _parser() -> argparse.ArgumentParser:
-    target, source, calendar, kpis = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    groups = (argparse.ArgumentParser(add_help=False) for _ in range(6))
+    target, source, calendar, rollouts, kpis, filters = groups
     target.add_argument("--database", required=True, help="the catalog database of the tables")
     target.add_argument("--location", help="the folder for the database, if it is new")
+    target.add_argument("--staging", help="a shared staging table, as database.table")
     source.add_argument("--landing", required=True, help="the folder in which JSON files land")
     today = datetime.now(timezone.utc).date()
     calendar.add_argument("--as-of", type=date.fromisoformat, default=today, help="default: today")
     calendar.add_argument("--backfill-days", type=int, default=Calendar.backfill_days)
     calendar.add_argument("--lookback-days", type=int, default=Calendar.lookback_days)
     calendar.add_argument("--retention-days", type=int, default=Calendar.retention_days)
-    kpis.add_argument("--outcomes", required=True, help="the table of rollout outcomes")
+    rollouts.add_argument("--outcomes", required=True, help="the table of rollout outcomes")
     kpis.add_argument("--pod-pattern", default=DEFAULT_RULES.pod_pattern, help="marks pod models")
     kpis.add_argument("--merge-24g-spellings", action="store_true", help="read 24G as 2.4G")
+    kpis.add_argument("--count-width-changes", action="store_true", help="add this KPI")
+    filters.add_argument("--filters", nargs="+", default=DIMENSIONS, help="the lists to publish")
 
     parser = argparse.ArgumentParser(prog="meshgauge", description="Mesh Wi-Fi optimizer KPIs.")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -126,12 +158,17 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(job=job)
         return added
 
-    command(scheduled, target, source, calendar, kpis)
+    command(scheduled, target, source, calendar, rollouts, kpis, filters)
     command(load, target, source, calendar)
-    command(update, target, calendar, kpis)
+    command(update, target, calendar, rollouts, kpis)
     command(expire, target, calendar)
-    command(backfill, target, source, calendar, kpis)
-    hours = command(restate, target, kpis)
+    command(backfill, target, source, calendar, rollouts, kpis)
+    command(drift, target, kpis)
+    command(purge, target, filters).add_argument("--partner", required=True)
+    wider = command(widen, target)
+    wider.add_argument("--clusters", type=int, default=RecordLayout.clusters)
+    wider.add_argument("--keys", nargs="+", default=(), help="further declared JSON keys")
+    hours = command(restate, target, rollouts, kpis)
     hours.add_argument("--first-hour", required=True, help="as 'yyyy-MM-dd HH'")
     hours.add_argument("--last-hour", required=True, help="included")
     streamed = command(stream, target, source)

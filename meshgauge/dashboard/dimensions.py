@@ -38,14 +38,20 @@ LIST_DIMENSIONS = {
 SCALAR_DIMENSIONS = tuple(name for name in DIMENSIONS if name not in LIST_DIMENSIONS)
 
 
+def dimension_list(names: Sequence[str]) -> list[str]:
+    """The dimensions that a user has named, in any case, in the dashboard's order."""
+    wanted = {name.lower() for name in names}
+    if unknown := wanted - set(DIMENSIONS):
+        raise ValueError(f"unknown dimensions: {sorted(unknown)}")
+    return [name for name in DIMENSIONS if name in wanted]
+
+
 def configuration(dimensions: Sequence[str] = DIMENSIONS) -> list[Column]:
     """A summary row's value of each dimension: text, or a sorted list without repeats.
 
     Distinct configurations are few compared with runs, so grouping by these columns first
     makes any later expansion cheap.
     """
-    if unknown := set(dimensions) - set(DIMENSIONS):
-        raise ValueError(f"unknown dimensions: {sorted(unknown)}")
     return [
         F.expr(f"sort_array(array_distinct(coalesce({LIST_DIMENSIONS[name]}, array()))) AS {name}")
         if name in LIST_DIMENSIONS

@@ -5,7 +5,7 @@ SELECT
     sum(channelchangeall)::BIGINT AS changed_runs,
     count(*) FILTER (islanded_nodes + dfsbadrecomm + bhmismatch > 0) AS faulty_runs
 FROM
-    (FROM core_summary WHERE triggers IS NOT NULL) run,
+    core_summary run,
     (SELECT unnest(run.gateway_model) UNION SELECT 'All') a(gateway_model),
     (SELECT unnest(run.extender_model) UNION SELECT 'All') b(extender_model),
     (SELECT run.node_count::VARCHAR UNION SELECT 'All') c(node_count),

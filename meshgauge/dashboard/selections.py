@@ -34,37 +34,47 @@ def selection_tuples(summary: DataFrame) -> DataFrame:
     return summary.groupBy(*columns).agg(F.count("*").alias("runs"))
 
 
-def selection_cube(summary: DataFrame, exclude: DataFrame | None = None) -> DataFrame:
-    """Every combination of the 13 filters, each a value or ``All``, that some run satisfies.
+def selection_cube(summary: DataFrame) -> DataFrame:
+    """Every combination of the 13 filters, each a value or ``All``, that some run satisfies."""
+    return combinations(selectable_configurations(summary))
 
-    Combinations in ``exclude``, such as those stored already, are left out.
-    """
-    configurations = selectable(summary).select(*configuration())
+
+def selectable_configurations(summary: DataFrame) -> DataFrame:
+    """The distinct configurations behind :func:`selection_cube`."""
+    return selectable(summary).select(*configuration()).distinct()
+
+
+def combinations(configurations: DataFrame, exclude: DataFrame | None = None) -> DataFrame:
+    """The filter combinations that some configurations satisfy, but for those in ``exclude``."""
     return multi_valued_cube(configurations, CUBE_STAGES, ALL, exclude=exclude).select(*DIMENSIONS)
 
 
 def selection_kpis(summary: DataFrame) -> DataFrame:
-    """:func:`selection_cube` with the runs, changed runs and faulty runs of each combination.
+    """The runs, changed runs and faulty runs under each combination of the 13 filters.
 
     With this table, the dashboard answers any setting of its filters by looking up one row.
+    ``All`` passes every run, also one whose triggers are unknown.
     """
     counts = {
         "runs": F.lit(1),
         "changed_runs": F.col("channelchangeall"),
         "faulty_runs": flag(is_faulty()),
     }
-    runs = selectable(summary).select(*configuration(), *named(**counts))
+    runs = summary.select(*configuration(), *named(**counts))
     return multi_valued_cube(runs, CUBE_STAGES, ALL, list(counts)).select(*DIMENSIONS, *counts)
 
 
-def filter_options(summary: DataFrame, dimensions: Sequence[str] = DIMENSIONS) -> DataFrame:
+def filter_options(
+    summary: DataFrame, dimensions: Sequence[str] = DIMENSIONS, per: Sequence[str] = ()
+) -> DataFrame:
     """One row per ``dimension`` and ``value`` that its filter offers, ``All`` included.
 
     These are the values in the columns of :func:`selection_cube`, found without building it.
+    They are listed apart for each value of the columns in ``per``.
     """
     open_picks = F.array(*(record(dimension=F.lit(name), value=F.lit(ALL)) for name in dimensions))
-    configurations = selectable(summary).select(*configuration(dimensions)).distinct()
-    return configurations.select(F.inline(F.concat(facets(dimensions), open_picks))).distinct()
+    shown = selectable(summary).select(*per, *configuration(dimensions)).distinct()
+    return shown.select(*per, F.inline(F.concat(facets(dimensions), open_picks))).distinct()
 
 
 def tally_selections(selections: DataFrame) -> DataFrame:

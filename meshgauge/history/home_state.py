@@ -9,34 +9,20 @@ from meshgauge.functions import times
 from meshgauge.functions.values import collect_union, named
 from meshgauge.history.homes import dated_home_rows
 from meshgauge.operators.joins import lookup
-from meshgauge.session import materialize
-from meshgauge.sources.tables import Table
+from meshgauge.sources.folded import FoldedTable
 from meshgauge.sources.warehouse import Warehouse
 
-# Tables keyed by home are partitioned into this many buckets, the unit in which they are
-# rewritten. A bucket may span many files and tasks. Stored tables depend on the number.
-HOME_BUCKETS = 16
-
 # What makes one record of a home newer than another, most significant first.
 _VERSION = ("created_at", "optimizationid", "slot")
 
 
-def home_bucket() -> Column:
-    """The partition in which a home's rows are stored."""
-    return F.pmod(F.xxhash64("locationid"), F.lit(HOME_BUCKETS)).cast("int").alias("bucket")
-
-
-def _homes(warehouse: Warehouse) -> Table:
-    return warehouse.table("home_state", "bucket")
-
-
-def read_home_state(warehouse: Warehouse) -> DataFrame:
-    """The stored state, one row per home."""
-    return _homes(warehouse).read().drop("bucket")
+def home_state(warehouse: Warehouse) -> FoldedTable:
+    """The stored state, which reads as one row per home."""
+    return FoldedTable(warehouse, "home_state", _newest)
 
 
 def upsert_home_state(warehouse: Warehouse, staged: DataFrame) -> None:
-    """Fold a load of staged rows into the stored state.
+    """Fold a load of staged rows into the stored state, without rewriting it.
 
     The stored row of a home competes with its new records on equal terms. So an older record
     never overwrites a newer one, and any split, order or repeat of loads ends the same.
@@ -47,8 +33,7 @@ def upsert_home_state(warehouse: Warehouse, staged: DataFrame) -> None:
     versions = records.agg(
         *_united("topology.id", "topology.firmwareVersion"), F.min("at").alias("first_created_at")
     )
-    load = materialize(versions.select("*", home_bucket()))
-    _homes(warehouse).merge(load, lambda stored: _newest(stored.unionByName(load)))
+    home_state(warehouse).add(versions)
 
 
 def _united(node_ids: str, firmware_versions: str) -> list[Column]:
@@ -61,14 +46,14 @@ def _united(node_ids: str, firmware_versions: str) -> list[Column]:
 
 
 def _newest(versions: DataFrame) -> DataFrame:
-    """Each home's newest version, which may be both stored and loaded, as one row."""
+    """Each home's newest version, which several loads may have, as one row."""
     newest = versions.groupBy("locationid").agg(
         *named(version=F.max(F.struct(*_VERSION)), earliest=F.min("first_created_at"))
     )
     key = ["locationid", *_VERSION]
     return (
         lookup(versions, newest.select("locationid", "version.*", "earliest"), key)
-        .groupBy(*key, "bucket")
+        .groupBy(*key)
         .agg(
             *_united("nodemac", "device_firmwareversion"),
             F.min("earliest").alias("first_created_at"),

@@ -20,7 +20,7 @@ def latest_home_state(
     is_earlier = times.source_day() < times.date_literal(split_day)
     home_state.upsert_home_state(warehouse, staged.where(is_earlier))
     home_state.upsert_home_state(warehouse, staged.where(~is_earlier))
-    return home_state.read_home_state(warehouse)
+    return home_state.home_state(warehouse).read()
 
 
 def optimization_bursts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -73,7 +73,7 @@ def core_summary(staged: DataFrame, rules: KpiRules = DEFAULT_RULES) -> DataFram
         .union(merged)
         .withColumn("islanded_nodes", F.array_size("islanded").cast("long"))
         .withColumns(dict.fromkeys(OUTCOME_FLAGS, F.lit(0)))
-        .selectExpr(*SUMMARY_COLUMNS)
+        .selectExpr(*SUMMARY_COLUMNS, *rules.optional_kpis)
     )
 
 
@@ -136,6 +136,7 @@ def _kpi_columns(rules: KpiRules) -> tuple[Column, ...]:
         first_pair=F.get("pairs", 0),
     )
     kpis.update({name: kpis[name].cast("long") for name in _ADDED})
+    kpis.update({name: total(name) for name in rules.optional_kpis})
     return tuple(named(**kpis))
 
 
@@ -159,13 +160,13 @@ def _merge_repeats(records: DataFrame, rules: KpiRules) -> DataFrame:
             "islanded": or_empty(F.when(F.count(uplink).over(all_radios) == 0, F.col("islanded"))),
         }
     )
-    return in_context.groupBy(*RUN_COLUMNS).agg(*_merged_kpis())
+    return in_context.groupBy(*RUN_COLUMNS).agg(*_merged_kpis(rules))
 
 
 @cache
-def _merged_kpis() -> tuple[Column, ...]:
+def _merged_kpis(rules: KpiRules) -> tuple[Column, ...]:
     return (
         *(collect_union(name).alias(name) for name in _UNITED),
         *(F.max(name).alias(name) for name in _CHANGES),
-        *(F.expr(f"sum(copies * {name}) AS {name}") for name in _ADDED),
+        *(F.expr(f"sum(copies * {name}) AS {name}") for name in (*_ADDED, *rules.optional_kpis)),
     )

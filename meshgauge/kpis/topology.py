@@ -70,6 +70,7 @@ def assessed_pairs(rules: KpiRules = DEFAULT_RULES) -> Column:
 
     def assess(pair: RadioPair, unchecked_channels: Column) -> Column:
         band = radios.band(pair.current, rules)
+        optional = {"widthchanges": flag(radios.changes_width(pair))}
         return record(
             **_equipment(pair.node, rules),
             freqband=band,
@@ -79,6 +80,7 @@ def assessed_pairs(rules: KpiRules = DEFAULT_RULES) -> Column:
             channelchange=flag(radios.is_retuned(pair)),
             dfsbadrecomm=flag(F.array_contains(unchecked_channels, pair.proposed["channel"])),
             bhmismatch=flag(radios.misses_parent_channel(pair)),
+            **{name: optional[name] for name in rules.optional_kpis},
         )
 
     return bind(

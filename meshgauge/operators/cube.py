@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from meshgauge.functions.values import sums
-from meshgauge.operators.codebook import Codebook, is_list
+from meshgauge.operators.joins import join_nulls_equal, sized_for_join
 from meshgauge.session import materialize, parallelism
 
 
@@ -27,7 +28,6 @@ def multi_valued_cube(
     other rows give too. So dimensions are expanded a few at a time, and duplicates merge in
     between. The only shuffle of expanded rows comes after the first stage, while they are
     still few; it is keyed by that stage's values, so all later merging is local to a task.
-    Values travel as integer codes, which halves the time, unless there are too many to code.
 
     Args:
         rows: Text or list-of-text dimensions, and the measures.
@@ -35,9 +35,10 @@ def multi_valued_cube(
             first group should have enough combinations to spread the work.
         wildcard: The value that stands for "any"; it may also occur in the data.
         measures: Columns to sum. A row counts once for each of its combinations.
-        prune: Called after each stage with the coded rows and the dimensions expanded so far,
+        prune: Called after each stage with the rows and the dimensions expanded so far,
             to drop rows that cannot lead to a wanted combination.
-        exclude: Combinations to leave out, with null equal to null.
+        exclude: Combinations to leave out, with null equal to null. Only those are shuffled
+            whose values in each stage are among the rows' own.
     """
     dimensions = [name for stage in stages for name in stage]
 
@@ -45,28 +46,35 @@ def multi_valued_cube(
         return cells.groupBy(*dimensions).agg(*sums(*measures)) if measures else cells.distinct()
 
     rows = materialize(merged(rows.select(*dimensions, *measures)))
-    codebook = Codebook.of(rows, dimensions, first=wildcard)
-
-    def choices(name: str) -> Column:
-        anything = codebook.code_of(name, wildcard)
-        if is_list(rows, name):
-            return F.array_union(name, F.array(anything))
-        is_wildcard = F.col(name).eqNullSafe(anything)
-        return F.when(is_wildcard, F.array(anything)).otherwise(F.array(name, anything))
-
-    cells, expanded = codebook.encode(rows), []
+    cells, expanded = rows, []
     for stage in stages:
-        for name in stage:
-            cells = cells.withColumn(name, F.explode(choices(name)))
+        cells = _expand(cells, stage, wildcard)
         if not expanded:
             cells = cells.repartition(parallelism(rows.sparkSession), *stage)
         expanded += stage
         cells = merged(cells)
         if prune:
             cells = prune(cells, expanded)
-    if exclude is not None:
-        cells = _without(cells, codebook.encode(exclude), dimensions, measures)
-    return codebook.decode(cells)
+    if exclude is None:
+        return cells
+    for stage in stages:
+        possible = materialize(_expand(rows.select(*stage), stage, wildcard).distinct())
+        possible = sized_for_join(possible, possible.count())
+        exclude = join_nulls_equal(exclude, possible, stage, "left_semi")
+    return _without(cells, exclude, dimensions, measures)
+
+
+def _expand(rows: DataFrame, dimensions: Sequence[str], wildcard: str | None) -> DataFrame:
+    """One row for each way of picking a value or the wildcard in some dimensions."""
+    anything = F.lit(wildcard).cast("string")
+    for name in dimensions:
+        if isinstance(rows.schema[name].dataType, ArrayType):
+            choices = F.array_union(name, F.array(anything))
+        else:
+            is_wildcard = F.col(name).eqNullSafe(anything)
+            choices = F.when(is_wildcard, F.array(anything)).otherwise(F.array(name, anything))
+        rows = rows.withColumn(name, F.explode(choices))
+    return rows
 
 
 def _without(

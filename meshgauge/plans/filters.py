@@ -5,9 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from meshgauge.dashboard.dimensions import DIMENSIONS
-from meshgauge.dashboard.selections import filter_options, selection_cube
+from meshgauge.dashboard.dimensions import DIMENSIONS, dimension_list
+from meshgauge.dashboard.selections import combinations, filter_options, selectable_configurations
+from meshgauge.plans.digest import hour_digest
 from meshgauge.session import materialize
 from meshgauge.sources.tables import Table
 
@@ -15,11 +17,27 @@ from meshgauge.sources.tables import Table
 def merge_selections(selections: Table, new_summary_rows: DataFrame) -> None:
     """Insert the filter combinations of new summary rows that the table does not hold yet.
 
-    Nothing is updated or deleted, and null equals null, so a repeated or restarted merge
-    adds no duplicates.
+    A companion table lists the configurations whose combinations are all stored. Only the others
+    are expanded, and without any the selections are not even read. Nothing is updated or deleted,
+    and null equals null, so a repeated or restarted merge adds no duplicates.
     """
-    stored = selections.read() if selections.exists() else None
-    selections.append(selection_cube(new_summary_rows, exclude=stored), regroup=False)
+    if not selections.exists():
+        rebuild_selections(selections, new_summary_rows)
+        return
+    expanded, shown = _expanded(selections), selectable_configurations(new_summary_rows)
+    new = materialize(shown.subtract(expanded.read_or_empty(shown.schema)))
+    if not new.isEmpty():
+        selections.append(combinations(new, exclude=selections.read()), regroup=False)
+        expanded.append(new, regroup=False)
+
+
+def rebuild_selections(selections: Table, summary: DataFrame) -> None:
+    """Replace the selections with exactly the filter combinations of some summary rows."""
+    expanded, shown = _expanded(selections), materialize(selectable_configurations(summary))
+    if expanded.exists():
+        expanded.overwrite(shown.limit(0), regroup=False)
+    selections.overwrite(combinations(shown), regroup=False)
+    expanded.overwrite(shown, regroup=False)
 
 
 def publish_filter_options(
@@ -27,4 +45,16 @@ def publish_filter_options(
 ) -> None:
     """Replace the filter table with the values that the given dimensions take."""
     # Computed before the write starts, so that a failure leaves the published lists alone.
-    options.overwrite(materialize(filter_options(summary, dimensions)))
+    options.overwrite(materialize(filter_options(summary, dimension_list(dimensions))))
+
+
+def publish_stored_filter_options(
+    options: Table, summary: Table, dimensions: Sequence[str] = DIMENSIONS
+) -> None:
+    """:func:`publish_filter_options` for a stored summary, of which only new hours are read."""
+    listed = hour_digest(summary).where(F.col("dimension").isin(dimension_list(dimensions)))
+    options.overwrite(materialize(listed.select("dimension", "value").distinct()))
+
+
+def _expanded(selections: Table) -> Table:
+    return selections.companion("expanded")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Collection
+from dataclasses import dataclass
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
@@ -21,6 +22,8 @@ from meshgauge.sources.tables import Partition, Table
 
 log = logging.getLogger(__name__)
 
+_DAY_COLUMNS = SLOT_COLUMNS[:3]
+
 
 def _day_of(slot: Partition) -> date:
     return date(*map(int, slot[:3]))
@@ -40,6 +43,11 @@ def days_to_load(loaded_slots: Collection[Partition], calendar: Calendar) -> lis
     return [day for day in calendar.retained_days if day >= first]
 
 
+def staged_layout(staging: Table) -> RecordLayout:
+    """How much of a record a staging table keeps. Every load asks the table itself."""
+    return STAGED_LAYOUT.covering(staging.read().schema) if staging.exists() else STAGED_LAYOUT
+
+
 def load_new_slots(landing_root: str, staging: Table, calendar: Calendar) -> set[Partition]:
     """Stage the slots that have files but no staged rows, and return them.
 
@@ -48,40 +56,102 @@ def load_new_slots(landing_root: str, staging: Table, calendar: Calendar) -> set
     lists it; what a stopped load left in an unlisted slot is replaced, not added to. Files
     that land in a loaded slot are left to :func:`meshgauge.plans.refresh.rebuild_late_hours`.
     """
+    undo_stopped_append(staging)
     spark, loaded = staging.spark, staging.partitions()
     day_folders = map(landing.day_folder, days_to_load(loaded, calendar))
     new_slots = staging.partitions_of(landing.list_files(spark, landing_root, day_folders)) - loaded
     lines = landing.read_lines(spark, landing_root, map(landing.slot_folder, sorted(new_slots)))
-    staging.overwrite(landing.parse_lines(lines), regroup=False)
+    staging.overwrite(landing.parse_lines(lines, staged_layout(staging)), regroup=False)
     log.info("loaded %d slots into %s", len(new_slots), staging.name)
     return new_slots
 
 
-def unstaged_files(files: DataFrame, staging: Table) -> tuple[DataFrame, set[Partition]]:
-    """Those of the files that have no staged row, ready to join on, and their slots."""
-    if staging.exists():
-        staged = staging.read_partitions(staging.partitions_of(files)).select(*FILE_COLUMNS)
-        files = files.join(staged.distinct(), list(FILE_COLUMNS), "left_anti")
-    files = materialize(files)
-    per_slot = files.groupBy(*SLOT_COLUMNS).count().collect()
-    file_count = sum(row["count"] for row in per_slot)
-    return sized_for_join(files, file_count), {tuple(row[:-1]) for row in per_slot}
-
-
-def read_unstaged(
-    landing_root: str, files: DataFrame, staging: Table, layout: RecordLayout = STAGED_LAYOUT
-) -> DataFrame:
-    """The parsed rows of those of the listed files that have no staged row yet."""
-    wanted, slots = unstaged_files(files, staging)
-    lines = landing.read_lines(staging.spark, landing_root, map(landing.slot_folder, sorted(slots)))
-    return landing.parse_lines(lines.join(wanted, list(FILE_COLUMNS), "left_semi"), layout)
-
-
-def widen_staging(landing_root: str, staging: Table, layout: RecordLayout) -> DataFrame:
-    """Stage all unstaged files with a wider layout, and return the table under that layout."""
-    files = landing.list_files(staging.spark, landing_root)
-    staging.append_wider(materialize(read_unstaged(landing_root, files, staging, layout)))
-    return staging.read_as(layout.staging_schema)
+@dataclass(frozen=True)
+class UnstagedFiles:
+    """Landed files that have no row in a staging table yet, and the slots that they lie in."""
+
+    staging: Table
+    files: DataFrame
+    count: int
+    slots: set[Partition]
+
+    @classmethod
+    def among(cls, files: DataFrame, staging: Table) -> UnstagedFiles:
+        """Those of the listed files that are not staged. Only their own slots are read."""
+        undo_stopped_append(staging)
+        if staging.exists():
+            staged = staging.read_partitions(staging.partitions_of(files)).select(*FILE_COLUMNS)
+            files = files.join(staged.distinct(), list(FILE_COLUMNS), "left_anti")
+        files = materialize(files)
+        per_slot = {row[:-1]: row[-1] for row in files.groupBy(*SLOT_COLUMNS).count().collect()}
+        return cls(staging, files, sum(per_slot.values()), set(per_slot))
+
+    def parse(self, lines: DataFrame) -> DataFrame:
+        """The rows that those of the lines give which belong to these files."""
+        wanted = lines.join(sized_for_join(self.files, self.count), list(FILE_COLUMNS), "left_semi")
+        return landing.parse_lines(wanted, staged_layout(self.staging))
+
+    def read(self, landing_root: str) -> DataFrame:
+        """The rows of these files."""
+        folders = map(landing.slot_folder, sorted(self.slots))
+        return self.parse(landing.read_lines(self.staging.spark, landing_root, folders))
+
+    def stage(self, rows: DataFrame, *, announce: bool = False) -> None:
+        """Append the rows of these files, so that each file ends up staged whole or not at all.
+
+        Several tasks may write one file's rows, and a stop can publish only some of them. So the
+        files are journalled during the append, for :func:`undo_stopped_append`.
+
+        Args:
+            announce: Count the append in :func:`announced_appends`.
+        """
+        if not self.slots:
+            self.staging.widen(rows.schema)
+            return
+        journal = _journal(self.staging)
+        journal.overwrite(self.files.withColumn("open", F.lit(True)), regroup=False)
+        self.staging.append(rows, regroup=False)
+        if announce:
+            hours = self.files.select(times.source_hour().alias("source_hour"), *_DAY_COLUMNS)
+            _announcements(self.staging).append(hours.distinct(), regroup=False)
+        journal.drop_partitions(journal.partitions())
+
+
+def undo_stopped_append(staging: Table) -> None:
+    """Remove the rows of the files whose append did not end, so that they count as unstaged."""
+    staging.finish_rewrite()
+    journal = _journal(staging)
+    if entries := journal.partitions():
+        if staging.exists():
+            files = journal.read()
+            slots = staging.partitions_of(files)
+            staging.add_partitions(slots)
+            staging.thin_out(slots, lambda rows: rows.join(files, list(FILE_COLUMNS), "left_anti"))
+        journal.drop_partitions(entries)
+
+
+def announced_appends(staging: Table) -> dict[str, int]:
+    """How often each source hour has gained files that a finished summary would not show."""
+    announcements = _announcements(staging)
+    if not announcements.exists():
+        return {}
+    return dict(announcements.read().groupBy("source_hour").count().collect())
+
+
+def _journal(staging: Table) -> Table:
+    # Its one partition is listed only once all its files are in place.
+    return staging.companion("appending", "open")
+
+
+def _announcements(staging: Table) -> Table:
+    return staging.companion("appended", *_DAY_COLUMNS)
+
+
+def widen_staging(landing_root: str, staging: Table, layout: RecordLayout) -> None:
+    """Have staging keep more of each record from now on, and stage all unstaged files."""
+    staging.widen(layout.staging_schema)
+    new = UnstagedFiles.among(landing.list_all_files(staging.spark, landing_root), staging)
+    new.stage(new.read(landing_root))
 
 
 def expire_staging(staging: Table, calendar: Calendar) -> set[Partition]:
@@ -90,7 +160,12 @@ def expire_staging(staging: Table, calendar: Calendar) -> set[Partition]:
     No row is read or rewritten. Slots go a day at a time, oldest first, so a stopped run
     leaves a gapless table and the next one finishes the work.
     """
-    expired = {slot for slot in staging.partitions() if _day_of(slot) < calendar.first_kept_day}
+
+    def expired_in(table: Table) -> set[Partition]:
+        return {part for part in table.partitions() if _day_of(part) < calendar.first_kept_day}
+
+    _announcements(staging).drop_partitions(expired_in(_announcements(staging)))
+    expired = expired_in(staging)
     for day in sorted(set(map(_day_of, expired))):
         staging.drop_partitions([slot for slot in expired if _day_of(slot) == day])
     log.info("dropped %d slots from %s", len(expired), staging.name)

@@ -6,26 +6,33 @@ of the stored tables afterwards.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meshgauge.dashboard.dimensions import DIMENSIONS
 from meshgauge.dashboard.selections import tally_selections
 from meshgauge.functions import times
 from meshgauge.functions.values import length_or_zero, named
+from meshgauge.kpis.outcomes import daily_verdicts
 from meshgauge.kpis.queries import core_summary
+from meshgauge.kpis.summary import SUMMARY_COLUMNS
 from meshgauge.operators.joins import join_nulls_equal
-from meshgauge.plans import filters, ingest, progress, reconcile, refresh, summarize
+from meshgauge.plans import filters, ingest, progress, purge, reconcile, refresh, summarize
 from meshgauge.plans.rehearsal import restore_landing, restore_warehouse
-from meshgauge.session import materialize
+from meshgauge.session import materialize, scratch_folder
 from meshgauge.settings import Calendar, KpiRules
+from meshgauge.sources import landing
 from meshgauge.sources.schemas import STAGED_LAYOUT, RecordLayout
 from meshgauge.sources.snapshot import (
     DEFAULT_CALENDAR,
     DEFAULT_SPLIT_DAY,
     change_outcomes,
     finished_hours,
+    landing_lines,
     staged_runs,
 )
 from meshgauge.sources.warehouse import Warehouse
@@ -74,8 +81,9 @@ def widen_staging_schema(
         return sum((F.count(f"info.cluster_{no}") for no in numbers), F.lit(0).cast("long"))
 
     staging = restore_warehouse(spark, data_dir, staging=True).staging
-    widened = ingest.widen_staging(restore_landing(spark, data_dir), staging, layout)
-    return widened.groupBy(times.source_day().alias("source_day")).agg(
+    ingest.widen_staging(restore_landing(spark, data_dir), staging, layout)
+    days = staging.read().groupBy(times.source_day().alias("source_day"))
+    return days.agg(
         *named(
             row_count=F.count("*"),
             plan_gain_rows=F.count("plangain"),
@@ -217,6 +225,95 @@ def scheduled_refresh(
     )
 
 
+def refresh_widened_staging(
+    spark: SparkSession,
+    data_dir: str,
+    calendar: Calendar = DEFAULT_CALENDAR,
+    layout: RecordLayout = WIDE_LAYOUT,
+    widened_at_hour: int = 6,
+) -> DataFrame:
+    """Widen staging in the course of a day, then load and refresh as usual; the stored summary."""
+    warehouse = restore_warehouse(spark, data_dir, staging=True, progress=True)
+    lines, root = landing_lines(spark, data_dir), scratch_folder(spark)
+    is_earlier = F.col("path") < f"{landing.day_folder(calendar.as_of)}/hour={widened_at_hour:02}"
+
+    landing.write_files(lines.where(is_earlier), root)
+    ingest.widen_staging(root, warehouse.staging, layout)
+    landing.write_files(lines.where(~is_earlier), root)
+    ingest.load_new_slots(root, warehouse.staging, calendar)
+    refresh.refresh_kpi_tables(warehouse, change_outcomes(spark, data_dir), calendar)
+    return warehouse.summary.read()
+
+
+def widen_summary_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summarize the pending hours with one more KPI than the finished ones; the stored summary."""
+    warehouse = restore_warehouse(spark, data_dir, progress=True)
+    staged, rules = staged_runs(spark, data_dir), KpiRules(count_width_changes=True)
+    finished = progress.hour_list(warehouse.finished_hours.read())
+    summarize.replace_hours(warehouse.summary, staged, finished)
+
+    summarize.summarize_pending_hours(warehouse, rules, staged=staged)
+    reconcile.merge_verdicts(warehouse.summary, daily_verdicts(change_outcomes(spark, data_dir)))
+    return warehouse.summary.read().select(*SUMMARY_COLUMNS, *rules.optional_kpis)
+
+
+def refresh_environments(
+    spark: SparkSession,
+    data_dir: str,
+    calendar: Calendar = DEFAULT_CALENDAR,
+    dev_filters: Sequence[str] = ("partnerid", "Regulatory_domain", "trigger_type"),
+) -> DataFrame:
+    """Run the periodic job for two databases on one staging table; each one's filter lists."""
+    shared = restore_warehouse(spark, data_dir, staging=True).staging.name
+    prod, dev = Warehouse.scratch(spark, shared), Warehouse.scratch(spark, shared)
+    prod.finished_hours.append(finished_hours(spark, data_dir), regroup=False)
+    root, outcomes = restore_landing(spark, data_dir), change_outcomes(spark, data_dir)
+
+    refresh.scheduled_refresh(prod, root, outcomes, calendar, filter_list=DIMENSIONS)
+    refresh.scheduled_refresh(dev, root, outcomes, calendar, filter_list=dev_filters)
+    return _environment_totals("prod", prod).union(_environment_totals("dev", dev))
+
+
+def purge_partner(spark: SparkSession, data_dir: str, partner: str = "p-d453") -> DataFrame:
+    """Purge a partner; the rows in each part of the four stored tables, before and after."""
+    warehouse = restore_warehouse(spark, data_dir, staging=True, summary=True)
+    filters.merge_selections(warehouse.selections, warehouse.summary.read())
+    filters.publish_stored_filter_options(warehouse.filter_options, warehouse.summary)
+    before = materialize(_rows_per_bucket(warehouse, "rows_before"))
+
+    purge.purge_partner(warehouse, partner)
+    after = _rows_per_bucket(warehouse, "rows_after")
+    return join_nulls_equal(before, after, ["table_name", "bucket"], "left").fillna(0)
+
+
+def _rows_per_bucket(warehouse: Warehouse, count_name: str) -> DataFrame:
+    buckets = {
+        "staging": (warehouse.staging, times.slot()),
+        "summary": (warehouse.summary, "source_hour"),
+        "selections": (warehouse.selections, "partnerid"),
+        "filters": (warehouse.filter_options, "dimension"),
+    }
+    counts = (table.read().groupBy(F.lit(name), by).count() for name, (table, by) in buckets.items())
+    return reduce(DataFrame.union, counts).toDF("table_name", "bucket", count_name)
+
+
+def _environment_totals(name: str, warehouse: Warehouse) -> DataFrame:
+    applied = F.count_if(F.col("topology_change_succeeded") == 1)
+    summary_rows, applied_runs = warehouse.summary.read().agg(F.count("*"), applied).first()
+    totals = {
+        "summary_rows": summary_rows,
+        "selection_rows": warehouse.selections.row_count(),
+        "applied_runs": applied_runs,
+        "logged_hours": len(summarize.logged_hours(warehouse)),
+    }
+    return (
+        warehouse.filter_options.read()
+        .groupBy(F.lit(name).alias("environment"), "dimension")
+        .agg(F.count("*").alias("options"))
+        .withColumns({column: F.lit(total).cast("long") for column, total in totals.items()})
+    )
+
+
 def _hourly_totals(warehouse: Warehouse) -> DataFrame:
     return (
         warehouse.summary.read()

@@ -7,9 +7,9 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meshgauge.functions.values import any_of
 from meshgauge.kpis.outcomes import apply_verdicts, daily_verdicts
 from meshgauge.kpis.summary import OUTCOME_FLAGS
+from meshgauge.plans.digest import LABELLED_DAY, hour_digest
 from meshgauge.plans.progress import hour_list
 from meshgauge.plans.summarize import stored_hours
 from meshgauge.session import materialize
@@ -18,9 +18,6 @@ from meshgauge.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
-# The most days that are spelled out in a scan filter.
-_MOST_FILTERED_DAYS = 32
-
 
 def reconcile_outcomes(summary: Table, outcomes: DataFrame, calendar: Calendar) -> list[str]:
     """Set the rollout flags from the outcomes within the lookback; return the changed hours."""
@@ -41,7 +38,7 @@ def merge_verdicts(
     verdicts = materialize(verdicts)
     flags = F.struct(*OUTCOME_FLAGS)
     candidates = (
-        _created_on_attempt_days(summary.read(), verdicts)
+        rows_near_verdicts(summary, verdicts)
         .select("source_hour", "optimizationid", "timewindow", *OUTCOME_FLAGS)
         .withColumn("before", flags)
     )
@@ -54,13 +51,12 @@ def merge_verdicts(
     return hours
 
 
-def _created_on_attempt_days(summary: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """At least the summary rows that a verdict can match.
+def rows_near_verdicts(summary: Table, verdicts: DataFrame) -> DataFrame:
+    """The rows of the source hours that have a run created on the day of a verdict.
 
-    Such a row may lie in any source hour, as clocks can be wrong. But Parquet evaluates this
-    filter on its dictionaries, and so skips the rest of the history without reading it.
+    Such a run may lie in any source hour, as clocks can be wrong. The digest knows in which, so
+    no other hour is listed or opened.
     """
-    days = verdicts.select("attempt_day").distinct().take(_MOST_FILTERED_DAYS + 1)
-    if len(days) > _MOST_FILTERED_DAYS:
-        return summary
-    return summary.where(any_of(F.col("timewindow").contains(day) for (day,) in days))
+    days = verdicts.selectExpr("attempt_day AS value").distinct()
+    labelled = hour_digest(summary).where(F.col("dimension") == LABELLED_DAY)
+    return stored_hours(summary, hour_list(labelled.join(days, "value", "left_semi")))

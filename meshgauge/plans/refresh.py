@@ -4,16 +4,19 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterator, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meshgauge.dashboard.dimensions import DIMENSIONS, dimension_list
 from meshgauge.functions import times
 from meshgauge.functions.times import SLOT_COLUMNS
+from meshgauge.kpis.outcomes import daily_verdicts
 from meshgauge.plans import ingest, summarize
-from meshgauge.plans.filters import merge_selections, publish_filter_options
-from meshgauge.plans.progress import hour_list, in_hours
-from meshgauge.plans.reconcile import reconcile_outcomes
+from meshgauge.plans.filters import merge_selections, publish_stored_filter_options
+from meshgauge.plans.progress import hour_completeness, hour_list, in_hours
+from meshgauge.plans.reconcile import merge_verdicts
 from meshgauge.session import materialize
 from meshgauge.settings import DEFAULT_RULES, Calendar, KpiRules
 from meshgauge.sources import landing
@@ -33,16 +36,19 @@ def refresh_steps(
     """Run the KPI refresh one write at a time, yielding the name of each finished step.
 
     The order makes a stop anywhere harmless. Hours are logged as finished only after their
-    rows and their selections are stored, and doing any step twice changes nothing.
+    rows and their selections are stored, and doing any step twice changes nothing. New hours
+    are stored with their rollout flags, so the last step does not have to rewrite them.
     """
-    hours = summarize.store_pending_hours(warehouse, rules, staged=staged)
+    restate_grown_hours(warehouse, outcomes, rules)
+    verdicts = daily_verdicts(outcomes, calendar.first_outcome_day)
+    hours = summarize.store_pending_hours(warehouse, rules, staged=staged, verdicts=verdicts)
     yield "summary"
     if hours:
         merge_selections(warehouse.selections, summarize.stored_hours(warehouse.summary, hours))
     yield "selections"
     summarize.record_finished(warehouse, hours)
     yield "progress"
-    reconcile_outcomes(warehouse.summary, outcomes, calendar)
+    merge_verdicts(warehouse.summary, verdicts)
     yield "outcomes"
 
 
@@ -69,18 +75,21 @@ def scheduled_refresh(
     outcomes: DataFrame,
     calendar: Calendar,
     rules: KpiRules = DEFAULT_RULES,
+    filter_list: Sequence[str] = DIMENSIONS,
 ) -> None:
     """The whole periodic job: load, refresh, then expire staging and publish the filter lists.
 
     A failure stops the tasks that depend on it, so nothing expires while the refresh is
     broken. The last two tasks are independent of each other, and both are tried.
+    ``filter_list`` names, in any case, the dimensions whose values are published.
     """
+    filter_list = dimension_list(filter_list)
     ingest.load_new_slots(landing_root, warehouse.staging, calendar)
     refresh_kpi_tables(warehouse, outcomes, calendar, rules)
     try:
         ingest.expire_staging(warehouse.staging, calendar)
     finally:
-        publish_filter_options(warehouse.filter_options, warehouse.summary.read())
+        publish_stored_filter_options(warehouse.filter_options, warehouse.summary, filter_list)
 
 
 def restate_hours(
@@ -96,11 +105,32 @@ def restate_hours(
     Given ``outcomes``, the rollout flags are restored; otherwise they are back at 0. If the
     warehouse keeps selections, new combinations are added to them.
     """
-    summarize.replace_hours(warehouse.summary, staged, hours, rules, outcomes)
+    verdicts = None if outcomes is None else daily_verdicts(outcomes)
+    summarize.replace_hours(warehouse.summary, staged, hours, rules, verdicts)
     if warehouse.selections.exists():
         merge_selections(warehouse.selections, summarize.stored_hours(warehouse.summary, hours))
 
 
+def restate_grown_hours(
+    warehouse: Warehouse, outcomes: DataFrame, rules: KpiRules = DEFAULT_RULES
+) -> None:
+    """Restate the finished hours to which the stream has added files since the last call.
+
+    Each warehouse remembers how many appends it has seen, so several can share one staging table.
+    """
+    if not (announced := ingest.announced_appends(warehouse.staging)):
+        return
+    memory, schema = warehouse.table("seen_appends"), "source_hour string, appends long"
+    seen = dict(memory.read_or_empty(schema).collect())
+    if grown := {hour for hour, appends in announced.items() if seen.get(hour) != appends}:
+        if stale := grown.intersection(summarize.logged_hours(warehouse)):
+            # A file that comes for an expired hour is all that staging has of it.
+            slots = in_hours(warehouse.staging.partition_rows(), stale)
+            whole = hour_list(hour_completeness(slots).where("complete"))
+            restate_hours(warehouse, warehouse.staging.read(), whole, rules, outcomes)
+        memory.overwrite(warehouse.spark.createDataFrame(list(announced.items()), schema))
+
+
 def rebuild_late_hours(
     warehouse: Warehouse,
     landing_root: str,
@@ -111,7 +141,7 @@ def rebuild_late_hours(
     """Stage the files that landed behind the newest staged slot and restate their hours.
 
     The files are staged last. Until then they still count as late, so a run that follows a
-    stop finds the same hours again without any journal. Returns the restated hours.
+    stop finds the same hours again. Returns the restated hours.
 
     Files of any age count unless ``days`` names the days to look in. Name the retained days if
     the landing folder outlives staging, or the files of expired slots will be staged again.
@@ -120,12 +150,15 @@ def rebuild_late_hours(
     if not (loaded := staging.partitions()):
         return []
     behind_newest = F.concat(*SLOT_COLUMNS) <= "".join(max(loaded))
-    folders = landing.EVERY_YEAR if days is None else map(landing.day_folder, days)
-    files = landing.list_files(warehouse.spark, landing_root, folders).where(behind_newest)
-    late_rows = materialize(ingest.read_unstaged(landing_root, files, staging))
+    if days is None:
+        files = landing.list_all_files(warehouse.spark, landing_root)
+    else:
+        files = landing.list_files(warehouse.spark, landing_root, map(landing.day_folder, days))
+    late = ingest.UnstagedFiles.among(files.where(behind_newest), staging)
+    late_rows = materialize(late.read(landing_root))
     hours = hour_list(late_rows.select(times.source_hour().alias("source_hour")))
     if hours:
         staged = in_hours(staging.read(), hours)
         restate_hours(warehouse, staged.union(late_rows.to(staged.schema)), hours, rules, outcomes)
-        staging.append(late_rows, regroup=False)
+        late.stage(late_rows)
     return hours

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 from meshgauge.kpis.queries import core_summary
+from meshgauge.plans.digest import hour_digest
 from meshgauge.session import scratch_folder
 from meshgauge.sources import landing, snapshot
 from meshgauge.sources.warehouse import Warehouse
@@ -27,7 +28,7 @@ def restore_warehouse(
 ) -> Warehouse:
     """A scratch warehouse that starts with the chosen tables.
 
-    A snapshot holds no summary, so that one is rebuilt from all staged rows.
+    A snapshot holds no summary, so that one and its digest are rebuilt from all staged rows.
     """
     warehouse = Warehouse.scratch(spark)
     if staging:
@@ -36,4 +37,5 @@ def restore_warehouse(
         warehouse.finished_hours.append(snapshot.finished_hours(spark, data_dir), regroup=False)
     if summary:
         warehouse.summary.append(core_summary(spark, data_dir))
+        hour_digest(warehouse.summary)
     return warehouse

@@ -9,8 +9,9 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meshgauge.kpis.outcomes import apply_verdicts, daily_verdicts
+from meshgauge.kpis.outcomes import apply_verdicts
 from meshgauge.kpis.summary import core_summary
+from meshgauge.plans.digest import forget_hours
 from meshgauge.plans.progress import hour_backlog, hour_list, in_hours
 from meshgauge.settings import DEFAULT_RULES, KpiRules
 from meshgauge.sources.tables import Table
@@ -28,22 +29,28 @@ def pending_hours(warehouse: Warehouse, slots: DataFrame) -> list[str]:
     return hour_list(backlog.where("pending"))
 
 
+def logged_hours(warehouse: Warehouse) -> list[str]:
+    """The source hours that are logged as finished."""
+    return hour_list(warehouse.finished_hours.read_or_empty(_LOG_SCHEMA))
+
+
 def replace_hours(
     summary: Table,
     staged: DataFrame,
     hours: Sequence[str],
     rules: KpiRules = DEFAULT_RULES,
-    outcomes: DataFrame | None = None,
+    verdicts: DataFrame | None = None,
 ) -> None:
     """Replace some source hours of the summary with rows computed from their staged rows.
 
     Rows belong to the hour in which they arrived, not the one in which they were created, so
-    a straggler never touches another hour. Given ``outcomes``, of any date, the new rows are
-    stored with their rollout flags set.
+    a straggler never touches another hour. Given ``verdicts``, the new rows are stored with
+    their rollout flags set.
     """
     rows = core_summary(in_hours(staged, hours), rules)
-    if outcomes is not None:
-        rows = apply_verdicts(rows, daily_verdicts(outcomes))
+    if verdicts is not None:
+        rows = apply_verdicts(rows, verdicts)
+    forget_hours(summary, hours)
     summary.replace_partitions([(hour,) for hour in hours], rows)
     log.info("replaced %d hours of %s", len(hours), summary.name)
 
@@ -64,7 +71,11 @@ def record_finished(warehouse: Warehouse, hours: Sequence[str]) -> None:
 
 
 def store_pending_hours(
-    warehouse: Warehouse, rules: KpiRules = DEFAULT_RULES, *, staged: DataFrame | None = None
+    warehouse: Warehouse,
+    rules: KpiRules = DEFAULT_RULES,
+    *,
+    staged: DataFrame | None = None,
+    verdicts: DataFrame | None = None,
 ) -> list[str]:
     """Store the summary of every pending hour and return those hours, which stay pending.
 
@@ -76,7 +87,7 @@ def store_pending_hours(
     else:
         slots = staged
     hours = pending_hours(warehouse, slots)
-    replace_hours(warehouse.summary, staged, hours, rules)
+    replace_hours(warehouse.summary, staged, hours, rules, verdicts)
     return hours
 
 

@@ -27,11 +27,19 @@ class KpiRules:
             When off, ``dormant24g`` counts ``24G`` and the other 2.4 GHz KPIs count
             ``2.4G``, which is how the dashboard's stored history is defined.
         dfs_channels: The channels that need a radar check before use.
+        count_width_changes: Add the KPI ``widthchanges``, the radio pairs that get another
+            channel width. A stored summary gains the column, which is null in its older rows.
     """
 
     pod_pattern: str = "podx"
     merge_24g_spellings: bool = False
     dfs_channels: tuple[str, ...] = DFS_CHANNELS
+    count_width_changes: bool = False
+
+    @property
+    def optional_kpis(self) -> tuple[str, ...]:
+        """The counts that the summary has beyond its standard columns."""
+        return ("widthchanges",) if self.count_width_changes else ()
 
 
 DEFAULT_RULES = KpiRules()

@@ -9,14 +9,17 @@ the first stray folder.
 from __future__ import annotations
 
 import itertools
-import os
 import posixpath
 import re
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
-from urllib.parse import quote, urlparse
+from functools import reduce
+from urllib.parse import quote
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,7 +28,7 @@ from pyspark.sql import functions as F
 from meshgauge.functions import json_text
 from meshgauge.functions.times import QUARTERS, SLOT_COLUMNS
 from meshgauge.functions.values import uri_decode
-from meshgauge.session import parallelism, sql_settings
+from meshgauge.session import hadoop_path, parallelism, save_table, sql_settings
 from meshgauge.sources.schemas import FILE_COLUMNS, STAGED_LAYOUT, RecordLayout
 
 _SLOT_FILE = (
@@ -33,6 +36,9 @@ _SLOT_FILE = (
     rf"/minute=({'|'.join(QUARTERS)})/([^_./][^/]*)\z"
 )
 EVERY_YEAR = ("year=*",)
+_DAYS_LISTED_AT_ONCE = 8
+# Otherwise Spark tries a pattern as the folder of a streaming sink, and warns.
+_NO_SINK_PROBE = {"spark.sql.streaming.fileStreamSink.ignoreMetadata": "true"}
 
 
 def day_folder(day: date) -> str:
@@ -75,11 +81,25 @@ def parse_lines(lines: DataFrame, layout: RecordLayout = STAGED_LAYOUT) -> DataF
     )
 
 
-def list_files(spark: SparkSession, root: str, folders: Iterable[str] = EVERY_YEAR) -> DataFrame:
+def list_files(spark: SparkSession, root: str, folders: Iterable[str]) -> DataFrame:
     """Slot and ``filename`` of the slot files under the given folders. No file is opened."""
     return _scan(spark, "binaryFile", root, folders, F.lit("")).select(*FILE_COLUMNS)
 
 
+def list_all_files(spark: SparkSession, root: str) -> DataFrame:
+    """:func:`list_files` for every day that the landing folder holds.
+
+    Spark keeps a listing in memory. So the days are listed a few at a time, and each one's files
+    go to a table before the next day begins.
+    """
+    file_system, pattern = hadoop_path(spark, _pattern(root, EVERY_YEAR) + "/month=*/day=*")
+    paths = (status.getPath().toString() for status in file_system.globStatus(pattern) or ())
+    days = re.findall(r"year=\d+/month=\d+/day=\d+$", "\n".join(paths), re.MULTILINE)
+    with sql_settings(spark, _NO_SINK_PROBE), ThreadPoolExecutor(_DAYS_LISTED_AT_ONCE) as pool:
+        listed = list(pool.map(lambda day: save_table(list_files(spark, root, [day])), days))
+    return reduce(DataFrame.union, listed, list_files(spark, root, []))
+
+
 def read_lines(spark: SparkSession, root: str, folders: Iterable[str] = EVERY_YEAR) -> DataFrame:
     """``payload``, slot and ``filename`` of every line of the slot files under the folders."""
     return _scan(spark, "text", root, folders, F.col("value"))
@@ -111,8 +131,7 @@ def _scan(
     if folders := list(folders):
         reader = spark.read.format(source).option("recursiveFileLookup", "true")
         try:
-            # Otherwise Spark tries the pattern as the folder of a streaming sink, and warns.
-            with sql_settings(spark, {"spark.sql.streaming.fileStreamSink.ignoreMetadata": "true"}):
+            with sql_settings(spark, _NO_SINK_PROBE):
                 return _located(reader.load(_pattern(root, folders)), payload)
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
@@ -132,29 +151,40 @@ def write_files(lines: DataFrame, root: str) -> None:
     Arrow's file systems. A file gets its name only when it is complete, which makes a
     retried task harmless and keeps a running stream from seeing half a file.
     """
-    if urlparse(root).scheme:
-        uri = quote(re.sub(r"^s3[an]:", "s3:", root), safe=":/@")
-    else:
-        uri = os.path.abspath(root)
-
-    # A nested function travels with the task, so executors need not have this package.
-    def write_partition(rows: Iterator) -> None:
+    # Hadoop decides where a path without a scheme lies; to Arrow it would be each machine's disk.
+    qualified = hadoop_path(lines.sparkSession, root)[1].toString()
+    uri = quote(re.sub(r"^s3[an]:", "s3:", qualified), safe=":/@")
+
+    # Nested functions travel with the task, so executors need not have this package.
+    def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Buffer]]:
+        """The joined lines that each batch has of each file."""
+        for batch in batches:
+            files = pc.run_end_encode(batch["path"])
+            by_file = pa.ListArray.from_arrays([0, *files.run_ends.to_pylist()], batch["line"])
+            joined = pc.binary_join(by_file, pa.scalar("", batch["line"].type))
+            yield from zip(files.values.to_pylist(), (text.as_buffer() for text in joined))
+
+    def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         storage, base = fs.FileSystem.from_uri(uri)
-        for path, file_rows in itertools.groupby(rows, key=lambda row: row[0]):
+        for path, parts in itertools.groupby(chunks(batches), key=lambda chunk: chunk[0]):
             if path.startswith("/") or ".." in path.split("/"):
                 raise ValueError(f"path leaves the landing folder: {path!r}")
             folder, name = posixpath.split(posixpath.join(base, path))
             storage.create_dir(folder)
             # Keeping the extension lets Arrow compress the file if its name says so.
             draft = posixpath.join(folder, f".{uuid.uuid4().hex}{posixpath.splitext(name)[1]}")
-            with storage.open_output_stream(draft, buffer_size=1 << 20) as stream:
-                for row in file_rows:
-                    stream.write(row[1].encode() + b"\n")
+            with storage.open_output_stream(draft) as stream:
+                for _, text in parts:
+                    stream.write(text)
             storage.move(draft, posixpath.join(folder, name))
+            yield pa.record_batch({"path": [path]})
 
     (
         lines.repartition(parallelism(lines.sparkSession), "path")
         .sortWithinPartitions("path", "line_no")
-        .select("path", "payload")
-        .foreachPartition(write_partition)
+        .select("path", F.concat("payload", F.lit("\n")).alias("line"))
+        .mapInArrow(write_partition, "path string")
+        .write.format("noop")
+        .mode("overwrite")
+        .save()
     )

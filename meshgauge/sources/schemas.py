@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql.types import (
@@ -117,6 +118,15 @@ class RecordLayout:
         if unknown := set(self.extra_keys) - set(_UNSTAGED.names):
             raise ValueError(f"not among the optional declared keys: {sorted(unknown)}")
 
+    def covering(self, staged: StructType) -> RecordLayout:
+        """This layout, with the further clusters and keys that a staging table has."""
+        numbers = re.findall(r"\bcluster_(\d+)\b", " ".join(staged["info"].dataType.names))
+        columns = {name.lower() for name in (*staged.names, *self.extra_keys)}
+        return RecordLayout(
+            max([self.clusters, *(int(number) + 1 for number in numbers)]),
+            tuple(key for key in _UNSTAGED.names if key.lower() in columns),
+        )
+
     @property
     def info_schema(self) -> StructType:
         return _struct(*_INFO_TEXTS, **{f"cluster_{no}": _CLUSTER for no in range(self.clusters)})

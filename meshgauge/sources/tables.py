@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StructField, StructType
 
 from meshgauge.functions.values import all_of, sql_text, uri_decode
 from meshgauge.operators.joins import join_nulls_equal
@@ -25,7 +25,7 @@ Partition = tuple[str, ...]
 
 @dataclass(frozen=True)
 class Table:
-    """A catalog table that is created by its first write.
+    """A catalog table that is created by its first write, and widened by any that has more fields.
 
     Tables are partitioned by calendar periods or a fixed number of buckets, so lists of
     their partitions stay small however many rows they hold.
@@ -38,6 +38,10 @@ class Table:
     def exists(self) -> bool:
         return self.spark.catalog.tableExists(self.name)
 
+    def companion(self, purpose: str, *partition_by: str) -> Table:
+        """A table beside this one, for the jobs' bookkeeping about it."""
+        return Table(self.spark, f"{self.name}_{purpose}", partition_by)
+
     def create(self, schema: StructType) -> None:
         """Create the table without rows, unless it exists."""
         layout = f"PARTITIONED BY ({', '.join(self.partition_by)})" if self.partition_by else ""
@@ -116,21 +120,30 @@ class Table:
         self.overwrite(rows)
         self.drop_partitions(stored)
 
-    def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Rewrite the partitions that the rows fall into as ``combine(their stored rows)``."""
-        if not self.exists():
-            self.overwrite(combine(rows.limit(0)))
-            return
+    def thin_out(
+        self, partitions: Collection[Partition], keep: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        """Delete from some partitions the rows that ``keep`` does not return."""
         self.finish_rewrite()
-        self.rewrite(combine(self.read_partitions(self.partitions_of(rows))))
+        left = self.partitions_of(keep(self.read_partitions(partitions)))
+        self.drop_partitions(set(partitions) - left)
+        if left:
+            self.rewrite(keep(self.read_partitions(left)))
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Insert the rows in place of stored ones with the same keys, which fix the partition."""
+        if not self.exists():
+            self.overwrite(rows)
+            return
+        self.finish_rewrite()
+        stored = self.read_partitions(self.partitions_of(rows))
+        self.rewrite(join_nulls_equal(stored, rows, keys, "left_anti").unionByName(rows))
 
-        def combine(stored: DataFrame) -> DataFrame:
-            return join_nulls_equal(stored, rows, keys, "left_anti").unionByName(rows)
-
-        self.merge(rows, combine)
+    def add_partitions(self, partitions: Collection[Partition]) -> None:
+        """List partitions in the catalog, with whatever files a stopped write has left in them."""
+        if partitions:
+            specs = " ".join(map(self._spec, sorted(partitions)))
+            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {specs}")
 
     def drop_partitions(self, partitions: Collection[Partition]) -> None:
         """Drop partitions from the catalog, which discards the files of a managed table."""
@@ -138,30 +151,18 @@ class Table:
             specs = ", ".join(map(self._spec, sorted(partitions)))
             self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {specs}")
 
-    def append_wider(self, rows: DataFrame) -> None:
-        """Add rows that have further columns or nested fields; older files stay as they are.
-
-        The catalog learns of the added columns. It cannot add fields inside a column of a
-        Parquet table, so those show only through :meth:`read_as`.
-        """
-        self.create(rows.schema)
-        known = set(self.read().columns)
-        if added := [field for field in rows.schema if field.name not in known]:
-            self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({StructType(added).toDDL()})")
-        new_partitions = self.partitions_of(rows) - self.partitions()
-        with sql_settings(rows.sparkSession, self._write_settings()):
-            rows.write.mode("append").partitionBy(*self.partition_by).parquet(self.location())
-        if new_partitions:
-            specs = " ".join(map(self._spec, sorted(new_partitions)))
-            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {specs}")
-        self.spark.catalog.refreshTable(self.name)
-
-    def read_as(self, schema: StructType) -> DataFrame:
-        """The table's files under a wider schema; fields that a file lacks are null.
-
-        Declaring the schema spares the pass over every file footer that merging would take.
-        """
-        return self.spark.read.schema(schema).parquet(self.location())
+    def widen(self, schema: StructType) -> None:
+        """Add the columns and nested fields that the table lacks; older files read them as null."""
+        self.create(schema)
+        stored = self.read().drop(*self.partition_by).schema
+        wanted = StructType([field for field in schema if field.name not in self.partition_by])
+        if (wider := _united(stored, wanted.toNullable())) != stored:
+            # SQL can only add top-level columns to a Parquet table; the catalog itself takes any.
+            session = self.spark._jsparkSession
+            state = session.sessionState()
+            table = state.sqlParser().parseTableIdentifier(".".join(self.name.split(".")[-2:]))
+            state.catalog().alterTableDataSchema(table, session.parseDataType(wider.json()))
+            self.spark.catalog.refreshTable(self.name)
 
     def location(self) -> str:
         details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name}").collect()
@@ -170,7 +171,7 @@ class Table:
     @property
     def _saved_rewrite(self) -> Table:
         # Its one partition is listed only once all its files are in place.
-        return Table(self.spark, f"{self.name}_rewrite", ("saved",))
+        return self.companion("rewrite", "saved")
 
     def _spec(self, partition: Partition) -> str:
         pairs = zip(self.partition_by, partition, strict=True)
@@ -188,10 +189,10 @@ class Table:
         return settings
 
     def _insert(self, rows: DataFrame, *, overwrite: bool, regroup: bool) -> None:
-        self.create(rows.schema)
+        self.widen(rows.schema)
+        # The rows of a micro-batch belong to a clone of the session, with caches of its own.
+        rows.sparkSession.catalog.refreshTable(self.name)
         schema = self.read().schema
-        if surplus := set(rows.columns) - set(schema.names):
-            raise ValueError(f"{self.name} has no columns {sorted(surplus)}; use append_wider")
         # Inserts go by position, also inside structs, so line the fields up by name first.
         rows = rows.select(*(name for name in schema.names if name in rows.columns))
         if rows.schema.simpleString() != schema.simpleString():
@@ -201,5 +202,21 @@ class Table:
             rows = rows.hint("rebalance", *self.partition_by)
         with sql_settings(rows.sparkSession, self._write_settings()):
             rows.write.insertInto(self.name, overwrite=overwrite)
-        # The rows of a micro-batch belong to a clone of the session, with caches of its own.
         self.spark.catalog.refreshTable(self.name)
+
+
+def _united(stored: DataType, other: DataType) -> DataType:
+    """The stored type, with the fields that only the other has at the end of each struct."""
+    match stored, other:
+        case StructType(), StructType():
+            fields = {field.name.lower(): field for field in stored}
+            for new in other:
+                old = fields.get(new.name.lower(), new)
+                kind = _united(old.dataType, new.dataType)
+                fields[new.name.lower()] = StructField(old.name, kind, old.nullable, old.metadata)
+            return StructType(list(fields.values()))
+        case ArrayType(), ArrayType():
+            return ArrayType(_united(stored.elementType, other.elementType))
+        case MapType(), MapType():
+            return MapType(stored.keyType, _united(stored.valueType, other.valueType))
+    return stored

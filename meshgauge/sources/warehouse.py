@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 from meshgauge.functions.times import SLOT_COLUMNS
 from meshgauge.functions.values import sql_text
-from meshgauge.session import parallelism, scratch_folder
+from meshgauge.session import hadoop_path, parallelism, scratch_folder
 from meshgauge.sources.tables import Table
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
@@ -18,28 +18,56 @@ _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 @dataclass(frozen=True)
 class Warehouse:
-    """One deployment's tables, such as those of production or of a trial run."""
+    """One deployment's tables, such as those of production or of a trial run.
+
+    Attributes:
+        staging_name: The qualified name of a staging table outside the database, which several
+            deployments can share. By default each has its own.
+    """
 
     spark: SparkSession
     database: str
+    staging_name: str | None = None
 
     @classmethod
-    def open(cls, spark: SparkSession, database: str, location: str | None = None) -> Warehouse:
-        """Use a database, creating it at ``location`` or the catalog's default if it is new."""
-        if not re.fullmatch(r"\w+", database, re.ASCII):
-            raise ValueError(f"not a plain database name: {database!r}")
-        place = f"LOCATION {sql_text(location)}" if location else ""
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} {place}")
+    def open(
+        cls,
+        spark: SparkSession,
+        database: str,
+        location: str | None = None,
+        staging_name: str | None = None,
+    ) -> Warehouse:
+        """Use a database, creating it at ``location`` or the catalog's default if it is new.
+
+        Raises:
+            RuntimeError: If the catalog does not know the database but its folder holds files,
+                as after a restart without a metastore. Only the catalog can tell which of those
+                files belong to finished writes.
+        """
+        for name in filter(None, (database, staging_name)):
+            if not re.fullmatch(r"\w+(\.\w+)*", name, re.ASCII):
+                raise ValueError(f"not a plain or qualified name: {name!r}")
+        if not spark.catalog.databaseExists(database):
+            own_name = database.rpartition(".")[2].lower()
+            folder = location or f"{spark.conf.get('spark.sql.warehouse.dir')}/{own_name}.db"
+            file_system, path = hadoop_path(spark, folder)
+            if file_system.exists(path) and len(file_system.listStatus(path)):
+                raise RuntimeError(
+                    f"{folder} holds tables that this catalog does not know; "
+                    "use the metastore that they were written with, or a new folder"
+                )
+            place = f"LOCATION {sql_text(location)}" if location else ""
+            spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} {place}")
         if spark.conf.get(_LISTING_TASKS, None) is None:
             # By default Spark lists each of the hundreds of slot folders in a task of its own.
             spark.conf.set(_LISTING_TASKS, parallelism(spark))
-        return cls(spark, database)
+        return cls(spark, database, staging_name)
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> Warehouse:
+    def scratch(cls, spark: SparkSession, staging_name: str | None = None) -> Warehouse:
         """A new, empty warehouse in the shared scratch folder."""
         folder = scratch_folder(spark)
-        return cls.open(spark, posixpath.basename(folder), folder)
+        return cls.open(spark, posixpath.basename(folder), folder, staging_name)
 
     def table(self, name: str, *partition_by: str) -> Table:
         return Table(self.spark, f"{self.database}.{name}", partition_by)
@@ -47,7 +75,7 @@ class Warehouse:
     @property
     def staging(self) -> Table:
         """One row per landed line, parsed but not cleaned."""
-        return self.table("staged_runs", *SLOT_COLUMNS)
+        return Table(self.spark, self.staging_name or f"{self.database}.staged_runs", SLOT_COLUMNS)
 
     @property
     def summary(self) -> Table:

@@ -15,12 +15,12 @@ from meshgauge.functions import radios, times
 from meshgauge.functions.values import named
 from meshgauge.kpis.outcomes import optimizer_outcomes
 from meshgauge.operators.joins import lookup
-from meshgauge.session import materialize
-from meshgauge.sources.tables import Table
+from meshgauge.sources.folded import FoldedTable
 from meshgauge.sources.warehouse import Warehouse
 from meshgauge.streaming.runner import for_each_batch
 
-_MINUTES_PER_DAY = 24 * 60
+# A proposal's verdict only ever moves forward in this list.
+_VERDICTS = ["none", "failed", "succeeded"]
 
 
 def stream_run_outcome_join(
@@ -28,39 +28,46 @@ def stream_run_outcome_join(
 ) -> DataStreamWriter:
     """Keep ``proposal_answers`` current from a stream of records and a stream of outcomes.
 
-    Both tables are partitioned by day of event time, so a batch reads the days around its own
-    events and not the whole history.
+    The events are partitioned into blocks of event time as long as the answer period, so a batch
+    reads the blocks around its own events and not the whole history. Nothing stored is rewritten.
     """
-    if not 0 < within_hours <= 24:
-        raise ValueError("answers are looked for within 1 to 24 hours")
-    history, answers = warehouse.table("rollout_events", "day_number"), _answers_table(warehouse)
+    if within_hours < 1:
+        raise ValueError("answers are looked for within one hour or more")
+    history, minutes = warehouse.table("rollout_events", "block_number"), 60 * within_hours
 
     def update(events: DataFrame, _: int) -> None:
         # A replayed batch appends its events again, which is harmless: repeats count once.
         history.append(events.distinct())
-        days = {int(day) for (day,) in history.partitions_of(events)}
-        # An outcome may answer a proposal of the day before, and a proposal be answered the next.
-        proposal_days = days | {day - 1 for day in days}
-        nearby = history.read_partitions([(str(day + n),) for day in proposal_days for n in (0, 1)])
+        blocks = {int(block) for (block,) in history.partitions_of(events)}
+        # An outcome may answer a proposal of the block before, and a proposal be answered the next.
+        proposed_in = blocks | {block - 1 for block in blocks}
+        nearby = history.read_partitions([(str(b + n),) for b in proposed_in for n in (0, 1)])
         runs = events.select("optimizationid").distinct()
-        updated = (
-            match_answers(lookup(nearby, runs, ["optimizationid"]), within_hours)
-            .withColumn("day_number", times.period_number("created_at", _MINUTES_PER_DAY))
-            .where(F.col("day_number").isin(sorted(proposal_days)))
-        )
-        answers.upsert(materialize(updated), ["optimizationid", "created_at"])
+        matched = match_answers(lookup(nearby, runs, ["optimizationid"]), within_hours)
+        is_complete = times.period_number("created_at", minutes).isin(sorted(proposed_in))
+        _answers(warehouse).add(matched.where(is_complete))
 
-    day_number = times.period_number("at", _MINUTES_PER_DAY).alias("day_number")
-    return for_each_batch(rollout_events(staged, outcomes).select("*", day_number), update)
+    block_number = times.period_number("at", minutes).alias("block_number")
+    return for_each_batch(rollout_events(staged, outcomes).select("*", block_number), update)
 
 
 def proposal_answers(warehouse: Warehouse) -> DataFrame:
     """The stored answers, one row per proposal."""
-    return _answers_table(warehouse).read().drop("day_number")
-
+    return _answers(warehouse).read()
+
+
+def _answers(warehouse: Warehouse) -> FoldedTable:
+    def best_informed(versions: DataFrame) -> DataFrame:
+        progress = F.array_position(F.lit(_VERDICTS), F.col("verdict"))
+        return versions.groupBy("optimizationid", "created_at").agg(
+            *named(
+                attempts=F.max("attempts"),
+                first_reported_at=F.min("first_reported_at"),
+                verdict=F.max_by("verdict", progress),
+            )
+        )
 
-def _answers_table(warehouse: Warehouse) -> Table:
-    return warehouse.table("proposal_answers", "day_number")
+    return FoldedTable(warehouse, "proposal_answers", best_informed)
 
 
 def rollout_events(staged: DataFrame, outcomes: DataFrame) -> DataFrame:

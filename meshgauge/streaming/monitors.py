@@ -8,20 +8,21 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from meshgauge.functions import profile, radios, times
 from meshgauge.functions.values import holds, named
-from meshgauge.history.home_state import home_bucket
 from meshgauge.history.homes import dated_home_rows
 from meshgauge.operators.joins import lookup
+from meshgauge.sources.folded import FoldedTable
 from meshgauge.sources.tables import Table
 from meshgauge.sources.warehouse import Warehouse
-from meshgauge.streaming.runner import for_each_batch
+from meshgauge.streaming.runner import for_each_batch, keep_state_on_disk
 
 
 def stream_distinct_runs(staged: DataFrame, feed_path: str) -> DataStreamWriter:
     """Append each distinct run, home, creation time and status to a Parquet feed, exactly once.
 
     A redelivery is suppressed however late it comes, so the state holds one entry for each
-    emitted row. Use the RocksDB state store once that outgrows the executors' heaps.
+    emitted row.
     """
+    keep_state_on_disk(staged)
     runs = staged.dropna(subset="id").selectExpr(
         "id AS optimizationid", "locationid", "createdat", "status"
     )
@@ -34,6 +35,7 @@ def stream_sliding_change_rate(staged: DataFrame, warehouse: Warehouse) -> DataS
     Windows start every quarter hour. The stream emits totals and not increments, so storing
     a batch twice does no harm.
     """
+    keep_state_on_disk(staged)
     rows = staged.select(
         *named(
             created_at=times.creation_time(),
@@ -74,19 +76,14 @@ def stream_home_failure_state(staged: DataFrame, warehouse: Warehouse) -> DataSt
     state entry. Folding in a batch keeps the latest time of each row and drops the failures
     that a success has cleared; neither order nor repeats affect that.
     """
-    table = _home_failure_table(warehouse)
-
-    def fold(events: DataFrame, _: int) -> None:
-        table.merge(events, lambda stored: _still_relevant(stored.unionByName(events)))
-
     failed_run = F.when(F.col("status") != profile.SUCCEEDED, F.col("id")).alias("failed_run")
-    rows = dated_home_rows(staged).dropna(subset="status")
-    return for_each_batch(rows.select("locationid", failed_run, "at", home_bucket()), fold)
+    events = dated_home_rows(staged).dropna(subset="status").select("locationid", failed_run, "at")
+    return for_each_batch(events, lambda batch, _: home_failure_state(warehouse).add(batch))
 
 
 def _still_relevant(events: DataFrame) -> DataFrame:
     """Each home's last success, and the last failure of each run that failed after it."""
-    latest = events.groupBy("locationid", "failed_run", "bucket").agg(F.max("at").alias("at"))
+    latest = events.groupBy("locationid", "failed_run").agg(F.max("at").alias("at"))
     successes = events.where("failed_run IS NULL").groupBy("locationid")
     last_success = successes.agg(F.max("at").alias("last_success_at"))
     cleared = F.col("failed_run").isNotNull() & holds(F.col("at") <= F.col("last_success_at"))
@@ -98,7 +95,7 @@ def home_failures(warehouse: Warehouse, alert_at: int = 3) -> DataFrame:
     """One row per home from the stored state, with an ``alert`` at so many open failures."""
     open_failures = F.count("failed_run")
     return (
-        _home_failure_table(warehouse)
+        home_failure_state(warehouse)
         .read()
         .groupBy("locationid")
         .agg(
@@ -112,5 +109,6 @@ def home_failures(warehouse: Warehouse, alert_at: int = 3) -> DataFrame:
     )
 
 
-def _home_failure_table(warehouse: Warehouse) -> Table:
-    return warehouse.table("home_failure_state", "bucket")
+def home_failure_state(warehouse: Warehouse) -> FoldedTable:
+    """The stored last successes and open failures."""
+    return FoldedTable(warehouse, "home_failure_state", _still_relevant)

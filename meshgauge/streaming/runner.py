@@ -14,6 +14,19 @@ from meshgauge.session import materialize, scratch_folder
 # The number of deliveries in which a table is replayed, unless the caller wants another.
 DELIVERIES = 3
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def keep_state_on_disk(stream: DataFrame) -> None:
+    """Have the session's streams keep their state in RocksDB, unless it has chosen a store.
+
+    No job evicts state, so Spark's default store would in time outgrow the executors' heaps.
+    """
+    conf = stream.sparkSession.conf
+    if conf.get(_STATE_STORE, None) is None:
+        conf.set(_STATE_STORE, _ROCKSDB)
+
 
 def for_each_batch(stream: DataFrame, update: Callable[[DataFrame, int], None]) -> DataStreamWriter:
     """A writer that hands the new or changed rows of each micro-batch, and its id, to ``update``.

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from meshgauge.functions import times
 from meshgauge.functions.values import named
 from meshgauge.kpis.outcomes import daily_verdicts
-from meshgauge.plans.ingest import unstaged_files
+from meshgauge.plans.ingest import UnstagedFiles
 from meshgauge.plans.progress import hour_completeness, hour_list, in_hours
 from meshgauge.plans.reconcile import merge_verdicts
 from meshgauge.plans.summarize import replace_hours
@@ -18,7 +18,7 @@ from meshgauge.sources import landing
 from meshgauge.sources.schemas import FILE_COLUMNS
 from meshgauge.sources.tables import Table
 from meshgauge.sources.warehouse import Warehouse
-from meshgauge.streaming.runner import for_each_batch
+from meshgauge.streaming.runner import for_each_batch, keep_state_on_disk
 
 _DAY_COLUMNS = ("year", "month", "day")
 
@@ -27,13 +27,13 @@ def stream_ingest(landing_root: str, staging: Table) -> DataStreamWriter:
     """Stage each file once as it lands, also a file that comes late for a loaded slot.
 
     Files that have staged rows are skipped, be it from a batch load or from an earlier attempt
-    at the same micro-batch. The check reads only the slots that the batch touches.
+    at the same micro-batch. The check reads only the slots that the batch touches. A finished
+    hour that gains rows is summarized again by the next refresh.
     """
 
     def stage(lines: DataFrame, _: int) -> None:
-        wanted, _ = unstaged_files(lines.select(*FILE_COLUMNS).distinct(), staging)
-        new_lines = lines.join(wanted, list(FILE_COLUMNS), "left_semi")
-        staging.append(landing.parse_lines(new_lines), regroup=False)
+        new = UnstagedFiles.among(lines.select(*FILE_COLUMNS).distinct(), staging)
+        new.stage(new.parse(lines), announce=True)
 
     return landing.stream_lines(staging.spark, landing_root).writeStream.foreachBatch(stage)
 
@@ -48,7 +48,7 @@ def stream_core_summary(
     owns its partitions there, which a replay overwrites. The table belongs to the checkpoint:
     a new checkpoint needs a new warehouse.
     """
-    arrivals = warehouse.table("streamed_runs", *_DAY_COLUMNS, "batch_id")
+    arrivals = streamed_runs(warehouse)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         arrivals.overwrite(batch.withColumn("batch_id", F.lit(batch_id).cast("long")))
@@ -58,6 +58,14 @@ def stream_core_summary(
     return staged.writeStream.foreachBatch(publish)
 
 
+def streamed_runs(warehouse: Warehouse) -> Table:
+    """The arrivals that :func:`stream_core_summary` keeps, partitioned by source hour.
+
+    :func:`meshgauge.plans.ingest.expire_staging` applies retention to it as it does to staging.
+    """
+    return warehouse.table("streamed_runs", *_DAY_COLUMNS, "hour", "batch_id")
+
+
 def stream_outcome_upsert(outcomes: DataFrame, summary: Table) -> DataStreamWriter:
     """Set the rollout flags of the stored summary as outcomes arrive; a success is final."""
 
@@ -72,6 +80,7 @@ def stream_hour_release(staged: DataFrame, warehouse: Warehouse) -> DataStreamWr
 
     The stream counts the rows of every file and mirrors the counts in ``arrived_files``.
     """
+    keep_state_on_disk(staged)
     files, notices = _release_tables(warehouse)
 
     def announce(counts: DataFrame, batch_id: int) -> None:

@@ -1,16 +1,19 @@
 """Loading the landing folder into staging, widening it and expiring it."""
 
+import json
 from datetime import date
 from pathlib import Path
 
 import pytest
 
+from meshgauge.audits.landed_lines import check_lines
 from meshgauge.operators import joins
 from meshgauge.plans import ingest
 from meshgauge.plans.progress import ingest_cursor
 from meshgauge.settings import Calendar
 from meshgauge.sources import landing
 from meshgauge.sources.schemas import DECLARED_LAYOUT, STAGED_LAYOUT, RecordLayout
+from meshgauge.sources.snapshot import landing_lines
 from tests.support.records import (
     as_json,
     cluster,
@@ -105,6 +108,59 @@ def test_bad_lines_give_nulls_and_a_mistyped_field_spoils_only_itself(tmp_path,
     ]
 
 
+def test_numbers_are_staged_as_they_were_written(spark):
+    numbers = "2.10 1e2 4.100 -0 -0.0 1E+400 0.0001 12345678.5 0.1234567890123456789 7 2.0".split()
+    nested = '{"g":[1.50,"1.50",-2E3]}'
+    line = (
+        f'{{"id": "a\\"1.10,", "triggers": [{" , ".join(numbers)}], "nodes": {{"n": {nested}}}, '
+        '"topology": 1.50, "info": {"cluster_0": {"solver_version": 2.10}}}'
+    )
+    parsed = landing.parse_lines(frame(spark, "landing_lines", file_lines("a", line)))
+    columns = ("id", "triggers", "nodes.n", "topology", "info.cluster_0.solver_version")
+    assert rows_of(parsed, *columns) == [('a"1.10,', numbers, nested, None, "2.10")]
+
+
+def test_broken_lines_cannot_escape_their_envelope(spark):
+    # Lines that are broken on purpose.
+    broken = ['{"id":"a"}],"x":[1', '{"id":"a"}]}', '{"id":"a"},{}', '{"id":"a","x":[1', "{1.50:1}"]
+    broken += ['{"id":01.50}', '{"id":1.}', '{"id":"a"}],"line":[{"id":"b"}']
+    lines = frame(spark, "landing_lines", file_lines(slot_path("2025-03-05 10:00"), *broken))
+    assert rows_of(check_lines(lines), "reason") == [("malformed",)] * len(broken)
+    assert rows_of(landing.parse_lines(lines), "id") == [(None,)] * len(broken)
+
+
+def test_every_sample_line_parses_as_it_does_in_python(spark, large_snapshot):
+    def load(text):
+        return json.loads(text, parse_int=str, parse_float=str)
+
+    def assert_alike(staged, written, kind):
+        name = kind.typeName()
+        if name == "string" and not isinstance(written, str | None):
+            assert load(staged) == written
+        elif name == "struct" and isinstance(written, dict):
+            for field in kind:
+                assert_alike(staged[field.name], written.get(field.name), field.dataType)
+        elif name == "map" and isinstance(written, dict):
+            for key, value in written.items():
+                assert_alike(dict(staged)[key], value, kind.valueType)
+        elif name == "array" and isinstance(written, list):
+            for pair in zip(staged, written, strict=True):
+                assert_alike(*pair, kind.elementType)
+        else:
+            fits = name == "string" or (name == "boolean" and isinstance(written, bool))
+            assert staged == (written if fits else None)
+
+    lines = landing_lines(spark, large_snapshot).selectExpr("payload", "payload AS line")
+    schema = DECLARED_LAYOUT.json_schema
+    for row in landing.parse_lines(lines, DECLARED_LAYOUT).toArrow().to_pylist():
+        try:
+            record = load(row["line"])
+        except ValueError:
+            record = None
+        fields = {key: row[key.lower()] for key in schema.names}
+        assert_alike(fields, record if isinstance(record, dict) else {}, schema)
+
+
 def test_written_files_read_back_line_for_line(spark, tmp_path):
     plain, packed = slot_path("2025-03-05 10:00"), slot_path("2025-03-05 10:00", "b.json.gz")
     lines = [*reversed(file_lines(plain, "é", "", "3")), *file_lines(packed, "4")]
@@ -131,7 +187,8 @@ def test_widening_keeps_older_files(monkeypatch, tmp_path, warehouse, staged, li
     for slot in ("2025-03-05 10:00", "2025-03-05 10:15"):
         land(tmp_path, slot_path(slot), wide)
 
-    widened = ingest.widen_staging(str(tmp_path), staging, layout)
+    ingest.widen_staging(str(tmp_path), staging, layout)
+    widened = staging.read()
     columns = ("id", "minute", "plangain", "info.cluster_11.solver_version")
     assert rows_of(widened, *columns) == [("old", "00", None, None), ("wide", "15", "0.5", "s1")]
     assert old_files < data_files(staging)

@@ -2,17 +2,18 @@
 
 import itertools
 import random
-from collections import Counter, defaultdict
+from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from meshgauge.operators import codebook
+from meshgauge.operators import joins
 from meshgauge.operators.components import connected_components
 from meshgauge.operators.cube import multi_valued_cube
 from meshgauge.operators.joins import join_nulls_equal, lookup
-from meshgauge.operators.paths import nearest_marked, shortest_paths
-from meshgauge.operators.sequences import stretches, with_running_total, with_sessions
+from meshgauge.operators.sequences import stretches, with_places, with_running_total, with_sessions
+from meshgauge.session import ScratchTables, sql_settings
 from tests.support.records import instant
 from tests.support.results import rows_of
 
@@ -24,10 +25,15 @@ def test_null_keys_match_in_one_join_and_not_in_the_other(spark):
     assert rows_of(lookup(left, right, ["key"], "left")) == [(None, None), ("", 1), ("a", None)]
 
 
+def test_a_prefilter_keeps_all_wanted_rows_and_few_others(spark):
+    passed = joins.prefiltered(spark.range(100_000), spark.range(0, 100_000, 10), "id")
+    assert passed.where("id % 10 = 0").count() == 10_000 <= passed.count() < 10_100
+
+
 @pytest.mark.parametrize("wildcard", ["All", None])
-@pytest.mark.parametrize("coded_values", [2, 100], ids=["as text", "coded"])
-def test_cube_counts_each_row_once_per_combination(spark, monkeypatch, wildcard, coded_values):
-    monkeypatch.setattr(codebook, "MOST_CODED_VALUES", coded_values)
+@pytest.mark.parametrize("limit", [0, joins.MOST_BROADCAST_KEYS], ids=["shuffled", "broadcast"])
+def test_cube_counts_each_row_once_per_combination(spark, monkeypatch, wildcard, limit):
+    monkeypatch.setattr(joins, "MOST_BROADCAST_KEYS", limit)
     rng, pool = random.Random(1), ["x", "y", "All", None]
     rows = [(rng.choices(pool, k=rng.randrange(4)), *rng.choices(pool, k=2), 1) for _ in range(60)]
     expected = Counter(
@@ -78,51 +84,17 @@ def test_a_session_survives_exactly_the_gap(spark):
     assert [session for _, session in sessions] == [1, 1, 1, 1, 2, 2, 2, 3]
 
 
-def breadth_first(edges):
-    targets = defaultdict(set)
-    for graph, source, target in edges:
-        targets[graph, source].add(target)
-    for (graph, source), frontier in list(targets.items()):
-        seen, hops = set(), 1
-        while frontier:
-            yield from ((graph, source, target, hops) for target in frontier)
-            seen |= frontier
-            frontier = set().union(*(targets[graph, node] for node in frontier)) - seen
-            hops += 1
-
-
-@pytest.fixture(scope="module")
-def graphs(spark):
-    """Edges, marked vertices, and the same graphs in pieces of one entry each."""
-    rng = random.Random(3)
-    edges = {(f"g{g}", *rng.choices("abcdefg", k=2)) for g in range(30) for _ in range(g // 2 + 1)}
-    edges |= {("chain", str(n + 1), str(n)) for n in range(37)}
-    edges |= {("ring", str(n), str((n + 1) % 17)) for n in range(17)}
-    marks = {(graph, end): end in ("a", "b", "0") for graph, *ends in edges for end in ends}
-    pieces = [(graph, [(start, None, [end, "absent", None])]) for graph, start, end in edges]
-    pieces += [(graph, [(end, marked, None)]) for (graph, end), marked in marks.items()]
-    vertex = "struct<node: string, marked: boolean, targets: array<string>>"
-    return edges, marks, spark.createDataFrame(pieces, f"graph string, vertices array<{vertex}>")
-
-
-EITHER_WAY = pytest.mark.parametrize("limit", [0, 14, 1000], ids=["joins", "both", "in rows"])
-
-
-@EITHER_WAY
-def test_shortest_paths(graphs, limit):
-    edges, _, pieces = graphs
-    assert rows_of(shortest_paths(pieces, limit)) == sorted(breadth_first(edges))
-
-
-@EITHER_WAY
-def test_nearest_marked_vertices(graphs, limit):
-    edges, marks, pieces = graphs
-    routes = {vertex: [(0, vertex[1])] if marked else [] for vertex, marked in marks.items()}
-    for graph, source, target, hops in breadth_first(edges):
-        if marks[graph, target]:
-            routes[graph, source].append((hops, target))
-    expected = [(*vertex, *min(routes[vertex], default=(None, None))) for vertex in sorted(routes)]
-    assert rows_of(nearest_marked(pieces, limit), "graph", "source", "hops", "target") == expected
+def test_places_run_on_from_range_to_range(spark):
+    with sql_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        ranked = with_places(spark.range(500), F.struct(F.col("id") % 2, "id"))
+    assert rows_of(ranked) == list(enumerate([*range(0, 500, 2), *range(1, 500, 2)], 1))
+
+
+def test_scratch_tables_are_removed_unless_they_are_kept(spark):
+    with ScratchTables(spark) as scratch:
+        tables = [scratch.save(spark.range(3)), scratch.keep(scratch.save(spark.range(3)))]
+        files = [Path(table.inputFiles()[0].removeprefix("file:")) for table in tables]
+    assert [path.exists() for path in files] == [False, True]
 
 
 def test_components_of_chains_stars_and_random_edges(spark):

@@ -127,7 +127,7 @@ def test_outcomes_match_on_the_day_and_a_success_wins(warehouse, staged, outcome
     assert reconcile.reconcile_outcomes(warehouse.summary, reports, TODAY) == []
 
 
-def test_outcomes_of_more_days_than_a_filter_lists_still_match(warehouse, staged, outcomes):
+def test_outcomes_of_many_days_all_match(warehouse, staged, outcomes):
     warehouse.summary.append(core_summary(staged(run(slot="2025-01-20 10:00"))))
     reports = outcomes(*(outcome(day=TODAY.as_of - timedelta(days=n)) for n in range(60)))
     long_lookback = Calendar(TODAY.as_of, lookback_days=60)

@@ -9,12 +9,13 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from meshgauge.kpis.summary import OUTCOME_FLAGS
 from meshgauge.plain_sql import sql_for
+from meshgauge.plans.progress import in_hours
 from meshgauge.plans.rehearsal import restore_warehouse
 from meshgauge.sources.snapshot import change_outcomes, staged_runs
 from meshgauge.streaming import answers, monitors, warehouse_jobs
 from meshgauge.streaming.runner import Feed, catch_up, replay
 from tests.support.records import as_json, full_hour, instant, land, outcome, run, slot_path
-from tests.support.results import assert_same_rows, rows_of, sql_result
+from tests.support.results import assert_same_rows, executed_plan, rows_of, sql_result
 
 
 @pytest.fixture(autouse=True)
@@ -111,3 +112,20 @@ def test_each_file_is_staged_once_even_with_a_lost_checkpoint(tmp_path, warehous
     assert rows_of(warehouse.staging.read(), "id") == [("first",), ("late",)]
     ingest("fresh")
     assert warehouse.staging.row_count() == 2
+
+
+def test_the_streamed_summary_reads_only_the_hours_of_a_batch(warehouse, staged):
+    rows = Feed(staged(*full_hour("2025-03-05 09"), *full_hour("2025-03-05 10")), F.lit(0))
+    replay(partial(warehouse_jobs.stream_core_summary, warehouse=warehouse), rows, deliveries=1)
+    arrivals = in_hours(warehouse_jobs.streamed_runs(warehouse).read(), ["2025-03-05 10"])
+    assert "DataFilters: []" in executed_plan(arrivals.select("id")) and arrivals.count() == 4
+
+
+def test_the_feed_of_distinct_runs_keeps_its_state_on_disk(spark, tmp_path, staged):
+    session, inbox, feed = spark.newSession(), str(tmp_path / "inbox"), str(tmp_path / "feed")
+    for arrivals in ([run(), run(None)], [run(month="09"), run(status=None)]):
+        staged(*arrivals).write.mode("append").parquet(inbox)
+        stream = session.readStream.schema(staged().schema).parquet(inbox)
+        catch_up(monitors.stream_distinct_runs(stream, feed), str(tmp_path / "checkpoint"))
+    assert rows_of(spark.read.parquet(feed), "status") == [(None,), ("succeeded",)]
+    assert "RocksDB" in (tmp_path / "checkpoint" / "offsets" / "0").read_text()
