@@ -31,9 +31,12 @@ from meshgauge.llm.batches import Columns, map_slices, unique_name, with_compute
 from meshgauge.llm.set_links import JaccardTest, link_within_groups
 from meshgauge.llm.words import Words, sliding
 from meshgauge.operators.components import connected_components
-from meshgauge.operators.joins import lookup
+from meshgauge.operators.joins import lookup, prefiltered
 from meshgauge.session import ScratchTables, save_table
 
+# A checksum of the text, its version, tells apart different rows that share an id.
+_TEXT = ["doc_id", "version"]
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -92,37 +95,29 @@ def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
         F.col("doc_id").cast("long"), F.xxhash64("text").alias("version"), "text"
     )
     with ScratchTables(docs.sparkSession) as scratch:
-        sketched = scratch.save(_sketch_each_id(texts, similarity))
-        distinct = scratch.save(
-            sketched.where("n_shingles > 0")
-            .groupBy("fingerprint")
-            .agg(F.min("doc_id").alias("doc_id"), F.first("values").alias("values"))
-        )
-        sketches = distinct.select("doc_id", "values")
-        postings = scratch.save(_rare_postings(sketches, similarity))
-        estimate = JaccardTest(
-            100 * similarity.least_overlap // similarity.sketch_size, similarity.sketch_size
-        )
-        neighbours = scratch.save(
-            _neighbourhoods(link_within_groups(postings, sketches, estimate), postings)
+        sketched = scratch.save(_sketch(texts, similarity))
+        members = scratch.save(_with_representatives(sketched))
+        sketches = scratch.save(
+            sketched.join(members.where("doc_id = representative"), _TEXT, "left_semi")
+            .dropDuplicates(_TEXT)
+            .select("doc_id", "values"),
+            replacing=sketched,
         )
-        wanted = sketched.select("doc_id", "version").join(neighbours, "doc_id", "left_semi")
-        full_sets = scratch.save(_full_sets(texts, scratch.save(wanted), similarity))
+        neighbours = scratch.save(_neighbourhoods(sketches, similarity), replacing=sketches)
+        wanted = scratch.save(members.select(*_TEXT).join(neighbours, "doc_id", "left_semi"))
+        full_sets = scratch.save(_full_sets(texts, wanted, similarity))
         links = link_within_groups(neighbours, full_sets, JaccardTest(similarity.percent))
 
-        roots = connected_components(links).withColumnRenamed("node", "doc_id")
-        by_set = distinct.join(roots, "doc_id", "left").selectExpr(
-            "fingerprint", "coalesce(component, doc_id) AS component_id"
-        )
+        roots = connected_components(links).withColumnRenamed("node", "representative")
         return save_table(
-            lookup(sketched, by_set, ["fingerprint"], "left")
-            .withColumn("component_id", F.coalesce("component_id", "doc_id"))
+            members.join(roots, "representative", "left")
+            .withColumn("component_id", F.coalesce("component", "representative", "doc_id"))
             .withColumn("kept", F.expr("doc_id = component_id"))
             .select("doc_id", "n_shingles", "component_id", "kept", "version")
         )
 
 
-def _sketch_each_id(texts: DataFrame, similarity: Similarity) -> DataFrame:
+def _sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
     def sketch(batch: pa.Array) -> Columns:
         sets = list(_shingle_sets(similarity.shingle_words, batch))
         return {
@@ -131,12 +126,30 @@ def _sketch_each_id(texts: DataFrame, similarity: Similarity) -> DataFrame:
             "values": [values[: similarity.sketch_size].tobytes() for values in sets],
         }
 
-    return (
-        with_computed(texts, ["text"], sketch, "n_shingles long, fingerprint binary, values binary")
-        .groupBy("doc_id")
-        .agg(F.max(F.struct("n_shingles", "version", "fingerprint", "values")).alias("chosen"))
+    schema = "n_shingles long, fingerprint binary, values binary"
+    return with_computed(texts, ["text"], sketch, schema).drop("text")
+
+
+def _with_representatives(sketched: DataFrame) -> DataFrame:
+    """Each id once, with the smallest id that has the same set; null if its set is empty."""
+    per_id = (
+        sketched.groupBy("doc_id")
+        .agg(F.max(F.struct("n_shingles", "version", "fingerprint")).alias("chosen"))
         .select("doc_id", "chosen.*")
     )
+    same_set = per_id.where("n_shingles > 0").groupBy("fingerprint")
+    first = same_set.agg(F.min("doc_id").alias("representative"))
+    return lookup(per_id, first, ["fingerprint"], "left").drop("fingerprint")
+
+
+def _neighbourhoods(sketches: DataFrame, similarity: Similarity) -> DataFrame:
+    """``group``, ``doc_id`` and ``centrality`` of the documents that the estimates connect."""
+    size = similarity.sketch_size
+    estimate = JaccardTest(100 * similarity.least_overlap // size, size)
+    postings = save_table(_rare_postings(sketches, similarity))
+    stars = connected_components(link_within_groups(postings, sketches, estimate))
+    members = stars.selectExpr("component AS group", "explode(array(node, component)) AS doc_id")
+    return members.distinct().join(postings.select("doc_id", "centrality").distinct(), "doc_id")
 
 
 def _rare_postings(sketches: DataFrame, similarity: Similarity) -> DataFrame:
@@ -175,18 +188,11 @@ def _postings(ids: pa.Array, sketches: pa.Array) -> Columns:
     }
 
 
-def _neighbourhoods(links: DataFrame, postings: DataFrame) -> DataFrame:
-    """The members of each connected part, as ``group``, ``doc_id`` and ``centrality``."""
-    stars = connected_components(links).selectExpr("component AS group", "node AS doc_id")
-    centres = stars.selectExpr("group", "group AS doc_id").distinct()
-    return stars.union(centres).join(postings.select("doc_id", "centrality").distinct(), "doc_id")
-
-
 def _full_sets(texts: DataFrame, wanted: DataFrame, similarity: Similarity) -> DataFrame:
     sets_of = partial(_shingle_sets, similarity.shingle_words)
-    key = ["doc_id", "version"]
+    chosen = prefiltered(texts, wanted, "doc_id").join(wanted, _TEXT, "left_semi")
     return map_slices(
-        texts.join(wanted, key, "left_semi").dropDuplicates(key).select("doc_id", "text"),
+        chosen.dropDuplicates(_TEXT).select("doc_id", "text"),
         lambda ids, batch: {"doc_id": ids, "values": [s.tobytes() for s in sets_of(batch)]},
         "doc_id long, values binary",
     )
