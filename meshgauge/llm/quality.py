@@ -38,7 +38,7 @@ _PRIOR_WEIGHTS = {
     "symbol_share": -25.0,
     "exclamation_share": -15.0,
     "capital_share": -5.0,
-    "digit_share": -5.0,
+    "digit_excess": -15.0,
     "repeat_share": -3.0,
     "stutter_share": -6.0,
     "is_duplicate": -2.0,
@@ -49,6 +49,8 @@ PRIOR_LINE_MODEL = ChainCrf(np.array([*_PRIOR_WEIGHTS.values()]), 0.7 * np.eye(2
 
 _REPEAT_WIDTH = 3
 _MOST_NOTICE_WORDS = 25
+# Prose that quotes dates, phone numbers or keys can have this share of digits.
+_DIGIT_SHARE_OF_PROSE = 0.3
 # In training, a short line that this many different texts of the sample share is a template.
 _TEMPLATE_TEXTS = 4
 
@@ -162,6 +164,7 @@ class _Lines:
         stutters[self.word_offsets[:-1]] = False
         place = np.arange(len(self.text))
         last_byte = data[self.words.ends[self.word_offsets[1:] - 1] - 1]
+        digits = self._count((data >= ord("0")) & (data <= ord("9")))
         by_name = {
             "bias": np.ones(len(place)),
             "log_words": np.log(self.n_words),
@@ -169,7 +172,7 @@ class _Lines:
             "symbol_share": self.symbols / self.chars,
             "exclamation_share": self._count(data == ord("!")) / self.chars,
             "capital_share": self._count((data >= ord("A")) & (data <= ord("Z"))) / self.chars,
-            "digit_share": self._count((data >= ord("0")) & (data <= ord("9"))) / self.chars,
+            "digit_excess": np.maximum(digits / self.chars - _DIGIT_SHARE_OF_PROSE, 0),
             "repeat_share": self.repeat_words / self.n_words,
             "stutter_share": ragged.sums(stutters, self.word_offsets) / self.n_words,
             "is_duplicate": self.is_duplicate,

@@ -93,6 +93,8 @@ def test_a_fitted_model_agrees_with_held_out_labels(spark, medium_snapshot):
     held_out = judge_quality(docs, model).join(labels.where("doc_id % 2 = 1"), "doc_id")
     kept = held_out.where("n_words >= 50").toPandas().groupby("quality")["kept"].mean()
     assert kept[1] >= 0.99 and kept[0] <= 0.05
+    with_figures = f"{prose(random.Random(6), 60)} {'0123456789' * 6}."
+    assert judge_quality(documents(spark, [with_figures]), model).first().kept
 
 
 def test_repeated_rows_clashing_columns_and_empty_tables(spark):
