@@ -6,7 +6,6 @@ rows. A task's memory then follows its longest document, not the size of its par
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from itertools import pairwise
 from typing import Any
@@ -19,6 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from meshgauge.llm.columns import unique_name
+
 Columns = Mapping[str, Any]
 
 # Small enough for the temporary arrays of a slice to stay in the processor's caches.
@@ -91,11 +92,6 @@ def slices(batch: pa.RecordBatch, slice_bytes: int = SLICE_BYTES) -> Iterator[pa
         yield batch.slice(first, end - first)
 
 
-def unique_name() -> str:
-    """A name for a working column that cannot clash with a caller's."""
-    return f"_{uuid.uuid4().hex}"
-
-
 def _as_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     def typed(values, kind):
         return values.cast(kind) if isinstance(values, pa.Array) else pa.array(values, kind)

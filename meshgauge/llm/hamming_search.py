@@ -54,7 +54,7 @@ def nearest_codes(
     queries: DataFrame,
     k: int = 10,
     shard_rows: int = 1 << 18,
-    block_rows: int = 1 << 14,
+    block_rows: int = 1 << 17,
 ) -> DataFrame:
     """For each query the ``k`` rows of the corpus whose codes differ from it in the fewest bits.
 

@@ -27,7 +27,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meshgauge.llm import ragged
-from meshgauge.llm.batches import Columns, map_slices, unique_name, with_computed
+from meshgauge.llm.batches import Columns, map_slices, with_computed
+from meshgauge.llm.columns import unique_name
 from meshgauge.llm.set_links import JaccardTest, link_within_groups
 from meshgauge.llm.words import Words, sliding
 from meshgauge.operators.components import connected_components

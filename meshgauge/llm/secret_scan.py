@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meshgauge.llm.batches import unique_name
+from meshgauge.llm.columns import unique_name
 from meshgauge.operators.joins import lookup
 from meshgauge.session import ScratchTables, save_table
 

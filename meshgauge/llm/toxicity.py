@@ -21,7 +21,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meshgauge.llm import ragged
-from meshgauge.llm.batches import Columns, map_slices, unique_name, with_computed
+from meshgauge.llm.batches import Columns, map_slices, with_computed
+from meshgauge.llm.columns import unique_name
 from meshgauge.llm.sampling import labelled_sample
 from meshgauge.llm.toxic_features import FEATURES, dense_features, plain_spellings, terms_of
 from meshgauge.llm.words import Words
