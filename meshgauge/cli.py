@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import logging
+import time
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timezone
 
@@ -21,7 +22,6 @@ from meshgauge.settings import DEFAULT_RULES, Calendar, KpiRules
 from meshgauge.sources.schemas import RecordLayout
 from meshgauge.sources.warehouse import Warehouse
 from meshgauge.streaming import warehouse_jobs
-from meshgauge.streaming.runner import catch_up
 
 log = logging.getLogger(__name__)
 
@@ -35,12 +35,11 @@ def load(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Stage each file as it lands, late ones too."""
-    job = warehouse_jobs.stream_ingest(args.landing, _warehouse(spark, args).staging)
-    if args.every is None:
-        catch_up(job, args.checkpoint)
-    else:
-        job = job.option("checkpointLocation", args.checkpoint).trigger(processingTime=args.every)
-        job.start().awaitTermination()
+    staging = _warehouse(spark, args).staging
+    warehouse_jobs.stream_ingest(args.landing, staging, args.checkpoint)
+    while args.every is not None:
+        time.sleep(args.every)
+        warehouse_jobs.stream_ingest(args.landing, staging, args.checkpoint)
 
 
 def update(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -173,7 +172,7 @@ def _parser() -> argparse.ArgumentParser:
     hours.add_argument("--last-hour", required=True, help="included")
     streamed = command(stream, target, source)
     streamed.add_argument("--checkpoint", required=True, help="a folder that all executors share")
-    streamed.add_argument("--every", help="such as '1 minute'; default: catch up and stop")
+    streamed.add_argument("--every", type=float, help="seconds; default: catch up and stop")
     named = command(query)
     named.add_argument("name", choices=sorted(snapshot_queries()), metavar="name")
     named.add_argument("--snapshot", required=True, help="a folder of <table>.parquet exports")

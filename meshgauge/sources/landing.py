@@ -105,7 +105,9 @@ def read_lines(spark: SparkSession, root: str, folders: Iterable[str] = EVERY_YE
     return _scan(spark, "text", root, folders, F.col("value"))
 
 
-def stream_lines(spark: SparkSession, root: str, max_files_per_batch: int = 10_000) -> DataFrame:
+def stream_lines(
+    spark: SparkSession, root: str, folders: Iterable[str], max_files_per_batch: int = 10_000
+) -> DataFrame:
     """:func:`read_lines` as a stream that takes up each file when it appears."""
     options = {
         "recursiveFileLookup": "true",
@@ -113,7 +115,7 @@ def stream_lines(spark: SparkSession, root: str, max_files_per_batch: int = 10_0
         # By default Spark skips files a week older than the newest. Late files must count.
         "maxFileAge": "36500d",
     }
-    files = spark.readStream.options(**options).text(_pattern(root, EVERY_YEAR))
+    files = spark.readStream.options(**options).text(_pattern(root, folders))
     return _located(files, F.col("value"))
 
 

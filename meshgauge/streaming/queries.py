@@ -21,7 +21,7 @@ from meshgauge.sources import landing
 from meshgauge.sources.snapshot import change_outcomes, landing_lines, staged_runs
 from meshgauge.sources.warehouse import Warehouse
 from meshgauge.streaming import answers, monitors, warehouse_jobs
-from meshgauge.streaming.runner import DELIVERIES, Feed, catch_up, replay
+from meshgauge.streaming.runner import DELIVERIES, Feed, replay
 
 # A parcel holds twelve and a half hours of arrivals, so some hours span two deliveries.
 _PARCEL_MINUTES = 750
@@ -45,7 +45,7 @@ def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     files = Feed(landing_lines(spark, data_dir), F.xxhash64("path"))
     for number in range(DELIVERIES):
         landing.write_files(files.delivery(number, DELIVERIES), root)
-        catch_up(warehouse_jobs.stream_ingest(root, staging), checkpoint)
+        warehouse_jobs.stream_ingest(root, staging, checkpoint)
     return file_inventory(staging.read(), staged_runs(spark, data_dir))
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -13,18 +15,40 @@ from meshgauge.plans.ingest import UnstagedFiles
 from meshgauge.plans.progress import hour_completeness, hour_list, in_hours
 from meshgauge.plans.reconcile import merge_verdicts
 from meshgauge.plans.summarize import replace_hours
+from meshgauge.session import materialize
 from meshgauge.settings import DEFAULT_RULES, KpiRules
 from meshgauge.sources import landing
-from meshgauge.sources.schemas import FILE_COLUMNS
+from meshgauge.sources.schemas import FILE_COLUMNS, STAGED_LAYOUT
 from meshgauge.sources.tables import Table
 from meshgauge.sources.warehouse import Warehouse
-from meshgauge.streaming.runner import for_each_batch, keep_state_on_disk
+from meshgauge.streaming.runner import catch_up, for_each_batch, keep_state_on_disk
 
 _DAY_COLUMNS = ("year", "month", "day")
 
 
-def stream_ingest(landing_root: str, staging: Table) -> DataStreamWriter:
-    """Stage each file once as it lands, also a file that comes late for a loaded slot.
+def stream_ingest(landing_root: str, staging: Table, checkpoint: str) -> list[date]:
+    """Catch up with the landing folder, and return the days that had changed.
+
+    Spark's file source holds every file that it has ever seen in memory. So each day folder has a
+    stream and a checkpoint of its own, which is resumed only if a digest of the day's file names
+    differs from the stored one. No day is too old for that.
+    """
+    files = landing.list_all_files(staging.spark, landing_root)
+    digest = F.bit_xor(F.xxhash64(*FILE_COLUMNS)).alias("digest")
+    days = materialize(files.groupBy(times.source_day().alias("source_day")).agg(digest))
+    caught_up = staging.companion("streamed_days")
+    changed = sorted(day for day, _ in days.subtract(caught_up.read_or_empty(days.schema)).collect())
+
+    staging.create(STAGED_LAYOUT.staging_schema)
+    for day in changed:
+        catch_up(stream_day(landing_root, staging, day), f"{checkpoint}/{day}")
+    if changed:
+        caught_up.overwrite(days)
+    return changed
+
+
+def stream_day(landing_root: str, staging: Table, day: date) -> DataStreamWriter:
+    """Stage each file of a day once as it lands, also a file that comes late for a loaded slot.
 
     Files that have staged rows are skipped, be it from a batch load or from an earlier attempt
     at the same micro-batch. The check reads only the slots that the batch touches. A finished
@@ -35,7 +59,8 @@ def stream_ingest(landing_root: str, staging: Table) -> DataStreamWriter:
         new = UnstagedFiles.among(lines.select(*FILE_COLUMNS).distinct(), staging)
         new.stage(new.parse(lines), announce=True)
 
-    return landing.stream_lines(staging.spark, landing_root).writeStream.foreachBatch(stage)
+    lines = landing.stream_lines(staging.spark, landing_root, [landing.day_folder(day)])
+    return lines.writeStream.foreachBatch(stage)
 
 
 def stream_core_summary(

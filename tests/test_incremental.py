@@ -18,7 +18,6 @@ from meshgauge.sources import landing
 from meshgauge.sources.folded import FoldedTable
 from meshgauge.sources.tables import Table
 from meshgauge.sources.warehouse import Warehouse
-from meshgauge.streaming.runner import catch_up
 from meshgauge.streaming.warehouse_jobs import stream_ingest
 from tests.support.records import (
     as_json,
@@ -122,7 +121,7 @@ def test_a_finished_hour_that_gains_streamed_rows_is_summarized_again(
     warehouse.staging.append(staged(*full_hour(TEN)))
     summarize.summarize_pending_hours(warehouse)
     land(root, slot_path(f"{TEN}:30", "late.json"), as_json(run("late")))
-    catch_up(stream_ingest(str(root), warehouse.staging), str(tmp_path / "checkpoint"))
+    stream_ingest(str(root), warehouse.staging, str(tmp_path / "checkpoint"))
 
     refresh.refresh_kpi_tables(warehouse, reports, Calendar(date(2025, 3, 9)))
     flags = rows_of(warehouse.summary.read(), "optimizationid", "topology_change_succeeded")

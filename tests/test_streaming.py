@@ -1,6 +1,7 @@
 """Streaming jobs end in the same tables however rows are batched, and whenever a batch repeats."""
 
 import os
+from datetime import date
 from functools import partial
 
 import pytest
@@ -9,8 +10,10 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from meshgauge.kpis.summary import OUTCOME_FLAGS
 from meshgauge.plain_sql import sql_for
+from meshgauge.plans.ingest import expire_staging
 from meshgauge.plans.progress import in_hours
 from meshgauge.plans.rehearsal import restore_warehouse
+from meshgauge.settings import Calendar
 from meshgauge.sources.snapshot import change_outcomes, staged_runs
 from meshgauge.streaming import answers, monitors, warehouse_jobs
 from meshgauge.streaming.runner import Feed, catch_up, replay
@@ -100,7 +103,7 @@ def test_an_hour_is_announced_by_the_batch_that_completes_it(warehouse, staged):
 
 def test_each_file_is_staged_once_even_with_a_lost_checkpoint(tmp_path, warehouse):
     def ingest(checkpoint):
-        job = warehouse_jobs.stream_ingest(str(root), warehouse.staging)
+        job = warehouse_jobs.stream_day(str(root), warehouse.staging, date(2025, 3, 5))
         catch_up(job, str(tmp_path / checkpoint))
 
     root, late = tmp_path / "landing", slot_path("2025-03-05 10:00", "late.json")
@@ -114,6 +117,19 @@ def test_each_file_is_staged_once_even_with_a_lost_checkpoint(tmp_path, warehous
     assert warehouse.staging.row_count() == 2
 
 
+def test_only_days_with_new_files_are_resumed_however_old(tmp_path, warehouse):
+    root, old_day, today = tmp_path / "landing", date(2019, 1, 1), date(2025, 3, 5)
+    ingest = partial(warehouse_jobs.stream_ingest, str(root), warehouse.staging, str(tmp_path / "c"))
+    for day in (old_day, today):
+        land(root, slot_path(f"{day} 10:00"), as_json(run("punctual")))
+    assert ingest() == [old_day, today]
+
+    expire_staging(warehouse.staging, Calendar(today))
+    land(root, slot_path(f"{old_day} 10:00", "late.json"), as_json(run("late")))
+    assert (ingest(), ingest()) == ([old_day], [])
+    assert rows_of(warehouse.staging.read(), "year", "id") == [("2019", "late"), ("2025", "punctual")]
+
+
 def test_the_streamed_summary_reads_only_the_hours_of_a_batch(warehouse, staged):
     rows = Feed(staged(*full_hour("2025-03-05 09"), *full_hour("2025-03-05 10")), F.lit(0))
     replay(partial(warehouse_jobs.stream_core_summary, warehouse=warehouse), rows, deliveries=1)
