@@ -42,7 +42,7 @@ def explain_kpi_shift(
     ``contribution`` of the first one that covers it, so contributions add up.
 
     Args:
-        summary: The core summary.
+        summary: The core summary, or rows like it that have a ``source_day``.
         kpis: Numeric summary columns. The one with the clearest jump is explained.
         day: The source day to compare with the day before; by default that of the clearest jump.
         max_slices: The most slices to report.
@@ -69,8 +69,9 @@ def _daily_moments(summary: DataFrame, kpis: Sequence[str]) -> DataFrame:
             kpi=F.lit(kpi), runs=F.count(value), total=F.sum(value), squares=F.sum(value * value)
         )
 
+    day = F.col("source_day") if "source_day" in summary.columns else times.day_of("source_hour")
     return (
-        summary.groupBy(times.day_of("source_hour").alias("day"), *configuration())
+        summary.groupBy(day.alias("day"), *configuration())
         .agg(F.array(*map(moments, kpis)).alias("moments"))
         .select("day", *DIMENSIONS, F.inline("moments"))
         .where(F.col("runs") > 0)

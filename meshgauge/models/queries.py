@@ -8,7 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meshgauge.kpis.queries import core_summary
 from meshgauge.models import anomalies, kpi_shift, patterns, predictions, segments
-from meshgauge.sources.snapshot import DEFAULT_SPLIT_DAY, change_outcomes, staged_runs
+from meshgauge.sources.snapshot import (
+    DEFAULT_SPLIT_DAY,
+    change_outcomes,
+    staged_runs,
+    summary_archive,
+)
 
 
 def rollout_failure_model(
@@ -41,6 +46,11 @@ def explain_kpi_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpi_shift.explain_kpi_shift(core_summary(spark, data_dir))
 
 
+def explain_archived_kpi_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The slices behind the clearest day-to-day jump of a KPI in the summary archive."""
+    return kpi_shift.explain_kpi_shift(summary_archive(spark, data_dir))
+
+
 def unusual_proposals(spark: SparkSession, data_dir: str) -> DataFrame:
     """All surprising proposals, ranked, with the reasons."""
     return anomalies.unusual_proposals(staged_runs(spark, data_dir))

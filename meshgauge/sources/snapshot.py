@@ -42,3 +42,8 @@ def finished_hours(spark: SparkSession, folder: str) -> DataFrame:
 def dashboard_views(spark: SparkSession, folder: str) -> DataFrame:
     """The filter settings that dashboard users have saved."""
     return _read(spark, folder, "dashboard_views")
+
+
+def summary_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-run KPI rows by ``source_day``, kept from a period whose staged rows have expired."""
+    return _read(spark, folder, "summary_archive")

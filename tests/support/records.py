@@ -11,8 +11,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from meshgauge.dashboard.dimensions import ALL, DIMENSIONS
+from meshgauge.dashboard.dimensions import ALL, DIMENSIONS, LIST_DIMENSIONS, SCALAR_DIMENSIONS
 from meshgauge.functions.times import QUARTERS, SLOT_COLUMNS
+from meshgauge.models.kpi_shift import DASHBOARD_KPIS
 from meshgauge.sources.landing import slot_folder
 from meshgauge.sources.schemas import STAGED_LAYOUT
 
@@ -35,6 +36,14 @@ SCHEMAS = {
     ),
     "finished_hours": pa.schema({"source_hour": _TEXT, "finished_at": _INSTANT}),
     "dashboard_views": pa.schema({"view_id": pa.int64(), **dict.fromkeys(DIMENSIONS, _TEXT)}),
+    "summary_archive": pa.schema(
+        {
+            "source_day": pa.date32(),
+            **dict.fromkeys(LIST_DIMENSIONS.values(), pa.list_(_TEXT)),
+            **dict.fromkeys(SCALAR_DIMENSIONS, _TEXT),
+            **dict.fromkeys(DASHBOARD_KPIS, pa.int64()),
+        }
+    ),
 }
 
 START = datetime(2025, 3, 5, 10, tzinfo=timezone.utc)

@@ -143,6 +143,12 @@ def test_a_shift_is_traced_to_the_overlapping_slices_that_caused_it(planted_summ
     assert report.explained_share.max() == pytest.approx(1)
 
 
+def test_the_archives_clearest_jump_is_mostly_explained(spark, medium_snapshot):
+    report = queries.explain_archived_kpi_shift(spark, medium_snapshot).toPandas()
+    assert abs(report.z_score[0]) > 4 and report.explained_share.max() >= 0.9
+    assert ((report.slice_after - report.slice_before) * report.z_score > 0).all()
+
+
 def test_a_day_without_a_shift_has_no_explanation(planted_summary):
     assert kpi_shift.explain_kpi_shift(planted_summary, day=date(2025, 3, 4)).count() == 0
 
