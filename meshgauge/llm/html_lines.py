@@ -9,7 +9,8 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter
-from dataclasses import dataclass, field
+from dataclasses import dataclass
+from itertools import accumulate
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -75,26 +76,29 @@ class Line:
 
 def text_lines(page: str) -> list[Line]:
     """The non-empty blocks of a page, without those that its markup declares as furniture."""
-    # Some sites wrap the whole page in a form, or in an element with a misleading class.
-    return _Reader(trusts_hints=True).read(page) or _Reader(trusts_hints=False).read(page)
+    return _Reader().read(page)
 
 
 @dataclass
 class _Element:
+    """An element and its range of lines. ``suspect`` is the innermost that hints at furniture."""
+
     name: str
-    hidden: bool
     region: Region
-    lines_before: int
+    hidden: bool = False
+    suspect: _Element | None = None
+    first_line: int = 0
+    end_line: int = 0
 
 
-@dataclass
 class _Reader:
-    trusts_hints: bool
-    lines: list[Line] = field(default_factory=list)
-    stack: list[_Element] = field(default_factory=lambda: [_Element("", False, Region(), 0)])
-    open_names: Counter = field(default_factory=Counter)
-    parts: list[str] = field(default_factory=list)
-    link_chars: int = 0
+    def __init__(self) -> None:
+        self._lines: list[Line] = []
+        self._suspects: list[_Element | None] = []
+        self._stack = [_Element("", Region())]
+        self._open_names: Counter[str] = Counter()
+        self._parts: list[str] = []
+        self._link_chars = 0
 
     def read(self, page: str) -> list[Line]:
         position = 0
@@ -110,68 +114,85 @@ class _Reader:
                     self._open(name, markup["attributes"])
         self._add_text(page[position:])
         self._end_line()
-        while self.stack:
+        while self._stack:
             self._pop()
-        if self.trusts_hints or any(line.is_title or line.is_declared for line in self.lines):
-            return self.lines
-        return []
+        return self._cleared_lines()
+
+    def _cleared_lines(self) -> list[Line]:
+        """Some sites wrap the article itself in a form, or give it a class like "comments-open"."""
+        titles = [0, *accumulate(line.is_title for line in self._lines)]
+        chars = [0, *accumulate(len(line.text) for line in self._lines)]
+
+        def wraps_article(element: _Element) -> bool:
+            first, end = element.first_line, element.end_line
+            is_central = titles[end] > titles[first] or end - first == len(self._lines)
+            return is_central and end - first > 1 and 3 * (chars[end] - chars[first]) >= chars[-1]
+
+        judged = zip(self._lines, self._suspects)
+        return [line for line, suspect in judged if suspect is None or wraps_article(suspect)]
+
+    def _is_in(self, *names: str) -> bool:
+        return any(self._open_names[name] for name in names)
 
     def _add_text(self, raw: str) -> None:
-        if raw and not self.stack[-1].hidden:
-            self.parts.append(html.unescape(raw))
-            if self.open_names["a"]:
-                self.link_chars += len(" ".join(self.parts[-1].split()))
+        if raw and not self._stack[-1].hidden:
+            self._parts.append(html.unescape(raw))
+            if self._is_in("a"):
+                self._link_chars += len(" ".join(self._parts[-1].split()))
 
     def _end_line(self) -> None:
-        if text := " ".join("".join(self.parts).split()):
-            is_title = self.open_names["h1"] > 0
-            is_link = 2 * self.link_chars > len(text) and not is_title
-            is_declared = self.open_names["article"] + self.open_names["main"] > 0
-            self.lines.append(Line(text, self.stack[-1].region, is_link, is_title, is_declared))
-        self.parts, self.link_chars = [], 0
+        if text := " ".join("".join(self._parts).split()):
+            element, is_title = self._stack[-1], self._is_in("h1")
+            is_link = 2 * self._link_chars > len(text) and not is_title
+            is_declared = self._is_in("article", "main")
+            self._lines.append(Line(text, element.region, is_link, is_title, is_declared))
+            self._suspects.append(element.suspect)
+        self._parts, self._link_chars = [], 0
 
     def _open(self, name: str, written_attributes: str) -> None:
         if name in _VOID or (name == "svg" and written_attributes.endswith("/")):
             return
         if name in _BLOCKS:
             self._close("p")
-        if name in _ENDED_BY_SIBLING and self.stack[-1].name == name:
+        if name in _ENDED_BY_SIBLING and self._stack[-1].name == name:
             self._pop()
         attributes = {
             key: value.strip("\"'") for key, value in _ATTRIBUTE.findall(written_attributes.lower())
         }
-        outer = self.stack[-1]
-        region = outer.region
-        if name in _LAYOUT and not self.open_names["article"]:
-            region = Region(name, attributes.get("class", ""), region)
-        hidden = outer.hidden or self._is_furniture(name, attributes)
-        self.stack.append(_Element(name, hidden, region, len(self.lines)))
-        self.open_names[name] += 1
+        outer = self._stack[-1]
+        element = _Element(name, outer.region, outer.hidden, outer.suspect, len(self._lines))
+        if name in _LAYOUT and not self._is_in("article"):
+            element.region = Region(name, attributes.get("class", ""), outer.region)
+        if _is_never_content(name, attributes):
+            element.hidden = True
+        elif self._hints_at_furniture(name, attributes):
+            element.suspect = element
+            element.hidden |= name not in _BLOCKS
+        self._stack.append(element)
+        self._open_names[name] += 1
 
     def _close(self, name: str) -> None:
-        while self.open_names[name] and self._pop() != name:
+        while self._open_names[name] and self._pop() != name:
             pass
 
     def _pop(self) -> str:
-        element = self.stack.pop()
-        self.open_names[element.name] -= 1
+        element = self._stack.pop()
+        self._open_names[element.name] -= 1
+        element.end_line = len(self._lines)
         # The element that opened a region is the last in it to close, and so has the last word.
-        element.region.n_lines = len(self.lines) - element.lines_before
+        element.region.n_lines = element.end_line - element.first_line
         return element.name
 
-    def _is_furniture(self, name: str, attributes: dict[str, str]) -> bool:
-        if name in _FURNITURE or "hidden" in attributes:
-            return True
-        if "display:none" in attributes.get("style", "").replace(" ", ""):
-            return True
-        is_page_level = not self.open_names["article"] + self.open_names["main"]
-        if name == "header":
-            return is_page_level
-        if not self.trusts_hints or name in _WHOLE_PAGE:
-            return False
-        if not attributes:
+    def _hints_at_furniture(self, name: str, attributes: dict[str, str]) -> bool:
+        hints = " ".join(attributes[key] for key in ("class", "id", "role") if key in attributes)
+        if "header" in (name, *hints.split()):
+            return not self._is_in("article", "main")
+        if not hints or name in _WHOLE_PAGE:
             return name == "form"
-        hints = " ".join(attributes.get(key, "") for key in ("class", "id", "role"))
-        words = set(re.findall("[a-z]+", _STATE_CLASS.sub("", hints)))
-        is_page_header = is_page_level and "header" in hints.split()
-        return name == "form" or is_page_header or not words.isdisjoint(_FURNITURE_WORDS)
+        words = re.findall("[a-z]+", _STATE_CLASS.sub("", hints))
+        return name == "form" or not _FURNITURE_WORDS.isdisjoint(words)
+
+
+def _is_never_content(name: str, attributes: dict[str, str]) -> bool:
+    style = attributes.get("style", "").replace(" ", "")
+    return name in _FURNITURE or "hidden" in attributes or "display:none" in style

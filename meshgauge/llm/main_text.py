@@ -13,7 +13,8 @@ passes from one region to the next.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import accumulate
+from dataclasses import dataclass
+from itertools import accumulate, pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -21,6 +22,11 @@ from pyspark.sql import DataFrame
 from meshgauge.llm.batches import Columns, with_computed
 from meshgauge.llm.html_lines import Line, Region, text_lines
 
+# The regions that span a whole page, and so say nothing about what belongs together.
+_PAGE = ("", "body")
+# A title, a byline and a lead may stand apart from the body of their article.
+_HEAD_LINES = 3
+
 
 def extract_main_text(pages: DataFrame, window: int = 3, surge: int = 80) -> DataFrame:
     """Add the article of each row's ``html`` as ``text``, and its code points as ``n_chars``.
@@ -44,51 +50,93 @@ def extract_main_text(pages: DataFrame, window: int = 3, surge: int = 80) -> Dat
 
 def main_text(page: str, window: int = 3, surge: int = 80) -> str:
     """The article of one page."""
-    lines = text_lines(page)
-    lines = [line for line in lines if line.is_declared] or lines
-    hills = list(_hills(lines, window))
-    if not hills:
+    if not (hills := list(_hills(text_lines(page), window))):
         return ""
-    surge = min(surge, max(peak for peak, _ in hills))
-    surging = [stretch for peak, stretch in hills if peak >= surge]
-    # A title counts as a surge of its own, so that a brief article is not lost to its comments.
-    titled = [stretch for _, stretch in hills if any(line.is_title for line in stretch)]
-    article = max([s for s in titled if len(s) > 1] or surging, key=_length)
-
-    # Link lists and boxes interrupt an article, which then goes on in the same region.
-    home = _region_of(article[0])
-    within_home = _regions_within(home, lines)
-    return "\n".join(
-        line.text
-        for peak, stretch in hills
-        if _is_alike(region := _region_of(stretch[0]), home)
-        or (peak >= surge and region in within_home)
-        or (all(line.is_title for line in stretch) and region is home.parent)
-        for line in stretch
-    )
+    surge = min(surge, max(hill.peak for hill in hills))
+    article = _with_continuations(hills, _main_hill(hills, surge), surge)
+    return "\n".join(line.text for hill in article for line in hill.lines)
+
+
+@dataclass(frozen=True, eq=False)
+class _Hill:
+    """The lines between two dives of the distribution, and the highest sum among them."""
+
+    lines: list[Line]
+    peak: int
 
+    @property
+    def region(self) -> Region:
+        return _region_of(self.lines[0])
 
-def _hills(lines: list[Line], window: int) -> Iterator[tuple[int, list[Line]]]:
-    """The stretches of lines between the dives of the distribution, each with its highest sum."""
+    @property
+    def has_title(self) -> bool:
+        return any(line.is_title for line in self.lines)
+
+    @property
+    def body_length(self) -> int:
+        return sum(_length(line) for line in self.lines if not line.is_title)
+
+
+def _hills(lines: list[Line], window: int) -> Iterator[_Hill]:
     blanks: list[Line | None] = [None] * window
-    laid_out = list(blanks)
-    for previous, line in zip([None, *lines], lines):
-        if previous and not _is_alike(_region_of(previous), _region_of(line)):
+    laid_out = blanks + lines[:1]
+    for previous, line in pairwise(lines):
+        if not _is_alike(_region_of(previous), _region_of(line)):
             laid_out += blanks
         laid_out.append(line)
     laid_out += blanks
 
-    running = [0, *accumulate(_length([line]) if line else 0 for line in laid_out)]
+    running = [0, *accumulate(map(_length, laid_out))]
     block_sums = [after - before for before, after in zip(running, running[window:])]
     dives = [place for place, total in enumerate(block_sums) if total == 0]
-    for dive, next_dive in zip(dives, dives[1:]):
+    for dive, next_dive in pairwise(dives):
         if next_dive > dive + 1:
-            stretch = [line for line in laid_out[dive + window : next_dive] if line]
-            yield max(block_sums[dive:next_dive]), stretch
+            between = [line for line in laid_out[dive + window : next_dive] if line]
+            yield _Hill(between, max(block_sums[dive:next_dive]))
 
 
-def _length(lines: list[Line]) -> int:
-    return sum(len(line.text) for line in lines if not line.is_link)
+def _main_hill(hills: list[_Hill], surge: int) -> int:
+    """The place of the hill that carries the article.
+
+    Comments can outweigh a brief article, so a title or an ``article`` element goes before size.
+    """
+    declared = [hill for hill in hills if hill.lines[0].is_declared]
+    likeliest = (
+        [hill for hill in declared if hill.has_title]
+        or [hill for hill in hills if hill.has_title and hill.body_length >= surge]
+        or declared
+        or [hill for hill in hills if hill.peak >= surge]
+    )
+    main = max(likeliest, key=lambda hill: hill.body_length)
+    place = hills.index(main)
+    return place + 1 if main is not hills[-1] and _is_head_of(main, hills[place + 1]) else place
+
+
+def _is_head_of(head: _Hill, body: _Hill) -> bool:
+    if not head.has_title or body.has_title or head.region.name in ("article", *_PAGE):
+        return False
+    in_one_region = sum(_region_of(line) is body.region for line in body.lines)
+    is_brief = len(head.lines) <= _HEAD_LINES and len(head.lines) < in_one_region
+    return is_brief and head.body_length < body.body_length
+
+
+def _with_continuations(hills: list[_Hill], main: int, surge: int) -> list[_Hill]:
+    """Link lists and boxes interrupt an article, which then goes on in the same region."""
+    home = hills[main].region
+    own = [place for place, hill in enumerate(hills) if _is_alike(hill.region, home)]
+    first, last = own[0], own[-1]
+    if first and _is_head_of(hills[first - 1], hills[first]):
+        first -= 1
+    while home.name not in _PAGE and last + 1 < len(hills):
+        following = hills[last + 1]
+        if following.region.parent is not home or following.peak < surge:
+            break
+        last += 1
+    return hills[first : last + 1]
+
+
+def _length(line: Line | None) -> int:
+    return 0 if line is None or line.is_link else len(line.text)
 
 
 def _region_of(line: Line) -> Region:
@@ -103,14 +151,3 @@ def _is_alike(one: Region, other: Region) -> bool:
     """Whether two regions are the same, or siblings of one class."""
     same_class = one.classes != "" and one.classes == other.classes
     return one is other or (same_class and one.parent is other.parent)
-
-
-def _regions_within(home: Region, lines: list[Line]) -> set[Region]:
-    is_within: dict[Region | None, bool] = {home: True, None: False}
-    for line in lines:
-        path, region = [], line.region
-        while region not in is_within:
-            path.append(region)
-            region = region.parent
-        is_within |= dict.fromkeys(path, is_within[region])
-    return {region for region, within in is_within.items() if within}

@@ -11,7 +11,7 @@ from meshgauge.llm.main_text import extract_main_text, main_text
 from tests.llm.corpus import prose, records, with_clashes
 
 RNG = random.Random(1)
-TITLE, BODY = "A title", [prose(RNG, 60), "Short.", prose(RNG, 45), "Bye."]
+TITLE, BODY = "A title", [prose(RNG, 30), "Short.", prose(RNG, 75), "Bye."]
 ARTICLE = "\n".join([TITLE, *BODY])
 HEADING, PARAGRAPHS = f"<h1>{TITLE}</h1>", [f"<p>{line}</p>" for line in BODY]
 MARKED_UP = HEADING + "".join(PARAGRAPHS)
@@ -38,6 +38,12 @@ PAGES = {
     f"<div class=part>{''.join(PARAGRAPHS[2:])}</div></div><div>{NOTICE}</div>",
     "comments as articles": f"<main><article>{MARKED_UP}</article><h2>Replies</h2>"
     + COMMENTS.replace("div", "article"),
+    "a misleading class": f"<div>{NOTICE}</div><div class='post comments-open'>{MARKED_UP}"
+    f"<p class=share>{NOTICE}</p></div>",
+    "comments inside the wrapper": f"<div>{MARKED_UP}<div>{COMMENTS}</div></div>",
+    "teasers as articles": f"<div>{MARKED_UP}</div><div><article><p>{NOTICE}</p></article></div>",
+    "a head apart from its body": f"<div><div>{HEADING}{PARAGRAPHS[0]}</div>"
+    f"<div>{''.join(PARAGRAPHS[1:])}</div></div><div>{COMMENTS}</div>",
     "a form around everything": f"<form><div>{LINKS}</div><div>{MARKED_UP}</div></form>",
     "hidden and raw text": "<head><title>x</title><style>p{}</style><SCRIPT>a='</p><p>b'</SCRIPT>"
     f"<!-- <p>c</p> --><p hidden>d<div style='display: none'>e</div>{MARKED_UP}<script>f",
