@@ -85,6 +85,8 @@ def fit_toxicity_model(
         lexicon, without_fold = _learn_lexicons(sample, sizes, max_terms)
         described = _with_features(sample, without_fold, F.col("fold"))
         described = scratch.save(described.select("label", "fold", _VECTOR))
+        # The sample is bounded, and in one fixed order equally good splits always tie alike.
+        described = described.coalesce(1).sortWithinPartitions("fold", "label", _VECTOR)
         can_calibrate = sizes[0].all() and sizes[1:].sum(axis=0).all()
         boosting = GBTClassifier(
             featuresCol=_VECTOR, maxIter=n_trees, maxDepth=3, stepSize=0.2, maxBins=128, seed=0
