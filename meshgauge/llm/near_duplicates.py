@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from meshgauge.llm import ragged
 from meshgauge.llm.batches import Columns, map_slices, with_computed
 from meshgauge.llm.columns import unique_name
-from meshgauge.llm.set_links import JaccardTest, link_within_groups
+from meshgauge.llm.set_links import BLOCK_MEMBERS, JaccardTest, link_within_groups
 from meshgauge.llm.words import Words, sliding
 from meshgauge.operators.components import connected_components
 from meshgauge.operators.joins import lookup, prefiltered
@@ -37,6 +37,7 @@ from meshgauge.session import ScratchTables, save_table
 
 # A checksum of the text, its version, tells apart different rows that share an id.
 _TEXT = ["doc_id", "version"]
+_POSTINGS = "group long, doc_id long, size long"
 
 
 @dataclass(frozen=True)
@@ -107,7 +108,8 @@ def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
         neighbours = scratch.save(_neighbourhoods(sketches, similarity), replacing=sketches)
         wanted = scratch.save(members.select(*_TEXT).join(neighbours, "doc_id", "left_semi"))
         full_sets = scratch.save(_full_sets(texts, wanted, similarity))
-        links = link_within_groups(neighbours, full_sets, JaccardTest(similarity.percent))
+        hopeful = neighbours.join(_loners(neighbours, full_sets, similarity), "doc_id", "left_anti")
+        links = link_within_groups(scratch.save(hopeful), full_sets, JaccardTest(similarity.percent))
 
         roots = connected_components(links).withColumnRenamed("node", "representative")
         return save_table(
@@ -146,7 +148,9 @@ def _with_representatives(sketched: DataFrame) -> DataFrame:
 def _neighbourhoods(sketches: DataFrame, similarity: Similarity) -> DataFrame:
     """``group``, ``doc_id`` and ``centrality`` of the documents that the estimates connect."""
     size = similarity.sketch_size
-    estimate = JaccardTest(100 * similarity.least_overlap // size, size)
+    # Twice this bar would lose no link. But documents that are mostly one template should all
+    # pass with their leader, or they would have to be compared with each other.
+    estimate = JaccardTest(50 * similarity.least_overlap // size, size)
     postings = save_table(_rare_postings(sketches, similarity))
     stars = connected_components(link_within_groups(postings, sketches, estimate))
     members = stars.selectExpr("component AS group", "explode(array(node, component)) AS doc_id")
@@ -159,19 +163,19 @@ def _rare_postings(sketches: DataFrame, similarity: Similarity) -> DataFrame:
     If two sketches share n values, they still share one after each has skipped its n - 1 most
     common. A document's ``centrality`` is the mean length of the lists of all its values.
     """
-    postings = map_slices(sketches, _postings, "group long, doc_id long, retained int")
+    postings = map_slices(sketches, _postings, _POSTINGS)
     lengths = postings.groupBy("group").count().where("count > 1")
     of_document = Window.partitionBy("doc_id")
     commonness = F.row_number().over(of_document.orderBy(F.desc("count"), "group"))
     overlap = F.least(
-        F.expr(f"(retained * {similarity.percent} + 99) DIV 100"), F.lit(similarity.least_overlap)
+        F.expr(f"(size * {similarity.percent} + 99) DIV 100"), F.lit(similarity.least_overlap)
     )
     return (
         lookup(postings, lengths, ["group"])
         .select(
             "group",
             "doc_id",
-            (F.sum("count").over(of_document) / F.col("retained")).alias("centrality"),
+            (F.sum("count").over(of_document) / F.col("size")).alias("centrality"),
             (commonness >= overlap).alias("rare"),
         )
         .where("rare")
@@ -179,13 +183,13 @@ def _rare_postings(sketches: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
-def _postings(ids: pa.Array, sketches: pa.Array) -> Columns:
-    data, offsets = ragged.flat_bytes(sketches)
+def _postings(ids: pa.Array, sets: pa.Array) -> Columns:
+    data, offsets = ragged.flat_bytes(sets)
     sizes = np.diff(offsets) // 8
     return {
         "group": data.view(np.int64),
         "doc_id": np.repeat(ids.to_numpy(), sizes),
-        "retained": np.repeat(sizes, sizes),
+        "size": np.repeat(sizes, sizes),
     }
 
 
@@ -199,6 +203,24 @@ def _full_sets(texts: DataFrame, wanted: DataFrame, similarity: Similarity) -> D
     )
 
 
+def _loners(neighbours: DataFrame, full_sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members of crowded neighbourhoods that have too many shingles of their own for a link.
+
+    Counting rules them out in linear time, where comparing would take quadratic time.
+    """
+    crowded = neighbours.groupBy("group").count().where(F.col("count") > BLOCK_MEMBERS)
+    sets = full_sets.join(lookup(neighbours, crowded, ["group"]), "doc_id", "left_semi")
+    return (
+        map_slices(sets, _postings, _POSTINGS)
+        .groupBy("group")
+        .agg(F.expr("count(*) holders"), F.expr("min(doc_id) doc_id"), F.expr("min(size) size"))
+        .where("holders = 1")
+        .groupBy("doc_id", "size")
+        .count()
+        .where(f"100 * (size - count) < {similarity.percent} * size")
+    )
+
+
 def _shingle_sets(width: int, texts: pa.Array) -> Iterator[np.ndarray]:
     """The sorted, distinct shingle hashes of each text."""
     words = Words.of(pc.ascii_lower(texts))

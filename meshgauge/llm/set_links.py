@@ -24,9 +24,9 @@ from meshgauge.llm.batches import Columns, map_partition, map_slices
 from meshgauge.operators.joins import lookup
 from meshgauge.session import ScratchTables, save_table
 
-# A block of a tile has about 256 members, or fewer if their sets would exceed 8 MB.
+# A block of a tile has about this many members, or fewer if their sets would exceed these bytes.
+BLOCK_MEMBERS = 256
 _BLOCK_BYTES = 8 << 20
-_LEAST_MEMBER_BYTES = _BLOCK_BYTES // 256
 _EDGES_PER_BATCH = 10_000
 
 
@@ -113,7 +113,7 @@ def _test_against_leaders(
 
 def _tiles(followers: DataFrame, sets: DataFrame) -> DataFrame:
     """Lay out each group as a grid: blocks of its strays by blocks of all its followers."""
-    load = F.greatest("bytes", F.lit(_LEAST_MEMBER_BYTES))
+    load = F.greatest("bytes", F.lit(_BLOCK_BYTES // BLOCK_MEMBERS))
 
     def blocks(loads: Column) -> Column:
         return F.ceil(F.sum(loads) / _BLOCK_BYTES).cast("int")

@@ -7,7 +7,7 @@ import string
 import numpy as np
 import pytest
 
-from meshgauge.llm import queries, set_links
+from meshgauge.llm import near_duplicates, queries, set_links
 from meshgauge.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups
 from meshgauge.llm.set_links import JaccardTest
 from meshgauge.plain_sql import sql_for
@@ -60,7 +60,8 @@ def tangled_texts():
 
 @pytest.mark.parametrize("width", [2, 5])
 def test_groups_equal_those_of_all_pairs(spark, monkeypatch, tangled_texts, width):
-    monkeypatch.setattr(set_links, "_LEAST_MEMBER_BYTES", set_links._BLOCK_BYTES // 40)
+    for module in (set_links, near_duplicates):
+        monkeypatch.setattr(module, "BLOCK_MEMBERS", 40)
     found = near_duplicate_groups(documents(spark, tangled_texts), Similarity(width))
     assert rows_of(found) == groups_by_all_pairs(tangled_texts, width)
 
@@ -83,6 +84,20 @@ def test_a_crowd_of_near_copies_costs_one_link_each(spark):
     assert set_links.link_within_groups(members, sets, JaccardTest(80)).count() == 2999
 
 
+def test_documents_that_only_share_a_template_are_not_compared_in_pairs(spark, monkeypatch):
+    def counted(*arguments):
+        tile_rows.append(tiles(*arguments).count())
+        return tiles(*arguments)
+
+    rng, tiles, tile_rows = random.Random(3), set_links._tiles, []
+    template = invented_words(rng, 140)
+    texts = [" ".join(template + invented_words(rng, 60)) for _ in range(3000)]
+    monkeypatch.setattr(set_links, "_tiles", counted)
+    groups = near_duplicate_groups(documents(spark, [*texts, texts[7] + " more"]))
+    assert rows_of(groups.where("NOT kept"), "doc_id", "component_id") == [(3000, 7)]
+    assert sum(tile_rows) < 2 * len(texts)
+
+
 def test_one_row_stays_despite_repeated_rows_and_clashing_columns(spark):
     long, short = "a b c d e f g h", "x y"
     docs = documents(spark, [long, long, long, short, None, long], doc_id=[3, 3, 4, 3, 5, None])
