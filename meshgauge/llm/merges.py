@@ -7,8 +7,6 @@ import heapq
 import numpy as np
 import pandas as pd
 
-from meshgauge.llm import ragged
-
 _NEVER = np.iinfo(np.int32).max
 
 # Merging words in step takes one round per merge, which is quadratic in a word's length.

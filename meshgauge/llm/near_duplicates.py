@@ -108,8 +108,9 @@ def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
         neighbours = scratch.save(_neighbourhoods(sketches, similarity), replacing=sketches)
         wanted = scratch.save(members.select(*_TEXT).join(neighbours, "doc_id", "left_semi"))
         full_sets = scratch.save(_full_sets(texts, wanted, similarity))
-        hopeful = neighbours.join(_loners(neighbours, full_sets, similarity), "doc_id", "left_anti")
-        links = link_within_groups(scratch.save(hopeful), full_sets, JaccardTest(similarity.percent))
+        loners = _loners(neighbours, full_sets, similarity)
+        hopeful = scratch.save(neighbours.join(loners, "doc_id", "left_anti"))
+        links = link_within_groups(hopeful, full_sets, JaccardTest(similarity.percent))
 
         roots = connected_components(links).withColumnRenamed("node", "representative")
         return save_table(

@@ -25,8 +25,8 @@ ODD_TEXTS = [
     "one",
     "ONE",
     "\none\n\none\none \none",
-    "no break or\u0085next\x1cfield",
-    "Ünï çödé 語 😀 é \x00 ﬁ İ",
+    "no\u00a0break\u2003or\u0085next\x1cfield",
+    "Ünï çödé 語 😀 e\u0301 \x00 ﬁ İ",
     "a a a a a",
 ]
 

@@ -17,7 +17,7 @@ from meshgauge.llm.merges import MergeRules
 from meshgauge.llm.queries import standard_vocabulary
 from tests.llm.corpus import ODD_TEXTS, documents, prose, records, with_clashes
 
-FRAGMENTS = [*"' '  \n\t\x1c\x85 　stredvmlS9²!é語😀́", "<|endoftext|>", "<|endof"]
+FRAGMENTS = [*"' '  \n\t\x1c\x85\u00a0\u3000stredvmlS9²!é語😀\u0301", "<|endoftext|>", "<|endof"]
 
 
 @pytest.fixture(scope="module")
@@ -54,7 +54,7 @@ def test_any_texts_encode_as_in_the_library(assert_encoded_alike, texts):
 
 def test_dense_mixtures_and_every_seventh_character(assert_encoded_alike):
     rng = random.Random(1)
-    assert_encoded_alike(["".join(rng.choices(FRAGMENTS, k=rng.randrange(12))) for _ in range(9000)])
+    assert_encoded_alike(["".join(rng.choices(FRAGMENTS, k=n % 12)) for n in range(9000)])
     code_points = [*range(0, 0xD800, 7), *range(0xE000, 0x32000, 7)]
     assert_encoded_alike([f"a{chr(code_point)}1 {chr(code_point)}!" for code_point in code_points])
 
@@ -84,7 +84,8 @@ def test_round_trip_with_odd_rows_and_clashing_columns(spark, vocabulary, librar
     result = records(bpe.decode(bpe.encode(docs, vocabulary), vocabulary))
     for text, row in zip(texts, result, strict=True):
         ids = library.encode(text or "", add_special_tokens=False).ids
-        assert (ids_in(row["tokens"]), row["n_tokens"], row["decoded"]) == (ids, len(ids), text or "")
+        assert (ids_in(row["tokens"]), row["n_tokens"]) == (ids, len(ids))
+        assert row["decoded"] == (text or "")
     assert bpe.decode(bpe.encode(documents(spark, []), vocabulary), vocabulary).isEmpty()
 
 

@@ -74,7 +74,8 @@ def test_an_empty_side_gives_no_neighbours(spark):
 
 
 def test_the_query_has_full_recall(spark, large_snapshot):
-    vectors = rows_of(queries.read_table(spark, large_snapshot, "embeddings"), "vec_id", "embedding")
+    embeddings = queries.read_table(spark, large_snapshot, "embeddings")
+    vectors = rows_of(embeddings, "vec_id", "embedding")
     corpus = [(vec_id, bytes(np.packbits(np.array(vector) > 0))) for vec_id, vector in vectors]
     expected = nearest_by_scanning(corpus, [row for row in corpus if row[0] % 100 == 0], 10)
     assert rows_of(queries.hamming_neighbours(spark, large_snapshot)) == expected

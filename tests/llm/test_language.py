@@ -35,7 +35,7 @@ def test_scores_are_the_posteriors_of_plain_naive_bayes(spark, model):
     for text, row in zip(texts, records(identify_languages(documents(spark, texts), model))):
         odds = {}
         for lang, n_documents in Counter(lang for lang, _ in EXAMPLES).items():
-            seen = Counter(g for own, example in EXAMPLES if own == lang for g in ngrams_of(example))
+            seen = Counter(g for own, known in EXAMPLES if own == lang for g in ngrams_of(known))
             chances = [(seen[g] + 0.1) / (seen.total() + 0.1 * 2**18) for g in ngrams_of(text)]
             odds[lang] = n_documents * math.prod(chances)
         assert row["lang_pred"] == max(odds, key=odds.get)

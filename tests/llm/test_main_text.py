@@ -18,6 +18,7 @@ MARKED_UP = HEADING + "".join(PARAGRAPHS)
 LINKS = "<ul>" + "".join(f"<li><a href='/{n}'>{prose(RNG, 4)}</a>" for n in range(6)) + "</ul>"
 COMMENTS = "".join(f"<div><b>reader</b><p>{prose(RNG, 150)}</p></div>" for _ in range(3))
 NOTICE = prose(RNG, 25)
+SOUP = "<div> </div> <p> <a> </a> <article> <h1> <form> <li> x < &".split()
 
 PAGES = {
     "semantic elements": f"<header><h1>Site</h1></header><nav>{LINKS}</nav><main><article><header>"
@@ -33,7 +34,7 @@ PAGES = {
     "divisions as paragraphs": f"<div>{NOTICE}</div><div>"
     + "".join(f"<div><span>{line}</span></div>" for line in [TITLE, *BODY])
     + f"</div>{LINKS}",
-    "an interrupted article": f"<div>{HEADING}{PARAGRAPHS[0]}{LINKS}{''.join(PARAGRAPHS[1:])}</div>",
+    "an interruption": f"<div>{HEADING}{PARAGRAPHS[0]}{LINKS}{''.join(PARAGRAPHS[1:])}</div>",
     "parts of one class": f"<div>{HEADING}<div class=part>{''.join(PARAGRAPHS[:2])}</div>"
     f"<div class=part>{''.join(PARAGRAPHS[2:])}</div></div><div>{NOTICE}</div>",
     "comments as articles": f"<main><article>{MARKED_UP}</article><h2>Replies</h2>"
@@ -68,7 +69,7 @@ def test_a_brief_article_is_kept_and_a_page_of_links_has_none():
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from("<div> </div> <p> <a> </a> <article> <h1> <form> <li> x < &".split())))
+@given(st.lists(st.sampled_from(SOUP)))
 def test_any_soup_of_tags_gives_trimmed_blocks(parts):
     text = main_text("".join(parts))
     assert not text or all(line and line == line.strip() for line in text.split("\n"))

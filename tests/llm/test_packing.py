@@ -45,7 +45,8 @@ def test_documents_that_complement_each_other_stay_whole(spark):
 @pytest.mark.parametrize("max_open_windows", [5, 10_000])
 def test_every_token_lies_in_exactly_one_place(spark, max_open_windows):
     rng = random.Random(2)
-    lengths = [0, 62, 63, 64, 127, 30_000, *(int(rng.lognormvariate(3.3, 0.7)) for _ in range(1500))]
+    lengths = [0, 62, 63, 64, 127, 30_000]
+    lengths += [int(rng.lognormvariate(3.3, 0.7)) for _ in range(1500)]
     rows = [(n, rng.choices(range(1, 70_000), k=length)) for n, length in enumerate(lengths)]
     options = {"window": 64, "padding": 9, "min_fragment": 3, "max_open_windows": max_open_windows}
     sequences = records(pack(tokenized(spark, rows).repartition(3), **options), "sequence_id")

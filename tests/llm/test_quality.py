@@ -109,5 +109,6 @@ def test_repeated_rows_clashing_columns_and_empty_tables(spark):
 
 
 def test_filtering_on_the_verdict_judges_once_without_a_shuffle(spark, small_snapshot):
-    plan = executed_plan(judge_quality(read_table(spark, small_snapshot, "documents")).where("kept"))
+    docs = read_table(spark, small_snapshot, "documents")
+    plan = executed_plan(judge_quality(docs).where("kept"))
     assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan

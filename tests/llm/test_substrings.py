@@ -25,7 +25,8 @@ def assert_exact(spark, texts, search):
     for text, row in zip(texts, result, strict=True):
         words = words_of(text)
         windows = [hash(tuple(words[i : i + width])) for i in range(len(words) - width + 1)]
-        gone = {i + n for i, window in enumerate(windows) if window in earlier for n in range(width)}
+        starts = [i for i, window in enumerate(windows) if window in earlier]
+        gone = {start + n for start in starts for n in range(width)}
         earlier.update(windows)
         assert words_of(row["text"]) == [word for i, word in enumerate(words) if i not in gone]
         assert (row["n_words"], row["n_removed"]) == (len(words), len(gone))
@@ -46,7 +47,8 @@ def test_passages_copies_and_runs_at_full_length(spark):
 @pytest.mark.parametrize("search", [RepeatSearch(11, 3, 7), RepeatSearch(9, 9, 1000)])
 def test_windows_that_differ_from_the_earliest_use_of_their_anchor(spark, search):
     rng = random.Random(2)
-    assert_exact(spark, [" ".join(rng.choices("ab", k=rng.randrange(50))) for _ in range(80)], search)
+    texts = [" ".join(rng.choices("ab", k=rng.randrange(50))) for _ in range(80)]
+    assert_exact(spark, texts, search)
 
 
 def test_layout_repeated_rows_and_clashing_columns(spark):

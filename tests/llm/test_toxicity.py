@@ -45,7 +45,8 @@ def test_unknown_abuse_is_learned_and_odd_rows_are_scored(spark):
     model = fit_toxicity_model(docs, labels(spark, [*is_toxic, 1, None]), n_trees=5)
 
     texts = [text(1), text(1, 300_000), text(0), *ODD_TEXTS]
-    new = with_clashes(documents(spark, texts * 2), "score", "features", "probability", "prediction")
+    taken = ("score", "features", "probability", "prediction")
+    new = with_clashes(documents(spark, texts * 2), *taken)
     scored = score_toxicity(new, model)
     scores = [row["score"] for row in records(scored)]
     assert scored.columns == new.columns and scores[: len(texts)] == scores[len(texts) :]

@@ -9,7 +9,7 @@ from meshgauge.llm.batches import slices
 from meshgauge.llm.words import Words, sliding
 from tests.llm.corpus import words_of
 
-TEXTS = st.lists(st.none() | st.text("ab\x00é😀 \n ", max_size=40), max_size=6)
+TEXTS = st.lists(st.none() | st.text("ab\x00é😀 \n\u00a0", max_size=40), max_size=6)
 
 
 @settings(deadline=None)
