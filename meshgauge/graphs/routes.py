@@ -99,7 +99,9 @@ def _cycles(edges: Edges) -> Iterator[set[str]]:
                 yield members
 
 
-def _levels(edges: Edges, starts: Iterable[str], seen: set[str] | None = None) -> Iterator[set[str]]:
+def _levels(
+    edges: Edges, starts: Iterable[str], seen: set[str] | None = None
+) -> Iterator[set[str]]:
     """The nodes 1, 2, ... hops from the starts, avoiding and adding to those ``seen``."""
     level, seen = set(starts), set() if seen is None else seen
     seen |= level

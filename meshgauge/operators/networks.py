@@ -70,7 +70,7 @@ def _with_parts(pieces: DataFrame) -> DataFrame:
     networks side by side.
     """
     own_part = F.xxhash64("graph", F.array_min("vertices.node"))
-    pieces = save_table(pieces.where(F.size("vertices") > 0).distinct().withColumn("part", own_part))
+    pieces = save_table(pieces.where("size(vertices) > 0").distinct().withColumn("part", own_part))
     named = F.concat("vertices.node", flat_map(F.col("vertices.targets"), lambda ids: ids))
     mentions = pieces.select("graph", "part", F.explode(as_set(named)).alias("id"))
     shared = (

@@ -293,7 +293,10 @@ def _rows_per_bucket(warehouse: Warehouse, count_name: str) -> DataFrame:
         "selections": (warehouse.selections, "partnerid"),
         "filters": (warehouse.filter_options, "dimension"),
     }
-    counts = (table.read().groupBy(F.lit(name), by).count() for name, (table, by) in buckets.items())
+    counts = (
+        table.read().groupBy(F.lit(name), bucket).count()
+        for name, (table, bucket) in buckets.items()
+    )
     return reduce(DataFrame.union, counts).toDF("table_name", "bucket", count_name)
 
 

@@ -37,7 +37,8 @@ def stream_ingest(landing_root: str, staging: Table, checkpoint: str) -> list[da
     digest = F.bit_xor(F.xxhash64(*FILE_COLUMNS)).alias("digest")
     days = materialize(files.groupBy(times.source_day().alias("source_day")).agg(digest))
     caught_up = staging.companion("streamed_days")
-    changed = sorted(day for day, _ in days.subtract(caught_up.read_or_empty(days.schema)).collect())
+    differing = days.subtract(caught_up.read_or_empty(days.schema))
+    changed = sorted(row.source_day for row in differing.collect())
 
     staging.create(STAGED_LAYOUT.staging_schema)
     for day in changed:

@@ -12,7 +12,8 @@ DAY, SLOT, NEXT_SLOT = date(2025, 3, 5), "2025-03-05 10:00", "2025-03-05 10:15"
 
 
 def test_each_line_is_accepted_or_quarantined_for_its_first_fault(spark, warehouse):
-    payloads = ['{"id":0,"x":1}', " \t", '{"id":', '{"nol":{}}', '{"id":"","nol":null}', '{"ID":"a"}']
+    payloads = ['{"id":0,"x":1}', " \t", '{"id":', '{"nol":{}}']
+    payloads += ['{"id":"","nol":null}', '{"ID":"a"}']
     lines = file_lines(slot_path(SLOT), *payloads) + file_lines(slot_path(SLOT, "_x"), "broken")
     bad = landed_lines.quarantine_lines(frame(spark, "landing_lines", lines), warehouse)
     expected = [(1, "stray_file"), (3, "malformed"), (4, "wrong_type"), (5, "no_id"), (6, "no_id")]
@@ -50,7 +51,8 @@ def test_slots_are_late_new_loaded_or_missing(spark, staged):
 def test_a_row_can_fail_several_quality_checks(staged):
     sound = run(triggers=[], info={"optimizer_e2e_runtime": " 0 "})
     empty = run(None, createdat=None, locationprofile=None, triggers=None, topology=None)
-    twice = run(topology=[node("g", radio(), radio())], nodes={}, info={"optimizer_e2e_runtime": "-1"})
+    negative = {"optimizer_e2e_runtime": "-1"}
+    twice = run(topology=[node("g", radio(), radio())], nodes={}, info=negative)
     report = staged_rows.staging_quality_report(staged(sound, empty, twice, twice))
     once = ("no_id", "no_creation_time", "no_partner", "null_triggers", "no_radio_pair")
     expected = dict.fromkeys(once, 1) | {"bad_runtime": 3, "node_count_off": 2, "repeated_band": 2}

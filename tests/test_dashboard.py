@@ -63,7 +63,7 @@ def test_tuples_keep_lists_as_they_are_and_values_count_a_run_once(summary):
 
 
 def test_a_release_is_compared_with_all_others(summary):
-    first, second = rows_of(trends.release_comparison(summary).drop("partnerid", "optimizationtype"))
+    first, second = (row[2:] for row in rows_of(trends.release_comparison(summary)))
     assert first == ("s1", 2, 0, 1, 1, 1.5, -1.0, pytest.approx(-math.sqrt(3)))
     assert second == ("s2", 1, 1, 2, 0, 6.0, 1.0, pytest.approx(math.sqrt(3)))
 

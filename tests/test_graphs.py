@@ -1,6 +1,5 @@
 """The backhaul analyses against a search from every node, and on long chains and rings."""
 
-import random
 import time
 
 import pytest

@@ -11,7 +11,8 @@ def at(minutes, run_id="r1", **fields):
 
 
 def test_a_burst_needs_three_runs_at_most_half_an_hour_apart(staged):
-    burst = [at(0, "a"), at(30, "b", status="timeout", triggers=["radar"]), at(60, "c", status=None)]
+    failed = at(30, "b", status="timeout", triggers=["radar"])
+    burst = [at(0, "a"), failed, at(60, "c", status=None)]
     too_few = [at(91, "d"), at(92, "d"), at(93, "e")]
     assert rows_of(homes.optimization_bursts(staged(*burst, *too_few))) == [
         ("home", instant(0), instant(60), 3, 1, ["radar", "scheduled"])

@@ -111,7 +111,8 @@ def test_half_committed_files_are_completed(monkeypatch, spark, tmp_path, wareho
         patch.setattr(Table, "append", publish_half)
         stage_all()
     stage_all()
-    assert rows_of(staging.read().groupBy("id").count()) == [("first", 2), ("old", 1), ("second", 2)]
+    counts = rows_of(staging.read().groupBy("id").count())
+    assert counts == [("first", 2), ("old", 1), ("second", 2)]
 
 
 def test_a_finished_hour_that_gains_streamed_rows_is_summarized_again(
@@ -140,13 +141,13 @@ def test_tables_that_the_catalog_has_forgotten_are_refused_before_any_write(spar
 
 def test_added_clusters_reach_the_kpis_through_later_loads(spark, tmp_path):
     def landed(hour):
-        info = {"cluster_0": cluster(["g"], "0", ["1"]), "cluster_12": cluster([*"gx"], "12", ["5"])}
-        rows = full_hour(hour, info=info)
+        rows = full_hour(hour, info=narrow | {"cluster_12": cluster(["g", "x"], "12", ["5"])})
         return [line for row in rows for line in file_lines(slot_path(row["id"]), as_json(row))]
 
+    narrow = {"cluster_0": cluster(["g"], "0", ["1"])}
     folder = write_snapshot(
         tmp_path,
-        staged_runs=full_hour(TEN, info={"cluster_0": cluster(["g"], "0", ["1"])}),
+        staged_runs=full_hour(TEN, info=narrow),
         landing_lines=landed("2025-03-06 05") + landed("2025-03-06 06"),
     )
     summary = queries.refresh_widened_staging(spark, folder)

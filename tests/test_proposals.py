@@ -30,14 +30,16 @@ def test_flat_nodes_and_radios_keep_both_sides(small_home):
     nodes = rows_of(topology.explode_nodes(small_home), "side", "node_pos", "nodemac", "radios")
     assert nodes == [("current", 0, "p", 1), ("current", 1, "x", 1), ("proposed", 0, "p", 2)]
     radios = topology.topology_radios(small_home).where("side = 'proposed'")
-    assert rows_of(radios, "radio_pos", "parentid", "vaps") == [(0, "gone", ["home"]), (1, "", None)]
+    expected = [(0, "gone", ["home"]), (1, "", None)]
+    assert rows_of(radios, "radio_pos", "parentid", "vaps") == expected
 
 
 def test_pairs_hold_only_what_both_sides_have(small_home):
     nodes = topology.node_pairing(small_home).drop(*RUN_KEY, "model", "firmware")
     assert rows_of(nodes) == [("p", ["5G"], [], ["5G", "6G"], ["gone"])]
     radios = topology.radio_pairing(small_home)
-    assert rows_of(radios, "freqband", "current_channel", "proposed_channel") == [("5G", "36", "52")]
+    moves = rows_of(radios, "freqband", "current_channel", "proposed_channel")
+    assert moves == [("5G", "36", "52")]
     flags = topology.radio_kpi_flags(small_home).drop(*RUN_KEY)
     assert rows_of(flags) == [("p", "5G", 2, "5G", 0, 1, 1, 1)]
     status = topology.node_link_status(small_home.union(small_home)).drop(*RUN_KEY)
@@ -71,12 +73,14 @@ def test_a_radar_entry_of_any_node_makes_a_channel_unchecked(staged):
     own = {"nodeId": "a", "freqBand": "5G", "channel": "52", "state": "not_started"}
     entries = [own | {"radarsPerHour": "3"}, own | {"radarsPerHour": "n/a"}, {"channel": "100"}]
     home = [node(name, radio(channel="52")) for name in "ab"]
-    risks = channels.dfs_risk_by_channel(staged(run(topology=home, nol=[*entries, {"channel": "36"}])))
+    row = run(topology=home, nol=[*entries, {"channel": "36"}])
+    risks = channels.dfs_risk_by_channel(staged(row))
     assert rows_of(risks) == [("US", "100", 0, 0, 0, 1, None), ("US", "52", 2, 2, 1, 2, 3.0)]
 
 
 def test_band_shifts_unite_the_entries_of_a_node(staged):
-    current = [node("a", radio(parent="g")), node("a", radio("6G", parent="g")), node("b"), node("c")]
+    twice = [node("a", radio(band, parent="g")) for band in ("5G", "6G")]
+    current = [*twice, node("b"), node("c")]
     proposed = [node("a", radio(parent="g")), node("b", radio(parent="a"))]
     assert rows_of(links.backhaul_band_shifts(staged(proposal(current, proposed)))) == [
         ("p0", "", "5G", 1, 1),
@@ -101,7 +105,8 @@ def test_each_mismatch_gets_its_first_cause(staged):
 
 def test_radios_are_put_to_sleep_and_woken(staged):
     current = [node("a", radio("24G")), node("b", radio("2.4G", vaps=[]))]
-    proposed = [node("a", radio("24G", vaps=[None, ""])), node("b", radio("2.4G", parent=None, vaps=[]))]
+    asleep, unknown = radio("24G", vaps=[None, ""]), radio("2.4G", parent=None, vaps=[])
+    proposed = [node("a", asleep), node("b", unknown)]
     breakdown = coverage.dormant_radio_breakdown(staged(proposal(current, proposed)))
     assert rows_of(breakdown) == [(None, "EX-0", "2.4G", 2, 1, 1, 1, 1)]
 

@@ -119,7 +119,8 @@ def test_each_file_is_staged_once_even_with_a_lost_checkpoint(tmp_path, warehous
 
 def test_only_days_with_new_files_are_resumed_however_old(tmp_path, warehouse):
     root, old_day, today = tmp_path / "landing", date(2019, 1, 1), date(2025, 3, 5)
-    ingest = partial(warehouse_jobs.stream_ingest, str(root), warehouse.staging, str(tmp_path / "c"))
+    checkpoint = str(tmp_path / "checkpoint")
+    ingest = partial(warehouse_jobs.stream_ingest, str(root), warehouse.staging, checkpoint)
     for day in (old_day, today):
         land(root, slot_path(f"{day} 10:00"), as_json(run("punctual")))
     assert ingest() == [old_day, today]
@@ -127,7 +128,8 @@ def test_only_days_with_new_files_are_resumed_however_old(tmp_path, warehouse):
     expire_staging(warehouse.staging, Calendar(today))
     land(root, slot_path(f"{old_day} 10:00", "late.json"), as_json(run("late")))
     assert (ingest(), ingest()) == ([old_day], [])
-    assert rows_of(warehouse.staging.read(), "year", "id") == [("2019", "late"), ("2025", "punctual")]
+    stored = rows_of(warehouse.staging.read(), "year", "id")
+    assert stored == [("2019", "late"), ("2025", "punctual")]
 
 
 def test_the_streamed_summary_reads_only_the_hours_of_a_batch(warehouse, staged):
