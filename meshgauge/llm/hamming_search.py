@@ -26,7 +26,7 @@ from meshgauge.llm import ragged
 from meshgauge.llm.batches import Columns, with_computed
 from meshgauge.session import ScratchTables, save_table
 
-# How far the shards search in each round, as a share of the bits.
+# How far the shards search in each pass, as a share of the bits.
 _REACHES = (1 / 8, 1 / 4, 1)
 # Bounds the candidates that a task holds at once, even if all its codes share one bucket.
 _CANDIDATES_AT_ONCE = 1 << 21

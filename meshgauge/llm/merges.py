@@ -9,7 +9,7 @@ import pandas as pd
 
 _NEVER = np.iinfo(np.int32).max
 
-# Merging words in step takes one round per merge, which is quadratic in a word's length.
+# Merging words in step takes one pass per merge, which is quadratic in a word's length.
 _LONGEST_WORD_IN_STEP = 64
 
 

@@ -48,8 +48,8 @@ class Similarity:
         shingle_words: The number of consecutive words in a shingle, after lower-casing A to Z.
         percent: The least Jaccard similarity of the shingle sets.
         sketch_size: The number of hash values retained per document.
-        miss_chance: The most likely that the sketches hide a link right at the threshold. For
-            more similar pairs the chance falls steeply, and small sets are compared exactly.
+        miss_chance: The greatest chance that the sketches hide a link right at the threshold.
+            For more similar pairs the chance falls steeply, and small sets are compared exactly.
     """
 
     shingle_words: int = 5
@@ -151,7 +151,7 @@ def _neighbourhoods(sketches: DataFrame, similarity: Similarity) -> DataFrame:
     size = similarity.sketch_size
     # Twice this bar would lose no link. But documents that are mostly one template should all
     # pass with their leader, or they would have to be compared with each other.
-    estimate = JaccardTest(50 * similarity.least_overlap // size, size)
+    estimate = JaccardTest(similarity.percent, size, 50 * similarity.least_overlap // size)
     postings = save_table(_rare_postings(sketches, similarity))
     stars = connected_components(link_within_groups(postings, sketches, estimate))
     members = stars.selectExpr("component AS group", "explode(array(node, component)) AS doc_id")

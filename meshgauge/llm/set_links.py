@@ -36,10 +36,12 @@ class JaccardTest:
 
     With a ``sketch_size`` the sets are bottom-k sketches. The k smallest values of both together
     are then the sketch of the union, and the share of these that lie in both is the estimate.
+    It need only reach ``estimated_percent``, unless the sketches are too short to have been cut.
     """
 
     percent: int
     sketch_size: int | None = None
+    estimated_percent: int = 0
 
     def __call__(self, one: np.ndarray, others: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Test one sorted, non-empty set against each of several."""
@@ -48,12 +50,13 @@ class JaccardTest:
         in_both = one.take(smaller_in_one, mode="clip") == others
         shared = np.add.reduceat(in_both, offsets[:-1])
         union = len(one) + sizes - shared
-        if self.sketch_size:
-            only_other = ragged.offsets_of(~in_both)
-            rank = smaller_in_one + only_other[:-1] - only_other[offsets[:-1]].repeat(sizes)
-            shared = np.add.reduceat(in_both & (rank < self.sketch_size), offsets[:-1])
-            union = np.minimum(union, self.sketch_size)
-        return 100 * shared >= self.percent * union
+        exactly = 100 * shared >= self.percent * union
+        if not (k := self.sketch_size):
+            return exactly
+        only_other = ragged.offsets_of(~in_both)
+        rank = smaller_in_one + only_other[:-1] - only_other[offsets[:-1]].repeat(sizes)
+        sampled = np.add.reduceat(in_both & (rank < k), offsets[:-1])
+        return np.where(union < k, exactly, 100 * sampled >= self.estimated_percent * k)
 
 
 def link_within_groups(members: DataFrame, sets: DataFrame, similar: JaccardTest) -> DataFrame:

@@ -67,14 +67,17 @@ def test_groups_equal_those_of_all_pairs(spark, monkeypatch, tangled_texts, widt
 
 
 def test_the_estimate_is_the_shared_part_of_the_union_sketch():
+    def passes(one, other):
+        lowest = set(sorted(one | other)[:8])
+        return 100 * len(lowest & one & other) >= (50 if len(lowest) == 8 else 80) * len(lowest)
+
     rng = random.Random(2)
-    sets = [set(rng.sample(range(-20, 20), rng.randint(1, 40))) for _ in range(60)]
+    sets = [set(rng.sample(range(-n, n), rng.randint(1, 2 * n))) for n in [3, 20] * 30]
     sketches = [sorted(values)[:8] for values in sets]
     others, offsets = np.concatenate(sketches), np.cumsum([0, *map(len, sketches)])
     for one, sketch in zip(sets, sketches):
-        lowest = [set(sorted(one | other)[:8]) for other in sets]
-        expected = [2 * len(low & one & other) >= len(low) for low, other in zip(lowest, sets)]
-        assert JaccardTest(50, 8)(np.array(sketch), others, offsets).tolist() == expected
+        found = JaccardTest(80, 8, 50)(np.array(sketch), others, offsets)
+        assert found.tolist() == [passes(one, other) for other in sets]
 
 
 def test_a_crowd_of_near_copies_costs_one_link_each(spark):
