@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import accumulate, pairwise
 
 import pyarrow as pa
@@ -50,11 +51,16 @@ def extract_main_text(pages: DataFrame, window: int = 3, surge: int = 80) -> Dat
 
 def main_text(page: str, window: int = 3, surge: int = 80) -> str:
     """The article of one page."""
-    if not (hills := list(_hills(text_lines(page), window))):
+    lines = text_lines(page)
+    if not (hills := list(_hills(lines, window))):
         return ""
     surge = min(surge, max(hill.peak for hill in hills))
-    article = _with_continuations(hills, _main_hill(hills, surge), surge)
-    return "\n".join(line.text for hill in article for line in hill.lines)
+    kept = _with_continuations(hills, _main_hill(hills, surge), surge)
+    article = _trimmed([line for hill in kept for line in hill.lines])
+    before = lines[: lines.index(article[0])]
+    if before and before[-1].is_title and not any(line.is_title for line in article):
+        article.insert(0, before[-1])
+    return "\n".join(line.text for line in article)
 
 
 @dataclass(frozen=True, eq=False)
@@ -64,7 +70,7 @@ class _Hill:
     lines: list[Line]
     peak: int
 
-    @property
+    @cached_property
     def region(self) -> Region:
         return _region_of(self.lines[0])
 
@@ -135,6 +141,18 @@ def _with_continuations(hills: list[_Hill], main: int, surge: int) -> list[_Hill
     return hills[first : last + 1]
 
 
+def _trimmed(article: list[Line]) -> list[Line]:
+    """Without one-line boxes at its ends, such as notices, unless the text itself is set so."""
+    open_text = [
+        place
+        for place, line in enumerate(article)
+        if line.is_title or line.region.name != "div" or line.region.n_lines > 1
+    ]
+    if 2 * sum(_length(article[place]) for place in open_text) <= sum(map(_length, article)):
+        return article
+    return article[open_text[0] : open_text[-1] + 1]
+
+
 def _length(line: Line | None) -> int:
     return 0 if line is None or line.is_link else len(line.text)
 

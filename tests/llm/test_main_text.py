@@ -45,6 +45,8 @@ PAGES = {
     "teasers as articles": f"<div>{MARKED_UP}</div><div><article><p>{NOTICE}</p></article></div>",
     "a head apart from its body": f"<div><div>{HEADING}{PARAGRAPHS[0]}</div>"
     f"<div>{''.join(PARAGRAPHS[1:])}</div></div><div>{COMMENTS}</div>",
+    "a title above its text": f"<div>{NOTICE}</div>{HEADING}<div>{''.join(PARAGRAPHS)}</div>",
+    "a flat page": f"<div>{NOTICE}</div>{MARKED_UP}<div>{NOTICE}</div>",
     "a form around everything": f"<form><div>{LINKS}</div><div>{MARKED_UP}</div></form>",
     "hidden and raw text": "<head><title>x</title><style>p{}</style><SCRIPT>a='</p><p>b'</SCRIPT>"
     f"<!-- <p>c</p> --><p hidden>d<div style='display: none'>e</div>{MARKED_UP}<script>f",
