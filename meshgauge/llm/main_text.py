@@ -80,7 +80,9 @@ class _Hill:
 
     @property
     def body_length(self) -> int:
-        return sum(_length(line) for line in self.lines if not line.is_title)
+        """The length of what follows the title, if there is one."""
+        after_title = (place for place, line in enumerate(self.lines, 1) if line.is_title)
+        return sum(map(_length, self.lines[next(after_title, 0) :]))
 
 
 def _hills(lines: list[Line], window: int) -> Iterator[_Hill]:
