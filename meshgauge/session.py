@@ -10,6 +10,9 @@ from contextlib import contextmanager
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
+# Once a table is written, the shuffle files behind it only take up the executors' disks.
+TABLE_SETTINGS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def build_session(app_name: str, conf: Mapping[str, str] | None = None) -> SparkSession:
     """A session for the jobs. Master, memory and catalog come from ``spark-submit`` or ``conf``."""
@@ -96,12 +99,20 @@ class ScratchTables:
 
 def _write_table(rows: DataFrame, folder: str) -> DataFrame:
     spark = rows.sparkSession
-    # Once the table is written, the shuffle files behind it only take up the executors' disks.
-    with sql_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
-        rows.write.parquet(folder)
+    with sql_settings(spark, TABLE_SETTINGS):
+        rows.coalesce(_most_files(rows)).write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def _most_files(rows: DataFrame) -> int:
+    """Two files per core and one per input split; more shuffle partitions only make tiny files."""
+    session = rows.sparkSession
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    input_bytes = sum(int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size()))
+    splits = input_bytes // session._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    return min(2 * session.sparkContext.defaultParallelism + splits, 2**31 - 1)
+
+
 def hadoop_path(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     """Hadoop's file system for a location, and the location's fully qualified path in it."""
     context = spark.sparkContext

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from meshgauge.functions import json_text
 from meshgauge.functions.times import QUARTERS, SLOT_COLUMNS
 from meshgauge.functions.values import uri_decode
-from meshgauge.session import hadoop_path, parallelism, save_table, sql_settings
+from meshgauge.session import TABLE_SETTINGS, hadoop_path, parallelism, save_table, sql_settings
 from meshgauge.sources.schemas import FILE_COLUMNS, STAGED_LAYOUT, RecordLayout
 
 _SLOT_FILE = (
@@ -95,7 +95,9 @@ def list_all_files(spark: SparkSession, root: str) -> DataFrame:
     file_system, pattern = hadoop_path(spark, _pattern(root, EVERY_YEAR) + "/month=*/day=*")
     paths = (status.getPath().toString() for status in file_system.globStatus(pattern) or ())
     days = re.findall(r"year=\d+/month=\d+/day=\d+$", "\n".join(paths), re.MULTILINE)
-    with sql_settings(spark, _NO_SINK_PROBE), ThreadPoolExecutor(_DAYS_LISTED_AT_ONCE) as pool:
+    # The threads share the session, so the settings that they need are made once around them.
+    settings = _NO_SINK_PROBE | TABLE_SETTINGS
+    with sql_settings(spark, settings), ThreadPoolExecutor(_DAYS_LISTED_AT_ONCE) as pool:
         listed = list(pool.map(lambda day: save_table(list_files(spark, root, [day])), days))
     return reduce(DataFrame.union, listed, list_files(spark, root, []))
 
