@@ -26,24 +26,24 @@ SYMBOLS = b"#*$%&|<>"
 
 # Phrases of legal, consent and account notices.
 _NOTICE = (
-    r"all rights reserved|licensed under|copyright|©|privacy policy|terms of (use|service)"
-    r"|cookies|enable javascript|subscribe|sign (in|up)|log in|click here|read more"
+    r"all rights reserved|(licensed|released) under|copyright|©|privacy policy|cookies"
+    r"|terms of (use|service)|enable javascript|subscribe|sign (in|up)|log in|click here|read more"
 )
 
-# What speaks for a line being content before any training. Shares lie between 0 and 1.
+# What speaks for a line being content before any training. Rates lie between 0 and 1.
 _PRIOR_WEIGHTS = {
     "bias": -1.5,
     "log_words": 1.0,
     "ends_sentence": 1.0,
-    "symbol_share": -25.0,
-    "exclamation_share": -15.0,
+    "symbols_per_word": -12.0,
+    "exclamations_per_word": -6.0,
     "capital_share": -5.0,
     "digit_excess": -15.0,
     "repeat_share": -3.0,
     "stutter_share": -6.0,
     "is_duplicate": -2.0,
     "is_notice": -4.0,
-    "is_outermost": -0.3,
+    "is_paragraph": 1.0,
 }
 PRIOR_LINE_MODEL = ChainCrf(np.array([*_PRIOR_WEIGHTS.values()]), 0.7 * np.eye(2))
 
@@ -162,22 +162,21 @@ class _Lines:
         stutters = np.zeros(len(self.words), bool)
         stutters[1:] = self._hashes[1:] == self._hashes[:-1]
         stutters[self.word_offsets[:-1]] = False
-        place = np.arange(len(self.text))
         last_byte = data[self.words.ends[self.word_offsets[1:] - 1] - 1]
         digits = self._count((data >= ord("0")) & (data <= ord("9")))
         by_name = {
-            "bias": np.ones(len(place)),
+            "bias": np.ones(len(self.text)),
             "log_words": np.log(self.n_words),
             "ends_sentence": np.isin(last_byte, list(b".?!\"'")),
-            "symbol_share": self.symbols / self.chars,
-            "exclamation_share": self._count(data == ord("!")) / self.chars,
+            "symbols_per_word": np.minimum(self.symbols / self.n_words, 1),
+            "exclamations_per_word": np.minimum(self._count(data == ord("!")) / self.n_words, 1),
             "capital_share": self._count((data >= ord("A")) & (data <= ord("Z"))) / self.chars,
             "digit_excess": np.maximum(digits / self.chars - _DIGIT_SHARE_OF_PROSE, 0),
             "repeat_share": self.repeat_words / self.n_words,
             "stutter_share": ragged.sums(stutters, self.word_offsets) / self.n_words,
             "is_duplicate": self.is_duplicate,
             "is_notice": self._is_notice(),
-            "is_outermost": np.isin(place, self.offsets) | np.isin(place + 1, self.offsets),
+            "is_paragraph": self.n_words > _MOST_NOTICE_WORDS,
         }
         return np.column_stack([by_name[name] for name in _PRIOR_WEIGHTS])
 
