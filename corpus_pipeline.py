@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meshgauge.llm.bpe import encode
 from meshgauge.llm.near_duplicates import drop_near_duplicates
 from meshgauge.llm.packing import pack
 from meshgauge.llm.quality import fit_line_model, judge_quality
@@ -47,7 +46,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode every row, a null text as an empty one, and pack all into sequences of 1024 ids."""
-    return pack(encode(docs, standard_vocabulary()))
+    return pack(docs, standard_vocabulary())
 
 
 STAGES = [

@@ -64,12 +64,14 @@ def map_partition(
     rows: DataFrame,
     transform: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]],
     schema: str,
+    slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """The rows that ``transform`` yields from the stream of each partition's slices."""
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def transformed(batches):
-        for columns in transform(part for batch in batches for part in slices(batch)):
+        parts = (part for batch in batches for part in slices(batch, slice_bytes))
+        for columns in transform(parts):
             yield _as_batch(columns, arrow_schema)
 
     _bound_arrow_batches(rows)

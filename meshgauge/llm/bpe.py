@@ -23,15 +23,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from meshgauge.llm import ragged
-from meshgauge.llm.batches import Columns, with_computed
+from meshgauge.llm.batches import Columns, slices, with_computed
 from meshgauge.llm.merges import MergeRules
 from meshgauge.llm.pretokenize import word_offsets
 
 TOKEN_ID = np.dtype("<u4")
 
-# Larger slices have fewer distinct words per byte.
-_SLICE_BYTES = 8 << 20
-_WORDS_AT_ONCE = 1 << 15
+# How much text is encoded at once. More text has fewer distinct words per byte.
+ENCODED_BYTES = 8 << 20
+_WORDS_AT_ONCE = 1 << 14
 # Guessing starts afresh after this many bytes of a word. Verification makes any guess safe.
 _LONGEST_GUESS = 64
 
@@ -83,7 +83,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     names are replaced.
     """
     schema = "tokens binary, n_tokens long"
-    return with_computed(docs, ["text"], Encoder(vocabulary).encode, schema, _SLICE_BYTES)
+    return with_computed(docs, ["text"], Encoder(vocabulary).encode, schema, ENCODED_BYTES)
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -114,19 +114,30 @@ class Encoder:
         self._byte_ids = pc.index_in(single_bytes, vocabulary.tokens).to_numpy().astype(np.int64)
 
     def encode(self, texts: pa.Array) -> Columns:
+        """Each distinct word is encoded once; all else is done a small slice at a time."""
+        parts = [self._split(part["text"]) for part in slices(pa.record_batch({"text": texts}))]
+        words = pa.chunked_array([part.values for part in parts], pa.binary())
+        coded = words.dictionary_encode().combine_chunks()
+        distinct, places = coded.dictionary, coded.indices
+        encodings = pa.concat_arrays(
+            self._encode_words(distinct.slice(first, _WORDS_AT_ONCE))
+            for first in range(0, len(distinct) + 1, _WORDS_AT_ONCE)
+        )
+        joined = []
+        for part in parts:
+            own_places, places = places[: len(part.values)], places[len(part.values) :]
+            ids, offsets = ragged.flat_bytes(encodings.take(own_places))
+            joined.append(ragged.binary_array(ids, offsets[part.offsets]))
+        tokens = pa.chunked_array(joined, pa.large_binary()).combine_chunks()
+        n_tokens = pc.divide(pc.binary_length(tokens), TOKEN_ID.itemsize)
+        return {"tokens": tokens, "n_tokens": n_tokens}
+
+    def _split(self, texts: pa.Array) -> pa.ListArray:
+        """The words of each text."""
         data, text_offsets = ragged.flat_bytes(texts)
         offsets = word_offsets(data, text_offsets, self._vocabulary.added)
-        words = ragged.binary_array(data, offsets).dictionary_encode()
-        encodings = [
-            self._encode_words(words.dictionary.slice(first, _WORDS_AT_ONCE))
-            for first in range(0, len(words.dictionary) + 1, _WORDS_AT_ONCE)
-        ]
-        ids, id_offsets = ragged.flat_bytes(pa.concat_arrays(encodings).take(words.indices))
-        id_offsets = id_offsets[np.searchsorted(offsets, text_offsets)]
-        return {
-            "tokens": ragged.binary_array(ids, id_offsets),
-            "n_tokens": np.diff(id_offsets) // TOKEN_ID.itemsize,
-        }
+        words = ragged.binary_array(data, offsets).cast(pa.binary())
+        return pa.ListArray.from_arrays(np.searchsorted(offsets, text_offsets), words)
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
         """The ids of each word. While it is worked on, a token lies at its first byte's place."""

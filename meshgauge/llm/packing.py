@@ -13,18 +13,18 @@ from __future__ import annotations
 
 from collections import deque
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 from functools import partial
-from itertools import islice
+from itertools import groupby, islice
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meshgauge.llm.batches import Columns, map_partition
-from meshgauge.llm.bpe import TOKEN_ID
+from meshgauge.llm.bpe import ENCODED_BYTES, TOKEN_ID, Encoder, Vocabulary
 
 _SEQUENCES = (
     "sequence_id long, tokens binary, n_tokens long, pieces array<struct<"
@@ -47,52 +47,73 @@ class _Piece(NamedTuple):
 _Window = list[_Piece]
 
 
+@dataclass(frozen=True)
+class PackingRules:
+    """The shape of the sequences.
+
+    Attributes:
+        window: The length of a sequence.
+        separator: The id that follows each document.
+        padding: The id that fills up a sequence.
+        min_fragment: A smaller gap is padded rather than filled by cutting a document.
+        max_open_windows: Bounds a task's memory. Beyond it, windows are closed as at the end.
+    """
+
+    window: int = 1024
+    separator: int = 0
+    padding: int = 0
+    min_fragment: int = 16
+    max_open_windows: int = 16_384
+
+
 def pack(
-    docs: DataFrame,
-    window: int = 1024,
-    separator: int = 0,
-    padding: int = 0,
-    min_fragment: int = 16,
-    max_open_windows: int = 16_384,
+    docs: DataFrame, vocabulary: Vocabulary | None = None, rules: PackingRules = PackingRules()
 ) -> DataFrame:
-    """Pack the ``tokens`` of each ``doc_id``, followed by ``separator``, into sequences.
+    """Pack the tokens of each ``doc_id``, followed by a separator, into sequences.
 
     A document longer than a window fills whole windows and its remainder is packed. Shorter ones
     stay whole, except among the windows that are still open when a partition ends: the emptiest
     of those are cut up to fill the gaps of the others. Every id ends up in exactly one piece.
 
-    Null tokens count as none, so such a document is just its separator. Every row is a document
-    of its own, whatever its ``doc_id``, and other columns are ignored.
+    A null document counts as empty, and so is just its separator. Every row is a document of its
+    own, whatever its ``doc_id``, and other columns are ignored.
 
     Args:
-        window: The length of a sequence.
-        padding: The id that fills up a sequence.
-        min_fragment: A smaller gap is padded rather than filled by cutting a document.
-        max_open_windows: Bounds a task's memory. Beyond it, windows are closed as at the end.
+        vocabulary: Encodes each ``text`` on the way, in the same worker. Without one, the
+            documents must have their ``tokens`` already.
 
     Returns:
         One row per sequence: a unique ``sequence_id``; its ``tokens``, padded; ``n_tokens``
         without the padding; and its ``pieces``, each with ``doc_id``, ``start`` in the document,
         ``length``, the document's ``doc_tokens`` and ``offset`` in the sequence.
     """
-    ordered = docs.select(F.col("doc_id").cast("long"), "tokens").sortWithinPartitions(
-        "doc_id", "tokens"
-    )
+    encoder = Encoder(vocabulary) if vocabulary else None
+    content = "text" if encoder else "tokens"
+
+    def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int | None, bytes | None]]:
+        for batch in batches:
+            tokens = (encoder.encode(batch["text"]) if encoder else batch)["tokens"]
+            yield from zip(batch["doc_id"].to_pylist(), (ids.as_py() for ids in tokens))
 
     def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        pieces = _pieces(batches, window, separator)
-        windows = _filled_windows(pieces, window, min_fragment, max_open_windows)
-        numbered = enumerate(windows, TaskContext.get().partitionId() << 32)
+        numbered = (
+            sequence
+            for partition, own in groupby(batches, lambda batch: batch["partition"][0].as_py())
+            for sequence in enumerate(_filled_windows(documents(own), rules), partition << 32)
+        )
         while batch := list(islice(numbered, _SEQUENCES_PER_BATCH)):
             sequence_ids, contents = zip(*batch)
             yield {
                 "sequence_id": sequence_ids,
-                "tokens": list(map(partial(_padded, window, padding), contents)),
+                "tokens": list(map(partial(_padded, rules), contents)),
                 "n_tokens": list(map(_level, contents)),
                 "pieces": list(map(_layout, contents)),
             }
 
-    return map_partition(ordered, pack_partition, _SEQUENCES)
+    partition = F.spark_partition_id().alias("partition")
+    rows = docs.select(F.col("doc_id").cast("long"), content, partition)
+    ordered = rows.sortWithinPartitions("doc_id", content)
+    return map_partition(ordered, pack_partition, _SEQUENCES, ENCODED_BYTES)
 
 
 def pieces_of(sequences: DataFrame) -> DataFrame:
@@ -118,26 +139,24 @@ def best_level(counts: np.ndarray, size: int) -> int:
     return len(change) - 1 - int(change[::-1].argmin())
 
 
-def _pieces(batches: Iterable[pa.RecordBatch], window: int, separator: int) -> Iterator[_Piece]:
-    ending = np.array([separator], TOKEN_ID).tobytes()
-    for batch in batches:
-        for doc_id, tokens in zip(*(column.to_pylist() for column in batch.columns)):
-            ids = np.frombuffer((tokens or b"") + ending, TOKEN_ID)
-            for start in range(0, len(ids), window):
-                yield _Piece(doc_id, len(ids), start, ids[start : start + window].copy())
+def _pieces(documents: Iterable[tuple], rules: PackingRules) -> Iterator[_Piece]:
+    ending = np.array([rules.separator], TOKEN_ID).tobytes()
+    for doc_id, tokens in documents:
+        ids = np.frombuffer((tokens or b"") + ending, TOKEN_ID)
+        whole = _Piece(doc_id, len(ids), 0, ids)
+        for start in range(0, len(ids), rules.window):
+            yield whole.part(start, start + rules.window)
 
 
-def _filled_windows(
-    pieces: Iterable[_Piece], window: int, min_fragment: int, max_open: int
-) -> Iterator[_Window]:
-    shelf = _OpenWindows(window)
-    for piece in pieces:
+def _filled_windows(documents: Iterable[tuple], rules: PackingRules) -> Iterator[_Window]:
+    shelf = _OpenWindows(rules.window)
+    for piece in _pieces(documents, rules):
         yield from shelf.put([*shelf.take_best(len(piece.ids)), piece])
-        if shelf.size > max_open:
-            *closed, emptiest = shelf.close_all(min_fragment)
-            shelf = _OpenWindows(window)
+        if shelf.size > rules.max_open_windows:
+            *closed, emptiest = shelf.close_all(rules.min_fragment)
+            shelf = _OpenWindows(rules.window)
             yield from [*closed, *shelf.put(emptiest)]
-    yield from shelf.close_all(min_fragment)
+    yield from shelf.close_all(rules.min_fragment)
 
 
 class _OpenWindows:
@@ -184,8 +203,8 @@ def _level(contents: _Window) -> int:
     return sum(len(piece.ids) for piece in contents)
 
 
-def _padded(window: int, padding: int, contents: _Window) -> bytes:
-    filler = np.full(window - _level(contents), padding, TOKEN_ID)
+def _padded(rules: PackingRules, contents: _Window) -> bytes:
+    filler = np.full(rules.window - _level(contents), rules.padding, TOKEN_ID)
     return b"".join([*(piece.ids for piece in contents), filler])
 
 

@@ -55,9 +55,9 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies once all are packed into sequences of 1024 tokens."""
-    encoded = bpe.encode(read_table(spark, data_dir, "documents"), standard_vocabulary())
+    sequences = pack(read_table(spark, data_dir, "documents"), standard_vocabulary())
     checksum = F.crc32("tokens").alias("ids_crc32")
-    return pieces_of(pack(encoded)).select(
+    return pieces_of(sequences).select(
         "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
     )
 

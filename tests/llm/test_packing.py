@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from meshgauge.llm import bpe, queries
-from meshgauge.llm.packing import best_level, pack, pieces_of
+from meshgauge.llm.packing import PackingRules, best_level, pack, pieces_of
 from tests.llm.corpus import records, with_clashes
 from tests.support.results import executed_plan, rows_of
 
@@ -39,7 +39,8 @@ def test_the_chosen_level_gives_the_least_sum_of_squares():
 def test_documents_that_complement_each_other_stay_whole(spark):
     lengths = [6, 7, 6, 4, 3, 4]
     docs = tokenized(spark, [(n, [1] * (length - 1)) for n, length in enumerate(lengths)])
-    assert rows_of(pack(docs, window=10), "pieces.length") == [([6, 4],), ([6, 4],), ([7, 3],)]
+    sequences = pack(docs, rules=PackingRules(window=10))
+    assert rows_of(sequences, "pieces.length") == [([6, 4],), ([6, 4],), ([7, 3],)]
 
 
 @pytest.mark.parametrize("max_open_windows", [5, 10_000])
@@ -48,8 +49,9 @@ def test_every_token_lies_in_exactly_one_place(spark, max_open_windows):
     lengths = [0, 62, 63, 64, 127, 30_000]
     lengths += [int(rng.lognormvariate(3.3, 0.7)) for _ in range(1500)]
     rows = [(n, rng.choices(range(1, 70_000), k=length)) for n, length in enumerate(lengths)]
-    options = {"window": 64, "padding": 9, "min_fragment": 3, "max_open_windows": max_open_windows}
-    sequences = records(pack(tokenized(spark, rows).repartition(3), **options), "sequence_id")
+    rules = PackingRules(window=64, padding=9, min_fragment=3, max_open_windows=max_open_windows)
+    packed = pack(tokenized(spark, rows).repartition(3), rules=rules)
+    sequences = records(packed.coalesce(1), "sequence_id")
 
     found = defaultdict(list)
     for sequence in sequences:
@@ -67,7 +69,8 @@ def test_every_token_lies_in_exactly_one_place(spark, max_open_windows):
 def test_the_order_of_arrival_does_not_matter(spark):
     rng = random.Random(3)
     rows = [(n // 2, rng.choices(range(1, 99), k=rng.randrange(40))) for n in range(200)]
-    forwards, backwards = (pack(tokenized(spark, rows[::step]), window=32) for step in (1, -1))
+    rules = PackingRules(window=32)
+    forwards, backwards = (pack(tokenized(spark, rows[::step]), rules=rules) for step in (1, -1))
     assert rows_of(forwards) == rows_of(backwards)
 
 
