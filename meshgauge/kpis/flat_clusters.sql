@@ -15,11 +15,14 @@ SELECT
 FROM (
     SELECT
         row_no,
-        unnest(range(10))::INT AS cluster_no,
-        unnest([
-            info.cluster_0, info.cluster_1, info.cluster_2, info.cluster_3, info.cluster_4,
-            info.cluster_5, info.cluster_6, info.cluster_7, info.cluster_8, info.cluster_9
-        ]) AS cluster
-    FROM staged_records
+        field[9:]::INT AS cluster_no,
+        from_json(
+            to_json(info) -> field,
+            '{"solver_version": "VARCHAR", "app_version": "VARCHAR", "ap_list": ["VARCHAR"],
+              "solver_runtime": ["VARCHAR"], "solver_status": ["VARCHAR"],
+              "solver_mipgap": ["VARCHAR"], "solver_objvalue": ["VARCHAR"]}'
+        ) AS cluster
+    FROM (SELECT row_no, info, unnest(json_keys(to_json(info))) AS field FROM staged_records)
+    WHERE starts_with(field, 'cluster_')
 )
 WHERE cluster IS NOT NULL
