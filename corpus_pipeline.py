@@ -6,27 +6,25 @@ with ``n_chars`` following any change to the text.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meshgauge.llm.near_duplicates import drop_near_duplicates
 from meshgauge.llm.packing import pack
-from meshgauge.llm.quality import fit_line_model, judge_quality
-from meshgauge.llm.queries import read_table, standard_vocabulary
+from meshgauge.llm.quality import judge_quality
+from meshgauge.llm.queries import line_model, read_table, standard_vocabulary
 from meshgauge.llm.secret_scan import redact, scan_secrets
 from meshgauge.llm.substrings import remove_repeats
-from meshgauge.session import ScratchTables
+from meshgauge.session import ScratchTables, build_session
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are null, too short, repetitive or mostly boilerplate.
-
-    The line model learns from the snapshot's own documents, to which its labels refer.
-    """
-    model = fit_line_model(*(read_table(spark, sf_dir, name) for name in ("documents", "labels")))
-    return judge_quality(docs, model).where("kept").select(*DOCUMENT_COLUMNS)
+    """Drop the documents that are null, too short, repetitive or mostly boilerplate."""
+    return judge_quality(docs, line_model(spark, sf_dir)).where("kept").select(*DOCUMENT_COLUMNS)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -73,3 +71,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _remeasured(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast("long")).select(*DOCUMENT_COLUMNS)
+
+
+def main() -> None:
+    """Run the pipeline from ``spark-submit``."""
+    parser = argparse.ArgumentParser(description="From raw documents to training sequences.")
+    parser.add_argument("snapshot", help="the folder of documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the sequences")
+    args = parser.parse_args()
+    run(build_session("corpus pipeline"), args.snapshot).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()

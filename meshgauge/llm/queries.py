@@ -14,16 +14,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meshgauge.llm import bpe
+from meshgauge.llm.chain_crf import ChainCrf
 from meshgauge.llm.hamming_search import nearest_codes, sign_codes
 from meshgauge.llm.language import fit_language_model, identify_languages
 from meshgauge.llm.main_text import extract_main_text
 from meshgauge.llm.near_duplicates import Similarity, near_duplicate_groups
 from meshgauge.llm.packing import pack, pieces_of
-from meshgauge.llm.quality import fit_line_model, judge_quality
+from meshgauge.llm.quality import PRIOR_LINE_MODEL, fit_line_model, judge_quality
 from meshgauge.llm.secret_scan import DETECTORS, scan_secrets
 from meshgauge.llm.substrings import remove_repeats
 from meshgauge.llm.toxicity import fit_toxicity_model, score_toxicity
 from meshgauge.llm.words import WHITE_SPACE
+from meshgauge.session import hadoop_path
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -37,10 +39,17 @@ def standard_vocabulary(folder: str | None = None) -> bpe.Vocabulary:
     return bpe.Vocabulary.from_file(Path(folder, "byte_bpe_50k.json"))
 
 
+def line_model(spark: SparkSession, data_dir: str) -> ChainCrf:
+    """The line model fitted to a snapshot's labelled documents; without labels, the prior one."""
+    file_system, labels = hadoop_path(spark, f"{data_dir}/labels.parquet")
+    if not file_system.exists(labels):
+        return PRIOR_LINE_MODEL
+    return fit_line_model(*(read_table(spark, data_dir, name) for name in ("documents", "labels")))
+
+
 def line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality measures, and whether its share of content lines keeps it."""
-    docs = read_table(spark, data_dir, "documents")
-    model = fit_line_model(docs, read_table(spark, data_dir, "labels"))
+    docs, model = read_table(spark, data_dir, "documents"), line_model(spark, data_dir)
     measures = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     return judge_quality(docs, model).select(
         "doc_id", *measures, "base_failed", "kept", "content_share"

@@ -11,6 +11,7 @@ from meshgauge.llm import near_duplicates, queries, set_links
 from meshgauge.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups
 from meshgauge.llm.set_links import JaccardTest
 from meshgauge.plain_sql import sql_for
+from meshgauge.session import sql_settings
 from tests.llm.corpus import (
     ODD_TEXTS,
     documents,
@@ -20,7 +21,7 @@ from tests.llm.corpus import (
     with_clashes,
     words_of,
 )
-from tests.support.results import assert_same_rows, rows_of, sql_result
+from tests.support.results import assert_same_rows, executed_plan, rows_of, sql_result
 
 ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -108,6 +109,8 @@ def test_one_row_stays_despite_repeated_rows_and_clashing_columns(spark):
     kept = drop_near_duplicates(clashing)
     assert kept.columns == clashing.columns
     assert [(row["doc_id"], row["text"]) for row in records(kept)] == [(3, long), (5, None)]
+    with sql_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert executed_plan(kept.select("text")).count("- Exchange") == 2
 
 
 def test_the_query_agrees_with_its_sql(spark, small_snapshot):

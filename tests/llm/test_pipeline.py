@@ -12,11 +12,6 @@ from meshgauge.llm.queries import standard_vocabulary
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, documents, prose, records, with_clashes
 
 
-def write_labels(folder):
-    nothing = pa.schema({"doc_id": pa.int64(), "quality": pa.int32()}).empty_table()
-    pq.write_table(nothing, folder / "labels.parquet")
-
-
 def unpacked_texts(sequences):
     spellings, pieces = standard_vocabulary().tokens.to_pylist(), defaultdict(list)
     for sequence in records(sequences, "sequence_id"):
@@ -47,7 +42,6 @@ def test_planted_cases_are_caught_stage_by_stage(spark, tmp_path, monkeypatch):
     docs = documents(spark, texts.values(), doc_id=list(texts), source=[None] * len(texts))
     clashing = with_clashes(docs.union(docs), "kept", "secrets", "tokens")
     clashing.write.parquet(str(tmp_path / "documents.parquet"))
-    write_labels(tmp_path)
 
     inputs = {}
 
@@ -70,5 +64,6 @@ def test_planted_cases_are_caught_stage_by_stage(spark, tmp_path, monkeypatch):
 
 def test_every_stage_takes_an_empty_table(spark, tmp_path):
     pq.write_table(DOCUMENTS.empty_table(), tmp_path / "documents.parquet")
-    write_labels(tmp_path)
+    labels = pa.schema({"doc_id": pa.int64(), "quality": pa.int32()})
+    pq.write_table(labels.empty_table(), tmp_path / "labels.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
