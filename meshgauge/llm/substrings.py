@@ -29,7 +29,7 @@ from meshgauge.llm import ragged
 from meshgauge.llm.batches import Columns, map_slices, with_computed
 from meshgauge.llm.columns import unique_name
 from meshgauge.llm.words import Words, sliding
-from meshgauge.operators.joins import lookup
+from meshgauge.operators.joins import lookup, prefiltered
 from meshgauge.session import ScratchTables, save_table
 
 # A checksum of the text, its version, tells apart different rows that share an id.
@@ -185,8 +185,9 @@ def _segments(texts: DataFrame, wanted: DataFrame, search: RepeatSearch) -> Data
             "words": [words.data[start:end].tobytes() for start, end in bounds],
         }
 
-    involved = texts.join(wanted, _DOCUMENT).dropDuplicates(_DOCUMENT)
-    return map_slices(involved, cut_out, "doc_id long, version int, segment int, words binary")
+    involved = prefiltered(texts, wanted, "doc_id").join(wanted, _DOCUMENT)
+    schema = "doc_id long, version int, segment int, words binary"
+    return map_slices(involved.dropDuplicates(_DOCUMENT), cut_out, schema)
 
 
 def _extend(
