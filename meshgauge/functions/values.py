@@ -41,11 +41,6 @@ def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.and_, conditions)
 
 
-def any_of(conditions: Iterable[Column]) -> Column:
-    """The disjunction of the conditions; false if there are none."""
-    return reduce(operator.or_, conditions, F.lit(False))
-
-
 def length_or_zero(values: Column | str) -> Column:
     """The length of a list, with a null list counting as empty."""
     return F.coalesce(F.array_size(values), F.lit(0))
