@@ -73,6 +73,8 @@ def map_partition(
         parts = (part for batch in batches for part in slices(batch, slice_bytes))
         for columns in transform(parts):
             yield _as_batch(columns, arrow_schema)
+        # The worker outlives the task, and would hold on to its peak memory while it idles.
+        pa.default_memory_pool().release_unused()
 
     _bound_arrow_batches(rows)
     return rows.mapInArrow(transformed, schema)
