@@ -16,7 +16,7 @@ from meshgauge.functions.radios import CURRENT, PROPOSED, RadioPair
 from meshgauge.functions.values import holds, named, sums
 from meshgauge.kpis.topology import ROLE_FIELDS, node_rows, pair_rows, radio_rows
 from meshgauge.operators.joins import lookup
-from meshgauge.operators.sequences import SLICE_MINUTES, stretches, with_running_total
+from meshgauge.operators.sequences import stretches, with_running_total, with_slices
 from meshgauge.session import materialize
 from meshgauge.settings import DEFAULT_RULES, KpiRules
 
@@ -36,11 +36,11 @@ def node_firmware_history(staged: DataFrame) -> DataFrame:
     sightings = node_rows(staged, CURRENT, "firmwareVersion", at=times.creation_time()).selectExpr(
         "node.id AS nodemac", "at", "node.firmwareVersion AS value"
     )
-    periods = materialize(_observed_stretches(sightings, ["nodemac"]))
+    periods = _observed_stretches(sightings, ["nodemac"])
+    periods = materialize(with_slices(periods, "nodemac", "started_at"))
     first_use = periods.groupBy("nodemac", "value").agg(F.min("started_at").alias("first_used_at"))
-    slice_of = times.period_number("started_at", SLICE_MINUTES)
     return (
-        with_running_total(periods, ["nodemac"], "started_at", slice_of, F.lit(1))
+        with_running_total(periods, ["nodemac"], "started_at", F.col("slice"), F.lit(1))
         .transform(lookup, first_use, ["nodemac", "value"])
         .selectExpr(
             "nodemac",

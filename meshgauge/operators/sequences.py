@@ -17,7 +17,15 @@ from meshgauge.functions.values import flag, holds, named
 from meshgauge.operators.joins import join_nulls_equal
 from meshgauge.session import materialize
 
-SLICE_MINUTES = 60
+
+def with_slices(rows: DataFrame, *order: str) -> DataFrame:
+    """Add ``slice``, which numbers consecutive ranges of about equally many rows in some order.
+
+    The ranges follow the rows and not the clock, so a burst is cut up like any other stretch of
+    time. A repeated task keeps the borders, but each evaluation draws its own: a caller that
+    reads the slices twice must materialize them.
+    """
+    return rows.repartitionByRange(*order).withColumn("slice", F.spark_partition_id())
 
 
 def stretches(observations: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -37,7 +45,7 @@ def stretches(observations: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     in_slice = Window.partitionBy(*keys, "slice").orderBy("at", "value")
     whole_slice = in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    positioned = observations.withColumn("slice", period_number("at", SLICE_MINUTES)).withColumns(
+    positioned = with_slices(observations, *keys, "at", "value").withColumns(
         {
             "position": F.row_number().over(in_slice),
             "previous_value": F.lag(value).over(in_slice),
@@ -48,6 +56,7 @@ def stretches(observations: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
     pieces = positioned.where(opens_stretch == 1).select(
         *keys,
+        "slice",
         "value",
         "previous_value",
         *named(
@@ -60,21 +69,21 @@ def stretches(observations: DataFrame, keys: Sequence[str]) -> DataFrame:
         ),
     )
 
-    # A piece with both neighbours in its slice is a whole stretch. Only the first and the
-    # last piece of a slice can go on in another one.
+    # A piece with both neighbours in its slice is a whole stretch, and stays in that slice. Only
+    # the first and the last piece can go on in another one; those meet under a null slice.
     enclosed = F.col("previous_value").isNotNull() & F.col("next_value").isNotNull()
-    in_key = Window.partitionBy(*keys).orderBy("started_at", "value")
+    in_key = Window.partitionBy(*keys, "slice").orderBy("started_at", "value")
     across_slices = {
         "previous_value": F.coalesce("previous_value", F.lag(value).over(in_key)),
         "next_value": F.coalesce("next_value", F.lead(value).over(in_key)),
         "next_started_at": F.coalesce("next_started_at", F.lead("started_at").over(in_key)),
     }
     is_first, is_last = F.col("previous_value") != value, F.col("next_value") != value
-    stitched = (
-        pieces.where(~enclosed)
+    return (
+        pieces.withColumn("slice", F.when(enclosed, F.col("slice")))
         .withColumns(across_slices)
         .withColumn("stretch", F.sum(opens_stretch).over(in_key))
-        .groupBy(*keys, "stretch", "value")
+        .groupBy(*keys, "slice", "stretch", "value")
         .agg(
             *named(
                 started_at=F.min("started_at"),
@@ -85,8 +94,8 @@ def stretches(observations: DataFrame, keys: Sequence[str]) -> DataFrame:
                 next_started_at=F.max(F.when(is_last, F.col("next_started_at"))),
             )
         )
+        .drop("slice", "stretch")
     )
-    return stitched.drop("stretch").unionByName(pieces.where(enclosed))
 
 
 def with_running_total(
@@ -132,7 +141,6 @@ def with_sessions(events: DataFrame, keys: Sequence[str], gap_minutes: int) -> D
 
 def with_places(rows: DataFrame, order: Column) -> DataFrame:
     """Put first each row's ``place``, from 1, in a strict order; ranges are numbered apart."""
-    ranges = rows.withColumn("order", order).repartitionByRange("order")
-    ranges = materialize(ranges.withColumns({"range": F.spark_partition_id(), "all": F.lit(0)}))
-    numbered = with_running_total(ranges, ["all"], "order", F.col("range"), F.lit(1))
+    sliced = materialize(with_slices(rows.withColumns({"order": order, "all": F.lit(0)}), "order"))
+    numbered = with_running_total(sliced, ["all"], "order", F.col("slice"), F.lit(1))
     return numbered.select(F.col("running_total").alias("place"), *rows.columns)

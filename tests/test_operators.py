@@ -12,12 +12,28 @@ from meshgauge.operators import joins
 from meshgauge.operators.components import connected_components
 from meshgauge.operators.cube import multi_valued_cube
 from meshgauge.operators.joins import join_nulls_equal, lookup
-from meshgauge.operators.sequences import stretches, with_places, with_running_total, with_sessions
+from meshgauge.operators.sequences import (
+    stretches,
+    with_places,
+    with_running_total,
+    with_sessions,
+    with_slices,
+)
 from meshgauge.session import ScratchTables, sql_settings
 from tests.support.records import instant
 from tests.support.results import rows_of
 
 
+@pytest.fixture
+def many_slices(spark):
+    settings = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.shuffle.partitions": "40",
+    }
+    with sql_settings(spark, settings):
+        yield
+
+
 def test_null_keys_match_in_one_join_and_not_in_the_other(spark):
     left = spark.createDataFrame([("a",), ("",), (None,)], "key string")
     right = spark.createDataFrame([("", 1), (None, 2)], "key string, n int")
@@ -51,7 +67,7 @@ def test_cube_counts_each_row_once_per_combination(spark, monkeypatch, wildcard,
     assert Counter(found) == Counter((*combination, n) for combination, n in expected.items())
 
 
-def test_stretches_are_stitched_across_slices(spark):
+def test_stretches_are_stitched_across_slices(spark, many_slices):
     rng, rows, expected = random.Random(2), [], []
     histories = [(1, 0), (40, 0), (30, 0.5), (400, 0.03), (400, 0.6)]
     for key, (count, switch_rate) in enumerate(histories):
@@ -69,6 +85,14 @@ def test_stretches_are_stitched_across_slices(spark):
     assert Counter(rows_of(found)) == Counter(expected)
 
 
+def test_a_key_whose_clock_is_stuck_is_sliced_like_any_other(spark, many_slices):
+    burst = spark.range(4000).selectExpr("0 AS key", "timestamp_seconds(0) AS at", "id AS value")
+    sizes = with_slices(burst, "key", "at", "value").groupBy("slice").count()
+    assert max(size for _, size in sizes.collect()) < 400
+    successors = rows_of(stretches(burst, ["key"]), "value", "next_value")
+    assert successors == list(itertools.pairwise([*range(4000), None]))
+
+
 def test_running_total_carries_over_from_slice_to_slice(spark):
     rows = [(key, n, n % 3) for key in ("a", None) for n in range(25)]
     table = spark.createDataFrame(rows, "key string, n int, weight long")
@@ -84,9 +108,8 @@ def test_a_session_survives_exactly_the_gap(spark):
     assert [session for _, session in sessions] == [1, 1, 1, 1, 2, 2, 2, 3]
 
 
-def test_places_run_on_from_range_to_range(spark):
-    with sql_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        ranked = with_places(spark.range(500), F.struct(F.col("id") % 2, "id"))
+def test_places_run_on_from_range_to_range(spark, many_slices):
+    ranked = with_places(spark.range(500), F.struct(F.col("id") % 2, "id"))
     assert rows_of(ranked) == list(enumerate([*range(0, 500, 2), *range(1, 500, 2)], 1))
 
 
