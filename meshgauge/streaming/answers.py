@@ -7,12 +7,12 @@ streams flow into one table of events, and each batch re-evaluates the runs that
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from meshgauge.functions import radios, times
-from meshgauge.functions.values import named
+from meshgauge.functions.values import flag, named
 from meshgauge.kpis.outcomes import optimizer_outcomes
 from meshgauge.operators.joins import lookup
 from meshgauge.sources.folded import FoldedTable
@@ -92,7 +92,7 @@ def match_answers(events: DataFrame, within_hours: int) -> DataFrame:
     Proposals and outcomes are never paired up, which would be quadratic in a busy run id.
     Time is cut into blocks as long as the answer period, so a period is the end of one block
     plus the start of the next. Each proposal puts a probe into both, and running aggregates
-    over a block's outcomes answer all its probes in one pass.
+    over a block's outcomes answer all its probes.
     """
     period = within_hours * times.MICROS_PER_HOUR
     distinct = events.groupBy("optimizationid", "at", "is_proposal").agg(
@@ -106,19 +106,43 @@ def match_answers(events: DataFrame, within_hours: int) -> DataFrame:
             + (F.col("is_proposal") & looks_back).cast("int"),
             # In this order, the outcomes that a probe covers are those up to and level with it.
             "reach": F.when(looks_back, offset).otherwise(-offset),
+            "attempts": flag(~F.col("is_proposal")),
             "reported_at": F.when(~F.col("is_proposal"), F.col("at")),
         }
     )
-    covered = Window.partitionBy("optimizationid", "block", "looks_back").orderBy("reach")
-    halves = probes.withColumns(
-        {
-            "attempts": F.count("reported_at").over(covered),
-            "reported_at": F.min("reported_at").over(covered),
-            "succeeded": F.max("succeeded").over(covered),
-        }
-    ).where("is_proposal")
+    halves = _with_running_tally(probes).where("is_proposal")
     attempts = F.sum("attempts")
     verdict = F.when(F.max("succeeded"), "succeeded").when(attempts > 0, "failed").otherwise("none")
     return halves.groupBy("optimizationid", F.col("at").alias("created_at")).agg(
         *named(attempts=attempts, first_reported_at=F.min("reported_at"), verdict=verdict)
     )
+
+
+def _with_running_tally(probes: DataFrame) -> DataFrame:
+    """Tally the outcomes of each block up to each ``reach``.
+
+    A block is sorted second by second, so that a burst under one run id spreads over many tasks:
+    a second has at most a million distinct times. An added row carries the tally of all earlier
+    seconds into each.
+    """
+    tally = {
+        "attempts": F.sum("attempts"),
+        "reported_at": F.min("reported_at"),
+        "succeeded": F.max("succeeded"),
+    }
+
+    def tally_over(frame: WindowSpec) -> dict[str, Column]:
+        return {name: total.over(frame) for name, total in tally.items()}
+
+    block = ["optimizationid", "block", "looks_back"]
+    probes = probes.withColumn("second", F.floor(F.col("reach") / times.MICROS_PER_SECOND))
+    by_second = Window.partitionBy(*block).orderBy("second")
+    carried = (
+        probes.groupBy(*block, "second")
+        .agg(*named(reach=F.min("reach"), is_probed=F.max("is_proposal"), **tally))
+        .withColumns(tally_over(by_second.rowsBetween(Window.unboundedPreceding, -1)))
+        .where("is_probed AND attempts > 0")
+        .drop("is_probed")
+    )
+    in_second = Window.partitionBy(*block, "second").orderBy("reach")
+    return probes.unionByName(carried, allowMissingColumns=True).withColumns(tally_over(in_second))

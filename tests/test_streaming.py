@@ -1,7 +1,8 @@
 """Streaming jobs end in the same tables however rows are batched, and whenever a batch repeats."""
 
 import os
-from datetime import date
+import random
+from datetime import date, timedelta
 from functools import partial
 
 import pytest
@@ -91,6 +92,29 @@ def test_answers_cross_midnight_in_either_order(warehouse, staged, outcomes, out
     ]
 
 
+def test_answers_within_bursts_agree_with_pairing_everything(spark):
+    rng, period = random.Random(5), timedelta(hours=2)
+    # Quarter seconds around the borders of three blocks, so that many are exactly a period apart.
+    moments = [
+        instant() + block * period + timedelta(milliseconds=250 * step)
+        for block in range(3)
+        for step in range(-12, 13)
+    ]
+    events, expected = [], []
+    for run_id, n_outcomes in [("busy", 50), ("quiet", 2), ("unanswered", 0)]:
+        reports = {at: rng.random() < 0.05 for at in rng.sample(moments, n_outcomes)}
+        events += [(run_id, at, False, succeeded) for at, succeeded in reports.items()]
+        for created_at in sorted(rng.sample(moments, 40)):
+            events.append((run_id, created_at, True, False))
+            seen = [at for at in reports if created_at <= at <= created_at + period]
+            verdict = "succeeded" if any(map(reports.get, seen)) else "failed" if seen else "none"
+            expected.append((run_id, created_at, len(seen), min(seen, default=None), verdict))
+
+    schema = "optimizationid string, at timestamp, is_proposal boolean, succeeded boolean"
+    found = answers.match_answers(spark.createDataFrame(events * 2, schema), within_hours=2)
+    assert rows_of(found) == expected
+
+
 def test_an_hour_is_announced_by_the_batch_that_completes_it(warehouse, staged):
     incomplete = run(slot="2025-03-05 08:00")
     rows = staged(incomplete, *full_hour("2025-03-05 09"), *full_hour("2025-03-05 10"))
