@@ -53,13 +53,18 @@ def core_summary(staged: DataFrame, rules: KpiRules = DEFAULT_RULES) -> DataFram
     a radio pair. Records that are delivered twice count twice. The outcome flags start at 0;
     :func:`meshgauge.kpis.outcomes.apply_verdicts` sets them. The README explains each KPI.
     """
-    records = _distinct_records(staged, rules)
     repeated_runs = (
         staged.groupBy(*named(**run_key()))
         .agg(F.count("*").alias("deliveries"))
         .where(F.col("deliveries") > 1)
     )
-    records = join_nulls_equal(records, repeated_runs, RUN_KEY, "left")
+    # The record travels as one value and is unpacked by a generator, which Spark pushes nothing
+    # through. All paths below therefore share the shuffles, and each row is paired only once.
+    records = (
+        join_nulls_equal(_distinct_records(staged, rules), repeated_runs, RUN_KEY, "left")
+        .select(F.inline(F.array("record")), "copies", "deliveries")
+        .where(F.array_size("pairs") > 0)
+    )
 
     # The two sides are equal only for a run's sole record, and only if no radio repeats in it.
     distinct_radios = F.array_distinct(F.arrays_zip("pairs.nodemac", "pairs.freqband"))
@@ -83,23 +88,20 @@ def is_faulty() -> Column:
 
 
 def _distinct_records(staged: DataFrame, rules: KpiRules) -> DataFrame:
-    """The run attributes and assessed ``pairs`` of the rows that have any, with their ``copies``.
+    """Each ``record`` of run attributes and assessed pairs, with its run key and its ``copies``.
 
-    Copies collapse before the shuffle, however many there are. The record passes through it
-    as one value and is unpacked by a generator, which Spark pushes no filter through. Both
-    paths of the summary therefore share this shuffle, and each row is paired only once.
+    Copies collapse before the shuffle, however many there are.
     """
     record = F.struct(*attribute_columns(staged), assessed_pairs(rules).alias("pairs"))
     return (
         staged.select(record.alias("record"))
         .groupBy("record")
         .agg(F.count("*").alias("copies"))
-        .select(F.inline(F.array("record")), "copies")
-        .where(F.array_size("pairs") > 0)
+        .select("record", "copies", *(f"record.{name}" for name in RUN_KEY))
     )
 
 
-def _with_kpis(records: DataFrame, rules: KpiRules) -> DataFrame:
+def _with_kpis(records: DataFrame, rules: KpiRules, *also_kept: str) -> DataFrame:
     """Replace each row's ``pairs``, among which no radio repeats, with their KPIs."""
     return records.selectExpr(
         "*",
@@ -107,7 +109,7 @@ def _with_kpis(records: DataFrame, rules: KpiRules) -> DataFrame:
         "filter(pairs, pair -> pair.dormant = 1).freqband AS dormant_bands",
         "array_compact(pairs.bhtype) AS link_bands",
         "filter(pairs, pair -> NOT pair.isgateway) AS extender_pairs",
-    ).select(*RUN_COLUMNS, "copies", *_kpi_columns(rules))
+    ).select(*RUN_COLUMNS, "copies", *also_kept, *_kpi_columns(rules))
 
 
 @cache
@@ -133,7 +135,6 @@ def _kpi_columns(rules: KpiRules) -> tuple[Column, ...]:
         bhmismatch=total("bhmismatch"),
         bandcount=F.array_size("pairs"),
         fhvaps=total("fhvaps"),
-        first_pair=F.get("pairs", 0),
     )
     kpis.update({name: kpis[name].cast("long") for name in _ADDED})
     kpis.update({name: total(name) for name in rules.optional_kpis})
@@ -145,19 +146,26 @@ def _merge_repeats(records: DataFrame, rules: KpiRules) -> DataFrame:
 
     Two KPIs look at a node across all records of its run: ``bandcount`` weighs each pair by
     the pairs on the same radio, and a node is islanded only if no record gives it a parent.
-    So these records are split into single pairs and spread by node, then added up again.
+    So these records are split into single pairs, which learn both from an aggregate by radio
+    and are then added up again. Spark can split that join, however often a run id is reused.
     """
     singles = F.explode(F.transform("pairs", lambda pair: F.array(pair)))
-    pairs = _with_kpis(records.withColumn("pairs", singles), rules)
+    pair, radio = F.get("pairs", 0), ["node", "band", *RUN_KEY]
+    pairs = records.withColumn("pairs", singles).withColumns(
+        {"node": pair["nodemac"], "band": pair["freqband"]}
+    )
 
-    node = Window.partitionBy(*RUN_KEY, "nodemac").orderBy("band")
-    same_radio = node.rangeBetween(Window.currentRow, Window.currentRow)
-    all_radios = node.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    uplink = F.when(~F.col("first_pair.isgateway"), F.col("first_pair.bhtype"))
-    in_context = pairs.withColumn("band", F.col("first_pair.freqband")).withColumns(
+    uplink = F.when(~pair["isgateway"], pair["bhtype"])
+    per_radio = (
+        pairs.groupBy(*radio)
+        .agg(*named(radio_pairs=F.sum("copies"), uplinks=F.count(uplink)))
+        .withColumn("uplinks", F.sum("uplinks").over(Window.partitionBy("node", *RUN_KEY)))
+    )
+    informed = join_nulls_equal(pairs, per_radio, radio)
+    in_context = _with_kpis(informed, rules, "radio_pairs", "uplinks").withColumns(
         {
-            "bandcount": F.sum("copies").over(same_radio),
-            "islanded": or_empty(F.when(F.count(uplink).over(all_radios) == 0, F.col("islanded"))),
+            "bandcount": F.col("radio_pairs"),
+            "islanded": or_empty(F.when(F.col("uplinks") == 0, F.col("islanded"))),
         }
     )
     return in_context.groupBy(*RUN_COLUMNS).agg(*_merged_kpis(rules))

@@ -11,7 +11,7 @@ from meshgauge.plans.progress import in_hours
 from meshgauge.registry import snapshot_queries
 from meshgauge.session import sql_settings
 from meshgauge.sources.snapshot import staged_runs
-from tests.support.records import full_hour
+from tests.support.records import full_hour, run
 from tests.support.results import data_files, executed_plan
 
 QUERIES = snapshot_queries()
@@ -23,6 +23,7 @@ def tiny_tasks(spark):
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
         "spark.sql.shuffle.partitions": "64",
     }
@@ -97,6 +98,18 @@ def test_a_lookup_splits_a_hot_key(tiny_tasks, hot_rows):
     assert "skew=true" in executed_plan(joined.groupBy("key").agg(F.max("n"), F.max("count")))
 
 
+def test_the_summary_splits_a_run_id_that_many_records_reuse(staged, tiny_tasks):
+    numbers = F.explode(F.sequence(F.lit(0), F.lit(8999)))
+    records = staged(run()).withColumn("n", numbers).repartition(16)
+    records = records.withColumns(
+        {"id": F.expr("IF(n % 3 = 0, 'hot', string(n))"), "status": F.expr("md5(string(n))")}
+    )
+    summary = core_summary(records)
+    assert re.search(r"skew=true\) \[coalesce\(node", executed_plan(summary))
+    band_counts = summary.groupBy("bandcount").count()
+    assert band_counts.orderBy("bandcount").collect() == [(1, 6000), (3000, 3000)]
+
+
 def test_a_hot_table_partition_is_written_by_several_tasks(warehouse, tiny_tasks, hot_rows):
     table = warehouse.table("hot", "is_hot")
     table.append(hot_rows.withColumn("is_hot", F.col("key") == 0))
