@@ -14,35 +14,49 @@ from itertools import accumulate
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<raw>script|style|title|textarea|noscript|iframe)(?=[\s/>]).*?(?:</(?P=raw)\s*>|\Z)"
+    r"|<(?P<raw>script|style|title|textarea|noscript|iframe)(?=[\s/>])"
+    r"""(?:[^<>]*[\s"']/>|.*?(?:</(?P=raw)\s*>|\Z))"""
     r"|<(?P<slash>/?)(?P<name>[a-z][^\s/>]*)"
     r"""(?P<attributes>(?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*)>?"""
     r"|<[!?][^>]*>?",
     re.DOTALL | re.IGNORECASE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+_HINT_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_LONG_REFERENCE = re.compile(r"&#([0-9]{9,})")
 
 # Elements by how they shape a page. Layout elements divide it into regions.
 _VOID = set("area base br col embed hr img input link meta source track wbr".split())
 _LAYOUT = set("article body center div main td".split())
-_BLOCKS = _LAYOUT | set(
+_HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+_OTHER_BLOCKS = set(
     "address aside blockquote br caption dd details dialog dl dt fieldset figcaption figure "
-    "footer form h1 h2 h3 h4 h5 h6 header hr html li menu nav ol p pre section summary table "
-    "th tr ul".split()
+    "footer form header hr html li menu nav ol p pre section summary table th tr ul".split()
 )
+_BLOCKS = _LAYOUT | _HEADINGS | _OTHER_BLOCKS
 _ENDED_BY_SIBLING = set("dd dt li option td th tr".split())
 
-# Elements that never hold the article, and words in a class, id or role that say the same.
+# Elements that never hold the article, and words in attributes and headings that say the same.
 _FURNITURE = set("aside button dialog footer menu nav object select svg template".split())
 _FURNITURE_WORDS = set(
-    "ad ads advert adverts advertisement alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies dialog disqus foot footer masthead menu "
-    "modal nav navbar navigation newsletter notice pagination popup promo related replies reply "
-    "share side sidebar social sponsor sponsored subscribe widget".split()
+    "ad ads adsbygoogle advert adverts advertisement advertising alert banner breadcrumb "
+    "breadcrumbs comment commentlist comments complementary consent contentinfo cookie cookies "
+    "dialog disqus foot footer gdpr masthead menu modal nav navbar navigation newsletter notice "
+    "pagination popup promo related replies reply share side sidebar social sponsor sponsored "
+    "subscribe widget".split()
+)
+_HINTING_ATTRIBUTES = ("class", "role", "aria-label", "itemprop")
+_FURNITURE_HEADING = re.compile(
+    r"(\d+ |reader |user )?(comments|replies)( \(\d+\))?|\d+ (comment|reply|responses?)"
+    r"|leave a (comment|reply)|related( articles| posts| stories| links)?|advertisements?"
+    r"|sponsored( links| content)?|share( this)?|subscribe|newsletter|menu|navigation",
+    re.IGNORECASE,
 )
 # The classes of these describe the page as a whole, as in "has-sidebar".
 _WHOLE_PAGE = {"html", "body", "main"}
-_STATE_CLASS = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S*")
+_STATE_CLASS = re.compile(r"\b(?:has|with|no|tag|category)[-_A-Z]\S*")
+# Fewer characters than these, without a title, are no article.
+_STRAY_CHARS = 80
 
 
 @dataclass(eq=False)
@@ -62,7 +76,7 @@ class Line:
     Attributes:
         text: With character references decoded and white space collapsed.
         region: The outermost article that it lies in, or else the innermost layout element.
-        is_link: Whether most of it is the text of links.
+        is_link: Whether most of it is the text of links, and it is no sentence of an article.
         is_title: Whether it lies in a heading of the first rank.
         is_declared: Whether it lies in an ``article`` or ``main`` element.
     """
@@ -81,20 +95,30 @@ def text_lines(page: str) -> list[Line]:
 
 @dataclass
 class _Element:
-    """An element and its range of lines. ``suspect`` is the innermost that hints at furniture."""
+    """An open element. Its ``heading`` is its first line, if that is a heading directly in it."""
 
     name: str
     region: Region
     hidden: bool = False
-    suspect: _Element | None = None
+    in_link: bool = False
     first_line: int = 0
-    end_line: int = 0
+    is_suspect: bool = False
+    id: str = ""
+    heading: str = ""
+
+    def seems_furniture(self) -> bool:
+        if self.is_suspect or _FURNITURE_HEADING.fullmatch(self.heading):
+            return True
+        # An id like "side-effects" that spells out a heading is an anchor, and no hint.
+        words = _hint_words(self.id)
+        is_anchor = self.name in _HEADINGS or len(words) > 1 and words == _hint_words(self.heading)
+        return not is_anchor and not _FURNITURE_WORDS.isdisjoint(words)
 
 
 class _Reader:
     def __init__(self) -> None:
         self._lines: list[Line] = []
-        self._suspects: list[_Element | None] = []
+        self._suspect_ranges: list[tuple[int, int]] = []
         self._stack = [_Element("", Region())]
         self._open_names: Counter[str] = Counter()
         self._parts: list[str] = []
@@ -121,32 +145,39 @@ class _Reader:
     def _cleared_lines(self) -> list[Line]:
         """Some sites wrap the article itself in a form, or give it a class like "comments-open"."""
         titles = [0, *accumulate(line.is_title for line in self._lines)]
+        marks = [0, *accumulate(line.is_title or line.is_declared for line in self._lines)]
         chars = [0, *accumulate(len(line.text) for line in self._lines)]
 
-        def wraps_article(element: _Element) -> bool:
-            first, end = element.first_line, element.end_line
-            is_central = titles[end] > titles[first] or end - first == len(self._lines)
-            return is_central and end - first > 1 and 3 * (chars[end] - chars[first]) >= chars[-1]
+        def wraps_article(first: int, end: int) -> bool:
+            inside = chars[end] - chars[first]
+            has_all_marks = 0 < marks[end] - marks[first] == marks[-1]
+            is_all = chars[-1] - inside <= (_STRAY_CHARS if has_all_marks else 0)
+            is_central = titles[end] > titles[first] or is_all
+            return is_central and end - first > 1 and 3 * inside >= chars[-1]
 
-        judged = zip(self._lines, self._suspects)
-        return [line for line, suspect in judged if suspect is None or wraps_article(suspect)]
+        changes = [0] * (len(self._lines) + 1)
+        for first, end in self._suspect_ranges:
+            if not wraps_article(first, end):
+                changes[first] += 1
+                changes[end] -= 1
+        return [line for line, depth in zip(self._lines, accumulate(changes)) if not depth]
 
     def _is_in(self, *names: str) -> bool:
         return any(self._open_names[name] for name in names)
 
     def _add_text(self, raw: str) -> None:
         if raw and not self._stack[-1].hidden:
-            self._parts.append(html.unescape(raw))
-            if self._is_in("a"):
+            self._parts.append(_decoded(raw))
+            if self._stack[-1].in_link:
                 self._link_chars += len(" ".join(self._parts[-1].split()))
 
     def _end_line(self) -> None:
         if text := " ".join("".join(self._parts).split()):
             element, is_title = self._stack[-1], self._is_in("h1")
-            is_link = 2 * self._link_chars > len(text) and not is_title
+            is_sentence = text[-1] in ".?!" and self._is_in("p") and self._is_in("article")
+            is_link = 2 * self._link_chars > len(text) and not is_title and not is_sentence
             is_declared = self._is_in("article", "main")
             self._lines.append(Line(text, element.region, is_link, is_title, is_declared))
-            self._suspects.append(element.suspect)
         self._parts, self._link_chars = [], 0
 
     def _open(self, name: str, written_attributes: str) -> None:
@@ -154,20 +185,25 @@ class _Reader:
             return
         if name in _BLOCKS:
             self._close("p")
+        if name == "main":
+            for left_open in ("aside", "header", "nav"):
+                self._close(left_open)
         if name in _ENDED_BY_SIBLING and self._stack[-1].name == name:
             self._pop()
         attributes = {
-            key: value.strip("\"'") for key, value in _ATTRIBUTE.findall(written_attributes.lower())
+            key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(written_attributes)
         }
         outer = self._stack[-1]
-        element = _Element(name, outer.region, outer.hidden, outer.suspect, len(self._lines))
+        in_link = outer.in_link or (name == "a" and attributes.keys() not in ({"name"}, {"id"}))
+        element = _Element(name, outer.region, outer.hidden, in_link, len(self._lines))
         if name in _LAYOUT and not self._is_in("article"):
             element.region = Region(name, attributes.get("class", ""), outer.region)
-        if _is_never_content(name, attributes):
+        if _is_never_content(name, attributes) or self._is_site_name(attributes):
             element.hidden = True
-        elif self._hints_at_furniture(name, attributes):
-            element.suspect = element
-            element.hidden |= name not in _BLOCKS
+        elif name not in _WHOLE_PAGE and not self._is_in("pre", "code"):
+            element.is_suspect = self._hints_at_furniture(name, attributes)
+            element.id = attributes.get("id", "")
+            element.hidden |= name not in _BLOCKS and element.seems_furniture()
         self._stack.append(element)
         self._open_names[name] += 1
 
@@ -178,21 +214,44 @@ class _Reader:
     def _pop(self) -> str:
         element = self._stack.pop()
         self._open_names[element.name] -= 1
-        element.end_line = len(self._lines)
+        first, end = element.first_line, len(self._lines)
+        if first < end and element.seems_furniture():
+            self._suspect_ranges.append((first, end))
+        if first < end and element.name in _HEADINGS and first == self._stack[-1].first_line:
+            self._stack[-1].heading = "" if element.name == "h1" else self._lines[first].text
         # The element that opened a region is the last in it to close, and so has the last word.
-        element.region.n_lines = element.end_line - element.first_line
+        element.region.n_lines = end - first
         return element.name
 
+    def _is_site_name(self, attributes: dict[str, str]) -> bool:
+        """A first-rank heading that leads to the front page names the site, not the article."""
+        return attributes.get("href") == "/" and self._is_in("h1") and not self._is_in("article")
+
     def _hints_at_furniture(self, name: str, attributes: dict[str, str]) -> bool:
-        hints = " ".join(attributes[key] for key in ("class", "id", "role") if key in attributes)
-        if "header" in (name, *hints.split()):
+        hints = " ".join(attributes[key] for key in _HINTING_ATTRIBUTES if key in attributes)
+        if "header" in (name, attributes.get("id", "").lower(), *hints.lower().split()):
             return not self._is_in("article", "main")
-        if not hints or name in _WHOLE_PAGE:
-            return name == "form"
-        words = re.findall("[a-z]+", _STATE_CLASS.sub("", hints))
-        return name == "form" or not _FURNITURE_WORDS.isdisjoint(words)
+        if name == "form" or (name == "article" and self._follows_article_text()):
+            return True
+        return not _FURNITURE_WORDS.isdisjoint(_hint_words(hints))
+
+    def _follows_article_text(self) -> bool:
+        """HTML nests comments and teasers as articles after the text of the one they belong to."""
+        if not self._lines or not self._is_in("article"):
+            return False
+        return self._lines[-1].region is self._stack[-1].region and not self._lines[-1].is_title
+
+
+def _decoded(raw: str) -> str:
+    """Python refuses thousands of digits; eight already lie beyond every code point."""
+    return html.unescape(_LONG_REFERENCE.sub(lambda n: f"&#0{n[1].lstrip('0')[:8]}", raw))
+
+
+def _hint_words(hints: str) -> list[str]:
+    """The words of names like ``ad-slot`` and ``adSlot``, in lower case."""
+    return [word.lower() for word in _HINT_WORD.findall(_STATE_CLASS.sub("", hints))]
 
 
 def _is_never_content(name: str, attributes: dict[str, str]) -> bool:
-    style = attributes.get("style", "").replace(" ", "")
+    style = attributes.get("style", "").lower().replace(" ", "")
     return name in _FURNITURE or "hidden" in attributes or "display:none" in style

@@ -51,6 +51,27 @@ PAGES = {
     "hidden and raw text": "<head><title>x</title><style>p{}</style><SCRIPT>a='</p><p>b'</SCRIPT>"
     f"<!-- <p>c</p> --><p hidden>d<div style='display: none'>e</div>{MARKED_UP}<script>f",
     "unclosed elements": f"</div><article><h1>{TITLE}</h1><p><b>" + "<br><p>".join(BODY) + "<a hr",
+    "an unclosed menu": f"<nav>{LINKS}<main>{MARKED_UP}</main>",
+    "an unclosed anchor": f"<div>Hello</div><div><a name=top>{MARKED_UP}</div>",
+    "a self-closed frame": f"<article>{HEADING}<iframe src='x'/>{''.join(PARAGRAPHS)}</article>",
+    "the site's name as a heading": "<div><h1><a href='/'>Site</a></h1><p>Motto</p></div>"
+    f"<div>{MARKED_UP.replace('h1', 'h2')}</div>",
+    "a form around an untitled article": "<div>Hello</div><form><article>"
+    + MARKED_UP.replace("h1", "h2"),
+    "comments under a heading": f"<article>{MARKED_UP}<section><h2>3 Comments</h2>{COMMENTS}",
+    "comments nested in the article": f"<article>{MARKED_UP}{COMMENTS.replace('div', 'article')}",
+    "names in camel case": f"<article class=hasSidebar>{HEADING}<div class=adSlot>{NOTICE}</div>"
+    f"{''.join(PARAGRAPHS)}<div id=commentList>{COMMENTS}</div></article>",
+    "labels and microdata": f"<article>{HEADING}<div aria-label=Advertisement>{NOTICE}</div>"
+    f"{''.join(PARAGRAPHS)}<div itemprop=comment>{NOTICE}</div></article>",
+}
+
+# Endings of an article that only look like furniture, and their text.
+LOOKALIKES = {
+    "<h2 id=side-effects>Side effects</h2><p>None.": "Side effects\nNone.",
+    "<section id=related-work><h2>Related work</h2><p>None.": "Related work\nNone.",
+    "<pre><code>x = 1 <span class=comment># one</span></code></pre>": "x = 1 # one",
+    "<p><a href=/report>The report says so.</a>": "The report says so.",
 }
 
 
@@ -60,6 +81,15 @@ def test_the_article_and_nothing_else_is_kept(layout):
     assert main_text(PAGES[layout].replace("><", ">\n  <").replace(". ", ".\n")) == ARTICLE
 
 
+@pytest.mark.parametrize("ending", LOOKALIKES)
+def test_text_that_only_looks_like_furniture_stays(ending):
+    assert main_text(f"<article>{MARKED_UP}{ending}") == f"{ARTICLE}\n{LOOKALIKES[ending]}"
+
+
+def test_numeric_references_of_any_length():
+    assert main_text(f"<p>&#{'1' * 5000}; &#{'0' * 5000}65;</p>") == "\ufffd A"
+
+
 def test_references_white_space_and_inline_markup():
     page = "<p title='a>b'>1 &lt;b&gt; 2 &amp;amp; <i>thr</i>ee\n\t&#233;&#x1F600; < 4 &am</p>"
     assert main_text(page) == "1 <b> 2 &amp; three é😀 < 4 &am"
