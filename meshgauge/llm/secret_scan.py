@@ -31,6 +31,8 @@ class Detector:
         secret_group: The group that holds the secret itself; 0 for the whole match.
         min_length: A match with a shorter secret is dropped.
         core: Whether its matches are reported even if they do not look live.
+        bare: Whether nothing around a match marks it as a secret. It then does not look live
+            if it is a UUID or made of words, as paths and names in code are.
     """
 
     kind: str
@@ -38,6 +40,7 @@ class Detector:
     secret_group: int = 0
     min_length: int = 0
     core: bool = False
+    bare: bool = False
 
 
 DETECTORS = (
@@ -53,13 +56,20 @@ DETECTORS = (
     Detector("hex", r"[0-9a-f]{32,}", core=True),
     # The password in a URL, and any long unbroken token, which covers most vendors' keys.
     Detector("url", r"://[^\s:/@]{1,128}+:([^\s/@]{1,256}+)@", secret_group=1, min_length=8),
-    Detector("opaque", r"(?<![\w+/-])[\w+/-]{24,}+={0,2}"),
+    Detector("opaque", r"(?<![\w+/-])[\w+/-]{24,}+={0,2}", bare=True),
 )
 
 # Parts of values that people write in place of a real secret.
 _PLACEHOLDER = r"(?i)example|sample|dummy|placeholder|changeme|redacted|your[_-]|xxxx|123456"
 _LEAST_DISTINCT_CHARACTERS = 7
 
+# A word or a number within a name, with the signs after it. In random text these are short.
+_NAME_PART = r"(?:(?<![A-Za-z0-9])[A-Z]{2,}|[A-Z]?[a-z]+|[A-Z]|[0-9]+)[^A-Za-z0-9]*"
+_MEAN_PART_OF_NAMES = 4
+_UUID = r"(?i)(?:^|/)[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}(?:/|$)"
+
+_CHUNK_CHARACTERS = 256
+
 _SECRETS = "array<struct<kind: string, start: long, end: long, verdict: string>>"
 
 
@@ -98,29 +108,34 @@ def scan_secrets(
 
 def redact(scanned: DataFrame, marker: str = "<SECRET>") -> DataFrame:
     """Replace the ``secrets`` in each ``text`` by a marker; overlapping ones share one."""
-    characters, gaps = unique_name(), unique_name()
+    chunks, gaps = unique_name(), unique_name()
     has_secrets = F.size("secrets") > 0
     # Starts and ends may be sorted apart: text is free wherever the nth end comes before the
     # next start.
     gap_starts = F.array_prepend(F.sort_array(F.col("secrets.end")), 0)
     gap_ends = F.array_append(F.col("secrets.start"), F.length("text"))
     between = F.zip_with(gap_starts, gap_ends, lambda start, end: F.array(start, end - start))
-    # Slicing an array of characters takes constant time to find a place; a string would not.
-    kept_parts = F.transform(
-        gaps, lambda gap: F.array_join(F.slice(characters, gap[0] + 1, gap[1]), "")
-    )
+    kept_parts = F.transform(gaps, lambda gap: _excerpt(F.col(chunks), gap[0], gap[1]))
+    chunk = F.lit(f"(?s).{{1,{_CHUNK_CHARACTERS}}}")
     prepared = F.struct(
-        F.when(has_secrets, F.split("text", "")).alias(characters),
+        F.when(has_secrets, F.regexp_extract_all("text", chunk, 0)).alias(chunks),
         F.filter(between.cast("array<array<int>>"), lambda gap: gap[1] >= 0).alias(gaps),
     )
     redacted = F.when(has_secrets, F.array_join(kept_parts, marker)).otherwise(F.col("text"))
     return (
         scanned.select("*", F.inline(F.array(prepared)))
         .withColumn("text", redacted)
-        .drop(characters, gaps)
+        .drop(chunks, gaps)
     )
 
 
+def _excerpt(chunks: Column, start: Column, length: Column) -> Column:
+    """A part of a text held as equal chunks; in one string, each place would be counted off."""
+    skipped = start % _CHUNK_CHARACTERS
+    first, count = ((n / _CHUNK_CHARACTERS).cast("int") + 1 for n in (start, skipped + length))
+    return F.substr(F.array_join(F.slice(chunks, first, count), ""), skipped + 1, length)
+
+
 def _text_key() -> Column:
     """With the id in the key, the copies of one text spread over all tasks."""
     return F.struct("doc_id", F.xxhash64("text").alias("version"))
@@ -137,6 +152,7 @@ def _matches(docs: DataFrame, ownership: Ownership, detectors: Sequence[Detector
     gaps = _by_detector([F.split("text", d.pattern) for d in detectors])
     secret = _by_detector([F.regexp_extract("match", d.pattern, d.secret_group) for d in detectors])
     min_length = _by_detector([F.lit(d.min_length) for d in detectors])
+    is_name = _by_detector([F.lit(d.bare) for d in detectors]) & _looks_like_name(F.col("secret"))
     origin = ["repository", "owner", "detector"]
     return (
         docs.select(
@@ -159,15 +175,22 @@ def _matches(docs: DataFrame, ownership: Ownership, detectors: Sequence[Detector
             F.length("gap").alias("gap"),
             F.length("match").alias("length"),
             F.when(F.length("secret") >= min_length, F.unhex(F.sha2("secret", 256))).alias("value"),
-            _looks_random(F.col("secret")).alias("looks_random"),
+            (_looks_random(F.col("secret")) & ~is_name).alias("looks_random"),
         )
     )
 
 
 def _looks_random(secret: Column) -> Column:
-    variety = F.size(F.array_distinct(F.split(secret, "")))
+    # Each round strikes out one distinct character, wherever it occurs.
+    rounds = F.array_repeat(F.lit(0), _LEAST_DISTINCT_CHARACTERS - 1)
+    left_over = F.aggregate(rounds, secret, lambda rest, _: F.replace(rest, rest.substr(1, 1)))
     is_mixed = secret.rlike("[0-9]") & secret.rlike("[A-Za-z]")
-    return is_mixed & (variety >= _LEAST_DISTINCT_CHARACTERS) & ~secret.rlike(_PLACEHOLDER)
+    return is_mixed & (left_over != "") & ~secret.rlike(_PLACEHOLDER)
+
+
+def _looks_like_name(secret: Column) -> Column:
+    n_parts = F.length(F.regexp_replace(secret, _NAME_PART, "."))
+    return (n_parts <= F.length(secret) / _MEAN_PART_OF_NAMES) | secret.rlike(_UUID)
 
 
 def _reported(matches: DataFrame, ownership: Ownership, detectors: Sequence[Detector]) -> DataFrame:

@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import string
 
 from meshgauge.llm import queries
 from meshgauge.llm.secret_scan import Ownership, redact, scan_secrets
@@ -59,6 +60,28 @@ def test_ownership_separates_examples_from_live_credentials(spark):
     assert found[10:] == [[("url", "live"), ("assign", "placeholder")], [("assign", "live")]]
 
 
+def test_paths_and_names_stay_while_random_tokens_go(spark):
+    clean = [
+        "See https://news.test/2024/03/how-to-bake-sourdough-bread-at-home for more.",
+        "/usr/lib/python3/dist-packages/numpy/core",
+        "test_parse_utf8_input_with_bom_and_more MAXIMUM_LENGTH_OF_UTF8_NAMES",
+        "AbstractBase64EncodingFactoryBeanProvider",
+        "Order 9f3e4c67-e89b-42d3-a456-426614174b0d has shipped.",
+    ]
+    rng = random.Random(2)
+    letters = (string.ascii_letters, string.ascii_lowercase, string.ascii_uppercase)
+    tokens = ["".join(rng.choices(some + string.digits, k=40)) for some in letters * 100]
+    rows = records(redact(scan_secrets(documents(spark, clean + tokens))))
+    assert [row["text"] for row in rows[: len(clean)]] == clean
+    assert sum(row["text"] == "<SECRET>" for row in rows) >= 0.98 * len(tokens)
+
+
+def test_texts_and_secrets_of_many_megabytes_are_redacted(spark):
+    filler, blob = "wörd 😀\n" * 2_000_000, "Zx8Qw2Lm9Rt4" * 500_000
+    (row,) = records(redact(scan_secrets(documents(spark, [f"{filler}{blob} end"]))))
+    assert row["text"].removeprefix(filler)[:100] == "<SECRET> end"
+
+
 def test_repeated_rows_add_no_repository(spark):
     texts = ["é token=Zr8Kq2Lm5v x", "token=Zr8Kq2Lm5v"] * 2 + ["token=Zr8Kq2Lm5v"]
     docs = documents(spark, texts, doc_id=[1, 1, 1, 1, None], source=list("abcde"))
