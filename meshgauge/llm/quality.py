@@ -23,6 +23,8 @@ from meshgauge.llm.sampling import labelled_sample
 from meshgauge.llm.words import Words, combine, sliding
 
 SYMBOLS = b"#*$%&|<>"
+# Alone at the start of a line, these mark a heading, a list item or a quotation.
+_LINE_MARKERS = b"#*>"
 
 # Phrases of legal, consent and account notices.
 _NOTICE = (
@@ -43,12 +45,14 @@ _PRIOR_WEIGHTS = {
     "stutter_share": -6.0,
     "is_duplicate": -2.0,
     "is_notice": -4.0,
+    "is_menu_item": -4.0,
     "is_paragraph": 1.0,
 }
 PRIOR_LINE_MODEL = ChainCrf(np.array([*_PRIOR_WEIGHTS.values()]), 0.7 * np.eye(2))
 
 _REPEAT_WIDTH = 3
 _MOST_NOTICE_WORDS = 25
+_MOST_LABEL_WORDS = 3
 # Prose that quotes dates, phone numbers or keys can have this share of digits.
 _DIGIT_SHARE_OF_PROSE = 0.3
 # In training, a short line that this many different texts of the sample share is a template.
@@ -101,8 +105,8 @@ def fit_line_model(
     """Adapt the prior line model to documents whose ``labels.quality`` is known.
 
     Lines have no labels of their own, so they take them from their document: all lines of a bad
-    document are boilerplate, and those of a good one are content, except for duplicates, notices
-    and templates. Without labelled documents the prior model is returned.
+    document are boilerplate, and those of a good one are content, except for duplicates, notices,
+    menus and templates. Without labelled documents the prior model is returned.
 
     Args:
         max_documents: The most labelled documents that are sampled.
@@ -124,7 +128,8 @@ def fit_line_model(
     table[list(_PRIOR_WEIGHTS)] = features
     shared = table.groupby("wording")["chain"].transform("nunique") >= _TEMPLATE_TEXTS
     template = shared & (table["log_words"] <= np.log(_MOST_NOTICE_WORDS))
-    content = table["good"] & ~template & (table["is_duplicate"] + table["is_notice"] == 0)
+    furniture = table[["is_duplicate", "is_notice", "is_menu_item"]].any(axis=1)
+    content = table["good"] & ~template & ~furniture
     offsets = ragged.run_offsets(table["chain"].to_numpy())
     return PRIOR_LINE_MODEL.fitted(features, offsets, content.to_numpy(np.int64), stiffness=2.0)
 
@@ -164,11 +169,12 @@ class _Lines:
         stutters[self.word_offsets[:-1]] = False
         last_byte = data[self.words.ends[self.word_offsets[1:] - 1] - 1]
         digits = self._count((data >= ord("0")) & (data <= ord("9")))
+        ends_sentence = np.isin(last_byte, list(b".?!\"'"))
         by_name = {
             "bias": np.ones(len(self.text)),
             "log_words": np.log(self.n_words),
-            "ends_sentence": np.isin(last_byte, list(b".?!\"'")),
-            "symbols_per_word": np.minimum(self.symbols / self.n_words, 1),
+            "ends_sentence": ends_sentence,
+            "symbols_per_word": np.minimum((self.symbols - self._has_marker()) / self.n_words, 1),
             "exclamations_per_word": np.minimum(self._count(data == ord("!")) / self.n_words, 1),
             "capital_share": self._count((data >= ord("A")) & (data <= ord("Z"))) / self.chars,
             "digit_excess": np.maximum(digits / self.chars - _DIGIT_SHARE_OF_PROSE, 0),
@@ -176,6 +182,7 @@ class _Lines:
             "stutter_share": ragged.sums(stutters, self.word_offsets) / self.n_words,
             "is_duplicate": self.is_duplicate,
             "is_notice": self._is_notice(),
+            "is_menu_item": self._in_runs((self.n_words <= _MOST_LABEL_WORDS) & ~ends_sentence),
             "is_paragraph": self.n_words > _MOST_NOTICE_WORDS,
         }
         return np.column_stack([by_name[name] for name in _PRIOR_WEIGHTS])
@@ -186,6 +193,16 @@ class _Lines:
     def _count(self, marked_bytes: np.ndarray) -> np.ndarray:
         return np.diff(np.searchsorted(np.flatnonzero(marked_bytes), self._byte_offsets))
 
+    def _has_marker(self) -> np.ndarray:
+        first_word = self.word_offsets[:-1]
+        start, end = self.words.starts[first_word], self.words.ends[first_word]
+        return (end - start == 1) & np.isin(self.words.data[start], list(_LINE_MARKERS))
+
+    def _in_runs(self, marked: np.ndarray, least: int = 3) -> np.ndarray:
+        """The marked lines of which at least so many follow each other in one text."""
+        lengths = np.diff(ragged.run_offsets(marked, self.text))
+        return marked & np.repeat(lengths >= least, lengths)
+
     def _in_repeated_window(self) -> np.ndarray:
         starts = self.words.window_starts(_REPEAT_WIDTH)
         text = ragged.owners(self.words.offsets)[starts]

@@ -112,3 +112,12 @@ def test_filtering_on_the_verdict_judges_once_without_a_shuffle(spark, small_sna
     docs = read_table(spark, small_snapshot, "documents")
     plan = executed_plan(judge_quality(docs).where("kept"))
     assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan
+
+
+def test_a_fitted_model_still_tells_menus_from_lists_of_sentences(spark, medium_snapshot):
+    tables = (read_table(spark, medium_snapshot, name) for name in ("documents", "labels"))
+    rng = random.Random(7)
+    menu = "\n".join(prose(rng, 2).rstrip(".") for _ in range(40))
+    listed = "\n".join(f"{marker} {prose(rng, 8)}" for marker in "#****>>>")
+    judged = judge_quality(documents(spark, [menu, listed]), fit_line_model(*tables))
+    assert [(row["base_failed"], row["kept"]) for row in records(judged)] == [(0, 0), (0, 1)]
