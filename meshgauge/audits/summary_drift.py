@@ -25,13 +25,14 @@ def summary_drift(
         stale: The hour has gained rows or was computed by other rules, and needs restating.
     """
     expected = core_summary(staged, rules).drop(*OUTCOME_FLAGS)
-    compared = expected.columns
-    both = stored.select(*compared, *named(stored_rows=F.lit(1), expected_rows=F.lit(0))).union(
-        expected.select("*", F.lit(0), F.lit(1))
+    # As one value, a row is copied in one piece on its way through the aggregation.
+    compared = ("source_hour", F.struct(*expected.columns).alias("row"))
+    both = expected.select(*compared, *named(stored_rows=F.lit(0), expected_rows=F.lit(1))).union(
+        stored.select(*compared, F.lit(1), F.lit(0))
     )
     counts = sums("stored_rows", "expected_rows")
     per_hour = (
-        both.groupBy(*compared)
+        both.groupBy("source_hour", "row")
         .agg(*counts)
         .groupBy("source_hour")
         .agg(

@@ -29,9 +29,10 @@ _SEAL = f"seal{uuid.uuid4().hex}"
 
 # Integers and short decimals without a trailing zero are written back as they were read.
 _STABLE_NUMBER = r"(?:0|-?[1-9]\d*+|-?(?!0\.000)\d{1,7}+\.(?:0|\d{0,6}[1-9]))(?![\d.eE])"
-# All up to the next other number that stands as a value, and that number.
+# All up to the next other number that stands as a value, and that number. Inside a possessive
+# group a greedy run gives nothing back either, and Java matches it faster than a possessive one.
 _UP_TO_UNSTABLE_NUMBER = (
-    rf'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+"|{_STABLE_NUMBER})*+)'
+    rf'((?:[^"\d-]+|"(?:[^"\\]+|\\.)*+"|{_STABLE_NUMBER})*+)'
     r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?=\s*[,\]}])"
 )
 # In a JSON text the disguise is a string of its own, or lies quoted in that of a nested value.
@@ -93,7 +94,10 @@ def parse_object(line: Column | str, schema: StructType) -> Column:
             lambda parsed: F.when(disguised.contains(_SEAL), revealed(parsed)).otherwise(parsed),
         )
 
-    return bind(F.regexp_replace(line, _UP_TO_UNSTABLE_NUMBER, f'$1"{_SEAL}$2"'), parse)
+    # Replacing tries again at every character, so it is kept for the lines that need it.
+    is_unstable = F.regexp_like(line, F.lit(f"^{_UP_TO_UNSTABLE_NUMBER}"))
+    in_disguise = F.regexp_replace(line, rf"\G{_UP_TO_UNSTABLE_NUMBER}", f'$1"{_SEAL}$2"')
+    return bind(F.coalesce(F.when(is_unstable, in_disguise), line), parse)
 
 
 def members(line: Column | str) -> Column:

@@ -70,24 +70,30 @@ def map_radio_pairs(
     The pair's node is the current one, with its ``id`` and the ``node_fields``. Repeated
     node ids or bands multiply, as they would in a join.
     """
-
-    def pairs_of_node(node: Column, proposed_nodes: Column) -> Column:
-        def pairs_of_radio(proposed: Column) -> Column:
-            wanted = band(proposed, rules)
-            return F.transform(
-                F.filter(node["wifiConfig"], lambda current: band(current, rules) == wanted),
-                lambda current: describe(RadioPair(node, current, proposed, proposed_nodes)),
-            )
-
-        return flat_map(radios_of(proposed_nodes, node["id"]), pairs_of_radio)
-
     current_nodes = nodes(CURRENT, "wifiConfig", *node_fields)
     return bind(
         nodes(PROPOSED, "wifiConfig"),
-        lambda proposed: flat_map(current_nodes, lambda node: pairs_of_node(node, proposed)),
+        lambda proposed: flat_map(
+            current_nodes, lambda node: map_pairs_of_node(describe, node, proposed, rules)
+        ),
     )
 
 
+def map_pairs_of_node(
+    describe: Callable[[RadioPair], Column], node: Column, proposed_nodes: Column, rules: KpiRules
+) -> Column:
+    """The list of ``describe(pair)`` for the radio pairs of one current node; never null."""
+
+    def pairs_of_radio(proposed: Column) -> Column:
+        wanted = band(proposed, rules)
+        return F.transform(
+            F.filter(node["wifiConfig"], lambda current: band(current, rules) == wanted),
+            lambda current: describe(RadioPair(node, current, proposed, proposed_nodes)),
+        )
+
+    return flat_map(radios_of(proposed_nodes, node["id"]), pairs_of_radio)
+
+
 def one_spelling(band_name: Column) -> Column:
     """The band, with ``24G`` spelled ``2.4G``."""
     return F.when(band_name == BAND_24_UNDOTTED, BAND_24).otherwise(band_name)

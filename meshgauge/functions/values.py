@@ -63,7 +63,8 @@ def flat_map(values: Column, expand: Callable[[Column], Column]) -> Column:
 
 def bind(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, with the value computed once per row even if a lambda refers to it."""
-    return F.transform(F.array(value), use)[0]
+    # A fold over nothing hands on its result as it is; ``transform`` would make a deep copy.
+    return F.aggregate(F.array(), value, lambda kept, _: kept, use)
 
 
 def struct_list(column: str, *fields: str) -> Column:

@@ -2,7 +2,7 @@
 
 Nearly every run is delivered once, and its KPIs follow from that one record. They are
 computed inside the row, without a row per radio. Only runs that have several records in one
-source hour, or that list a radio twice, take a second path that merges single pairs.
+source hour, or that list a node or radio twice, take a second path that merges single pairs.
 """
 
 from __future__ import annotations
@@ -14,13 +14,14 @@ from pyspark.sql import functions as F
 
 from meshgauge.functions.values import as_set, collect_union, named, occurrences, or_empty
 from meshgauge.kpis.runs import RUN_COLUMNS, RUN_KEY, attribute_columns, run_key
-from meshgauge.kpis.topology import assessed_pairs
+from meshgauge.kpis.topology import assessed_nodes
 from meshgauge.operators.joins import join_nulls_equal
 from meshgauge.settings import BAND_24_UNDOTTED, BANDS, DEFAULT_RULES, KpiRules
 
 OUTCOME_FLAGS = ("topology_change_succeeded", "topology_change_failed")
 
-_EQUIPMENT = ("device_firmwareversion", "gateway_model", "extender_model", "bhtype")
+_DEVICES = ("device_firmwareversion", "gateway_model", "extender_model")
+_EQUIPMENT = (*_DEVICES, "bhtype")
 _CHANGES = (*(f"channelchange{suffix}" for suffix in BANDS), "channelchangeall")
 _DORMANT = ("dormantall", *(f"dormant{suffix}" for suffix in BANDS))
 _BACKHAUL = ("bhrecomm5g", "bhrecomm5gu", "bhrecomm5gl", "bhrecomm6g", "bhrecomm24g", "bhrecomm")
@@ -63,13 +64,12 @@ def core_summary(staged: DataFrame, rules: KpiRules = DEFAULT_RULES) -> DataFram
     records = (
         join_nulls_equal(_distinct_records(staged, rules), repeated_runs, RUN_KEY, "left")
         .select(F.inline(F.array("record")), "copies", "deliveries")
-        .where(F.array_size("pairs") > 0)
+        .where(F.array_size("nodes") > 0)
     )
 
-    # The two sides are equal only for a run's sole record, and only if no radio repeats in it.
-    distinct_radios = F.array_distinct(F.arrays_zip("pairs.nodemac", "pairs.freqband"))
-    delivered_pairs = F.coalesce("deliveries", "copies") * F.array_size("pairs")
-    stands_alone = delivered_pairs == F.array_size(distinct_radios)
+    # The two sides are equal only for a run's sole record, and only if nothing repeats in it.
+    delivered_nodes = F.coalesce("deliveries", "copies") * F.array_size("nodes")
+    stands_alone = delivered_nodes == F.col("plain_nodes")
 
     alone = _with_kpis(records.where(stands_alone), rules)
     merged = _merge_repeats(records.where(~stands_alone), rules)
@@ -88,13 +88,16 @@ def is_faulty() -> Column:
 
 
 def _distinct_records(staged: DataFrame, rules: KpiRules) -> DataFrame:
-    """Each ``record`` of run attributes and assessed pairs, with its run key and its ``copies``.
+    """Each ``record`` of run attributes and assessed nodes, with its run key and its ``copies``.
 
-    Copies collapse before the shuffle, however many there are.
+    Copies collapse before the shuffle, however many there are. A record's ``plain_nodes`` counts
+    the distinct ids of those of its nodes in which no band repeats.
     """
-    record = F.struct(*attribute_columns(staged), assessed_pairs(rules).alias("pairs"))
+    plain = "filter(nodes, node -> size(array_distinct(node.pairs.freqband)) = size(node.pairs))"
+    plain_nodes = F.expr(f"size(array_distinct({plain}.nodemac)) AS plain_nodes")
     return (
-        staged.select(record.alias("record"))
+        staged.select(*attribute_columns(staged), assessed_nodes(rules).alias("nodes"))
+        .select(F.struct(*RUN_COLUMNS, "nodes", plain_nodes).alias("record"))
         .groupBy("record")
         .agg(F.count("*").alias("copies"))
         .select("record", "copies", *(f"record.{name}" for name in RUN_KEY))
@@ -102,13 +105,13 @@ def _distinct_records(staged: DataFrame, rules: KpiRules) -> DataFrame:
 
 
 def _with_kpis(records: DataFrame, rules: KpiRules, *also_kept: str) -> DataFrame:
-    """Replace each row's ``pairs``, among which no radio repeats, with their KPIs."""
-    return records.selectExpr(
+    """Replace each row's ``nodes``, among which no node or radio repeats, with their KPIs."""
+    with_pairs = records.withColumn("pairs", F.flatten("nodes.pairs"))
+    return with_pairs.selectExpr(
         "*",
         "filter(pairs, pair -> pair.channelchange = 1).freqband AS changed_bands",
         "filter(pairs, pair -> pair.dormant = 1).freqband AS dormant_bands",
         "array_compact(pairs.bhtype) AS link_bands",
-        "filter(pairs, pair -> NOT pair.isgateway) AS extender_pairs",
     ).select(*RUN_COLUMNS, "copies", *also_kept, *_kpi_columns(rules))
 
 
@@ -117,7 +120,10 @@ def _kpi_columns(rules: KpiRules) -> tuple[Column, ...]:
     def total(name: str) -> Column:
         return F.expr(f"aggregate(pairs.{name}, bigint(NULL), (s, n) -> coalesce(s + n, s, n))")
 
-    kpis = {name: as_set(f"pairs.{name}") for name in (*_EQUIPMENT, "nodemac")}
+    def is_islanded(node: Column) -> Column:
+        return ~node["isgateway"] & F.forall(node["pairs"], lambda pair: pair["bhtype"].isNull())
+
+    kpis = {name: as_set(f"nodes.{name}") for name in (*_DEVICES, "nodemac")}
     for suffix, band in BANDS.items():
         kpis[f"channelchange{suffix}"] = F.array_contains("changed_bands", band).cast("int")
         kpis[f"dormant{suffix}"] = occurrences("dormant_bands", band)
@@ -125,12 +131,12 @@ def _kpi_columns(rules: KpiRules) -> tuple[Column, ...]:
     if not rules.merge_24g_spellings:
         kpis["dormant24g"] = occurrences("dormant_bands", BAND_24_UNDOTTED)
 
-    uplinks = F.filter("extender_pairs", lambda pair: pair["bhtype"].isNotNull())
     kpis.update(
+        bhtype=as_set("link_bands"),
         channelchangeall=(F.array_size("changed_bands") > 0).cast("int"),
         dormantall=F.array_size("dormant_bands"),
         bhrecomm=F.array_size(F.array_remove("link_bands", "")),
-        islanded=F.array_except("extender_pairs.nodemac", uplinks["nodemac"]),
+        islanded=F.filter("nodes", is_islanded)["nodemac"],
         dfsbadrecomm=total("dfsbadrecomm"),
         bhmismatch=total("bhmismatch"),
         bandcount=F.array_size("pairs"),
@@ -142,23 +148,29 @@ def _kpi_columns(rules: KpiRules) -> tuple[Column, ...]:
 
 
 def _merge_repeats(records: DataFrame, rules: KpiRules) -> DataFrame:
-    """The KPIs of runs in which records or radios repeat.
+    """The KPIs of runs in which records, nodes or radios repeat.
 
     Two KPIs look at a node across all records of its run: ``bandcount`` weighs each pair by
     the pairs on the same radio, and a node is islanded only if no record gives it a parent.
     So these records are split into single pairs, which learn both from an aggregate by radio
     and are then added up again. Spark can split that join, however often a run id is reused.
     """
-    singles = F.explode(F.transform("pairs", lambda pair: F.array(pair)))
-    pair, radio = F.get("pairs", 0), ["node", "band", *RUN_KEY]
-    pairs = records.withColumn("pairs", singles).withColumns(
-        {"node": pair["nodemac"], "band": pair["freqband"]}
+    entry, pair, radio = F.col("entry"), F.col("pair"), ["node", "band", *RUN_KEY]
+    singles = named(
+        nodes=F.array(entry.withField("pairs", F.array(pair))),
+        node=entry["nodemac"],
+        band=pair["freqband"],
+        uplink=F.when(~entry["isgateway"], pair["bhtype"]),
+    )
+    pairs = (
+        records.withColumn("entry", F.explode("nodes"))
+        .withColumn("pair", F.explode("entry.pairs"))
+        .select(*RUN_COLUMNS, "copies", *singles)
     )
 
-    uplink = F.when(~pair["isgateway"], pair["bhtype"])
     per_radio = (
         pairs.groupBy(*radio)
-        .agg(*named(radio_pairs=F.sum("copies"), uplinks=F.count(uplink)))
+        .agg(*named(radio_pairs=F.sum("copies"), uplinks=F.count("uplink")))
         .withColumn("uplinks", F.sum("uplinks").over(Window.partitionBy("node", *RUN_KEY)))
     )
     informed = join_nulls_equal(pairs, per_radio, radio)

@@ -64,24 +64,27 @@ def _equipment(node: Column, rules: KpiRules) -> dict[str, Column]:
     }
 
 
+def _findings(pair: RadioPair, unchecked_channels: Column, rules: KpiRules) -> dict[str, Column]:
+    band = radios.band(pair.current, rules)
+    optional = {"widthchanges": flag(radios.changes_width(pair))}
+    return {
+        "freqband": band,
+        "fhvaps": radios.client_vaps(pair.current),
+        "bhtype": F.when(radios.is_link(pair.proposed), band),
+        "dormant": flag(radios.is_dormant(pair.proposed)),
+        "channelchange": flag(radios.is_retuned(pair)),
+        "dfsbadrecomm": flag(F.array_contains(unchecked_channels, pair.proposed["channel"])),
+        "bhmismatch": flag(radios.misses_parent_channel(pair)),
+        **{name: optional[name] for name in rules.optional_kpis},
+    }
+
+
 @cache
 def assessed_pairs(rules: KpiRules = DEFAULT_RULES) -> Column:
     """The row's radio pairs as a list of structs with their equipment and their KPI flags."""
 
     def assess(pair: RadioPair, unchecked_channels: Column) -> Column:
-        band = radios.band(pair.current, rules)
-        optional = {"widthchanges": flag(radios.changes_width(pair))}
-        return record(
-            **_equipment(pair.node, rules),
-            freqband=band,
-            fhvaps=radios.client_vaps(pair.current),
-            bhtype=F.when(radios.is_link(pair.proposed), band),
-            dormant=flag(radios.is_dormant(pair.proposed)),
-            channelchange=flag(radios.is_retuned(pair)),
-            dfsbadrecomm=flag(F.array_contains(unchecked_channels, pair.proposed["channel"])),
-            bhmismatch=flag(radios.misses_parent_channel(pair)),
-            **{name: optional[name] for name in rules.optional_kpis},
-        )
+        return record(**_equipment(pair.node, rules), **_findings(pair, unchecked_channels, rules))
 
     return bind(
         radios.unchecked_radar_channels(rules),
@@ -91,6 +94,31 @@ def assessed_pairs(rules: KpiRules = DEFAULT_RULES) -> Column:
     )
 
 
+@cache
+def assessed_nodes(rules: KpiRules = DEFAULT_RULES) -> Column:
+    """The row's current nodes that have a radio pair, as structs of equipment and ``pairs``.
+
+    It says what :func:`assessed_pairs` does, but works out and holds the equipment once per node
+    instead of once per radio.
+    """
+
+    def assess(node: Column, proposed: Column, unchecked: Column) -> Column:
+        pairs = radios.map_pairs_of_node(
+            lambda pair: record(**_findings(pair, unchecked, rules)), node, proposed, rules
+        )
+        return record(**_equipment(node, rules), pairs=pairs)
+
+    current = radios.nodes(CURRENT, "wifiConfig", "firmwareVersion", *ROLE_FIELDS)
+    nodes = bind(
+        radios.unchecked_radar_channels(rules),
+        lambda unchecked: bind(
+            radios.nodes(PROPOSED, "wifiConfig"),
+            lambda proposed: F.transform(current, lambda node: assess(node, proposed, unchecked)),
+        ),
+    )
+    return F.filter(nodes, lambda node: F.array_size(node["pairs"]) > 0)
+
+
 def device_roles(staged: DataFrame, rules: KpiRules = DEFAULT_RULES) -> DataFrame:
     """One row per current node with its effective role.
 

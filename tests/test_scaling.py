@@ -5,13 +5,14 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from meshgauge.kpis.summary import core_summary
+from meshgauge.kpis.summary import _distinct_records, core_summary
 from meshgauge.operators.joins import lookup
 from meshgauge.plans.progress import in_hours
 from meshgauge.registry import snapshot_queries
 from meshgauge.session import sql_settings
+from meshgauge.settings import DEFAULT_RULES
 from meshgauge.sources.snapshot import staged_runs
-from tests.support.records import full_hour, run
+from tests.support.records import full_hour, node, radio, run
 from tests.support.results import data_files, executed_plan
 
 QUERIES = snapshot_queries()
@@ -67,6 +68,13 @@ def test_both_paths_of_the_summary_share_their_shuffles(spark, small_snapshot, t
     assert plan.count("- Exchange hashpartitioning(coalesce(optimizationid") == 1
 
 
+def test_the_summary_shuffles_equipment_once_per_node(staged):
+    home = [node("a", radio("2.4G"), radio("5G"), radio("6G"), model="EX-9", firmware="fw9")]
+    records = _distinct_records(staged(run(topology=home, optimizedtopology=home)), DEFAULT_RULES)
+    (shuffled,) = records.select(F.to_json("record")).first()
+    assert [shuffled.count(text) for text in ("freqband", "EX-9", "fw9")] == [3, 1, 1]
+
+
 @pytest.mark.parametrize("name", ["kpis_for_saved_views", "cascading_filter_options"])
 def test_views_are_matched_without_a_cross_join(spark, small_snapshot, tiny_tasks, name):
     plan = executed_plan(QUERIES[name](spark, small_snapshot))
